@@ -40,8 +40,8 @@ def cluster_customers(profiles: DataFrame, k: int = 4) -> DataFrame:
     profiles = materialize(profiles, "buying-profiles")
     logs = [F.log1p(trait) for trait in _CLUSTER_TRAITS]
     moments = profiles.agg(*[F.array(F.avg(log), F.stddev_pop(log)) for log in logs]).first()
-    if moments[0][0] is None:
-        return profiles.withColumn("cluster_no", F.lit(None).cast("int"))
+    if not any(spread for _, spread in moments):
+        return profiles.withColumn("cluster_no", F.lit(1))
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 

@@ -18,7 +18,8 @@ SUMS = {
     "total_discount": "discount_amount",
     "total_cost": "cost_amount",
 }
-AGGREGATES = (*SUMS, "order_count", "line_count")
+COUNTS = ("order_count", "line_count")
+AGGREGATES = (*SUMS, *COUNTS)
 
 
 def aggregate(name: str) -> Column:

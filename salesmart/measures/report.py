@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.measures.core import AGGREGATES, aggregate, figures_behind, measure, roll_up
+from salesmart.measures.core import AGGREGATES, COUNTS, aggregate, figures_behind, measure, roll_up
 from salesmart.measures.customers import CUSTOMER_FIGURES
 from salesmart.measures.periods import PERIODS, Slots, period_revenue
 from salesmart.measures.ranks import RANK_FIGURES
@@ -81,7 +81,8 @@ def evaluate(
         shown = [measure(name) for name in measures if name not in _NEVER_BLANK]
         shown = shown or [name for name in cells.columns if name not in (*by, *RANK_FIGURES)]
         cells = cells.where(F.greatest(F.lit(False), *[F.isnotnull(value) for value in shown]))
-    return cells.select(*by, *map(measure, measures))
+    counts = [name for name in COUNTS if name in figures]
+    return cells.fillna(0, counts).select(*by, *map(measure, measures))
 
 
 def _cells_with_context(
@@ -113,7 +114,7 @@ def _cells_with_context(
     scope = _summarize(star, by, filters, [*sources, *ranks], sums)
     cells = _line_up(scope, [source.compute(scope) for source in sources])
     for rank in ranks:
-        cells = rank.compute(scope, cells)
+        cells = rank.compute(scope, materialize(cells, "measure-cells"))
     return cells
 
 

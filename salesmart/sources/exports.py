@@ -41,16 +41,18 @@ HEADER_NAMES = {
 # breaks as they are. An empty CRLF line then starts with CR, and is skipped as a comment.
 _EXPORT_DIALECT = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "comment": "\r"}
 
-# Spark hides names that start with '_' or '.', and picks a codec by suffix. A file with any but
-# an ordinary name therefore lands under an escaped one, which readers turn back.
-_ORDINARY_NAME = re.compile(r"[^_.:][^:]*\.csv", re.IGNORECASE)
+# Spark hides names that start with '_' or '.', picks a codec by suffix, and trips over colons and
+# wildcards. A file with such a name lands under an escaped one, which readers turn back.
+_WILDCARDS = r"*?\[\]{}\\"
+_ORDINARY_NAME = re.compile(rf"(?![_.])[^:{_WILDCARDS}]+\.csv", re.IGNORECASE)
 _ESCAPED_NAME = r"(?s)\Aname=(.*)\.escaped\z"
 
 
 def _landing_name(name: str) -> str:
     if _ORDINARY_NAME.fullmatch(name):
         return name
-    return f"name={re.sub('[%+:]', lambda match: quote(match[0]), name)}.escaped"
+    escaped = re.sub(f"[%+:{_WILDCARDS}]", lambda match: quote(match[0]), name)
+    return f"name={escaped}.escaped"
 
 
 def _source_file() -> Column:
@@ -91,16 +93,28 @@ def _without_line_end(names: list[str]) -> list[Column]:
     return fields
 
 
-def read_raw_orders(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
+def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Read export files by position into eight text columns, after the name of their file.
 
     Each file's first record is skipped. Missing and empty fields are null, further ones dropped.
     """
-    reader = spark.readStream if streaming else spark.read
-    records = reader.schema(RAW_ORDERS).options(**_EXPORT_DIALECT).csv(folder)
+    records = spark.read.schema(RAW_ORDERS).options(**_EXPORT_DIALECT).csv(folder)
     return records.select(_source_file(), *_without_line_end(ORDER_COLUMNS))
 
 
+def watch_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_raw_orders` as a stream of the files that land in `folder`, however old they are.
+
+    A wildcard in a file's name makes Spark read the files of that batch more than once, so it
+    fails the stream instead. `land_files` escapes such names.
+    """
+    reader = spark.readStream.schema(RAW_ORDERS).options(**_EXPORT_DIALECT, maxFileAge="36500d")
+    is_safe = ~F.url_decode("_metadata.file_name").rlike(f"[{_WILDCARDS}]")
+    refusal = F.raise_error(F.concat(F.lit("wildcard in the name of "), "_metadata.file_path"))
+    name = F.when(is_safe, _source_file()).otherwise(refusal).alias(SOURCE_FILE)
+    return reader.csv(folder).select(name, *_without_line_end(ORDER_COLUMNS))
+
+
 def _header_positions(uri: str, meanings: Mapping[str, str]) -> list[int | None]:
     file_system, path = task_file_system(uri)
     stream = file_system.open_input_stream(path)

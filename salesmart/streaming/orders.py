@@ -13,7 +13,7 @@ from salesmart.operators.relational import stack_results
 from salesmart.plans.facts import orphan_counts, replace_orders
 from salesmart.quality.integrity import fail_on
 from salesmart.session import materialize, run_together
-from salesmart.sources.exports import read_raw_orders
+from salesmart.sources.exports import watch_raw_orders
 from salesmart.sources.tables import Draft, Table
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import Batch, start_stream
@@ -31,7 +31,7 @@ def stream_export_files(
         if not batch.is_in(staging):
             staging.append(batch.rows, **batch.marks)
 
-    records = read_raw_orders(warehouse.spark, folder, streaming=True)
+    records = watch_raw_orders(warehouse.spark, folder)
     return start_stream(warehouse, "export_files", records, append, every)
 
 

@@ -5,13 +5,17 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from salesmart.sources.files import Folder
 from salesmart.sources.folder import SOURCE_TABLES
 
 
@@ -47,6 +51,10 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(tuples(result))
 
 
+def read_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.sql("SET TimeZone = 'UTC'")
@@ -60,7 +68,7 @@ def _sort_key(row: tuple) -> tuple:
     return repr(exact), [value for value in row if isinstance(value, float)]
 
 
-def _same(left, right) -> bool:
+def same_value(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return left == right
@@ -75,7 +83,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, ordered: bool = Fals
     if not ordered:
         got, wanted = sorted(got, key=_sort_key), sorted(wanted, key=_sort_key)
     for got_row, wanted_row in zip(got, wanted):
-        assert all(map(_same, got_row, wanted_row)), f"{got_row} != {wanted_row}"
+        assert all(map(same_value, got_row, wanted_row)), f"{got_row} != {wanted_row}"
 
 
 @contextmanager
@@ -93,3 +101,24 @@ def settings(spark, values: dict):
 def without_broadcasts(spark):
     """Treat every table as too large to broadcast, as the customer tables are in production."""
     return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
+class SimulatedCrash(Exception):
+    pass
+
+
+@contextmanager
+def crash_when_publishing(table_name: str, after: bool = False):
+    """Expect the job inside to die just before, or just `after`, it publishes the named table."""
+    write_new = Folder.write_new
+
+    def crashing(folder: Folder, name: str, text: str) -> None:
+        is_target = folder.uri.endswith(f"/{table_name}")
+        if after or not is_target:
+            write_new(folder, name, text)
+        if is_target:
+            raise SimulatedCrash("simulated crash")
+
+    with patch.object(Folder, "write_new", crashing):
+        with pytest.raises(Exception, match="simulated crash"):
+            yield
