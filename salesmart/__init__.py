@@ -1 +1,9 @@
 """A sales warehouse on Spark: order loads, customer history, measures and reports."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# The few functions that run in Python on executors travel with their tasks, so the package has to
+# be installed only where a job is started.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -15,12 +15,20 @@ _SCIENTIFIC = _DECIMAL + r"[eE][+-]?[0-9]++"
 
 def trim(text: Column | str) -> Column:
     """Strip all Unicode white space; Spark's own `trim` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
+    stripped = F.regexp_replace(text, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
+    return _as_is_if(text, "[!-~]*+").otherwise(stripped)
+
+
+def _as_is_if(text: Column | str, pattern: str) -> Column:
+    """Most values need no trimming, and matching them is several times faster than rewriting."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(rf"\A{pattern}\z"), text)
 
 
 def _spelled_as(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches `pattern`: one pass both trims and validates."""
-    return F.nullif(F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1), F.lit(""))
+    """The trimmed text if all of it matches `pattern`, else null."""
+    trimmed = F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
+    return _as_is_if(text, pattern).otherwise(F.nullif(trimmed, F.lit("")))
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -15,7 +15,8 @@ ENTERPRISE = "Enterprise"
 
 def all_customer_revenue(scope: Scope) -> DataFrame:
     """Revenue from all customers, unknown ones included: the base of a customer's share."""
-    revenue = scope.revenue(scope.by_except(CUSTOMER.attributes), ignoring=CUSTOMER.attributes)
+    by = scope.by_except(CUSTOMER.attributes)
+    revenue = scope.totals(by, ["net_revenue"], ignoring=CUSTOMER.attributes)
     return revenue.withColumnRenamed("net_revenue", "all_customer_revenue")
 
 
@@ -35,9 +36,7 @@ def new_customers_this_year(scope: Scope) -> DataFrame:
     This counts the dimension, buyers or not. Products and reps have no effect on it, and region
     attributes are those of the customer's own region.
     """
-    star = scope.star.slice(
-        {name: values for name, values in scope.filters.items() if name != "signup_year"}
-    )
+    star = scope.sliced(ignoring=["signup_year"])
     groups = scope.by_except(["signup_year"])
     groups = CUSTOMER.among(groups) + REGION.among(groups)
     customers = star.members(CUSTOMER).withColumn("region_key", F.col(CUSTOMER.home_region))

@@ -6,43 +6,46 @@ part with 0, and so stand above those whose revenue is negative.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import or_zero
 from salesmart.measures.scope import Figure, Scope
 from salesmart.model.star import CUSTOMER, SALES_REP
-from salesmart.operators.joins import lookup_join, with_coarser_figures
-from salesmart.operators.ordering import rank_by
+from salesmart.operators.joins import join_on
+from salesmart.operators.ordering import rank_by, weighted_rank
 from salesmart.operators.relational import union_all
+from salesmart.session import materialize
 
 
-def _rank_among(
-    cells: DataFrame, sellers: DataFrame, roster: DataFrame, within: Sequence[str], name: str
-) -> DataFrame:
-    """Rank `cells` among a `roster` of `members`, of which `sellers` have a `net_revenue`.
+def _with_rivals(cells: DataFrame, sellers: DataFrame, idle: DataFrame) -> DataFrame:
+    """Cells and rivals in one frame, where `_weight` is the number of rivals a row stands for."""
+    weighted = [rows.withColumn("_weight", F.lit(n)) for rows, n in [(cells, 0), (sellers, 1)]]
+    return union_all([*weighted, idle])
+
+
+def _count(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    return rows.groupBy(*by).agg(F.count("*").alias(name))
 
-    Idle members are never listed per group. Instead the whole roster starts at 0, and each seller
-    is moved from there to its own revenue.
-    """
-    moves = [
-        sellers.select(*within, "net_revenue", F.lit(1).alias("_weight")),
-        sellers.select(*within, F.lit(-1).alias("_weight")),
-    ]
-    field = union_all([cells.withColumn("_weight", F.lit(0)), *moves])
-    ranked = rank_by(field, or_zero("net_revenue"), within, name, F.col("_weight"))
-    ranked = with_coarser_figures(ranked.where("_weight = 0"), roster, ["members"])
-    roster_ahead = F.when(F.col("net_revenue") < 0, or_zero("members")).otherwise(0)
-    return ranked.withColumn(name, F.col(name) + roster_ahead).drop("_weight", "members")
+
+def _idle(groups: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One row per group for all its members without sales, so that they need not be listed."""
+    return groups.selectExpr(*within, "members - sellers AS _weight").where("_weight > 0")
 
 
 def rep_revenue_rank(scope: Scope, cells: DataFrame) -> DataFrame:
     """Rank among all rep names. Namesakes merge, and unknown reps share the null name."""
     within = scope.by_except(["rep_name"])
-    sellers = scope.revenue([*within, "rep_name"], ignoring=["rep_name"])
+    sellers = scope.totals([*within, "rep_name"], ["net_revenue"], ignoring=["rep_name"])
     names = scope.star.members(SALES_REP).select("rep_name").union(sellers.select("rep_name"))
-    roster = names.distinct().agg(F.count("*").alias("members"))
-    return _rank_among(cells, sellers, roster, within, "rep_revenue_rank")
+    roster = _count(names.distinct(), [], "members").scalar()
+    idle = _idle(_count(sellers, within, "sellers").withColumn("members", roster), within)
+    # A group holds at most two rows per name, so a plain window will do.
+    by_revenue = Window.partitionBy(*within).orderBy(or_zero("net_revenue").desc())
+    ranked = _with_rivals(cells, sellers, idle).withColumn(
+        "rep_revenue_rank", weighted_rank("_weight", by_revenue)
+    )
+    return ranked.where("_weight = 0").drop("_weight")
 
 
 def revenue_rank_within_region(scope: Scope, cells: DataFrame) -> DataFrame:
@@ -53,27 +56,26 @@ def revenue_rank_within_region(scope: Scope, cells: DataFrame) -> DataFrame:
     """
     name = "revenue_rank_within_region"
     is_regional = CUSTOMER.key in scope.by or CUSTOMER.home_region in scope.by
-    home = F.col(CUSTOMER.home_region) if is_regional else F.lit(0)
-    homes = scope.star.members(CUSTOMER).select(
-        CUSTOMER.key, home.alias("_home"), F.lit(True).alias("_has_rank")
-    )
+    # As a struct, the home of a customer without a region differs from that of an unknown one.
+    home = F.struct(CUSTOMER.home_region if is_regional else F.lit(0))
+    homes = scope.star.members(CUSTOMER).select(CUSTOMER.key, home.alias("_home"))
     if CUSTOMER.key in scope.by:
-        cells = lookup_join(cells, homes, CUSTOMER.key, "left")
+        cells = join_on(cells, homes, [CUSTOMER.key], "left")
     else:
-        cells = cells.withColumns({"_home": home, "_has_rank": F.lit(True)})
+        cells = cells.withColumn("_home", home)
 
-    within = scope.by_except(CUSTOMER.attributes)
-    buyers = scope.revenue([*within, CUSTOMER.key], ignoring=CUSTOMER.attributes)
-    buyers = lookup_join(buyers, homes, CUSTOMER.key)
-    roster = homes.groupBy("_home").agg(F.count("*").alias("members"))
-    ranked = _rank_among(cells, buyers, roster, [*within, "_home"], name)
-    rank = F.when(F.col("_has_rank"), F.col(name))
-    return ranked.withColumn(name, rank).drop("_home", "_has_rank")
+    others = scope.by_except(CUSTOMER.attributes)
+    within = [*others, "_home"]
+    buyers = scope.totals([*others, CUSTOMER.key], ["net_revenue"], ignoring=CUSTOMER.attributes)
+    buyers = buyers.join(homes, CUSTOMER.key).drop(CUSTOMER.key)
+    groups = _count(buyers, within, "sellers").join(_count(homes, ["_home"], "members"), "_home")
+    field = materialize(_with_rivals(cells, buyers, _idle(groups, within)), "customer-ranks")
+    ranked = rank_by(field, or_zero("net_revenue"), within, name, F.col("_weight"))
+    rank = F.when(F.isnotnull("_home"), F.col(name))
+    return ranked.where("_weight = 0").withColumn(name, rank).drop("_home", "_weight")
 
 
 RANK_FIGURES = {
-    "rep_revenue_rank": Figure(rep_revenue_rank, ignores=["rep_name"], needs=["rep_name"]),
-    "revenue_rank_within_region": Figure(
-        revenue_rank_within_region, ignores=CUSTOMER.attributes, needs=[CUSTOMER.key]
-    ),
+    "rep_revenue_rank": Figure(rep_revenue_rank, ignores=["rep_name"]),
+    "revenue_rank_within_region": Figure(revenue_rank_within_region, ignores=CUSTOMER.attributes),
 }

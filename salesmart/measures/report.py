@@ -13,7 +13,6 @@ from salesmart.measures.scope import Figure, Scope
 from salesmart.model.star import DATE, DIMENSIONS, Filters, Star, check_attributes
 from salesmart.operators.joins import with_coarser_figures
 from salesmart.operators.relational import union_all
-from salesmart.session import materialize
 
 MEASURES = (
     "net_revenue",
@@ -62,8 +61,8 @@ def evaluate(
     with fact rows. `include_empty` adds all other cells, for reports by the calendar and at most
     one more dimension. Without `by` there is exactly one row.
 
-    The fact is read once, or twice if exact order counts stand beside measures that look beyond
-    their cell. A summary that several measures share is written to scratch space at once.
+    Measures share one pass over the fact, whose summary is written to scratch space at once if
+    several need it. Only order counts, and ranks of members that are not in `by`, add a pass.
     """
     by, filters = list(by), dict(filters or {})
     check_attributes([*by, *filters])
@@ -106,43 +105,22 @@ def _cells_with_context(
             )
         )
     if own:
-        sources.append(Figure(lambda scope: _own_figures(scope, own)))
+        sources.append(Figure(lambda scope: scope.totals(by, own)))
     if include_empty and by:
         sources.append(Figure(_all_cells))
 
-    sums = [] if "order_count" in own else own
-    scope = _summarize(star, by, filters, [*sources, *ranks], sums)
+    # Orders span cells, so no summary can count them; a cell's own figures then come from the fact.
+    sums = {"net_revenue"} if "order_count" in own else {"net_revenue", *own}
+    scope = Scope(star, by, filters, [*sources, *ranks], sorted(sums))
     cells = _line_up(scope, [source.compute(scope) for source in sources])
     for rank in ranks:
-        cells = rank.compute(scope, materialize(cells, "measure-cells"))
+        cells = rank.compute(scope, cells)
     return cells
 
 
-def _summarize(
-    star: Star, by: Sequence[str], filters: Filters, readers: Sequence[Figure], sums: Sequence[str]
-) -> Scope:
-    """Aggregate the fact to the coarsest grain from which all `readers` can work."""
-    ignored = {name for figure in readers for name in figure.ignores}
-    fixed = {name: values for name, values in filters.items() if name not in ignored}
-    needed = [name for figure in readers for name in figure.needs]
-    grain = list(dict.fromkeys([*by, *[name for name in filters if name in ignored], *needed]))
-    sums = dict.fromkeys(["net_revenue", *sums])
-    summary = star.slice(fixed).totals(grain, *map(aggregate, sums))
-    if len(readers) > 1:
-        summary = materialize(summary, "measure-summary")
-    return Scope(star, by, filters, summary)
-
-
-def _own_figures(scope: Scope, names: Sequence[str]) -> DataFrame:
-    if "order_count" in names:
-        # Orders span cells, so no summary can count them.
-        return scope.star.slice(scope.filters).totals(scope.by, *map(aggregate, names))
-    return scope.rows().groupBy(*scope.by).agg(*map(roll_up, names))
-
-
 def _all_cells(scope: Scope) -> DataFrame:
     """Every member of the report's dimension, known or met in the fact, in every period."""
-    star = scope.star.slice(scope.filters)
+    star = scope.sliced()
     period, labels = DATE.among(scope.by), scope.by_except(DATE.attributes)
     dimensions = [dimension for dimension in DIMENSIONS if dimension.among(labels)]
     if len(dimensions) > 1:

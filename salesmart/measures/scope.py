@@ -2,45 +2,69 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from salesmart.measures.core import roll_up
+from salesmart.measures.core import aggregate, roll_up
 from salesmart.model.star import Filters, Star, apply_filters
+from salesmart.session import materialize
+
+
+@dataclass(frozen=True)
+class Figure:
+    """A measure that looks beyond a cell's own lines.
+
+    It `ignores` the slicers on some attributes and `needs` others in the summary.
+    """
+
+    compute: Callable[..., DataFrame]
+    ignores: Sequence[str] = ()
+    needs: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Scope:
-    """A report's grouping and slicers, with the one summary of the fact that serves its measures.
+    """A report's grouping and slicers, and the one summary of the fact that serves its `figures`.
 
-    Slicers that some measure ignores are not yet applied to `summary`, which is grouped by their
-    attributes as well. Slicers and security on `star` itself always hold.
+    A figure may ignore some of `filters`. Slicers and security on `star` itself always hold.
     """
 
     star: Star
     by: Sequence[str]
     filters: Filters
-    summary: DataFrame
+    figures: Sequence[Figure]
+    sums: Sequence[str]
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """`sums` at the coarsest grain from which all figures can work.
+
+        Slicers that some figure ignores are not applied yet; their attributes are in the grain.
+        """
+        ignored = {name for figure in self.figures for name in figure.ignores}
+        needed = [name for figure in self.figures for name in figure.needs]
+        grain = [*self.by, *[name for name in self.filters if name in ignored], *needed]
+        cells = self.sliced(ignored).totals(list(dict.fromkeys(grain)), *map(aggregate, self.sums))
+        return materialize(cells, "measure-summary") if len(self.figures) > 1 else cells
 
     def by_except(self, attributes: Collection[str]) -> list[str]:
         return [name for name in self.by if name not in attributes]
 
+    def sliced(self, ignoring: Collection[str] = ()) -> Star:
+        """The star under all slicers but those on the attributes in `ignoring`."""
+        kept = {name: values for name, values in self.filters.items() if name not in ignoring}
+        return self.star.slice(kept)
+
     def rows(self, ignoring: Collection[str] = ()) -> DataFrame:
         """The summary under all slicers but those on the attributes in `ignoring`."""
         sliced = [name for name in self.summary.columns if name not in ignoring]
         return apply_filters(self.summary, self.filters, sliced)
 
-    def revenue(self, by: Sequence[str], ignoring: Collection[str] = ()) -> DataFrame:
-        return self.rows(ignoring).groupBy(*by).agg(roll_up("net_revenue"))
-
-
-@dataclass(frozen=True)
-class Figure:
-    """A measure that looks beyond a cell's own lines.
-
-    It `ignores` the slicers on some attributes and `needs` others in the summary.
-    """
-
-    compute: Callable[..., DataFrame]
-    ignores: Sequence[str] = ()
-    needs: Sequence[str] = ()
+    def totals(
+        self, by: Sequence[str], names: Sequence[str], ignoring: Collection[str] = ()
+    ) -> DataFrame:
+        """The aggregate measures `names`: from the summary if it can tell, else from the fact."""
+        if {*by, *names} <= set(self.summary.columns):
+            return self.rows(ignoring).groupBy(*by).agg(*map(roll_up, names))
+        return self.sliced(ignoring).totals(by, *map(aggregate, names))

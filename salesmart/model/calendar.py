@@ -31,6 +31,10 @@ class Calendar:
     def has_whole_months(self) -> bool:
         return self.start.day == 1 and (self.end + timedelta(days=1)).day == 1
 
+    @property
+    def last_fiscal_year(self) -> str:
+        return f"FY{self.end.year - (self.end.month < self.fiscal_start_month)}"
+
     def days(self, spark: SparkSession, blank_row: bool = False) -> DataFrame:
         """The date dimension. Its size is set by the calendar alone, so it is safe to broadcast.
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from salesmart import schemas
 from salesmart.model.calendar import Calendar
 from salesmart.operators.joins import join_on, lookup_join
+from salesmart.operators.skew import HotKeys
 
 # Slicers: the allowed values of each attribute. Labels compare exactly, and null never passes.
 Filters = Mapping[str, Collection]
@@ -107,6 +108,9 @@ class Star:
         check_attributes(attributes)
         return self.attach(self._scan(), DIMENSIONS, attributes)
 
+    def hot_orders(self) -> HotKeys:
+        return HotKeys.find(self._scan(), ["order_id"])
+
     def totals(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate the lines by dimension attributes.
 
@@ -117,7 +121,8 @@ class Star:
         early = [dim for dim in DIMENSIONS if dim.key not in by]
         keys = [dim.key for dim in late] + [name for dim in early for name in dim.among(by)]
         grouped = self.attach(self._scan(), early, by).groupBy(*keys).agg(*aggregates)
-        return self.attach(grouped, late, by).select(*by, *grouped.columns[len(keys) :])
+        labelled = self.attach(grouped, late, by, aggregated=True)
+        return labelled.select(*by, *grouped.columns[len(keys) :])
 
     def in_every_period(self, rows: DataFrame, period: Sequence[str]) -> DataFrame:
         """Repeat each row for every combination of the calendar attributes `period`."""
@@ -127,26 +132,32 @@ class Star:
         return rows.withColumn("_periods", periods).select(*rows.columns, F.inline("_periods"))
 
     def attach(
-        self, rows: DataFrame, dimensions: Sequence[Dimension], attributes: Sequence[str]
+        self,
+        rows: DataFrame,
+        dimensions: Sequence[Dimension],
+        attributes: Sequence[str],
+        aggregated: bool = False,
     ) -> DataFrame:
-        """Restrict `rows`, which hold the keys of `dimensions`, and label them with `attributes`."""
+        """Restrict `rows`, which hold the keys of `dimensions`, and label them with `attributes`.
+
+        Rows that are `aggregated` by those keys need no search for hot ones.
+        """
         rows = apply_filters(rows, self.filters, [dim.key for dim in dimensions])
-        # Only the customer join may shuffle: let other joins thin the rows before it, or widen
-        # them after it.
-        stage = {dim: 0 if dim in self.required else 2 for dim in dimensions} | {CUSTOMER: 1}
+        # The customer join is the one that shuffles: let other joins thin the rows before it, or
+        # widen them after it.
+        stage = {dim: 0 if dim.among(self.filters) else 2 for dim in dimensions} | {CUSTOMER: 1}
         for dim in sorted(dimensions, key=stage.get):
             labels = [name for name in dim.among(attributes) if name != dim.key]
-            if labels or dim in self.required:
-                rows = self._join(rows, dim, labels)
+            if not labels and dim not in self.required:
+                continue
+            members = self.members(dim).select(dim.key, *labels)
+            how = "left" if dim not in self.required else "inner" if labels else "left_semi"
+            if dim is DATE:
+                members = F.broadcast(members)
+            join = join_on if aggregated or dim is DATE else lookup_join
+            rows = join(rows, members, [dim.key], how)
         return rows
 
-    def _join(self, rows: DataFrame, dimension: Dimension, labels: Sequence[str]) -> DataFrame:
-        members = self.members(dimension).select(dimension.key, *labels)
-        how = "left" if dimension not in self.required else "inner" if labels else "left_semi"
-        if dimension is DATE:
-            return join_on(rows, F.broadcast(members), [DATE.key], how)
-        return lookup_join(rows, members, dimension.key, how)
-
     def _scan(self) -> DataFrame:
         """The fact, with date slicers restated as key ranges that prune partitions and files."""
         fact = self.tables["fact_sales"]

@@ -7,20 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.session import shuffle_partitions
-
-_SALT = "_salt"
-_HOT_KEY_SAMPLE = 0.01
-_MAX_HOT_KEYS = 1_000
-# Parts are hashed to tasks, so each must be well below one task's share for them to even out.
-_PARTS_PER_TASK = 8
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+from salesmart.operators.skew import HotKeys, fits_broadcast
 
 
 def join_on(
@@ -56,18 +43,20 @@ def lookup_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join in which no key of `rows` can overload one task.
 
-    A lookup within the broadcast threshold is broadcast. A larger one is shuffled; a sample
-    taken at once finds the hot keys of `rows`, which are split into parts that each get a copy of
-    their lookup rows. The sample affects only the balance of the join, never its result.
+    A lookup within the broadcast threshold is broadcast. A larger one is shuffled, and the hot keys
+    of `rows` are split into parts that each get a copy of their lookup rows. Rows that are already
+    aggregated by key have no hot keys, and are better served by `join_on`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         lookup = F.broadcast(lookup)
-    elif not rows.isStreaming:
-        rows, lookup, keys = _split_hot_keys(rows, lookup, keys)
-    return join_on(rows, lookup, keys, how, null_safe=null_safe, where=where).drop(_SALT)
+    elif not rows.isStreaming and (hot := HotKeys.find(rows, keys)).parts:
+        rows = rows.withColumn("_salt", hot.salt())
+        lookup = lookup.withColumn("_salt", F.explode(hot.all_salts()))
+        keys.append("_salt")
+    return join_on(rows, lookup, keys, how, null_safe=null_safe, where=where).drop("_salt")
 
 
 def find_unmatched(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -81,32 +70,3 @@ def with_coarser_figures(cells: DataFrame, coarser: DataFrame, figures: Sequence
     if labels:
         return lookup_join(cells, coarser, labels, "left", null_safe=True)
     return cells.withColumns({name: coarser.select(name).scalar() for name in figures})
-
-
-def _hot_keys(rows: DataFrame, digest: Column) -> dict[int, int]:
-    """The digests of the keys that are too heavy for one task, and how many parts each needs."""
-    counts = rows.sample(_HOT_KEY_SAMPLE, seed=0).rollup(digest).count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-    sampled = heaviest.pop(None, 0)
-    all_parts = shuffle_partitions(rows.sparkSession) * _PARTS_PER_TASK
-    parts = {key: count * all_parts // sampled for key, count in heaviest.items()}
-    return {key: count for key, count in parts.items() if count > 1}
-
-
-def _split_hot_keys(
-    rows: DataFrame, lookup: DataFrame, keys: list[str]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Both sides and their join keys, with a salt added if `rows` has any hot key."""
-    digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot = _hot_keys(rows, digest)
-    if not hot:
-        return rows, lookup, keys
-    parts_by_digest = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
-    parts = F.when(digest.isin(list(hot)), parts_by_digest[digest]).otherwise(1)
-    # Unlike a random salt, the input partition is the same when a lost task is run again;
-    # unlike a hash of the row, it also splits exact copies.
-    return (
-        rows.withColumn(_SALT, F.spark_partition_id() % parts),
-        lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1))),
-        [*keys, _SALT],
-    )

@@ -6,7 +6,7 @@ the buckets before it. Only the per-bucket totals of a group meet in one window.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import or_zero
@@ -74,6 +74,12 @@ def assign_surrogate_keys(
     return numbered.withColumn(name, F.col(name) + after)
 
 
+def weighted_rank(weight: str, order: WindowSpec) -> Column:
+    """1 plus the `weight` of all rows that come strictly before a row in an ordered window."""
+    ties = order.rangeBetween(Window.currentRow, Window.currentRow)
+    return F.sum(weight).over(order) - F.sum(weight).over(ties) + 1
+
+
 def rank_by(
     rows: DataFrame,
     value: Column,
@@ -96,8 +102,7 @@ def rank_by(
         .withColumn("_bucket", bucket)
     )
     descending = Window.partitionBy(*within, "_bucket").orderBy(F.desc("_value"))
-    level = descending.rangeBetween(Window.currentRow, Window.currentRow)
-    in_bucket = F.sum("_rivals").over(descending) - F.sum("_rivals").over(level) + 1
+    in_bucket = weighted_rank("_rivals", descending)
     ranks = _add_earlier_buckets(ties, F.col("_rivals"), in_bucket, within, name)
     return join_on(tagged, ranks, keys, null_safe=True).drop("_value", "_lane", "_rivals")
 

@@ -3,10 +3,11 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import total
+from salesmart.operators.skew import HotKeys, flag_repeats
 
 Levels = Sequence[Sequence[str]]
 
@@ -21,40 +22,38 @@ def all_subsets(labels: Sequence[str]) -> Levels:
 
 
 def subtotals(
-    lines: DataFrame, levels: Levels, sums: Mapping[str, str], count_orders: bool = False
+    lines: DataFrame, levels: Levels, sums: Mapping[str, str], orders: HotKeys | None = None
 ) -> DataFrame:
     """One row per group at each of `levels`, with `line_count` and `sums` (name: amount column).
 
     `all_mask` has one bit per label, the first label highest, set where the row totals over it.
-    `count_orders` adds the exact `order_count`.
+    Given the hot keys among the `orders`, there is an exact `order_count` too.
 
     Grouping sets copy each input row once per level, so they are applied to leaf cells only.
     """
     labels = list(dict.fromkeys(label for level in levels for label in level))
-    leaves = lines.groupBy(*labels, *(["order_id"] if count_orders else [])).agg(
+    leaf = list(labels)
+    figures = [F.sum("line_count").alias("line_count"), *[total(name).alias(name) for name in sums]]
+    if orders:
+        # An order of one line adds up like an amount and can shed its id. Only the other orders
+        # are counted distinctly at every level.
+        shared_id = F.when(F.col("may_repeat"), F.col("order_id"))
+        lines = flag_repeats(lines, "order_id", orders).withColumn("order_id", shared_id)
+        leaf.append("order_id")
+        single_lines = F.expr("sum(if(order_id IS NULL, line_count, 0))")
+        figures.append((single_lines + F.count_distinct("order_id")).alias("order_count"))
+    leaves = lines.groupBy(*leaf).agg(
         F.count("*").alias("line_count"),
         *[total(amount).alias(name) for name, amount in sums.items()],
     )
-    figures = [F.sum("line_count").alias("line_count"), *[total(name).alias(name) for name in sums]]
-    if count_orders:
-        # An order inside one leaf cell adds up like an amount and can shed its id. Only the
-        # orders that span cells are counted distinctly at every level.
-        spans_cells = F.count("*").over(Window.partitionBy("order_id")) > 1
-        leaves = (
-            leaves.withColumn("_spanning_order", F.when(spans_cells, F.col("order_id")))
-            .groupBy(*labels, "_spanning_order")
-            .agg(*figures, (F.count("order_id") - F.count("_spanning_order")).alias("_contained"))
-        )
-        orders = F.sum("_contained") + F.count_distinct("_spanning_order")
-        figures = [*figures, orders.alias("order_count")]
     return leaves.groupingSets([list(level) for level in levels], *labels).agg(
         F.grouping_id().cast("int").alias("all_mask"), *figures
     )
 
 
 def drilldown(
-    lines: DataFrame, labels: Sequence[str], sums: Mapping[str, str], count_orders: bool = False
+    lines: DataFrame, labels: Sequence[str], sums: Mapping[str, str], orders: HotKeys | None = None
 ) -> DataFrame:
     """`subtotals` along a hierarchy, with `depth`: how many of `labels` a row is grouped by."""
-    rows = subtotals(lines, hierarchy(labels), sums, count_orders)
+    rows = subtotals(lines, hierarchy(labels), sums, orders)
     return rows.select((len(labels) - F.bit_count("all_mask")).alias("depth"), "*").drop("all_mask")

@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_key
 from salesmart.functions.money import or_zero
-from salesmart.model.star import Star
+from salesmart.model.star import CUSTOMER, Star
 from salesmart.operators.joins import find_unmatched, lookup_join
 from salesmart.quality.integrity import fail_on, monthly_orphan_counts, referential_integrity
 from salesmart.reports.customers import region_shifts
 from salesmart.session import materialize
 from salesmart.sources.tables import Draft
 from salesmart.sources.warehouse import Warehouse
-from salesmart.transforms.facts import with_current_region
 
 
 def orphan_counts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -97,10 +96,14 @@ def restate_regions(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     Returns the lines and revenue per old and new region.
     """
     fact = warehouse.table("fact_sales")
-    before = fact.read()
-    stale = with_current_region(before, customers).where("region_key != new_region_key")
-    months = fact.layout.partitions_of(stale)
-    if months:
-        restated = with_current_region(fact.read(months), customers)
-        fact.stage(restated.withColumn("region_key", F.col("new_region_key"))).replace_partitions()
-    return region_shifts(before, customers)
+    before = Star({"fact_sales": fact.read(), "dim_customer": customers})
+    home = CUSTOMER.home_region
+    # Customers buy many times a month and files are clustered by them, so this thins rows a lot.
+    stored_regions = fact.scan().select("month_key", CUSTOMER.key, "region_key").distinct()
+    compared = before.attach(stored_regions, [CUSTOMER], [home], aggregated=True)
+    stale = compared.where(F.col(home) != F.col("region_key")).select("month_key").distinct()
+    if months := {row.month_key for row in stale.collect()}:
+        lines = before.with_tables(fact_sales=fact.read(months)).lines(home)
+        restated = lines.withColumn("region_key", F.coalesce(home, "region_key"))
+        fact.stage(restated).replace_partitions()
+    return region_shifts(before)

@@ -5,12 +5,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.operators.relational import stack_results
+from salesmart.quality.controls import control_totals
 from salesmart.quality.integrity import check_not_null, fail_on
 from salesmart.session import run_together
 from salesmart.sources.files import Folder
 from salesmart.sources.tables import Draft
 from salesmart.sources.typed_csv import read_typed_csv, write_csv
-from salesmart.sources.warehouse import DECLARED_TABLES, Warehouse
+from salesmart.sources.warehouse import DECLARED_TABLES, STAR_TABLES, Warehouse
 
 
 def export_star_csv(
@@ -22,8 +24,8 @@ def export_star_csv(
     return dict(zip(tables, run_together(spark, *writes)))
 
 
-def load_star_csv(warehouse: Warehouse, folder: str, names: Sequence[str]) -> None:
-    """Replace the tables `names` from a CSV hand-over; a table without a folder is empty.
+def load_star_csv(warehouse: Warehouse, folder: str, names: Sequence[str] = STAR_TABLES) -> None:
+    """Replace each table from `folder/<name>` or `folder/<name>.csv`; with neither it is empty.
 
     A value that does not fit its type, or a null in a required column, fails the whole load.
     """
@@ -33,12 +35,18 @@ def load_star_csv(warehouse: Warehouse, folder: str, names: Sequence[str]) -> No
 
     def stage(name: str) -> Draft:
         table, schema = warehouse.table(name), DECLARED_TABLES[name]
-        if not handover.has(name):
+        source = next(filter(handover.has, [name, f"{name}.csv"]), None)
+        if source is None:
             return table.stage(table.read().limit(0))
-        draft = table.stage(read_typed_csv(warehouse.spark, f"{folder}/{name}", schema))
+        draft = table.stage(read_typed_csv(warehouse.spark, f"{folder}/{source}", schema))
         nulls = check_not_null(draft.read(), schema)
         fail_on(nulls.selectExpr(f"'missing {name}.' || column_name", "null_count"))
         return draft
 
     for draft in run_together(warehouse.spark, *[partial(stage, name) for name in names]):
         draft.replace_table()
+
+
+def star_control_totals(warehouse: Warehouse) -> DataFrame:
+    totals = {name: control_totals(warehouse.read(name)) for name in STAR_TABLES}
+    return stack_results(totals, "table_name")

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from salesmart.plans.facts import stage_checked_fact
+from salesmart.plans.facts import stage_checked_fact, upsert_orders
 from salesmart.plans.history import update_history
 from salesmart.plans.staging import refresh_clean_orders, stage_exports
 from salesmart.session import run_together
@@ -94,3 +94,12 @@ def load_warehouse(
         drafts["dim_product"].read(),
     )
     load.publish([*staged, *fact])
+
+
+def merge_exports(warehouse: Warehouse, export_folder: str, by_header: bool = False) -> DataFrame:
+    """An incremental load: stage the export files, then upsert their orders into the fact."""
+    # Staging no longer holds the rows of any full load, so a stopped one must stage them again.
+    stage_exports(warehouse, export_folder, by_header, load=None)
+    refresh_clean_orders(warehouse, warehouse.read("stg_orders_raw"), load=None)
+    inputs = map(warehouse.read, ["stg_orders_clean", "dim_customer", "dim_product"])
+    return upsert_orders(warehouse, build_fact_sales(*inputs))

@@ -11,6 +11,7 @@ from salesmart.functions.money import extended_price, or_zero, total
 from salesmart.model.star import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Star
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.relational import stack_results
+from salesmart.operators.skew import HotKeys, flag_repeats
 from salesmart.schemas import required_columns
 
 # A load fails on orphans in these dimensions. Unknown reps, regions and dates are only reported.
@@ -98,10 +99,13 @@ def check_grain(
 ) -> DataFrame:
     """The keys that occur in several rows, with how many different rows and headers they have.
 
-    Each step aggregates the one before, so neither a heavy key nor its copies meet in one task.
+    Keys that occur once are set aside first. Each later step aggregates the one before, so neither
+    a heavy key nor its copies meet in one task.
     """
     return (
-        rows.groupBy(*rows.columns)
+        flag_repeats(rows, key, HotKeys.find(rows, [key]))
+        .where("may_repeat")
+        .groupBy(*rows.columns)
         .agg(F.count("*").alias("row_count"))
         .groupBy(key, *header)
         .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("distinct_rows"))

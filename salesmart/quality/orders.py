@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import or_zero, total
+from salesmart.functions.money import difference, or_zero, total
 from salesmart.functions.parsing import parse_as, trim
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.relational import with_every_label
@@ -39,21 +39,38 @@ def account_for_raw_rows(raw: DataFrame, customers: DataFrame, products: DataFra
     orders = earliest_per_order(
         typed_orders(raw), F.count("*").alias("sent"), total("net_amount").alias("net_sent")
     )
-    for key, dimension in {"product_key": products, "customer_key": customers}.items():
-        found = dimension.select(key, F.lit(True).alias(f"has_{key}"))
-        orders = lookup_join(orders, found, key, "left")
+    sellable = products.select("product_key", F.lit(True).alias("has_product"))
+    # Totalling per customer first leaves the customer join no hot key.
+    groups = (
+        lookup_join(orders, sellable, "product_key", "left")
+        .groupBy(
+            "customer_key",
+            "has_product",
+            F.isnotnull("order_id").alias("has_id"),
+            F.isnotnull("order_date").alias("has_date"),
+        )
+        .agg(
+            F.count("*").alias("chosen"),
+            total("net_amount").alias("net_chosen"),
+            (F.sum("sent") - F.count("*")).alias("displaced"),
+            difference(total("net_sent"), total("net_amount")).alias("net_displaced"),
+        )
+    )
+    known = customers.select("customer_key", F.lit(True).alias("has_customer"))
     outcome = (
-        F.when(F.col("order_id").isNull(), "no_order_id")
-        .when(F.col("order_date").isNull(), "no_order_date")
-        .when(F.col("has_customer_key").isNull(), "unknown_customer")
-        .when(F.col("has_product_key").isNull(), "unknown_product")
+        F.when(~F.col("has_id"), "no_order_id")
+        .when(~F.col("has_date"), "no_order_date")
+        .when(F.isnull("has_customer"), "unknown_customer")
+        .when(F.isnull("has_product"), "unknown_product")
         .otherwise("loaded")
     )
-    entries = orders.withColumn("outcome", outcome).selectExpr(
-        """stack(2,
-            outcome, 1L, CAST(net_amount AS decimal(29, 2)),
-            'duplicate', sent - 1, net_sent - coalesce(net_amount, 0)
-        ) AS (outcome, row_count, net_amount)"""
+    entries = (
+        groups.join(known, "customer_key", "left")
+        .withColumn("outcome", outcome)
+        .selectExpr(
+            "stack(2, outcome, chosen, net_chosen, 'duplicate', displaced, net_displaced)"
+            " AS (outcome, row_count, net_amount)"
+        )
     )
     return with_every_label(entries, "outcome", OUTCOMES).agg(
         or_zero(F.sum("row_count")).alias("row_count"),

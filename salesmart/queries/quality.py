@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.operators.relational import stack_results
 from salesmart.quality import integrity, orders
 from salesmart.queries.context import open_star
+from salesmart.session import materialize
 from salesmart.sources.folder import SourceFolder
 from salesmart.sources.warehouse import DECLARED_TABLES, DIMENSION_TABLES
 from salesmart.transforms.facts import build_fact_sales
@@ -42,9 +43,8 @@ def find_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the required columns of a freshly built fact and of the dimensions."""
     sources = SourceFolder(spark, data_dir)
-    fact = build_fact_sales(
-        clean_orders(sources["stg_orders_raw"]), sources["dim_customer"], sources["dim_product"]
-    )
+    clean = materialize(clean_orders(sources["stg_orders_raw"]), "clean-orders")
+    fact = build_fact_sales(clean, sources["dim_customer"], sources["dim_product"])
     tables = {"fact_sales": fact, **{name: sources[name] for name in DIMENSION_TABLES}}
     checks = {
         name: integrity.check_not_null(rows, DECLARED_TABLES[name]) for name, rows in tables.items()

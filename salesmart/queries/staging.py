@@ -2,17 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.relational import stack_results
 from salesmart.plans import handover
 from salesmart.plans.staging import refresh_clean_orders, route_rejects, stage_exports
-from salesmart.quality.controls import control_totals
 from salesmart.queries.context import empty_warehouse, landed_exports, open_star
 from salesmart.schemas import ORDER_COLUMNS, RAW_ORDERS, SOURCE_FILE
 from salesmart.session import scratch_folder
 from salesmart.sources.exports import read_raw_orders, to_source_layout
 from salesmart.sources.folder import SourceFolder
 from salesmart.sources.typed_csv import write_csv
-from salesmart.sources.warehouse import DIMENSION_TABLES
+from salesmart.sources.warehouse import STAR_TABLES
 
 
 def _staged_exports(spark: SparkSession, data_dir: str, by_header: bool) -> DataFrame:
@@ -56,8 +54,7 @@ def export_raw_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_star_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand the star over as CSV, load it into typed tables and return their control totals."""
     sources, warehouse = SourceFolder(spark, data_dir), empty_warehouse(spark)
-    names, folder = ["fact_sales", *DIMENSION_TABLES], scratch_folder(spark, "star-csv")
-    handover.export_star_csv(spark, {name: sources[name] for name in names}, folder)
-    handover.load_star_csv(warehouse, folder, names)
-    totals = {name: control_totals(warehouse.read(name)) for name in names}
-    return stack_results(totals, "table_name")
+    folder = scratch_folder(spark, "star-csv")
+    handover.export_star_csv(spark, {name: sources[name] for name in STAR_TABLES}, folder)
+    handover.load_star_csv(warehouse, folder)
+    return handover.star_control_totals(warehouse)

@@ -44,7 +44,7 @@ def headline_per_user(star: Star, grants: DataFrame) -> DataFrame:
     """The lines, orders and revenue that each user sees. Revenue is blank outside Finance."""
     keys = ["region_key", "sales_rep_key"]
     levels = [["region_key"], ["sales_rep_key"], []]
-    views = subtotals(star.lines(), levels, {"net_revenue": "net_amount"}, count_orders=True)
+    views = subtotals(star.lines(), levels, {"net_revenue": "net_amount"}, star.hot_orders())
     scope = F.element_at(F.lit(["region", "own", "all"]), F.col("all_mask"))
     views = views.withColumn("access_scope", scope)
     return join_on(grants, views, ["access_scope", *keys], "left", null_safe=True).select(

@@ -9,7 +9,6 @@ from salesmart.measures.core import aggregate, roll_up
 from salesmart.model.star import CUSTOMER, DATE, Star
 from salesmart.operators.joins import join_on
 from salesmart.transforms.as_of import join_as_of
-from salesmart.transforms.facts import with_current_region
 
 _VERSIONS_PER_BLOCK = 100_000
 
@@ -29,17 +28,22 @@ def segment_revenue_then_and_now(star: Star, history: DataFrame) -> DataFrame:
     per_customer = lines.groupBy(
         "customer_key", "year", F.col("version.segment").alias("segment_then")
     ).agg(aggregate("line_count"), aggregate("net_revenue"))
-    labelled = star.attach(per_customer, [CUSTOMER], ["segment"])
+    labelled = star.attach(per_customer, [CUSTOMER], ["segment"], aggregated=True)
     return _count_customers(labelled, "year", "segment_then", F.col("segment").alias("segment_now"))
 
 
-def region_shifts(fact: DataFrame, customers: DataFrame) -> DataFrame:
+def region_shifts(star: Star) -> DataFrame:
     """The lines and revenue that go from each stored region to the customer's current one."""
-    per_customer = fact.groupBy("customer_key", "region_key").agg(
-        aggregate("line_count"), aggregate("net_revenue")
+    per_customer = star.totals(
+        [CUSTOMER.key, CUSTOMER.home_region, "region_key"],
+        aggregate("line_count"),
+        aggregate("net_revenue"),
+    )
+    return _count_customers(
+        per_customer,
+        F.col("region_key").alias("old_region_key"),
+        F.coalesce(CUSTOMER.home_region, "region_key").alias("new_region_key"),
     )
-    moved = with_current_region(per_customer, customers)
-    return _count_customers(moved, F.col("region_key").alias("old_region_key"), "new_region_key")
 
 
 def signup_cohort_revenue(star: Star) -> DataFrame:

@@ -77,7 +77,7 @@ def geography_drilldown(star: Star) -> DataFrame:
 def product_matrix(star: Star) -> DataFrame:
     """Core measures in total (depth 0) and per category, subcategory and product (depth 3)."""
     sums = _sums("net_revenue", "total_discount", "total_cost")
-    cells = drilldown(star.lines(*PRODUCT_RANGE), PRODUCT_RANGE, sums, count_orders=True)
+    cells = drilldown(star.lines(*PRODUCT_RANGE), PRODUCT_RANGE, sums, star.hot_orders())
     figures = ["net_revenue", "total_discount", "gross_margin", "gross_margin_pct", "order_count"]
     return cells.select("depth", *PRODUCT_RANGE, *map(measure, figures))
 
@@ -118,7 +118,7 @@ def revenue_by_region_role(star: Star) -> DataFrame:
 def calendar_drilldown(star: Star) -> DataFrame:
     """Every year (depth 1), quarter, month and day (depth 4), against the period before it."""
     lines = star.known(DATE).lines(*PERIOD)
-    sales = drilldown(lines, PERIOD, _sums("net_revenue"), count_orders=True).drop("line_count")
+    sales = drilldown(lines, PERIOD, _sums("net_revenue"), star.hot_orders()).drop("line_count")
     periods = drilldown(star.members(DATE), PERIOD, {}).where("depth > 0")
     # Each window holds at most one row per calendar day.
     previous = F.lag("net_revenue").over(Window.partitionBy("depth").orderBy(*PERIOD))
@@ -135,5 +135,5 @@ def calendar_drilldown(star: Star) -> DataFrame:
 def slicer_cube(star: Star) -> DataFrame:
     """Revenue, cost and exact order counts for every combination of the dashboard's slicers."""
     sums = _sums("net_revenue", "total_cost")
-    cells = subtotals(star.lines(*SLICERS), all_subsets(SLICERS), sums, count_orders=True)
+    cells = subtotals(star.lines(*SLICERS), all_subsets(SLICERS), sums, star.hot_orders())
     return cells.select("all_mask", *SLICERS, *sums, "order_count")

@@ -17,11 +17,14 @@ from salesmart.schemas import MONEY, MONEY_TOTAL
 _RATE_SCALE = 9
 
 
-def revenue_margin_by_region(star: Star, fiscal_year: str) -> DataFrame:
-    """Revenue, margin and margin in percent per country. A line without a cost adds no margin."""
+def revenue_margin_by_region(star: Star, fiscal_year: str | None = None) -> DataFrame:
+    """Revenue, margin and margin in percent per country, by default in the last fiscal year.
+
+    A line without a cost adds no margin.
+    """
     countries = (
         star.known(REGION)
-        .slice({"fiscal_year": [fiscal_year]})
+        .slice({"fiscal_year": [fiscal_year or star.calendar.last_fiscal_year]})
         .totals(
             ["continent", "country"],
             aggregate("net_revenue"),

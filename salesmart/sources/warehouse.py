@@ -12,6 +12,7 @@ from salesmart.model.calendar import Calendar
 from salesmart.model.star import Star
 from salesmart.operators.relational import stack_results
 from salesmart.session import run_together
+from salesmart.sources.files import Folder
 from salesmart.sources.tables import Draft, Layout, Table
 
 DIMENSION_TABLES = {
@@ -20,6 +21,7 @@ DIMENSION_TABLES = {
     "dim_customer": schemas.DIM_CUSTOMER,
     "dim_product": schemas.DIM_PRODUCT,
 }
+STAR_TABLES = (*DIMENSION_TABLES, "fact_sales")
 # The tables that setup empties. History is not among them: no load could rebuild it.
 REBUILDABLE_TABLES = {
     "stg_orders_raw": schemas.STAGED_ORDERS,
@@ -58,7 +60,10 @@ LAYOUTS = {
 
 
 class Warehouse:
-    """The tables under one root folder. With a `namespace`, SQL sees each as `namespace.table`."""
+    """The tables under one root folder.
+
+    A `namespace` is created if missing; SQL then sees each published table as `namespace.table`.
+    """
 
     def __init__(
         self,
@@ -70,10 +75,16 @@ class Warehouse:
         if namespace is not None and not namespace.isidentifier():
             raise ValueError(f"{namespace!r} is not a valid namespace")
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        self.root = Folder(spark, root).uri
         self.calendar = calendar
         self.namespace = namespace
         self._tables: dict[str, Table] = {}
+        if namespace:
+            spark.sql(
+                f"CREATE DATABASE IF NOT EXISTS `{namespace}`"
+                " COMMENT 'Sales orders, customer history and their star schema' LOCATION {root}",
+                root=self.root,
+            )
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -106,17 +117,10 @@ class Warehouse:
 
     def star(self) -> Star:
         """The star as it is published now; later loads do not change it."""
-        names = ["fact_sales", *DIMENSION_TABLES]
-        return Star({name: self.table(name).scan() for name in names}, self.calendar)
+        return Star({name: self.table(name).scan() for name in STAR_TABLES}, self.calendar)
 
     def set_up(self) -> None:
-        """Create the namespace and history if missing, and empty raw staging and the star."""
-        if self.namespace:
-            self.spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`"
-                " COMMENT 'Sales orders, customer history and their star schema' LOCATION {root}",
-                root=self.root,
-            )
+        """Create history if it is missing, and empty raw staging and the star."""
         run_together(self.spark, *[self.table(name).clear for name in REBUILDABLE_TABLES])
         history = self.table(HISTORY_TABLE)
         history.create_if_missing()

@@ -31,6 +31,14 @@ def customer_timeline(
         .agg(F.max("version").alias("version"))
     )
 
+    # A span cannot win any day if a later version starts with it and lasts at least as long.
+    longer = Window.partitionBy("customer_key", "start").orderBy(F.desc("stop"))
+    spans = (
+        spans.repartition("customer_key")
+        .withColumn("latest", F.max("version.customer_sk").over(longer))
+        .where("version.customer_sk = latest")
+    )
+
     # Cut each span wherever another starts or stops: pieces then either coincide or are disjoint.
     customer = Window.partitionBy("customer_key")
     bounds = F.array_union(*[F.collect_set(name).over(customer) for name in ("start", "stop")])

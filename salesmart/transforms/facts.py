@@ -65,10 +65,3 @@ def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
         .withColumn("cost_amount", to_money(F.col("net_amount") * F.col("cost_rate")))
         .drop("discount_rate", "cost_rate")
     )
-
-
-def with_current_region(fact: DataFrame, customers: DataFrame) -> DataFrame:
-    """Add `new_region_key`: the customer's region today, or the row's own if there is none."""
-    homes = customers.select("customer_key", F.col("region_key").alias("new_region_key"))
-    joined = lookup_join(fact, homes, "customer_key", "left")
-    return joined.withColumn("new_region_key", F.coalesce("new_region_key", "region_key"))

@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import find_unmatched, fits_broadcast, lookup_join
+from salesmart.operators.joins import find_unmatched, lookup_join
 from salesmart.operators.ordering import assign_surrogate_keys, rank_by, running_total, top_n
 from salesmart.operators.relational import above_average, keep_first, overlay, stack_results
+from salesmart.operators.skew import HotKeys, fits_broadcast
 from salesmart.operators.subtotals import all_subsets, subtotals
 from tests.support import bag, frame, settings, tuples, without_broadcasts
 
@@ -81,9 +82,12 @@ def test_top_n_cuts_ties_and_leaves_gaps(spark):
     assert tuples(best) == [("b", 30, 1), ("d", 30, 1), ("a", 10, 3)]
 
 
-def test_subtotals_count_orders_that_span_cells_once(skewed):
-    lines = skewed.selectExpr("if(id < 999, id, id % 1500) order_id", "label", "id % 4 side", "value")
-    cube = subtotals(lines, all_subsets(["label", "side"]), {"sum": "value"}, count_orders=True)
+def test_subtotals_count_orders_that_span_cells_once(spark, skewed):
+    lines = skewed.selectExpr("coalesce(key, -id) AS order_id", "label", "id % 4 AS side", "value")
+    with without_broadcasts(spark):
+        orders = HotKeys.find(lines, ["order_id"])
+    assert orders.parts
+    cube = subtotals(lines, all_subsets(["label", "side"]), {"sum": "value"}, orders)
     expected = lines.cube("label", "side").agg(
         F.grouping_id(), F.count("*"), F.sum("value"), F.count_distinct("order_id")
     )

@@ -43,10 +43,12 @@ def test_rows_of_the_wrong_type_are_refused(warehouse, odd):
         warehouse.replace("dim_region", regions.withColumn("region_key", regions.country))
 
 
-def test_fact_files_are_partitioned_by_month_and_sorted(warehouse, odd):
+def test_fact_files_are_partitioned_by_month_and_sorted(tmp_path, warehouse, odd):
     warehouse.replace("fact_sales", odd["fact_sales"])
     assert bag(warehouse.replace("fact_sales", odd["fact_sales"])) == bag(odd["fact_sales"])
-    for file in Path(warehouse.root).glob("fact_sales/data/*/*/*.parquet"):
+    files = list(tmp_path.rglob("*.parquet"))
+    assert files
+    for file in files:
         rows = pq.ParquetFile(file).read().to_pylist()
         assert {f"month_key={row['date_key'] // 100}" for row in rows} == {file.parent.name}
         keys = [(row["customer_key"], row["product_key"]) for row in rows]
