@@ -177,7 +177,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         result = all_queries()[args.name](spark, args.data_dir)
     else:
         calendar = Calendar(args.first_day, args.last_day, args.fiscal_start)
-        result = args.job(Warehouse(spark, args.warehouse, calendar, args.namespace), args)
+        warehouse = Warehouse(spark, args.warehouse, calendar, args.namespace)
+        warehouse.register()
+        result = args.job(warehouse, args)
     if args.output:
         result.write.parquet(args.output)
     else:

@@ -62,7 +62,7 @@ LAYOUTS = {
 class Warehouse:
     """The tables under one root folder.
 
-    A `namespace` is created if missing; SQL then sees each published table as `namespace.table`.
+    Once a `namespace` is set up or registered, SQL sees each published table as `namespace.table`.
     """
 
     def __init__(
@@ -79,12 +79,6 @@ class Warehouse:
         self.calendar = calendar
         self.namespace = namespace
         self._tables: dict[str, Table] = {}
-        if namespace:
-            spark.sql(
-                f"CREATE DATABASE IF NOT EXISTS `{namespace}`"
-                " COMMENT 'Sales orders, customer history and their star schema' LOCATION {root}",
-                root=self.root,
-            )
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -119,12 +113,25 @@ class Warehouse:
         """The star as it is published now; later loads do not change it."""
         return Star({name: self.table(name).scan() for name in STAR_TABLES}, self.calendar)
 
+    def register(self) -> None:
+        """Create the namespace if it is missing, and show the declared tables in it."""
+        if not self.namespace:
+            return
+        self.spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`"
+            " COMMENT 'Sales orders, customer history and their star schema' LOCATION {root}",
+            root=self.root,
+        )
+        for table in map(self.table, DECLARED_TABLES):
+            if table.exists():
+                table.refresh_view()
+
     def set_up(self) -> None:
-        """Create history if it is missing, and empty raw staging and the star."""
-        run_together(self.spark, *[self.table(name).clear for name in REBUILDABLE_TABLES])
-        history = self.table(HISTORY_TABLE)
-        history.create_if_missing()
-        history.refresh_view()
+        """Create the namespace and history if they are missing, and empty staging and the star."""
+        self.register()
+        self.table(HISTORY_TABLE).create_if_missing()
+        emptied = [*REBUILDABLE_TABLES, "stg_orders_clean"]
+        run_together(self.spark, *[self.table(name).clear for name in emptied])
 
     def describe(self) -> DataFrame:
         """The columns and row counts of the tables that `set_up` creates, as they are stored."""
