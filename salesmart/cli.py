@@ -12,7 +12,7 @@ from salesmart.model.calendar import Calendar
 from salesmart.model.security import secure_for_user
 from salesmart.plans import facts, handover
 from salesmart.plans.dashboard import dataset_totals, refresh_dashboard
-from salesmart.plans.history import backfill_history
+from salesmart.plans.history import backfill_history, repair_stored_history
 from salesmart.plans.load import load_warehouse, merge_exports
 from salesmart.quality.history import audit_customer_history
 from salesmart.queries.catalog import all_queries
@@ -64,6 +64,17 @@ def backfill(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return audit_customer_history(warehouse.read(HISTORY_TABLE))
 
 
+def repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Close the gaps and cut the overlaps in customer history, and show what changed."""
+    return repair_stored_history(warehouse)
+
+
+def compact(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge the files that incremental loads have added to the fact, and list those months."""
+    months = facts.compact_fact(warehouse)
+    return warehouse.table("fact_sales").scan(months).groupBy("month_key").count()
+
+
 def restate(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Move stored sales to their customer's current region."""
     shifts = facts.restate_regions(warehouse, warehouse.read("dim_customer"))
@@ -134,7 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
 
-    for function in (setup, restate, refresh):
+    for function in (setup, repair, compact, restate, refresh):
         job(function)
     for function in (import_csv, export_csv):
         job(function).add_argument("folder", help="one CSV file or folder per table")

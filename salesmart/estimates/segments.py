@@ -25,9 +25,9 @@ _HOLD_OUT_EVERY = 5
 
 def buying_profiles(star: Star, as_of: date) -> DataFrame:
     """Recency, orders and revenue of each known customer, from lines with positive revenue."""
-    purchases = star.with_tables(fact_sales=star.tables["fact_sales"].where("net_amount > 0"))
+    purchases = star.where("net_amount > 0").known(CUSTOMER, DATE)
     last_day = F.to_date(F.max("date_key").cast("string"), "yyyyMMdd")
-    return purchases.known(CUSTOMER, DATE).totals(
+    return purchases.totals(
         ["customer_key"],
         F.datediff(F.lit(as_of), last_day).cast("long").alias("recency_days"),
         aggregate("order_count"),
@@ -76,7 +76,8 @@ def _buying_habits(star: Star) -> DataFrame:
         F.col("discount_rate"),
     ]
     customers = star.members(CUSTOMER).join(sales, "customer_key", "left")
-    return customers.select("customer_key", "segment", F.array(*map(or_zero, habits)).alias("habits"))
+    vector = F.array(*map(or_zero, habits))
+    return customers.select("customer_key", "segment", vector.alias("habits"))
 
 
 def predict_segments(star: Star) -> DataFrame:

@@ -1,19 +1,23 @@
 """Answers within a stated error from summaries of fixed size, so that no line is shuffled."""
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import total
+from salesmart.functions.money import to_money, total
 from salesmart.measures.core import aggregate
 from salesmart.model.star import DATE, Star
 
 # 2^14 HyperLogLog buckets: 8 KB per sketch and a standard error of about 0.8%.
 _DISTINCT_SKETCH_BITS = 14
-# A quantile's rank is off by at most the number of lines over this.
-_QUANTILE_ACCURACY = 1_000
+# A KLL sketch of this size misses a quantile's rank by under 0.14% of the lines, 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 2_048
 # A frequent customer's count is off by less than 0.1% of the region's lines.
 _TRACKED_CUSTOMERS = 4_096
 
+_CENT = Decimal("0.01")
+
 
 def monthly_sketches(star: Star) -> DataFrame:
     """Per calendar month, the number of lines and sketches of its orders and customers."""
@@ -27,25 +31,33 @@ def monthly_sketches(star: Star) -> DataFrame:
 
 def distinct_rollup(sketches: DataFrame) -> DataFrame:
     """Distinct orders and customers per month (depth 2), year and all time, from sketches alone."""
-    return sketches.rollup("year", "month_num").agg(
+    periods = sketches.rollup("year", "month_num").agg(
         (2 - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("line_count").alias("line_count"),
         F.hll_sketch_estimate(F.hll_union_agg("orders")).alias("approx_orders"),
         F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("approx_customers"),
-    ).select("depth", "year", "month_num", "line_count", "approx_orders", "approx_customers")
+    )
+    return periods.select("depth", *periods.drop("depth").columns)
 
 
 def line_value_quantiles(star: Star) -> DataFrame:
-    """The mean, median, 90th and 99th percentile of a line's revenue by segment and category."""
-    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    cells = star.totals(
+    """The mean, median, 90th and 99th percentile of a line's revenue by segment and category.
+
+    The sketch holds whole cents, not doubles, so each quantile is exactly some line's amount.
+    """
+    cents = (F.col("net_amount") * 100).cast("long")
+    cells = star.where("net_amount IS NOT NULL").totals(
         ["segment", "category"],
-        F.count("net_amount").alias("line_count"),
-        F.try_divide(total("net_amount").cast("double"), F.count("net_amount")).alias("mean_value"),
-        F.percentile_approx("net_amount", [*shares.values()], _QUANTILE_ACCURACY).alias("quantiles"),
+        aggregate("line_count"),
+        (total("net_amount").cast("double") / F.count("*")).alias("mean_value"),
+        F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    named = {name: F.col("quantiles")[index] for index, name in enumerate(shares)}
-    return cells.where("line_count > 0").withColumns(named).drop("quantiles")
+
+    def quantile(share: float) -> Column:
+        return to_money(F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) * F.lit(_CENT))
+
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return cells.withColumns({name: quantile(q) for name, q in shares.items()}).drop("sketch")
 
 
 def frequent_customers(star: Star) -> DataFrame:

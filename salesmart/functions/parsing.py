@@ -1,4 +1,9 @@
-"""Trim and type exported text. A value that cannot be read becomes null, never an error."""
+"""Trim and type exported text. A value that cannot be read becomes null, never an error.
+
+Spark's casts accept more than an export may hold, such as times of day, control characters and the
+digits of other scripts, so each value's spelling is checked before it is cast. The expressions are
+kept small: the JVM does not compile a method above 8,000 bytes, and one method parses a whole row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,60 +11,62 @@ from pyspark.sql.types import DataType, DateType, DecimalType, LongType, StringT
 
 from salesmart.schemas import MONEY
 
-# The accepted spellings of each type. Only ASCII digits count.
+# The accepted spellings of each type.
 _INTEGER = r"[+-]?[0-9]++"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_SCIENTIFIC = _DECIMAL + r"[eE][+-]?[0-9]++"
+_SCIENTIFIC = _DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
 
 
-def trim(text: Column | str) -> Column:
-    """Strip all Unicode white space; Spark's own `trim` leaves tabs and no-break spaces."""
-    stripped = F.regexp_replace(text, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
-    return _as_is_if(text, "[!-~]*+").otherwise(stripped)
+def _is_unpadded(column: str) -> Column:
+    """Whether a text starts and ends in visible ASCII. Most do, and then need no pattern."""
+    return F.expr(f"`{column}` BETWEEN '!' AND '~' AND substr(`{column}`, -1) BETWEEN '!' AND '~'")
 
 
-def _as_is_if(text: Column | str, pattern: str) -> Column:
-    """Most values need no trimming, and matching them is several times faster than rewriting."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(text.rlike(rf"\A{pattern}\z"), text)
+def trim(column: str) -> Column:
+    """Strip all Unicode white space; Spark's own `trim` leaves tabs and no-break spaces."""
+    stripped = F.regexp_replace(column, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
+    return F.when(_is_unpadded(column), F.col(column)).otherwise(stripped)
 
 
-def _spelled_as(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches `pattern`, else null."""
-    trimmed = F.regexp_extract(text, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
-    return _as_is_if(text, pattern).otherwise(F.nullif(trimmed, F.lit("")))
+def _extract(column: str, pattern: str) -> Column:
+    """The trimmed text if all of it matches `pattern`, else the empty text."""
+    return F.regexp_extract(column, rf"(?U)\A\s*+({pattern})\s*+\z", 1)
 
 
-def parse_integer(text: Column | str) -> Column:
+def parse_integer(column: str) -> Column:
     """An optional sign and digits, within 64 bits: '007' is 7, '12.0' is null."""
-    return _spelled_as(text, _INTEGER).try_cast("long")
+    # This cast is lenient only about what surrounds the number.
+    number = F.when(_is_unpadded(column), F.col(column)).otherwise(_extract(column, _INTEGER))
+    return number.try_cast("long")
 
 
-def parse_date(text: Column | str) -> Column:
+def parse_date(column: str) -> Column:
     """A real date written year-month-day: '2024-1-5' passes, '2024' and times of day do not."""
-    return _spelled_as(text, _DATE).try_cast("date")
+    return _extract(column, _DATE).try_cast("date")
 
 
-def parse_decimal(text: Column | str, kind: DecimalType = MONEY) -> Column:
+def parse_decimal(column: str, kind: DecimalType = MONEY) -> Column:
     """A number with optional point and exponent, rounded to `kind` with halves away from zero."""
-    scientific = _spelled_as(text, _SCIENTIFIC)
-    # Extreme exponents are settled by magnitude, as rescaling '1e-999999999' would stall a task.
-    magnitude = F.abs(scientific.try_cast("double"))
-    return F.coalesce(
-        _spelled_as(text, _DECIMAL).try_cast(kind),
-        F.when(magnitude < 1e-40, F.lit("0")).when(magnitude < 1e40, scientific).try_cast(kind),
+    text, number = F.col(column), _extract(column, _SCIENTIFIC)
+    # Extreme exponents are settled by magnitude, as casting them would stall or fail the task.
+    magnitude = F.abs(number.try_cast("double"))
+    return (
+        F.when(text.rlike(rf"\A{_DECIMAL}\z"), text)
+        .when(magnitude < 1e-40, F.lit("0"))
+        .when(magnitude < 1e40, number)
+        .try_cast(kind)
     )
 
 
-def parse_as(text: Column | str, kind: DataType) -> Column:
+def parse_as(column: str, kind: DataType) -> Column:
     match kind:
         case LongType():
-            return parse_integer(text)
+            return parse_integer(column)
         case DateType():
-            return parse_date(text)
+            return parse_date(column)
         case DecimalType():
-            return parse_decimal(text, kind)
+            return parse_decimal(column, kind)
         case StringType():
-            return trim(text)
+            return trim(column)
     raise TypeError(f"text cannot be parsed as {kind.simpleString()}")

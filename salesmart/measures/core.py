@@ -1,12 +1,13 @@
 """Measures that aggregate a cell's own lines, and those that are formulas over other measures."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import difference, or_zero, ratio, total
+from salesmart.model.star import CUSTOMER, REGION, Star
 
 # Growth on the prior year from which revenue is on track. Less is watched; a fall is at risk.
 ON_TRACK_GROWTH = Decimal("0.10")
@@ -36,7 +37,18 @@ def roll_up(name: str) -> Column:
     return (total(name) if name in SUMS else or_zero(F.sum(name))).alias(name)
 
 
+def cell_totals(star: Star, by: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """The `AGGREGATES` called `names`, per combination of the attributes `by`."""
+    follows_customer = CUSTOMER.among(by) and set(by) <= {*CUSTOMER.attributes, *REGION.attributes}
+    if not follows_customer or CUSTOMER.key in by or "order_count" in names:
+        return star.totals(by, *map(aggregate, names))
+    # Nearly all lines of a customer fall in one such cell, so only their totals need joining.
+    per_customer = star.totals([CUSTOMER.key, *by], *map(aggregate, names))
+    return per_customer.groupBy(*by).agg(*map(roll_up, names))
+
+
 def growth(current: Column, prior: Column) -> Column:
+    """The change as a fraction of `prior`: 0 with no prior revenue, -1 with no current revenue."""
     return ratio(difference(current, prior), prior)
 
 

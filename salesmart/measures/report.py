@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.measures.core import AGGREGATES, COUNTS, aggregate, figures_behind, measure, roll_up
+from salesmart.measures.core import AGGREGATES, COUNTS, cell_totals, figures_behind, measure
 from salesmart.measures.customers import CUSTOMER_FIGURES
 from salesmart.measures.periods import PERIODS, Slots, period_revenue
 from salesmart.measures.ranks import RANK_FIGURES
@@ -72,7 +72,7 @@ def evaluate(
 
     figures = figures_behind(measures)
     if set(figures) <= set(AGGREGATES) and not include_empty:
-        cells = star.slice(filters).totals(by, *map(aggregate, figures))
+        cells = cell_totals(star.slice(filters), by, figures)
     else:
         cells = _cells_with_context(star, figures, by, filters, include_empty)
 
@@ -87,6 +87,7 @@ def evaluate(
 def _cells_with_context(
     star: Star, figures: Sequence[str], by: Sequence[str], filters: Filters, include_empty: bool
 ) -> DataFrame:
+    """The cells of a report in which some of `figures` look beyond a cell's own lines."""
     ranks = [RANK_FIGURES[name] for name in figures if name in RANK_FIGURES]
     periods = [name for name in figures if name in PERIODS]
     own = [name for name in AGGREGATES if name in figures or (ranks and name == "net_revenue")]

@@ -6,8 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from salesmart.measures.core import aggregate, roll_up
-from salesmart.model.star import Filters, Star, apply_filters
+from salesmart.measures.core import cell_totals, roll_up
+from salesmart.model.star import DATE, Filters, Star, apply_filters
 from salesmart.session import materialize
 
 
@@ -45,7 +45,12 @@ class Scope:
         ignored = {name for figure in self.figures for name in figure.ignores}
         needed = [name for figure in self.figures for name in figure.needs]
         grain = [*self.by, *[name for name in self.filters if name in ignored], *needed]
-        cells = self.sliced(ignored).totals(list(dict.fromkeys(grain)), *map(aggregate, self.sums))
+        star = self.sliced(ignored)
+        if DATE in self.sliced().required:
+            # No measure looks ahead of the sliced dates, or back further than that month last year.
+            first, last = star.calendar.key_range(self.filters)
+            star = star.between(first - first % 100 - 10_000, last)
+        cells = cell_totals(star, list(dict.fromkeys(grain)), self.sums)
         return materialize(cells, "measure-summary") if len(self.figures) > 1 else cells
 
     def by_except(self, attributes: Collection[str]) -> list[str]:
@@ -67,4 +72,4 @@ class Scope:
         """The aggregate measures `names`: from the summary if it can tell, else from the fact."""
         if {*by, *names} <= set(self.summary.columns):
             return self.rows(ignoring).groupBy(*by).agg(*map(roll_up, names))
-        return self.sliced(ignoring).totals(by, *map(aggregate, names))
+        return cell_totals(self.sliced(ignoring), by, names)

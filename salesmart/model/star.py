@@ -79,6 +79,7 @@ class Star:
         return self.tables["fact_sales"].sparkSession
 
     def with_tables(self, **tables: DataFrame) -> "Star":
+        """The same view over other versions of the named tables."""
         return replace(self, tables=ChainMap(tables, self.tables))
 
     def known(self, *dimensions: Dimension) -> "Star":
@@ -96,6 +97,17 @@ class Star:
         sliced = [dim for dim in DIMENSIONS if set(dim.among(filters)) - {dim.key}]
         return replace(self, filters=merged).known(*sliced)
 
+    def between(self, first_key: int, last_key: int) -> "Star":
+        """Leave out the lines outside a range of date keys, without reading their partitions."""
+        fact = self.tables["fact_sales"].where(f"date_key BETWEEN {first_key} AND {last_key}")
+        if "month_key" in fact.columns:
+            fact = fact.where(f"month_key BETWEEN {first_key // 100} AND {last_key // 100}")
+        return self.with_tables(fact_sales=fact)
+
+    def where(self, condition: Column | str) -> "Star":
+        """Leave out the lines that fail a condition on the fact's own columns."""
+        return self.with_tables(fact_sales=self.tables["fact_sales"].where(condition))
+
     def members(self, dimension: Dimension) -> DataFrame:
         """The rows of a dimension that pass its slicers."""
         rows = self.calendar.days(self.spark) if dimension is DATE else self.tables[dimension.table]
@@ -109,6 +121,7 @@ class Star:
         return self.attach(self._scan(), DIMENSIONS, attributes)
 
     def hot_orders(self) -> HotKeys:
+        """The order ids that have too many lines for one task."""
         return HotKeys.find(self._scan(), ["order_id"])
 
     def totals(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -160,10 +173,7 @@ class Star:
 
     def _scan(self) -> DataFrame:
         """The fact, with date slicers restated as key ranges that prune partitions and files."""
-        fact = self.tables["fact_sales"]
+        star = self
         if DATE in self.required:
-            first, last = self.calendar.key_range(self.filters)
-            fact = fact.where(f"date_key BETWEEN {first} AND {last}")
-            if "month_key" in fact.columns:
-                fact = fact.where(f"month_key BETWEEN {first // 100} AND {last // 100}")
-        return fact.drop("month_key")
+            star = self.between(*self.calendar.key_range(self.filters))
+        return star.tables["fact_sales"].drop("month_key")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.skew import HotKeys, fits_broadcast
+from salesmart.session import materialize
 
 
 def join_on(
@@ -67,6 +68,9 @@ def find_unmatched(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 def with_coarser_figures(cells: DataFrame, coarser: DataFrame, figures: Sequence[str]) -> DataFrame:
     """Add `figures` from a frame that is grouped by some of the cells' labels, or by none."""
     labels = [name for name in coarser.columns if name not in figures]
-    if labels:
-        return lookup_join(cells, coarser, labels, "left", null_safe=True)
-    return cells.withColumns({name: coarser.select(name).scalar() for name in figures})
+    if not labels:
+        return cells.withColumns({name: coarser.select(name).scalar() for name in figures})
+    if not fits_broadcast(coarser):
+        # Spark takes an aggregate to be as large as its input. Stored, its true size decides.
+        coarser = materialize(coarser, "coarser-figures")
+    return lookup_join(cells, coarser, labels, "left", null_safe=True)

@@ -1,7 +1,8 @@
 """Ranks, running totals and consecutive keys without sorting a whole group in one task.
 
 All three cut the order into buckets, work inside each bucket in parallel, and add the total of
-the buckets before it. Only the per-bucket totals of a group meet in one window.
+the buckets before it. Only the per-bucket totals of a group meet in one window. They read their
+input more than once, so a costly input should be stored first.
 """
 
 from collections.abc import Sequence
@@ -9,7 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from salesmart.functions.money import or_zero
 from salesmart.operators.joins import join_on
 from salesmart.session import shuffle_partitions
 

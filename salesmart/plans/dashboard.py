@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import or_zero, total
 from salesmart.model.star import Star
+from salesmart.model.summary import monthly_summary
 from salesmart.operators.relational import stack_results
 from salesmart.reports import dashboard, questions
-from salesmart.session import materialize, run_together
+from salesmart.session import run_together
 from salesmart.sources.warehouse import Warehouse
 
 # Datasets that only add up amounts by month, product and region.
@@ -27,20 +28,6 @@ _ORDER_DATASETS = {
 DATASETS = {**_ADDITIVE_DATASETS, **_ORDER_DATASETS}
 
 
-def _monthly_star(star: Star) -> Star:
-    """The star with one fact row per month, product and region, dated on a day of that month."""
-    in_calendar = F.when(F.col("year").isNotNull(), F.col("date_key"))
-    summary = star.totals(
-        ["year", "month_num", "product_key", "region_key"],
-        F.min(in_calendar).alias("date_key"),
-        total("net_amount").alias("net_amount"),
-        total("cost_amount").alias("cost_amount"),
-    )
-    return Star(star.tables, star.calendar).with_tables(
-        fact_sales=materialize(summary.drop("year", "month_num"), "monthly-sales")
-    )
-
-
 def refresh_dashboard(warehouse: Warehouse, star: Star) -> None:
     """Rebuild all datasets from `star`, and replace the previous ones once all are written.
 
@@ -53,7 +40,7 @@ def refresh_dashboard(warehouse: Warehouse, star: Star) -> None:
     counted, added = run_together(
         warehouse.spark,
         lambda: stage(_ORDER_DATASETS, star),
-        lambda: stage(_ADDITIVE_DATASETS, _monthly_star(star)),
+        lambda: stage(_ADDITIVE_DATASETS, monthly_summary(star, "product_key", "region_key")),
     )
     for draft in [*counted, *added]:
         draft.replace_table()

@@ -9,14 +9,17 @@ from salesmart.functions.dates import month_key
 from salesmart.functions.money import or_zero
 from salesmart.model.star import CUSTOMER, Star
 from salesmart.operators.joins import find_unmatched, lookup_join
+from salesmart.operators.relational import stack_results
 from salesmart.quality.integrity import fail_on, monthly_orphan_counts, referential_integrity
 from salesmart.reports.customers import region_shifts
 from salesmart.session import materialize
 from salesmart.sources.tables import Draft
 from salesmart.sources.warehouse import Warehouse
+from salesmart.transforms.facts import restated_lines
 
 
 def orphan_counts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The numbers of fact rows with an unknown customer and with an unknown product."""
     tables = {"fact_sales": fact, "dim_customer": customers, "dim_product": products}
     return referential_integrity(Star(tables))
 
@@ -57,11 +60,11 @@ def publish_sound_months(warehouse: Warehouse, star: Star) -> DataFrame:
 
 
 def replace_orders(
-    warehouse: Warehouse, order_ids: DataFrame, rows: DataFrame, months: Collection[int], **marks
+    warehouse: Warehouse, order_ids: DataFrame, months: Collection[int], rows: DataFrame, **marks
 ) -> None:
-    """Atomically swap all stored lines of `order_ids` for `rows`, rewriting only `months`.
+    """Atomically take the lines of `order_ids`, all stored in `months`, out and put `rows` in.
 
-    `months` must cover both the stored lines and the new ones.
+    Only those months are rewritten. Rows of other months are added to them as new files.
     """
     fact = warehouse.table("fact_sales")
     others = find_unmatched(fact.read(months), order_ids, "order_id")
@@ -71,25 +74,33 @@ def replace_orders(
 def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Add the batch's new orders to the stored fact, and replace those that it restates.
 
-    An order is replaced whole, also when it moves to another month; other months are not written.
-    Returns the resulting fact with each line's `load_action`: 'kept', 'replaced' or 'inserted'.
+    An order is replaced whole, also when it moves to another month. Returns the resulting fact
+    with each line's `load_action`: 'kept', 'replaced' or 'inserted'.
     """
     fact = warehouse.table("fact_sales")
     batch = materialize(batch, "fact-batch")
-    order_ids = batch.select("order_id").distinct()
-    restated = materialize(
-        lookup_join(fact.read().select("order_id", "date_key"), order_ids, "order_id", "left_semi"),
-        "restated-lines",
-    )
-    touched = restated.withColumn("load_action", F.lit("replaced")).unionByName(
-        batch.select("order_id", "date_key", F.lit("inserted").alias("load_action"))
-    )
-    replace_orders(warehouse, order_ids, batch, fact.layout.partitions_of(touched))
+    stored = restated_lines(fact.read(), batch).select("order_id", "date_key")
+    restated = materialize(stored.distinct(), "restated-orders")
+    replace_orders(warehouse, restated, fact.layout.partitions_of(restated), batch)
 
-    actions = touched.groupBy("order_id").agg(F.max("load_action").alias("load_action"))
+    ids = {True: restated.select("order_id"), False: batch.select("order_id")}
+    action = F.when(F.bool_or("was_stored"), "replaced").otherwise("inserted")
+    actions = stack_results(ids, "was_stored").groupBy("order_id").agg(action.alias("load_action"))
     return lookup_join(fact.read(), actions, "order_id", "left").fillna({"load_action": "kept"})
 
 
+def compact_fact(warehouse: Warehouse, max_writes: int = 1) -> list[int]:
+    """Rewrite the months that are spread over more than `max_writes` writes, and return them.
+
+    Incremental loads add small files to a month; this merges them and restores the clustering.
+    """
+    fact = warehouse.table("fact_sales")
+    months = sorted(month for month, writes in fact.partitions().items() if writes > max_writes)
+    if months:
+        fact.stage(fact.read(months)).replace_partitions(months)
+    return months
+
+
 def restate_regions(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     """Give stored lines their customer's current region, rewriting only months with stale lines.
 

@@ -1,4 +1,8 @@
-"""Jobs that update the stored customer history."""
+"""Jobs that update the stored customer history.
+
+Loads read and rewrite only the partition of current versions. The versions that they close are
+appended to their year, so a load costs the same however long history has grown.
+"""
 
 from datetime import date
 
@@ -7,16 +11,19 @@ from pyspark.sql import functions as F
 
 from salesmart.quality.integrity import check_primary_key, fail_on
 from salesmart.session import materialize, run_together
-from salesmart.sources.warehouse import HISTORY_TABLE, Warehouse
+from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR, Warehouse
 from salesmart.transforms.history import (
     ChangeRule,
     incoming_batch,
+    last_surrogate_key,
     scd2_apply,
     scd2_backfill,
     screen_extracts,
 )
+from salesmart.transforms.history_repair import repair_history
 
 REJECTED_EXTRACTS = "stg_customer_rejects"
+HISTORY_REPAIRS = "audit_history_repairs"
 
 
 def update_history(
@@ -34,12 +41,14 @@ def update_history(
     history = warehouse.table(HISTORY_TABLE)
     history.create_if_missing()
     batch = materialize(incoming_batch(customers), "customer-batch")
+    last_key = last_surrogate_key(history.read())
+    merged = scd2_apply(history.read([OPEN_YEAR]), batch, as_of, rule, last_key)
     draft, _ = run_together(
         warehouse.spark,
-        lambda: history.stage(scd2_apply(history.read(), batch, as_of, rule)),
+        lambda: history.stage(merged),
         lambda: fail_on(check_primary_key(batch, "customer_key")),
     )
-    draft.replace_table(**marks)
+    draft.replace_partitions([OPEN_YEAR], **marks)
 
 
 def keep_rejects(warehouse: Warehouse, rejected: DataFrame) -> None:
@@ -67,10 +76,28 @@ def backfill_history(
 
     is_pending = F.col("extract_date").between(pending[0], pending[-1])
     accepted, rejected = screen_extracts(extracts.where(is_pending))
+    last_key = last_surrogate_key(history.read())
+    caught_up = scd2_backfill(history.read([OPEN_YEAR]), accepted, rule, last_key)
     draft, _ = run_together(
         warehouse.spark,
-        lambda: history.stage(scd2_backfill(history.read(), accepted, rule)),
+        lambda: history.stage(caught_up),
         lambda: keep_rejects(warehouse, rejected),
     )
-    draft.replace_table(extracts=[day.isoformat() for day in [*applied, *pending]])
+    draft.replace_partitions([OPEN_YEAR], extracts=[str(day) for day in [*applied, *pending]])
     return pending
+
+
+def repair_stored_history(warehouse: Warehouse) -> DataFrame:
+    """Close the gaps and cut the overlaps in history, and return the versions that changed.
+
+    Those are also kept in `audit_history_repairs` with their earlier values. Revenue by past
+    segment can move with a repair, so no load starts one by itself.
+    """
+    history = warehouse.table(HISTORY_TABLE)
+    repaired = materialize(repair_history(history.read()), "repaired-history")
+    changed = repaired.where("valid_to != old_valid_to OR is_current != was_current")
+    versions, log = warehouse.stage_all({HISTORY_TABLE: repaired, HISTORY_REPAIRS: changed})
+    # A stop between the two may log a repair twice, but never leaves one unlogged.
+    log.append()
+    versions.replace_table()
+    return log.read()

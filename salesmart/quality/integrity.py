@@ -10,7 +10,7 @@ from salesmart.functions.dates import month_key
 from salesmart.functions.money import extended_price, or_zero, total
 from salesmart.model.star import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Star
 from salesmart.operators.joins import lookup_join
-from salesmart.operators.relational import stack_results
+from salesmart.operators.relational import stack_results, with_every_label
 from salesmart.operators.skew import HotKeys, flag_repeats
 from salesmart.schemas import required_columns
 
@@ -36,28 +36,31 @@ def fail_on(counts: DataFrame) -> None:
         raise IntegrityError(violations)
 
 
-def _orphans(star: Star, dimension: Dimension) -> DataFrame:
-    """Aggregating first means that the join sees each key once, however heavy it is."""
-    key = dimension.key
-    used = star.totals(
-        [key], F.count("*").alias("row_count"), total("net_amount").alias("net_revenue")
-    )
-    orphans = used.join(star.members(dimension).select(key), key, "left_anti")
-    return orphans.withColumnRenamed(key, "key_value")
-
-
 def find_orphan_keys(star: Star, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Each fact key that its dimension lacks, with the rows and revenue that carry it."""
-    return stack_results({dim.key: _orphans(star, dim) for dim in dimensions}, "key_column")
+    """Each fact key that its dimension lacks, with the rows and revenue that carry it.
+
+    One scan totals all key columns, so the join sees each key once, however heavy it is.
+    """
+    key = ["key_column", "key_value"]
+    used = (
+        star.lines()
+        .unpivot("net_amount", [dimension.key for dimension in dimensions], *key)
+        .groupBy(*key)
+        .agg(F.count("*").alias("row_count"), total("net_amount").alias("net_revenue"))
+    )
+    known = {dim.key: star.members(dim).select(dim.key).toDF("key_value") for dim in dimensions}
+    return used.join(stack_results(known, "key_column"), key, "left_anti")
 
 
 def referential_integrity(
     star: Star, dimensions: Sequence[Dimension] = GATED_DIMENSIONS
 ) -> DataFrame:
     """The number of orphaned fact rows per dimension, zeros included."""
-    row_count = or_zero(F.sum("row_count")).alias("row_count")
-    counts = {f"orphaned_{dim.key}": _orphans(star, dim).agg(row_count) for dim in dimensions}
-    return stack_results(counts, "issue")
+    orphans = find_orphan_keys(star, dimensions).select(
+        F.concat(F.lit("orphaned_"), "key_column").alias("issue"), "row_count"
+    )
+    issues = with_every_label(orphans, "issue", [f"orphaned_{dim.key}" for dim in dimensions])
+    return issues.agg(or_zero(F.sum("row_count")).alias("row_count"))
 
 
 def monthly_orphan_counts(star: Star) -> DataFrame:
@@ -136,9 +139,9 @@ def audit_fact_amounts(fact: DataFrame) -> DataFrame:
         )
         for rule, amount in expected.items()
     ]
-    suspect = (F.col("gross_amount") != expected["gross"]) | (F.col("net_amount") != expected["net"])
+    wrong_gross, wrong_net = (F.col(f"{rule}_amount") != due for rule, due in expected.items())
     return (
-        fact.where(suspect)
+        fact.where(wrong_gross | wrong_net)
         .select("order_id", "date_key", "product_key", F.inline(F.array(*findings)))
         .where("stored_amount != expected_amount")
     )

@@ -87,14 +87,14 @@ def profile_raw_orders(raw: DataFrame) -> DataFrame:
     column, text = F.col("column_name"), F.col("text")
     typed = F.coalesce(
         *[
-            F.when(column == field.name, parse_as(text, field.dataType).cast("string"))
+            F.when(column == field.name, parse_as("text", field.dataType).cast("string"))
             for field in CLEAN_ORDERS
         ]
     )
     parsed = (
         texts.groupBy("column_name", "text")
         .count()
-        .withColumns({"trimmed": trim(text), "typed": typed})
+        .withColumns({"trimmed": trim("text"), "typed": typed})
     )
     tests = {
         "null_count": "text IS NULL",
@@ -103,8 +103,9 @@ def profile_raw_orders(raw: DataFrame) -> DataFrame:
         "valid_count": "typed IS NOT NULL",
         "padded_count": "trimmed != text",
     }
+    counts = [f"coalesce(sum(if({test}, count, 0)), 0) AS {name}" for name, test in tests.items()]
     return with_every_label(parsed, "column_name", CLEAN_ORDERS.names).agg(
-        *[F.expr(f"coalesce(sum(if({test}, count, 0)), 0) AS {name}") for name, test in tests.items()],
+        *map(F.expr, counts),
         F.count_distinct("typed").alias("distinct_valid"),
         F.max(F.length(text)).cast("long").alias("max_length"),
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.queries import (
     dashboard,
     estimates,
+    growth,
     history,
     loads,
     measures,
@@ -28,6 +29,7 @@ TOPICS = (
     questions,
     measures,
     dashboard,
+    growth,
     security,
     streams,
     estimates,
@@ -35,6 +37,7 @@ TOPICS = (
 
 
 def all_queries() -> dict[str, Query]:
+    """The public functions of all topics, by name."""
     return {
         name: query
         for topic in TOPICS

@@ -2,23 +2,27 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model.star import Star
-from salesmart.session import scratch_folder
+from salesmart.session import materialize, scratch_folder
 from salesmart.sources.exports import land_files
 from salesmart.sources.folder import SourceFolder
 from salesmart.sources.warehouse import Warehouse
+from salesmart.transforms.facts import build_fact_sales
+from salesmart.transforms.staging import clean_orders
 
 LOAD_DATE = date(2026, 1, 1)
 FISCAL_YEAR = "FY2025"
 
 
 def open_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star over the source tables, read where they lie."""
     return Star(SourceFolder(spark, data_dir))
 
 
 def empty_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
+    """A new warehouse in shared scratch space."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"), namespace=namespace)
 
 
@@ -34,3 +38,9 @@ def landed_exports(spark: SparkSession, sources: SourceFolder) -> str:
     folder = scratch_folder(spark, "landing")
     land_files(sources["order_export_files"], folder)
     return folder
+
+
+def new_fact_rows(sources: SourceFolder) -> DataFrame:
+    """The fact rows that the raw orders give. The orders are cleaned only once."""
+    clean = materialize(clean_orders(sources["stg_orders_raw"]), "clean-orders")
+    return build_fact_sales(clean, sources["dim_customer"], sources["dim_product"])

@@ -55,6 +55,11 @@ def revenue_by_region_role(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.revenue_by_region_role(open_star(spark, data_dir))
 
 
+def rep_territory_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each rep's revenue comes from outside their home region."""
+    return dashboard.rep_territory_coverage(open_star(spark, data_dir))
+
+
 def calendar_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from each year down to each day, with the change on the period before."""
     return dashboard.calendar_drilldown(open_star(spark, data_dir))

@@ -148,3 +148,11 @@ FROM fact_sales JOIN dim_region USING (region_key) JOIN calendar USING (date_key
     JOIN dim_customer AS c USING (customer_key) JOIN dim_product USING (product_key)
     JOIN dim_sales_rep AS r USING (sales_rep_key)
 """
+
+REP_TERRITORY_COVERAGE = f"""
+SELECT sales_rep_key, rep_name, r.region_key AS rep_region_key,
+    count(DISTINCT f.region_key) AS regions_served, {NET} AS net_revenue,
+    {total("CASE WHEN f.region_key <> r.region_key THEN net_amount END")} AS away_revenue,
+    {fraction("away_revenue", "net_revenue")} AS away_share
+FROM fact_sales AS f JOIN dim_sales_rep AS r USING (sales_rep_key) GROUP BY 1, 2, 3
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.history import backfill_history, update_history
+from salesmart.plans.history import backfill_history, repair_stored_history, update_history
 from salesmart.quality import history as audits
 from salesmart.queries.context import LOAD_DATE, open_star, warehouse_holding
 from salesmart.reports import customers
@@ -40,6 +40,12 @@ def audit_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.audit_customer_history(SourceFolder(spark, data_dir)[HISTORY_TABLE])
 
 
+def repair_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the gaps and cut the overlaps in stored history; return the versions that changed."""
+    sources = SourceFolder(spark, data_dir)
+    return repair_stored_history(warehouse_holding(spark, sources, HISTORY_TABLE))
+
+
 def join_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the segment and region that its customer had on that day."""
     star = open_star(spark, data_dir)

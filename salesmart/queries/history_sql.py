@@ -79,3 +79,21 @@ SELECT year(valid_from) AS year, from_segment, to_segment, count(*) AS move_coun
     count(DISTINCT customer_key) AS customer_count, avg(days) AS avg_days_before_move
 FROM moves WHERE from_segment IS NOT NULL GROUP BY ALL
 """
+
+REPAIR_CUSTOMER_HISTORY = """
+WITH candidates AS (
+    SELECT * FROM dim_customer_scd2
+    QUALIFY valid_from < valid_to
+        OR NOT bool_or(valid_from < valid_to) OVER (PARTITION BY customer_key)),
+kept AS (
+    SELECT max(customer_sk) AS customer_sk, true AS is_kept,
+        lead(valid_from) OVER (PARTITION BY customer_key ORDER BY valid_from) AS next_start
+    FROM candidates GROUP BY customer_key, valid_from),
+repaired AS (
+    SELECT h.* REPLACE (
+            if(is_kept, coalesce(next_start, DATE '9999-12-31'), valid_from) AS valid_to,
+            if(is_kept, next_start IS NULL, false) AS is_current),
+        h.valid_to AS old_valid_to, h.is_current AS was_current
+    FROM dim_customer_scd2 AS h LEFT JOIN kept USING (customer_sk))
+SELECT * FROM repaired WHERE valid_to <> old_valid_to OR is_current <> was_current
+"""

@@ -14,11 +14,12 @@ from salesmart.queries.context import (
     LOAD_DATE,
     empty_warehouse,
     landed_exports,
+    new_fact_rows,
     open_star,
     warehouse_holding,
 )
 from salesmart.schemas import MONEY, MONEY_TOTAL, SOURCE_FILE
-from salesmart.session import materialize, run_together
+from salesmart.session import run_together
 from salesmart.sources.folder import SourceFolder
 from salesmart.sources.warehouse import HISTORY_TABLE, REBUILDABLE_TABLES, Warehouse
 from salesmart.transforms import facts, products
@@ -31,12 +32,24 @@ def _net_total(rows: DataFrame) -> Column:
     return or_zero(total("net_amount")) if has_amounts else F.lit(None).cast(MONEY_TOTAL)
 
 
+def _stored_months(warehouse: Warehouse) -> DataFrame:
+    """The rows, customers, dates and revenue in each partition of the stored fact."""
+    stored = warehouse.table("fact_sales").scan()
+    return stored.groupBy("month_key").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("customer_key").alias("customer_count"),
+        F.min("date_key").alias("first_date_key"),
+        F.max("date_key").alias("last_date_key"),
+        aggregate("net_revenue"),
+    )
+
+
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, fill it and set it up again: only customer history keeps its rows."""
     sources = SourceFolder(spark, data_dir)
     warehouse = empty_warehouse(spark, namespace=f"sales_{uuid.uuid4().hex[:12]}")
     warehouse.set_up()
-    tables = {name: sources[name] for name in [*REBUILDABLE_TABLES, HISTORY_TABLE] if name in sources}
+    tables = {name: sources[name] for name in sources.keys() & {*REBUILDABLE_TABLES, HISTORY_TABLE}}
     tables["stg_orders_raw"] = tables["stg_orders_raw"].select("*", f"_metadata.{SOURCE_FILE}")
     warehouse.replace_all(tables)
     warehouse.set_up()
@@ -99,15 +112,7 @@ def build_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_partitioned_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact by month, clustered by customer and product, and describe each partition."""
-    warehouse = warehouse_holding(spark, SourceFolder(spark, data_dir), "fact_sales")
-    stored = warehouse.table("fact_sales").scan()
-    return stored.groupBy("month_key").agg(
-        F.count("*").alias("row_count"),
-        F.count_distinct("customer_key").alias("customer_count"),
-        F.min("date_key").alias("first_date_key"),
-        F.max("date_key").alias("last_date_key"),
-        aggregate("net_revenue"),
-    )
+    return _stored_months(warehouse_holding(spark, SourceFolder(spark, data_dir), "fact_sales"))
 
 
 def enforce_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,15 +123,27 @@ def enforce_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the raw orders into the stored fact; say of each line what happened to it."""
     sources = SourceFolder(spark, data_dir)
-    warehouse, clean = run_together(
+    warehouse, batch = run_together(
         spark,
         lambda: warehouse_holding(spark, sources, "fact_sales"),
-        lambda: materialize(clean_orders(sources["stg_orders_raw"]), "clean-orders"),
+        lambda: new_fact_rows(sources),
     )
-    batch = facts.build_fact_sales(clean, sources["dim_customer"], sources["dim_product"])
     return fact_jobs.upsert_orders(warehouse, batch)
 
 
+def merge_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the export files' orders to the stored fact, compact it, and describe each partition."""
+    sources = SourceFolder(spark, data_dir)
+    warehouse, exports = run_together(
+        spark,
+        lambda: warehouse_holding(spark, sources, "fact_sales", "dim_customer", "dim_product"),
+        lambda: landed_exports(spark, sources),
+    )
+    load.merge_exports(warehouse, exports)
+    fact_jobs.compact_fact(warehouse)
+    return _stored_months(warehouse)
+
+
 def restate_fact_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stored lines to their customer's current region, and report what shifted."""
     sources = SourceFolder(spark, data_dir)

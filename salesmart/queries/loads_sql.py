@@ -66,11 +66,17 @@ FROM built
 
 BUILD_FACT_SALES = f"WITH {BUILT_FACT} SELECT * FROM built"
 
-WRITE_PARTITIONED_FACT = f"""
-SELECT {MONTH_KEY} AS month_key, count(*) AS row_count,
+_MONTH_FIGURES = f"""{MONTH_KEY} AS month_key, count(*) AS row_count,
     count(DISTINCT customer_key) AS customer_count, min(date_key) AS first_date_key,
-    max(date_key) AS last_date_key, {NET} AS net_revenue
-FROM fact_sales GROUP BY ALL
+    max(date_key) AS last_date_key, {NET} AS net_revenue"""
+
+WRITE_PARTITIONED_FACT = f"SELECT {_MONTH_FIGURES} FROM fact_sales GROUP BY ALL"
+
+MERGE_EXPORT_FILES = f"""
+WITH {STAGED_RECORDS}, stg_orders_raw AS (SELECT *, NULL AS exported_at FROM staged), {BUILT_FACT}
+SELECT {_MONTH_FIGURES}
+FROM (SELECT * FROM fact_sales ANTI JOIN built USING (order_id) UNION ALL SELECT * FROM built)
+GROUP BY ALL
 """
 
 ENFORCE_INTEGRITY = f"""

@@ -1,4 +1,4 @@
-"""Standard reports on the measures. Each is one call of `salesmart.measures.evaluate`."""
+"""Standard reports on the measures."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from salesmart.measures import MEASURES, evaluate
 from salesmart.model.security import access_grants, secure_for_user
 from salesmart.model.star import DATE, SALES_REP, Star
 from salesmart.queries.context import FISCAL_YEAR, open_star
+from salesmart.reports import rankings
 
 
 def _dated_sales(spark: SparkSession, data_dir: str) -> Star:
@@ -63,17 +64,12 @@ def revenue_kpi_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rep_revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rep names ranked by revenue in each year, with or without sales."""
-    star, measures = _dated_sales(spark, data_dir), ["net_revenue", "rep_revenue_rank"]
-    return evaluate(star, measures, ["year", "rep_name"], include_empty=True)
+    return rankings.rep_ranking(open_star(spark, data_dir))
 
 
 def revenue_rank_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by revenue within their home region, buyers or not."""
-    measures = ["net_revenue", "revenue_rank_within_region"]
-    by = ["customer_key", "customer_region_key"]
-    ranked = evaluate(open_star(spark, data_dir), measures, by, include_empty=True)
-    known = ranked.where("revenue_rank_within_region IS NOT NULL")
-    return known.withColumnRenamed("customer_region_key", "region_key")
+    return rankings.customer_ranking(open_star(spark, data_dir))
 
 
 def pct_of_total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

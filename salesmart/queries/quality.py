@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.relational import stack_results
-from salesmart.quality import integrity, orders
-from salesmart.queries.context import open_star
+from salesmart.quality import integrity, loads, orders
+from salesmart.queries.context import new_fact_rows, open_star
 from salesmart.session import materialize
 from salesmart.sources.folder import SourceFolder
 from salesmart.sources.warehouse import DECLARED_TABLES, DIMENSION_TABLES
-from salesmart.transforms.facts import build_fact_sales
 from salesmart.transforms.staging import clean_orders
 
 
@@ -43,9 +42,8 @@ def find_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls in the required columns of a freshly built fact and of the dimensions."""
     sources = SourceFolder(spark, data_dir)
-    clean = materialize(clean_orders(sources["stg_orders_raw"]), "clean-orders")
-    fact = build_fact_sales(clean, sources["dim_customer"], sources["dim_product"])
-    tables = {"fact_sales": fact, **{name: sources[name] for name in DIMENSION_TABLES}}
+    dimensions = {name: sources[name] for name in DIMENSION_TABLES}
+    tables = {"fact_sales": new_fact_rows(sources), **dimensions}
     checks = {
         name: integrity.check_not_null(rows, DECLARED_TABLES[name]) for name, rows in tables.items()
     }
@@ -60,3 +58,15 @@ def check_grain(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_fact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows whose gross or net amount contradicts its definition."""
     return integrity.audit_fact_amounts(SourceFolder(spark, data_dir)["fact_sales"])
+
+
+def preview_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines and revenue that merging the raw orders would take from and add to each month."""
+    sources = SourceFolder(spark, data_dir)
+    batch = materialize(new_fact_rows(sources), "fact-batch")
+    return loads.preview_merge(sources["fact_sales"], batch)
+
+
+def find_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a region has far fewer or more lines than usual, as after a faulty load."""
+    return loads.find_volume_anomalies(open_star(spark, data_dir))

@@ -5,8 +5,10 @@ from salesmart.queries.shared_sql import (
     CALENDAR,
     CLEANED_ORDERS,
     EXTENDED_PRICE,
+    MONTH_KEY,
     NET,
     TYPED_FIELDS,
+    total,
     trimmed,
 )
 
@@ -93,3 +95,31 @@ WITH tested AS (
     FROM fact_sales)
 SELECT * FROM tested WHERE stored_amount <> expected_amount
 """
+
+PREVIEW_FACT_MERGE = f"""
+WITH {BUILT_FACT},
+moves AS (
+    SELECT date_key, coalesce(net_amount, 0) AS net, 1 AS added FROM built
+    UNION ALL
+    SELECT date_key, coalesce(net_amount, 0), 0 FROM fact_sales SEMI JOIN built USING (order_id))
+SELECT {MONTH_KEY} AS month_key, count(*) FILTER (added = 0) AS lines_removed,
+    count(*) FILTER (added = 1) AS lines_added, {total("net * (1 - added)")} AS revenue_removed,
+    {total("net * added")} AS revenue_added, {total("net * (2 * added - 1)")} AS revenue_change
+FROM moves GROUP BY ALL
+"""
+
+FIND_VOLUME_ANOMALIES = f"""
+WITH {CALENDAR},
+days AS (
+    SELECT region_key, full_date, count(order_id) AS line_count
+    FROM (SELECT * FROM dim_region, calendar) LEFT JOIN fact_sales USING (region_key, date_key)
+    GROUP BY ALL),
+judged AS (
+    SELECT *, median(line_count) OVER (
+        PARTITION BY region_key, isodow(full_date) ORDER BY full_date
+        RANGE BETWEEN INTERVAL 56 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS usual_lines
+    FROM days)
+SELECT *, if(line_count < usual_lines, 'shortfall', 'surplus') AS finding FROM judged
+WHERE full_date >= DATE '2023-01-01' + 56
+    AND (line_count - usual_lines) ^ 2 > 16 * (usual_lines + 1)
+"""

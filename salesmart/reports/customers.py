@@ -1,5 +1,7 @@
 """How customers and their revenue develop over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +69,32 @@ def signup_cohort_revenue(star: Star) -> DataFrame:
     )
 
 
+def overdue_customers(star: Star, as_of: date, min_purchase_days: int = 5) -> DataFrame:
+    """Regular buyers who, on `as_of`, have been silent for longer than ever before.
+
+    Sales are first reduced to one row per customer and day, so the calendar bounds each window.
+    """
+    day = F.col("full_date")
+    purchases = star.where("net_amount > 0").known(DATE)
+    days = purchases.totals([CUSTOMER.key, "full_date"], aggregate("net_revenue"))
+    previous_day = F.lag(day).over(Window.partitionBy(CUSTOMER.key).orderBy(day))
+    overdue = (
+        days.where(day < as_of)
+        .withColumn("pause", F.datediff(day, previous_day))
+        .groupBy(CUSTOMER.key)
+        .agg(
+            F.count("*").alias("purchase_days"),
+            F.max(day).alias("last_purchase"),
+            F.max("pause").cast("long").alias("longest_pause_days"),
+            F.datediff(F.lit(as_of), F.max(day)).cast("long").alias("silent_days"),
+            roll_up("net_revenue"),
+        )
+        .where(F.col("purchase_days") >= min_purchase_days)
+        .where("silent_days > longest_pause_days")
+    )
+    return star.known(CUSTOMER).attach(overdue, [CUSTOMER], ["segment"], aggregated=True)
+
+
 def segment_moves(history: DataFrame) -> DataFrame:
     """One row per change of segment, with the `days` for which the old segment had held.
 
@@ -79,17 +107,13 @@ def segment_moves(history: DataFrame) -> DataFrame:
 
     block = Window.partitionBy("customer_key", "valid_from", "block").orderBy("customer_sk")
     whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled_in = F.when(F.row_number().over(block) > 2, F.struct("valid_from", "block"))
     local_stays = (
         history.where("segment IS NOT NULL AND valid_from < valid_to")
         .withColumn("block", floor_div("customer_sk", _VERSIONS_PER_BLOCK))
         .withColumn("from_segment", F.lag(segment).over(block))
         .where(starts_stay)
-        .withColumns(
-            {
-                "settled_in": F.when(F.row_number().over(block) > 2, F.struct("valid_from", "block")),
-                "block_ends_in": F.last(segment).over(whole_block),
-            }
-        )
+        .withColumns({"settled_in": settled_in, "block_ends_in": F.last(segment).over(whole_block)})
     )
 
     customer = Window.partitionBy("customer_key", "settled_in").orderBy("valid_from", "customer_sk")

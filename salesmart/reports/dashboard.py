@@ -56,6 +56,7 @@ def revenue_distribution(star: Star) -> DataFrame:
 
 
 def revenue_vs_margin(star: Star, by: str = "country") -> DataFrame:
+    """Revenue, margin and margin rate for each value of one attribute."""
     figures = ["net_revenue", "gross_margin", "gross_margin_pct", "line_count"]
     return evaluate(star, figures, [by]).drop("line_count")
 
@@ -91,30 +92,55 @@ def sales_rep_overview(star: Star) -> DataFrame:
 
 
 def revenue_by_region_role(star: Star) -> DataFrame:
-    """Lines and revenue by the region of the sale, of the customer and of the rep."""
-    figures = ["line_count", "net_revenue"]
-    sums = [aggregate(name) for name in figures]
-    routes = {
-        "sale": [REGION.key],
-        "customer": [CUSTOMER.key, CUSTOMER.home_region],
-        "rep": [SALES_REP.key, SALES_REP.home_region],
-    }
-    by_role = {
-        role: star.totals(route, *sums).select(F.col(route[-1]).alias("named_region"), *figures)
-        for role, route in routes.items()
+    """Lines and revenue by the region of the sale, of the customer and of the rep.
+
+    One scan totals the lines under each of the three keys; only those totals are joined.
+    """
+    roles = {"sale": REGION, "customer": CUSTOMER, "rep": SALES_REP}
+    member, figures = ["region_role", "member"], ["line_count", "net_revenue"]
+    per_member = (
+        star.lines()
+        .withColumnsRenamed({dim.key: role for role, dim in roles.items()})
+        .unpivot("net_amount", list(roles), *member)
+        .groupBy(*member)
+        .agg(*map(aggregate, figures))
+    )
+    homes = {
+        role: star.members(dim).select(dim.key, dim.home_region or dim.key).toDF("member", "home")
+        for role, dim in roles.items()
     }
-    named = (
-        stack_results(by_role, "region_role")
-        .groupBy("region_role", "named_region")
+    per_home = (
+        per_member.join(stack_results(homes, "region_role"), member, "left")
+        .groupBy("region_role", "home")
         .agg(*map(roll_up, figures))
     )
     return (
-        named.join(star.members(REGION), F.col("named_region") == F.col("region_key"), "left")
+        per_home.join(star.members(REGION), F.col("home") == F.col("region_key"), "left")
         .groupBy("region_role", "region_key", "continent", "country")
         .agg(*map(roll_up, figures))
     )
 
 
+def rep_territory_coverage(star: Star) -> DataFrame:
+    """Per rep with sales, how many regions they sell into and how much is sold away from home.
+
+    A rep without a home region has no revenue that counts as away.
+    """
+    rep = ["sales_rep_key", "rep_name", SALES_REP.home_region]
+    is_away = F.col("region_key") != F.col(SALES_REP.home_region)
+    return (
+        star.known(SALES_REP)
+        .totals([*rep, "region_key"], aggregate("net_revenue"))
+        .groupBy(*rep)
+        .agg(
+            F.count("*").alias("regions_served"),
+            roll_up("net_revenue"),
+            total(F.when(is_away, F.col("net_revenue"))).alias("away_revenue"),
+        )
+        .withColumn("away_share", ratio(F.col("away_revenue"), F.col("net_revenue")))
+    )
+
+
 def calendar_drilldown(star: Star) -> DataFrame:
     """Every year (depth 1), quarter, month and day (depth 4), against the period before it."""
     lines = star.known(DATE).lines(*PERIOD)

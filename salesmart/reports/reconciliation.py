@@ -7,71 +7,62 @@ averages over orders. This report shows where that matters.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import rounded_quotient
 from salesmart.measures import evaluate
 from salesmart.model.star import Star
+from salesmart.model.summary import monthly_summary
 from salesmart.operators.joins import join_on
 from salesmart.operators.relational import stack_results
 from salesmart.reports import questions
 from salesmart.schemas import MONEY_TOTAL
 
 
-def _values(rows: DataFrame, labels: Sequence[str], value: Column | str, name: str) -> DataFrame:
-    return rows.select(*labels, value).toDF("first", "second", "value").select(
-        F.col("first").cast("string").alias("label_1"),
-        F.col("second").cast("string").alias("label_2"),
-        F.col("value").cast(MONEY_TOTAL).alias(name),
+def _compare(labels: Sequence[str], figure: str, answer: DataFrame, cells: DataFrame) -> DataFrame:
+    """Each row of a question's `answer`, with the same `figure` from the cell with its labels."""
+    answered = answer.select(*labels, F.col(figure).cast(MONEY_TOTAL).alias("query_value"))
+    measured = cells.select(*labels, F.col(figure).cast(MONEY_TOTAL).alias("measure_value"))
+    return join_on(answered, measured, labels, "left", null_safe=True).select(
+        *[F.col(label).cast("string").alias(f"label_{n}") for n, label in enumerate(labels, 1)],
+        "query_value",
+        "measure_value",
+        F.col("query_value").eqNullSafe(F.col("measure_value")).alias("agrees"),
     )
 
 
-def _compare(
-    labels: Sequence[str], answer: DataFrame, answered: str, cells: DataFrame, measured: Column | str
-) -> DataFrame:
-    both = join_on(
-        _values(answer, labels, answered, "query_value"),
-        _values(cells, labels, measured, "measure_value"),
-        ["label_1", "label_2"],
-        "left",
-        null_safe=True,
-    )
-    return both.withColumn("agrees", F.col("query_value").eqNullSafe(F.col("measure_value")))
-
-
 def reconcile_measures(star: Star, fiscal_year: str) -> DataFrame:
     """Every result row of four questions, beside the matching measure and whether they agree."""
     country, rep = ["continent", "country"], ["rep_name", "title"]
     month, market = ["year", "month_num"], ["segment", "category"]
+    summary = monthly_summary(star, "region_key", "sales_rep_key")
+    order_value = rounded_quotient(F.col("net_revenue"), F.col("order_count"), 2)
+    markets = evaluate(star, ["net_revenue", "order_count"], market)
     comparisons = {
         "revenue_margin_by_region": _compare(
             country,
-            questions.revenue_margin_by_region(star, fiscal_year),
-            "gross_margin",
-            evaluate(star, ["gross_margin"], country, {"fiscal_year": [fiscal_year]}),
             "gross_margin",
+            questions.revenue_margin_by_region(summary, fiscal_year),
+            evaluate(summary, ["gross_margin"], country, {"fiscal_year": [fiscal_year]}),
         ),
         "top_sales_reps": _compare(
             rep,
-            questions.top_sales_reps(star),
-            "net_revenue",
-            evaluate(star, ["net_revenue"], rep),
             "net_revenue",
+            questions.top_sales_reps(summary),
+            evaluate(summary, ["net_revenue"], rep),
         ),
         "monthly_revenue_trend": _compare(
             month,
-            questions.monthly_revenue_trend(star),
             "monthly_revenue",
-            evaluate(star, ["net_revenue"], month),
-            "net_revenue",
+            questions.monthly_revenue_trend(summary),
+            evaluate(summary, ["net_revenue"], month).toDF(*month, "monthly_revenue"),
         ),
         "segment_category_performance": _compare(
             market,
-            questions.segment_category_performance(star),
             "avg_order_value",
-            evaluate(star, ["net_revenue", "order_count"], market),
-            rounded_quotient(F.col("net_revenue"), F.col("order_count"), 2),
+            questions.segment_category_performance(star),
+            markets.withColumn("avg_order_value", order_value),
         ),
     }
     return stack_results(comparisons, "question")

@@ -56,9 +56,15 @@ def _landing_name(name: str) -> str:
 
 
 def _source_file() -> Column:
-    stored = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    original = F.url_decode(F.regexp_extract(stored, _ESCAPED_NAME, 1))
-    return F.when(stored.rlike(_ESCAPED_NAME), original).otherwise(stored).alias(SOURCE_FILE)
+    """The name that a record's file was sent under. Spark reports names URL-encoded."""
+    reported = F.col("_metadata.file_name")
+    stored = F.url_decode(F.replace(reported, F.lit("+"), F.lit("%2B")))
+    return (
+        F.when(reported.endswith(".csv") & ~reported.contains("%"), reported)
+        .when(stored.rlike(_ESCAPED_NAME), F.url_decode(F.regexp_extract(stored, _ESCAPED_NAME, 1)))
+        .otherwise(stored)
+        .alias(SOURCE_FILE)
+    )
 
 
 def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +134,9 @@ def _read_headers(
     meanings: Mapping[str, str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        positions = [_header_positions(uri, meanings) for uri in batch["path"].to_pylist()]
-        yield pa.record_batch(
-            {"file_path": batch["file_path"], "positions": pa.array(positions, pa.list_(pa.int32()))}
-        )
+        found = [_header_positions(uri, meanings) for uri in batch["path"].to_pylist()]
+        positions = pa.array(found, pa.list_(pa.int32()))
+        yield pa.record_batch({"file_path": batch["file_path"], "positions": positions})
 
 
 def read_orders_by_header(

@@ -36,6 +36,9 @@ class SourceFolder(Mapping[str, DataFrame]):
             self._opened[name] = reader.parquet(f"{self._path}/{name}.parquet")
         return self._opened[name]
 
+    def __contains__(self, name: object) -> bool:
+        return name in SOURCE_TABLES
+
     def __iter__(self) -> Iterator[str]:
         return iter(SOURCE_TABLES)
 

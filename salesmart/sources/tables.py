@@ -10,6 +10,7 @@ one, never a half-written table, and no file is ever changed or deleted:
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
@@ -27,21 +28,27 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are arranged in files: an integer partition column and a clustering order."""
+    """How rows are arranged in files: an integer partition column and a clustering order.
+
+    With `many_partitions`, unclustered rows are shuffled too, so that not every task writes a small
+    file into every partition.
+    """
 
     partition_column: str | None = None
     partition_value: Callable[[], Column] | None = None
     cluster_by: tuple[str, ...] = ()
+    many_partitions: bool = False
 
     @property
     def partition_by(self) -> list[str]:
         return [self.partition_column] if self.partition_column else []
 
     def arrange(self, rows: DataFrame) -> DataFrame:
+        """Add the partition column, and spread and sort `rows` as they are to be written."""
         if self.partition_column:
             rows = rows.withColumn(self.partition_column, self.partition_value())
         if not self.cluster_by:
-            return rows.hint("rebalance", self.partition_column) if self.partition_column else rows
+            return rows.hint("rebalance", self.partition_column) if self.many_partitions else rows
         # Ranges give each file a narrow span of keys and split a large partition over many tasks.
         # The input partition comes last, so that even one heavy key is split.
         order = [*self.partition_by, *self.cluster_by]
@@ -92,8 +99,10 @@ class Table:
         self._declared = schema
         self._view = view
         self._seen = Version(schema=schema)
+        self._last_scan: tuple[list[str], DataFrame | None] = [], None
 
     def current(self) -> Version:
+        """The latest published state, whoever published it."""
         latest = self._seen
         number = latest.number
         if not number:
@@ -111,8 +120,13 @@ class Table:
         return self.current().number > 0
 
     def mark(self, name: str):
+        """The progress that a job last published under `name`, or None."""
         return self.current().marks.get(name)
 
+    def partitions(self) -> Counter[int]:
+        """The published partitions, each with the number of writes that it is spread over."""
+        return Counter(map(_partition_of, self.current().folders))
+
     def scan(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows with their partition column, unaffected by later publishing."""
         version = self.current()
@@ -194,12 +208,14 @@ class Table:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
             return self.spark.range(0).select(*nulls).limit(0)
         data = f"{self._folder.uri}/data"
-        return (
-            self.spark.read.schema(StructType([*columns, StructField("write_id", TEXT)]))
-            .option("basePath", data)
-            .parquet(*[f"{data}/{folder}" for folder in folders])
-            .drop("write_id")
-        )
+        paths = [f"{data}/{folder}" for folder in folders]
+        # Written folders never change, so their files need not be listed again.
+        listed, rows = self._last_scan
+        if listed != paths:
+            reader = self.spark.read.schema(StructType([*columns, StructField("write_id", TEXT)]))
+            rows = reader.option("basePath", data).parquet(*paths).drop("write_id")
+            self._last_scan = paths, rows
+        return rows
 
     def _publish(self, version: Version) -> None:
         stored = {
@@ -233,10 +249,11 @@ class Draft:
     def append(self, **marks) -> None:
         self._publish_beside(self.base.folders, marks)
 
-    def replace_partitions(self, partitions: Collection[int] = (), **marks) -> None:
-        """Replace the draft's own partitions, and empty those of `partitions` that it lacks."""
-        replaced = {*partitions, *map(_partition_of, self.folders)}
-        kept = [folder for folder in self.base.folders if _partition_of(folder) not in replaced]
+    def replace_partitions(self, partitions: Collection[int] | None = None, **marks) -> None:
+        """Publish in place of `partitions`, by default the draft's own. Other rows are appended."""
+        if partitions is None:
+            partitions = set(map(_partition_of, self.folders))
+        kept = [folder for folder in self.base.folders if _partition_of(folder) not in partitions]
         self._publish_beside(kept, marks)
 
     def _publish_beside(self, kept: Sequence[str], marks: dict) -> None:

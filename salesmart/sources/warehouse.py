@@ -37,10 +37,14 @@ DECLARED_TABLES = {
     "stg_orders_tracked": schemas.TRACKED_ORDERS,
     "stg_fact_orders": schemas.TRACKED_ORDERS,
     "stg_customer_extracts": schemas.CRM_EXTRACTS,
+    "stg_customer_baseline": schemas.CUSTOMER_HISTORY,
     "daily_feed_quality": schemas.DAILY_FEED_QUALITY,
     "daily_revenue": schemas.DAILY_REVENUE,
 }
 
+# The history partition that holds all current versions.
+OPEN_YEAR = 9999
+
 _IDS_PER_BLOCK = 10_000_000
 _ID_BLOCKS = 4_096
 
@@ -51,11 +55,18 @@ def _id_block() -> Column:
     return F.coalesce(block, F.lit(-1))
 
 
+def _end_year() -> Column:
+    """Closed versions are filed under the year they ended, where daily loads leave them alone."""
+    return F.coalesce(F.when(~F.col("is_current"), F.year("valid_to")), F.lit(OPEN_YEAR))
+
+
 LAYOUTS = {
     "fact_sales": Layout("month_key", month_key, cluster_by=("customer_key", "product_key")),
     "dim_date": Layout(cluster_by=("date_key",)),
-    "stg_orders_tracked": Layout("id_block", _id_block),
-    "stg_fact_orders": Layout("id_block", _id_block),
+    HISTORY_TABLE: Layout("end_year", _end_year),
+    "stg_customer_baseline": Layout("end_year", _end_year),
+    "stg_orders_tracked": Layout("id_block", _id_block, many_partitions=True),
+    "stg_fact_orders": Layout("id_block", _id_block, many_partitions=True),
 }
 
 
@@ -142,8 +153,8 @@ class Warehouse:
 def _describe(table: Table) -> DataFrame:
     fields = [field for field in table.current().schema if field.name != schemas.SOURCE_FILE]
     columns = ", ".join(
-        f"struct('{field.name}', {position}, '{field.dataType.simpleString()}', {not field.nullable})"
-        for position, field in enumerate(fields, start=1)
+        f"struct('{field.name}', {place}, '{field.dataType.simpleString()}', {not field.nullable})"
+        for place, field in enumerate(fields, start=1)
     )
     return (
         table.read()

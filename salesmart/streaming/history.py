@@ -1,4 +1,8 @@
-"""A stream that maintains customer history from extracts whose rows can arrive in any order."""
+"""A stream that maintains customer history from extracts whose rows can arrive in any order.
+
+A late row can add, move or undo changes. Received rows are therefore logged, and each batch replays
+the log of just its own customers on the baseline: the history that the stream started from.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +13,28 @@ from salesmart.operators.ordering import assign_surrogate_keys
 from salesmart.operators.relational import union_all
 from salesmart.plans.history import keep_rejects
 from salesmart.session import materialize, run_together
-from salesmart.sources.warehouse import HISTORY_TABLE, Warehouse
+from salesmart.sources.tables import Draft
+from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR, Warehouse
 from salesmart.streaming.runner import Batch, start_stream
 from salesmart.transforms.history import ChangeRule, replay_extracts, screen_extracts
 
+# The stream opens at most one version per customer and day.
+_IDENTITY = ["customer_key", "valid_from"]
+
 
 def _greatest_key(history: DataFrame) -> int:
     return history.agg(F.max("customer_sk")).first()[0] or 0
 
 
+def _with_keys(opened: DataFrame, opened_before: DataFrame, last_key: int) -> DataFrame:
+    """A version that was stored before keeps its key; the others take those after `last_key`."""
+    known = opened.join(opened_before.select("customer_sk", *_IDENTITY), _IDENTITY, "left")
+    known = materialize(known, "opened-versions")
+    new = known.where("customer_sk IS NULL").drop("customer_sk")
+    keyed = assign_surrogate_keys(new, "customer_sk", _IDENTITY, F.lit(last_key), "valid_from")
+    return known.where("customer_sk IS NOT NULL").unionByName(keyed)
+
+
 def stream_customer_history(
     warehouse: Warehouse,
     extracts: DataFrame,
@@ -26,49 +43,45 @@ def stream_customer_history(
 ) -> StreamingQuery:
     """Keep history equal to a backfill from all extract rows received so far.
 
-    A late row can add, move or undo changes. Received rows are therefore logged, and each batch
-    replays the log of just its own customers on the history that the stream started from. A
-    version that survives keeps its key, and the key of a withdrawn one is never used again. This
-    stream must be the history's only writer.
+    A version that survives keeps its key, and the key of a withdrawn one is never used again.
+    This stream must be the history's only writer.
     """
     history = warehouse.table(HISTORY_TABLE)
     log = warehouse.table("stg_customer_extracts")
     baseline = warehouse.table("stg_customer_baseline")
     if not baseline.exists():
-        baseline.replace(history.read(), greatest_key=_greatest_key(history.read()))
+        baseline.replace(history.read(), last_key=_greatest_key(history.read()))
+    last_given_key = baseline.mark("last_key")
 
-    def replayed(customers: DataFrame, accepted: DataFrame, used_keys: int) -> DataFrame:
-        stored = history.read()
-        start = lookup_join(baseline.read(), customers, "customer_key", "left_semi")
+    def replay(customers: DataFrame, accepted: DataFrame, years: range, last_key: int) -> Draft:
+        """Rewrite the versions that end in `years`, with those of `customers` worked out anew."""
+        stored = history.read(years)
+        start = lookup_join(baseline.read(years), customers, "customer_key", "left_semi")
         old, opened = replay_extracts(start, accepted, rule)
-        identity = ["customer_key", "valid_from"]
-        streamed = stored.where(F.col("customer_sk") > baseline.mark("greatest_key"))
-        opened = opened.join(streamed.select("customer_sk", *identity), identity, "left")
-        opened = materialize(opened, "opened-versions")
-        new = opened.where("customer_sk IS NULL").drop("customer_sk")
-        return union_all(
-            [
-                find_unmatched(stored, customers, "customer_key"),
-                old,
-                opened.where("customer_sk IS NOT NULL"),
-                assign_surrogate_keys(new, "customer_sk", identity, F.lit(used_keys)),
-            ]
-        )
+        in_years = history.layout.partition_value() >= years.start
+        opened_before = stored.where(F.col("customer_sk") > last_given_key)
+        opened = _with_keys(opened.where(in_years), opened_before, last_key)
+        others = find_unmatched(stored, customers, "customer_key")
+        return history.stage(union_all([others, old.where(in_years), opened]))
 
     def merge(batch: Batch) -> None:
-        if batch.is_in(history):
+        first_day = batch.rows.agg(F.min("extract_date")).first()[0]
+        if first_day is None or batch.is_in(history):
             return
         if not batch.is_in(log):
             log.append(batch.rows, **batch.marks)
         customers = batch.rows.select("customer_key").distinct()
         received = lookup_join(log.read(), customers, "customer_key", "left_semi", null_safe=True)
         accepted, rejected = screen_extracts(received)
-        used_keys = max(_greatest_key(history.read()), history.mark("used_keys") or 0)
+        # No row can affect a version that had ended before its own date.
+        years = range(first_day.year, OPEN_YEAR + 1)
+        last_key = history.mark("last_key") or last_given_key
         draft, _ = run_together(
             warehouse.spark,
-            lambda: history.stage(replayed(customers, accepted, used_keys)),
+            lambda: replay(customers, accepted, years, last_key),
             lambda: keep_rejects(warehouse, rejected),
         )
-        draft.replace_table(used_keys=used_keys, **batch.marks)
+        last_key = max(last_key, _greatest_key(draft.read()))
+        draft.replace_partitions(years, last_key=last_key, **batch.marks)
 
     return start_stream(warehouse, "customer_history", extracts, merge, every)

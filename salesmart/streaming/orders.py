@@ -78,14 +78,13 @@ def stream_fact_load(
             lookup_join(both, order_ids, "order_id", "left_semi"), "affected-orders"
         )
         rows = build_fact_sales(affected.where("is_new"), customers, products)
-        dates = affected.select(date_key("order_date").alias("date_key"))
+        displaced = affected.where("NOT is_new").withColumn("date_key", date_key("order_date"))
         months, _ = run_together(
             warehouse.spark,
-            lambda: fact.layout.partitions_of(dates),
+            lambda: fact.layout.partitions_of(displaced),
             lambda: fail_on(orphan_counts(rows, customers, products)),
         )
-        displaced = affected.where("NOT is_new").select("order_id")
-        replace_orders(warehouse, displaced, rows, months, **marks)
+        replace_orders(warehouse, displaced, months, rows, **marks)
 
     def upsert(batch: Batch) -> None:
         if batch.is_in(tracked):

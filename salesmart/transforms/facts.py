@@ -18,6 +18,7 @@ DEFAULT_COST_RATIO = Decimal("0.45")
 def drop_missing_keys(
     orders: DataFrame, columns: Sequence[str] = ("order_id", "order_date")
 ) -> DataFrame:
+    """The orders that have a value in all of `columns`."""
     return orders.where(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
@@ -51,6 +52,11 @@ def build_fact_sales(
     return derive_amounts(resolved, cost_ratio).select(FACT_SALES.names)
 
 
+def restated_lines(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored lines whose order comes again in a batch of new fact rows."""
+    return lookup_join(fact, batch.select("order_id").distinct(), "order_id", "left_semi")
+
+
 def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Price the lines of known products forward from the list price and their two rates.
 

@@ -55,6 +55,7 @@ def _close(history: DataFrame, closed_on: Column) -> DataFrame:
 
 
 def last_surrogate_key(history: DataFrame) -> Column:
+    """The greatest `customer_sk` in use, or 0, as a scalar subquery."""
     return history.agg(or_zero(F.max("customer_sk"))).scalar()
 
 
@@ -81,14 +82,20 @@ def scd2_new_versions(expired: DataFrame, batch: DataFrame, as_of: date) -> Data
 
 
 def scd2_apply(
-    history: DataFrame, batch: DataFrame, as_of: date, rule: ChangeRule = ChangeRule()
+    history: DataFrame,
+    batch: DataFrame,
+    as_of: date,
+    rule: ChangeRule = ChangeRule(),
+    last_key: Column | None = None,
 ) -> DataFrame:
-    """History after a batch with one row per customer. Applying it again changes nothing."""
+    """History after a batch with one row per customer. Applying it again changes nothing.
+
+    Closed versions never change, so they can be left out if the `last_key` in use is given.
+    """
     expired = scd2_expire(history, batch, as_of, rule)
     opened = scd2_new_versions(expired, batch, as_of)
-    keyed = assign_surrogate_keys(
-        opened, "customer_sk", ["customer_key"], last_surrogate_key(history)
-    )
+    last_key = last_surrogate_key(history) if last_key is None else last_key
+    keyed = assign_surrogate_keys(opened, "customer_sk", ["customer_key"], last_key)
     return expired.unionByName(keyed)
 
 
@@ -208,11 +215,13 @@ def _as_versions(changes: DataFrame) -> DataFrame:
 
 
 def scd2_backfill(
-    history: DataFrame, extracts: DataFrame, rule: ChangeRule = ChangeRule()
+    history: DataFrame,
+    extracts: DataFrame,
+    rule: ChangeRule = ChangeRule(),
+    last_key: Column | None = None,
 ) -> DataFrame:
     """History after a backlog of screened extracts; earlier extracts take the lower new keys."""
     old, opened = replay_extracts(history, extracts, rule)
-    keyed = assign_surrogate_keys(
-        opened, "customer_sk", ["customer_key"], last_surrogate_key(history), batch="valid_from"
-    )
+    last_key = last_surrogate_key(history) if last_key is None else last_key
+    keyed = assign_surrogate_keys(opened, "customer_sk", ["customer_key"], last_key, "valid_from")
     return old.unionByName(keyed)

@@ -1,5 +1,4 @@
 import os
-from contextlib import ExitStack
 
 import pytest
 
@@ -7,7 +6,7 @@ from salesmart.session import build_session
 from salesmart.sources.folder import SourceFolder
 from salesmart.sources.warehouse import Warehouse
 from tests.odd_tables import odd_rows, write_tables
-from tests.support import settings, without_broadcasts
+from tests.support import TABLE_SETS, settings
 
 
 @pytest.fixture(scope="session")
@@ -42,13 +41,10 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=TABLE_SETS)
 def data_dir(request, spark):
-    """Each set of tables in turn. The odd ones are joined by shuffling, away from UTC."""
-    with ExitStack() as conditions:
-        if request.param == "odd":
-            conditions.enter_context(without_broadcasts(spark))
-            conditions.enter_context(settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}))
+    """Each set of tables in turn, under its session settings."""
+    with settings(spark, TABLE_SETS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 

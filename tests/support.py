@@ -18,6 +18,15 @@ from pyspark.sql.types import StructType
 from salesmart.sources.files import Folder
 from salesmart.sources.folder import SOURCE_TABLES
 
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# The sets of source tables and their settings. The odd ones are joined by shuffling, away from UTC.
+TABLE_SETS = {
+    "sample": {},
+    "odd": {**NO_BROADCASTS, "spark.sql.session.timeZone": "Asia/Tokyo"},
+    "empty": {},
+}
+
 
 def _convert(value, kind: pa.DataType):
     if value is not None and pa.types.is_decimal(kind):
@@ -100,7 +109,7 @@ def settings(spark, values: dict):
 
 def without_broadcasts(spark):
     """Treat every table as too large to broadcast, as the customer tables are in production."""
-    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    return settings(spark, NO_BROADCASTS)
 
 
 class SimulatedCrash(Exception):

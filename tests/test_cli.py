@@ -30,6 +30,7 @@ def test_load_merge_and_report(spark, run, tmp_path, odd, odd_dir):
     assert [row.load_action for row in run("merge", root, exports).collect()] == ["replaced"]
     assert run("restate", root).isEmpty()
     assert run("backfill", root, f"{odd_dir}/crm_extracts.parquet").isEmpty()
+    assert run("repair", root).isEmpty() and run("compact", root).isEmpty()
     assert run("refresh", root).count() == 8
 
     answer = run("ask", root, "regions").dropna(subset=["country", "net_revenue"])

@@ -1,12 +1,13 @@
 """Every query whose result SQL can state is compared with that SQL, run by DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from salesmart.queries.catalog import all_queries
-from tests.support import assert_same_table, run_sql
+from tests.support import TABLE_SETS, assert_same_table, run_sql, settings
 
 ORDERED = {
     "revenue_margin_by_region",
@@ -26,7 +27,25 @@ def _expected_sql(query) -> str | None:
 STATED = [pytest.param(q, id=name) for name, q in all_queries().items() if _expected_sql(q)]
 
 
+@pytest.fixture(scope="module", params=TABLE_SETS)
+def outcomes(request, spark):
+    """A folder of tables, and what each selected query gave on it.
+
+    The queries run side by side, since on tables this small one of them leaves most cores idle.
+    """
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    tests = [test for test in request.session.items if test.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+
+    def run(query):
+        return query(spark, data_dir).toArrow()
+
+    with settings(spark, TABLE_SETS[request.param]), ThreadPoolExecutor(5) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in selected}
+
+
 @pytest.mark.parametrize("query", STATED)
-def test_query_matches_its_sql(spark, data_dir, query):
+def test_query_matches_its_sql(outcomes, query):
+    data_dir, results = outcomes
     expected = run_sql(_expected_sql(query), data_dir)
-    assert_same_table(query(spark, data_dir).toArrow(), expected, query.__name__ in ORDERED)
+    assert_same_table(results[query].result(), expected, query.__name__ in ORDERED)

@@ -17,6 +17,7 @@ PARSED = {
         "+007": 7,
         "-9223372036854775808": -(2**63),
         **dict.fromkeys(["12.0", "1,000", "", "0x1F", "1e1", "１", "9223372036854775808", "1 2"]),
+        **dict.fromkeys(["\x011", "1\x7f", "\x1f1", "1\uff123", "+", "-", "1-", "1L", "12.", "~1"]),
     },
     parse_date: {
         "2024-1-5": date(2024, 1, 5),
@@ -32,6 +33,7 @@ PARSED = {
         "1e-999999999": Decimal(0),
         "5.": Decimal(5),
         **dict.fromkeys(["NaN", "Infinity", "1e16", "1e999999999", "$1", "1,5", ".", "1d", "e1"]),
+        **dict.fromkeys(["1\uff123", "\x011.5", "0d", "1e2147483647", "1e99999999999", "1e"]),
     },
 }
 
@@ -47,7 +49,8 @@ def test_parsing(spark, parse, ansi):
 
 def test_trimming_takes_linear_time_on_long_inner_space(spark):
     text = F.concat(F.lit(" a"), F.repeat(F.lit(" "), 2_000_000), F.lit("b "))
-    assert spark.range(1).select(F.length(trim(text))).first()[0] == 2_000_002
+    rows = spark.range(1).select(text.alias("text"))
+    assert rows.select(F.length(trim("text"))).first()[0] == 2_000_002
 
 
 def _applied(spark, function, pairs) -> list:

@@ -6,13 +6,20 @@ from datetime import date
 import pytest
 
 from salesmart.model.calendar import Calendar
-from salesmart.plans.history import REJECTED_EXTRACTS, backfill_history, update_history
+from salesmart.plans.history import (
+    HISTORY_REPAIRS,
+    REJECTED_EXTRACTS,
+    backfill_history,
+    repair_stored_history,
+    update_history,
+)
+from salesmart.quality.history import audit_customer_history
 from salesmart.quality.integrity import IntegrityError
 from salesmart.queries import history as history_queries
 from salesmart.queries import streams
 from salesmart.queries.context import LOAD_DATE
 from salesmart.schemas import CUSTOMER_DETAILS, CUSTOMER_HISTORY, DIM_CUSTOMER
-from salesmart.sources.warehouse import HISTORY_TABLE
+from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR
 from salesmart.transforms.as_of import customer_timeline
 from salesmart.transforms.history import OPEN_END, ChangeRule, scd2_apply
 from tests.support import bag, frame, read_rows, tuples
@@ -95,6 +102,29 @@ def test_merge_creates_history_and_a_replay_changes_nothing(warehouse, odd):
     assert bag(warehouse.read(HISTORY_TABLE)) == first
 
 
+def test_merge_does_not_rewrite_closed_versions_but_never_reuses_their_keys(spark, warehouse):
+    history = warehouse.table(HISTORY_TABLE)
+    versions = [
+        (9, 7, "A", None, "SMB", 1, "2025-01-01", LOAD_DATE, False),
+        (2, 7, "A", None, "SMB", 2, LOAD_DATE, OPEN_END, True),
+    ]
+    history.replace(frame(spark, CUSTOMER_HISTORY, versions))
+    closed = set(history.read([LOAD_DATE.year]).inputFiles())
+    update_history(warehouse, frame(spark, DIM_CUSTOMER, [(7, "A", None, "SMB", 3)]), LOAD_DATE)
+    assert closed < set(history.read([LOAD_DATE.year]).inputFiles())
+    assert tuples(history.read([OPEN_YEAR]).select("customer_sk", "region_key")) == [(10, 3)]
+
+
+def test_repaired_history_passes_the_audit_and_keeps_every_version(warehouse, odd):
+    warehouse.replace(HISTORY_TABLE, odd[HISTORY_TABLE])
+    changed = repair_stored_history(warehouse)
+    repaired, ends = warehouse.read(HISTORY_TABLE), ["valid_to", "is_current"]
+    assert audit_customer_history(repaired).isEmpty()
+    assert bag(repaired.drop(*ends)) == bag(odd[HISTORY_TABLE].drop(*ends))
+    assert repair_stored_history(warehouse).isEmpty()
+    assert bag(changed) and bag(warehouse.read(HISTORY_REPAIRS)) == bag(changed)
+
+
 def test_merge_refuses_null_and_repeated_keys(spark, warehouse):
     batch = frame(spark, DIM_CUSTOMER, [(1,), (1,), (2,), (None,)])
     with pytest.raises(IntegrityError) as failure:

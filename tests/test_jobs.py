@@ -94,6 +94,21 @@ def test_upsert_moves_orders_and_leaves_other_months_unwritten(spark, warehouse)
     assert fact.read([202402]).inputFiles() == february
 
 
+def test_new_orders_are_added_as_files_until_their_month_is_compacted(spark, warehouse):
+    fact = warehouse.table("fact_sales")
+    fact.replace(frame(spark, FACT_SALES, [(1, 20240101), (2, 20240201)]), load="first")
+    before, february = set(fact.read().inputFiles()), fact.read([202402]).inputFiles()
+    facts.upsert_orders(warehouse, frame(spark, FACT_SALES, [(3, 20240102)]))
+    assert before < set(fact.read().inputFiles())
+
+    rows = bag(fact.read())
+    assert facts.compact_fact(warehouse, max_writes=2) == []
+    assert facts.compact_fact(warehouse) == [202401]
+    assert fact.partitions() == {202401: 1, 202402: 1}
+    assert (bag(fact.read()), fact.mark("load")) == (rows, "first")
+    assert fact.read([202402]).inputFiles() == february
+
+
 def test_restating_regions_changes_only_them_and_only_once(warehouse, odd):
     warehouse.replace("fact_sales", odd["fact_sales"])
     shifts = facts.restate_regions(warehouse, odd["dim_customer"])

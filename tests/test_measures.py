@@ -5,11 +5,12 @@ import pytest
 
 from salesmart.measures import MEASURES, evaluate
 from salesmart.model.calendar import Calendar
-from salesmart.model.star import Star
+from salesmart.model.star import DATE, Star
 from salesmart.queries.measures import evaluate_measures
+from salesmart.reports.rankings import customer_ranking, rep_ranking
 from salesmart.schemas import DIM_CUSTOMER, DIM_SALES_REP, FACT_SALES
 from tests.measure_model import MeasureModel
-from tests.support import frame, same_value, tuples
+from tests.support import bag, frame, same_value, tuples
 
 REPORTS = [
     ([], {}),
@@ -66,9 +67,10 @@ def star_of(spark, sales: list[tuple], calendar: Calendar = Calendar()) -> Star:
         {"date_key": day, "net_amount": net, "customer_key": key, "sales_rep_key": key}
         for day, net, key in sales
     ]
+    customers = [(1, "A", "", "Enterprise"), (2, "B", "", "SMB")]
     tables = {
         "fact_sales": frame(spark, FACT_SALES, lines),
-        "dim_customer": frame(spark, DIM_CUSTOMER, [(1, "A", "", "Enterprise"), (2, "B", "", "SMB")]),
+        "dim_customer": frame(spark, DIM_CUSTOMER, customers),
         "dim_sales_rep": frame(spark, DIM_SALES_REP, [(1, "Ada"), (2, "Bo"), (3, "Cy")]),
     }
     return Star(tables, calendar)
@@ -80,9 +82,16 @@ def test_february_compares_with_all_of_a_leap_february(spark):
     assert tuples(report) == [(2, 7)]
 
 
+def test_a_slicer_on_the_leap_day_still_reaches_its_prior_year(spark):
+    star = star_of(spark, [(20230228, 7, 1)])
+    report = evaluate(star, ["net_revenue_py"], filters={"full_date": [date(2024, 2, 29)]})
+    assert tuples(report) == [(7,)]
+
+
 def test_year_to_date_carries_through_months_without_sales(spark):
     star = star_of(spark, [(20240115, 10, 1), (20240402, 5, 1)])
-    report = evaluate(star, ["net_revenue_ytd"], ["month_num"], {"year": [2024], "month_num": [2, 4]})
+    slicers = {"year": [2024], "month_num": [2, 4]}
+    report = evaluate(star, ["net_revenue_ytd"], ["month_num"], slicers)
     assert sorted(tuples(report)) == [(2, 10), (4, 15)]
 
 
@@ -128,6 +137,18 @@ def test_reps_without_sales_outrank_negative_revenue(spark):
     assert dict(tuples(evaluate(star, ["rep_revenue_rank"], ["rep_name"]))) == {"Ada": 1, "Bo": 3}
 
 
+def test_the_league_of_reps_agrees_with_the_rank_measure(odd):
+    names, by = ["net_revenue", "rep_revenue_rank"], ["year", "rep_name"]
+    measured = evaluate(Star(odd).known(DATE), names, by, include_empty=True)
+    assert bag(rep_ranking(Star(odd))) == bag(measured)
+
+
+def test_the_league_of_customers_agrees_with_the_rank_measure(odd):
+    rank, by = "revenue_rank_within_region", ["customer_key", "customer_region_key"]
+    measured = evaluate(Star(odd), ["net_revenue", rank], by, include_empty=True)
+    assert bag(customer_ranking(Star(odd))) == bag(measured.dropna(subset=rank))
+
+
 @pytest.mark.parametrize(
     "arguments",
     [

@@ -6,21 +6,24 @@ import pytest
 
 from salesmart.measures import evaluate
 from salesmart.model.star import Star
-from salesmart.queries import dashboard, history, measures, quality, questions, security
+from salesmart.queries import dashboard, growth, history, measures, quality, questions, security
 from salesmart.queries.catalog import all_queries
 from salesmart.reports.questions import revenue_margin_by_region
 from salesmart.sources.warehouse import STAR_TABLES
+from salesmart.transforms.staging import typed_orders
 from tests.support import settings, without_broadcasts
 
-TOPICS = {topic.__name__ for topic in (dashboard, history, measures, quality, questions, security)}
+TOPICS = {
+    topic.__name__ for topic in (dashboard, growth, history, measures, quality, questions, security)
+}
 REPORTS = [pytest.param(q, id=name) for name, q in all_queries().items() if q.__module__ in TOPICS]
 
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    def explain(rows) -> str:
+    def explain(rows, mode: str = "simple") -> str:
         with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-            rows.explain()
+            rows.explain(mode)
         return capsys.readouterr().out
 
     return explain
@@ -63,6 +66,27 @@ def test_time_measures_share_one_scan(odd, plan_of):
     assert len(fact_scans(plan_of(evaluate(Star(odd), names, ["category", "full_date"])))) == 1
 
 
+def test_time_measures_read_only_the_months_that_they_can_reach(warehouse, odd, plan_of):
+    warehouse.replace_all({name: odd[name] for name in STAR_TABLES})
+    slicer = {"fiscal_year": ["FY2025"]}
+    report = evaluate(warehouse.star(), ["net_revenue_yoy_pct"], ["quarter"], slicer)
+    [scan] = fact_scans(plan_of(report))
+    assert re.search(r"PartitionFilters: .*>= 202404\).*<= 202512\)", scan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [quality.find_orphan_keys, quality.referential_integrity, dashboard.revenue_by_region_role],
+)
+def test_several_keys_are_followed_in_one_scan(spark, odd_dir, plan_of, query):
+    assert len(fact_scans(plan_of(query(spark, odd_dir)))) == 1
+
+
+def test_the_code_that_parses_a_row_is_small_enough_to_be_compiled(odd, plan_of):
+    code = plan_of(typed_orders(odd["stg_orders_raw"]), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000
+
+
 def test_customers_are_never_ranked_in_one_window_per_region(spark, odd_dir, plan_of):
     plan = plan_of(measures.revenue_rank_within_region(spark, odd_dir))
     windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe", plan)

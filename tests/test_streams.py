@@ -101,16 +101,34 @@ def test_corrections_move_and_withdraw_a_fact_row(spark, warehouse, odd, deliver
         assert sorted(row.date_key for row in warehouse.read("fact_sales").collect()) == date_keys
 
 
-def test_a_late_conflict_withdraws_a_version_whose_key_is_not_reused(spark, warehouse, deliver):
+@pytest.fixture
+def receive(spark, warehouse, deliver):
+    """Stream (customer, segment, date) rows into a history of one version; return all versions."""
     given = (5, 1, "A", None, "SMB", 1, date(2025, 1, 1), OPEN_END, True)
     warehouse.replace(HISTORY_TABLE, frame(spark, CUSTOMER_HISTORY, [given]))
+    job = partial(history.stream_customer_history, warehouse)
 
-    def receive(*extracts) -> list[tuple]:
-        rows = [(key, "A", None, segment, 1, day, "2026-04-01T00") for key, segment, day in extracts]
-        deliver(partial(history.stream_customer_history, warehouse), frame(spark, CRM_EXTRACTS, rows))
+    def run(*extracts) -> list[tuple]:
+        rows = [(key, "A", None, label, 1, day, "2030-01-01T00") for key, label, day in extracts]
+        deliver(job, frame(spark, CRM_EXTRACTS, rows))
         stored = warehouse.read(HISTORY_TABLE)
         return sorted(tuples(stored.select("customer_sk", "segment", "is_current")))
 
+    return run
+
+
+def test_a_batch_rewrites_only_the_years_that_its_rows_can_reach(warehouse, receive):
+    stored = warehouse.table(HISTORY_TABLE)
+    receive((1, "Enterprise", "2026-02-02"), (1, "Mid-Market", "2027-02-02"))
+    settled = set(stored.read([2026, 2027]).inputFiles())
+    first, last = (5, "SMB", False), (8, "Enterprise", True)
+    between = [(6, "Enterprise", False), (7, "Mid-Market", False)]
+    assert receive((1, "Enterprise", "2028-02-02")) == [first, *between, last]
+    assert set(stored.read([2026, 2027]).inputFiles()) == settled
+    assert receive((1, "SMB", "2027-02-02")) == [first, (6, "Enterprise", True)]
+
+
+def test_a_late_conflict_withdraws_a_version_whose_key_is_not_reused(warehouse, receive):
     assert receive((1, "Enterprise", "2026-02-02")) == [(5, "SMB", False), (6, "Enterprise", True)]
     with crash_when_publishing(HISTORY_TABLE):
         receive((1, "Enterprise", "2026-02-02"), (None, "SMB", "2026-02-02"))
