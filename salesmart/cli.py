@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -14,6 +15,7 @@ from salesmart.plans import facts, handover
 from salesmart.plans.dashboard import dataset_totals, refresh_dashboard
 from salesmart.plans.history import backfill_history, repair_stored_history
 from salesmart.plans.load import load_warehouse, merge_exports
+from salesmart.quality.health import warehouse_health
 from salesmart.quality.history import audit_customer_history
 from salesmart.queries.catalog import all_queries
 from salesmart.reports import questions
@@ -64,6 +66,12 @@ def backfill(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return audit_customer_history(warehouse.read(HISTORY_TABLE))
 
 
+def audit(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Count what is wrong in the stored fact and customer history."""
+    issues = warehouse_health(warehouse.star(), warehouse.read(HISTORY_TABLE))
+    return issues.orderBy("table_name", "issue")
+
+
 def repair(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Close the gaps and cut the overlaps in customer history, and show what changed."""
     return repair_stored_history(warehouse)
@@ -117,6 +125,13 @@ def measures(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return report.orderBy(*args.by) if args.by else report
 
 
+def sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Run a Spark SQL query on the published tables."""
+    for name in warehouse.table_names():
+        warehouse.table(name).scan().createOrReplaceTempView(name)
+    return warehouse.spark.sql(args.statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="salesmart", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -145,11 +160,12 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
 
-    for function in (setup, repair, compact, restate, refresh):
+    for function in (setup, audit, repair, compact, restate, refresh):
         job(function)
     for function in (import_csv, export_csv):
         job(function).add_argument("folder", help="one CSV file or folder per table")
     job(merge, reads_exports=True)
+    job(sql).add_argument("statement")
     job(backfill).add_argument("extracts", help="Parquet table of dated customer rows")
 
     options = job(load, reads_exports=True)
@@ -177,12 +193,15 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, and print or store its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("salesmart").setLevel(logging.INFO)
     spark = spark or build_session()
     if args.command == "query":
         result = all_queries()[args.name](spark, args.data_dir)

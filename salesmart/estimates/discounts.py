@@ -75,11 +75,14 @@ def _customer_terms(
 
 
 def _solve_directly(pairs: DataFrame, penalty: float) -> DataFrame:
+    """Sum the reps' equations over all customers in one pass, and solve them as one matrix."""
     totals = _rep_totals(pairs).toArrow().sort_by(REP)
     reps = totals[REP].to_numpy()
+    # A customer's list has at most one entry per rep, and the reps were counted.
+    served = F.collect_list(F.struct(REP, "lines"))
     summed = (
         pairs.groupBy("customer_key")
-        .agg(F.collect_list(F.struct(REP, "lines")).alias("served"), F.sum("excess").alias("excess"))
+        .agg(served.alias("served"), F.sum("excess").alias("excess"))
         .mapInArrow(partial(_customer_terms, reps, penalty), "cell long, term double")
         .groupBy("cell")
         .agg(F.sum("term").alias("term"))
@@ -120,7 +123,8 @@ def _solve_iteratively(pairs: DataFrame, penalty: float) -> DataFrame:
         # No eigenvalue is below the penalty, which bounds each effect's error by the residual.
         if squares**0.5 <= _TOLERANCE * penalty:
             return state.select(REP, "rep_effect")
-        state = state.withColumn("direction", residual / weight + direction * energy / previous_energy)
+        momentum = energy / previous_energy
+        state = state.withColumn("direction", residual / weight + direction * momentum)
         moved = lookup_join(pairs, state.select(REP, "direction"), REP)
         state = materialize(
             state.join(_absorbed_by_customers(moved, F.col("lines") * direction, penalty), REP),

@@ -50,7 +50,8 @@ def _forecast_continent(shared_pattern: np.ndarray, cutoff: date, days: pd.DataF
     pattern = _fit_pattern(features[is_past], revenue, shared_pattern, _POOLING_DAYS)
     shape = np.exp(features @ pattern)
     # The weighted median is the level with the least absolute error; bulk orders do not move it.
-    level = np.quantile(revenue / shape[is_past], 0.5, weights=shape[is_past], method="inverted_cdf")
+    weights = shape[is_past]
+    level = np.quantile(revenue / weights, 0.5, weights=weights, method="inverted_cdf")
     return days.assign(baseline_revenue=revenue.mean(), forecast_revenue=level * shape)[~is_past]
 
 

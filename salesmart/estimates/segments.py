@@ -45,7 +45,7 @@ def cluster_customers(profiles: DataFrame, k: int = 4) -> DataFrame:
     scaled = [(log - mean) / (spread or 1.0) for log, (mean, spread) in zip(logs, moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
 
-    # A random start can leave a cluster empty, which more rounds of seeding cure.
+    # A random start can leave a cluster empty, which more thorough seeding cures.
     for attempt in range(_CLUSTERING_ATTEMPTS):
         k_means = KMeans(k=k, seed=attempt, initSteps=2 + k * attempt, maxIter=100, tol=0.01)
         assigned = k_means.fit(points).transform(points)

@@ -14,6 +14,7 @@ def date_key(day: Column | str) -> Column:
 
 
 def key_of(day: date) -> int:
+    """The `date_key` of a Python date."""
     return day.year * 10_000 + day.month * 100 + day.day
 
 

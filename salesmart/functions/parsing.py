@@ -60,6 +60,7 @@ def parse_decimal(column: str, kind: DecimalType = MONEY) -> Column:
 
 
 def parse_as(column: str, kind: DataType) -> Column:
+    """Parse a text column as any of the types that staging knows."""
     match kind:
         case LongType():
             return parse_integer(column)

@@ -41,11 +41,13 @@ class Slots:
 
     @classmethod
     def for_report(cls, calendar: Calendar, attributes: Iterable[str]) -> "Slots":
+        """The coarsest slots that serve a report grouped or sliced by `attributes`."""
         monthly = _CONSTANT_IN_A_MONTH.issuperset(DATE.among(attributes))
         return cls(calendar, monthly and calendar.has_whole_months)
 
     @property
     def attributes(self) -> list[str]:
+        """The calendar attributes that identify a slot."""
         return ["year", "month_num"] if self.monthly else ["full_date"]
 
     @property
@@ -54,6 +56,7 @@ class Slots:
         return self._month(end.year, end.month) + 1 if self.monthly else self.calendar.day_count
 
     def of_day(self, day: Column) -> Column:
+        """The slot of a date; negative before the calendar starts."""
         if self.monthly:
             return self._month(F.year(day), F.month(day))
         return F.datediff(day, F.lit(self.calendar.start))

@@ -14,38 +14,41 @@ from salesmart.measures.scope import Figure, Scope
 from salesmart.model.star import CUSTOMER, SALES_REP
 from salesmart.operators.joins import join_on
 from salesmart.operators.ordering import rank_by, weighted_rank
-from salesmart.operators.relational import union_all
+from salesmart.operators.relational import stack_results, union_all
 from salesmart.session import materialize
 
 
-def _with_rivals(cells: DataFrame, sellers: DataFrame, idle: DataFrame) -> DataFrame:
+def _with_rivals(cells: DataFrame, rivals: DataFrame) -> DataFrame:
     """Cells and rivals in one frame, where `_weight` is the number of rivals a row stands for."""
-    weighted = [rows.withColumn("_weight", F.lit(n)) for rows, n in [(cells, 0), (sellers, 1)]]
-    return union_all([*weighted, idle])
-
-
-def _count(rows: DataFrame, by: Sequence[str], name: str) -> DataFrame:
-    return rows.groupBy(*by).agg(F.count("*").alias(name))
-
-
-def _idle(groups: DataFrame, within: Sequence[str]) -> DataFrame:
-    """One row per group for all its members without sales, so that they need not be listed."""
-    return groups.selectExpr(*within, "members - sellers AS _weight").where("_weight > 0")
+    return stack_results({0: cells, 1: rivals}, "_weight")
 
 
 def rep_revenue_rank(scope: Scope, cells: DataFrame) -> DataFrame:
     """Rank among all rep names. Namesakes merge, and unknown reps share the null name."""
-    within = scope.by_except(["rep_name"])
-    sellers = scope.totals([*within, "rep_name"], ["net_revenue"], ignoring=["rep_name"])
-    names = scope.star.members(SALES_REP).select("rep_name").union(sellers.select("rep_name"))
-    roster = _count(names.distinct(), [], "members").scalar()
-    idle = _idle(_count(sellers, within, "sellers").withColumn("members", roster), within)
+
+    def sellers(within: Sequence[str]) -> DataFrame:
+        return scope.totals([*within, "rep_name"], ["net_revenue"], ignoring=["rep_name"])
+
+    names = union_all([scope.star.members(SALES_REP), sellers([])]).select("rep_name").distinct()
+    within, revenue = scope.by_except(["rep_name"]), or_zero("net_revenue")
     # A group holds at most two rows per name, so a plain window will do.
-    by_revenue = Window.partitionBy(*within).orderBy(or_zero("net_revenue").desc())
-    ranked = _with_rivals(cells, sellers, idle).withColumn(
-        "rep_revenue_rank", weighted_rank("_weight", by_revenue)
+    group = Window.partitionBy(*within)
+    among_sellers = weighted_rank("_weight", group.orderBy(revenue.desc()))
+    idle = F.col("_names") - F.sum("_weight").over(group)
+    return (
+        _with_rivals(cells, sellers(within))
+        .withColumn("_names", names.agg(F.count("*")).scalar())
+        .withColumn("rep_revenue_rank", among_sellers + F.when(revenue < 0, idle).otherwise(0))
+        .where("_weight = 0")
+        .drop("_names", "_weight")
     )
-    return ranked.where("_weight = 0").drop("_weight")
+
+
+def _idle_customers(homes: DataFrame, buyers: DataFrame, within: Sequence[str]) -> DataFrame:
+    """One rival row per group for all its customers without sales, so they need not be listed."""
+    residents = homes.groupBy("_home").agg(F.count("*").alias("residents"))
+    groups = buyers.groupBy(*within).agg(F.count("*").alias("buyers")).join(residents, "_home")
+    return groups.selectExpr(*within, "residents - buyers AS _weight").where("_weight > 0")
 
 
 def revenue_rank_within_region(scope: Scope, cells: DataFrame) -> DataFrame:
@@ -68,8 +71,8 @@ def revenue_rank_within_region(scope: Scope, cells: DataFrame) -> DataFrame:
     within = [*others, "_home"]
     buyers = scope.totals([*others, CUSTOMER.key], ["net_revenue"], ignoring=CUSTOMER.attributes)
     buyers = buyers.join(homes, CUSTOMER.key).drop(CUSTOMER.key)
-    groups = _count(buyers, within, "sellers").join(_count(homes, ["_home"], "members"), "_home")
-    field = materialize(_with_rivals(cells, buyers, _idle(groups, within)), "customer-ranks")
+    field = union_all([_with_rivals(cells, buyers), _idle_customers(homes, buyers, within)])
+    field = materialize(field, "customer-ranks")
     ranked = rank_by(field, or_zero("net_revenue"), within, name, F.col("_weight"))
     rank = F.when(F.isnotnull("_home"), F.col(name))
     return ranked.where("_weight = 0").withColumn(name, rank).drop("_home", "_weight")

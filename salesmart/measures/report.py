@@ -10,9 +10,11 @@ from salesmart.measures.customers import CUSTOMER_FIGURES
 from salesmart.measures.periods import PERIODS, Slots, period_revenue
 from salesmart.measures.ranks import RANK_FIGURES
 from salesmart.measures.scope import Figure, Scope
-from salesmart.model.star import DATE, DIMENSIONS, Filters, Star, check_attributes
-from salesmart.operators.joins import with_coarser_figures
+from salesmart.model.star import CUSTOMER, DATE, DIMENSIONS, Filters, Star, check_attributes
+from salesmart.operators.joins import join_on, lookup_join
 from salesmart.operators.relational import union_all
+from salesmart.operators.skew import fits_broadcast
+from salesmart.session import materialize
 
 MEASURES = (
     "net_revenue",
@@ -142,5 +144,18 @@ def _line_up(scope: Scope, parts: Sequence[DataFrame]) -> DataFrame:
         figures = [F.max(name).alias(name) for name in cells.columns if name not in by]
         cells = cells.groupBy(*by).agg(*figures)
     for part in coarser:
-        cells = with_coarser_figures(cells, part, [c for c in part.columns if c not in by])
+        cells = _with_coarser_figures(cells, part, [name for name in by if name in part.columns])
     return cells
+
+
+def _with_coarser_figures(cells: DataFrame, part: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Add the figures of a part that is grouped by only some of the cells' `labels`, or by none."""
+    if not labels:
+        return cells.withColumns({name: part.select(name).scalar() for name in part.columns})
+    if CUSTOMER.key in labels:
+        # The other dimensions bound the cells of one customer, so no key is hot.
+        return join_on(cells, part, labels, "left", null_safe=True)
+    if not fits_broadcast(part):
+        # Spark takes an aggregate to be as large as its input. Stored, its true size decides.
+        part = materialize(part, "coarser-figures")
+    return lookup_join(cells, part, labels, "left", null_safe=True)

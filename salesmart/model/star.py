@@ -36,6 +36,7 @@ class Dimension:
         return self.attributes[0]
 
     def among(self, attributes: Iterable[str]) -> list[str]:
+        """Those of `attributes` that belong to this dimension."""
         return [name for name in attributes if name in self.attributes]
 
 
@@ -48,6 +49,7 @@ DIMENSIONS = (CUSTOMER, DATE, PRODUCT, SALES_REP, REGION)
 
 
 def check_attributes(attributes: Iterable[str]) -> None:
+    """Raise unless every name is an attribute of some dimension."""
     unknown = set(attributes).difference(*[dimension.attributes for dimension in DIMENSIONS])
     if unknown:
         raise ValueError(f"not attributes of any dimension: {sorted(unknown)}")

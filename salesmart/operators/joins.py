@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.skew import HotKeys, fits_broadcast
-from salesmart.session import materialize
 
 
 def join_on(
@@ -33,6 +32,13 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def hot_join_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys of `rows` that a join must split: none if `lookup` is small enough to broadcast."""
+    if rows.isStreaming or fits_broadcast(lookup):
+        return HotKeys.none()
+    return HotKeys.find(rows, keys)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -41,36 +47,27 @@ def lookup_join(
     *,
     null_safe: bool = False,
     where: Column | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Inner, left, semi or anti join in which no key of `rows` can overload one task.
 
-    A lookup within the broadcast threshold is broadcast. A larger one is shuffled, and the hot keys
-    of `rows` are split into parts that each get a copy of their lookup rows. Rows that are already
-    aggregated by key have no hot keys, and are better served by `join_on`.
+    A lookup within the broadcast threshold is broadcast. A larger one is shuffled, and the `hot`
+    keys of `rows`, sampled unless given, are split into parts that each get a copy of their lookup
+    rows. Rows that are aggregated by key have no hot keys, and are better served by `join_on`.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
-        lookup = F.broadcast(lookup)
-    elif not rows.isStreaming and (hot := HotKeys.find(rows, keys)).parts:
+    hot = hot or hot_join_keys(rows, lookup, keys)
+    if hot.parts:
         rows = rows.withColumn("_salt", hot.salt())
         lookup = lookup.withColumn("_salt", F.explode(hot.all_salts()))
         keys.append("_salt")
+    elif fits_broadcast(lookup):
+        lookup = F.broadcast(lookup)
     return join_on(rows, lookup, keys, how, null_safe=null_safe, where=where).drop("_salt")
 
 
 def find_unmatched(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """The rows whose key has no partner in `lookup`, null keys included."""
     return lookup_join(rows, lookup.select(key), key, "left_anti")
-
-
-def with_coarser_figures(cells: DataFrame, coarser: DataFrame, figures: Sequence[str]) -> DataFrame:
-    """Add `figures` from a frame that is grouped by some of the cells' labels, or by none."""
-    labels = [name for name in coarser.columns if name not in figures]
-    if not labels:
-        return cells.withColumns({name: coarser.select(name).scalar() for name in figures})
-    if not fits_broadcast(coarser):
-        # Spark takes an aggregate to be as large as its input. Stored, its true size decides.
-        coarser = materialize(coarser, "coarser-figures")
-    return lookup_join(cells, coarser, labels, "left", null_safe=True)

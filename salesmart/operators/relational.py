@@ -12,7 +12,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def stack_results(frames: Mapping[str | bool, DataFrame], label: str) -> DataFrame:
+def stack_results(frames: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """Stack frames, with each one's key in a leading column named `label`."""
     return union_all(rows.select(F.lit(key).alias(label), "*") for key, rows in frames.items())
 

@@ -31,12 +31,17 @@ class HotKeys:
     digest: Column
     parts: dict[int, int]
 
+    @classmethod
+    def none(cls) -> "HotKeys":
+        return cls(F.lit(0), {})
+
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Sample `rows`, unless one task could take them all. They should be cheap to compute."""
-        digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         if fits_broadcast(rows):
-            return cls(digest, {})
+            return cls.none()
+        # The cast gives equal keys the same digest on a join's other side, whatever its types.
+        digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
         counts = rows.sample(_SAMPLE_SHARE, seed=0).rollup(digest).count()
         heaviest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
         sampled = heaviest.pop(None, 0)
@@ -56,6 +61,7 @@ class HotKeys:
         return F.spark_partition_id() % self._part_count() if self.parts else F.lit(0)
 
     def all_salts(self) -> Column:
+        """An array of all the parts that a row's key is split into."""
         return F.sequence(F.lit(0), self._part_count() - 1)
 
     def _part_count(self) -> Column:

@@ -18,6 +18,7 @@ def hierarchy(labels: Sequence[str]) -> Levels:
 
 
 def all_subsets(labels: Sequence[str]) -> Levels:
+    """Every subset of `labels`, as in a cube."""
     return [subset for size in range(len(labels), -1, -1) for subset in combinations(labels, size)]
 
 

@@ -48,5 +48,6 @@ def load_star_csv(warehouse: Warehouse, folder: str, names: Sequence[str] = STAR
 
 
 def star_control_totals(warehouse: Warehouse) -> DataFrame:
+    """The control totals of every column of the stored fact and dimensions."""
     totals = {name: control_totals(warehouse.read(name)) for name in STAR_TABLES}
     return stack_results(totals, "table_name")

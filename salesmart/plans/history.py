@@ -41,11 +41,10 @@ def update_history(
     history = warehouse.table(HISTORY_TABLE)
     history.create_if_missing()
     batch = materialize(incoming_batch(customers), "customer-batch")
-    last_key = last_surrogate_key(history.read())
-    merged = scd2_apply(history.read([OPEN_YEAR]), batch, as_of, rule, last_key)
+    current, last_key = history.read([OPEN_YEAR]), last_surrogate_key(history.read())
     draft, _ = run_together(
         warehouse.spark,
-        lambda: history.stage(merged),
+        lambda: history.stage(scd2_apply(current, batch, as_of, rule, last_key)),
         lambda: fail_on(check_primary_key(batch, "customer_key")),
     )
     draft.replace_partitions([OPEN_YEAR], **marks)
@@ -76,11 +75,10 @@ def backfill_history(
 
     is_pending = F.col("extract_date").between(pending[0], pending[-1])
     accepted, rejected = screen_extracts(extracts.where(is_pending))
-    last_key = last_surrogate_key(history.read())
-    caught_up = scd2_backfill(history.read([OPEN_YEAR]), accepted, rule, last_key)
+    current, last_key = history.read([OPEN_YEAR]), last_surrogate_key(history.read())
     draft, _ = run_together(
         warehouse.spark,
-        lambda: history.stage(caught_up),
+        lambda: history.stage(scd2_backfill(current, accepted, rule, last_key)),
         lambda: keep_rejects(warehouse, rejected),
     )
     draft.replace_partitions([OPEN_YEAR], extracts=[str(day) for day in [*applied, *pending]])

@@ -33,10 +33,11 @@ class Load:
         return f"{self.load_date}/{self.sequence}"
 
     def has_finished(self, table: str) -> bool:
+        """Whether this load has already published `table`."""
         return self.warehouse.table(table).mark("load") == self.id
 
     def prepare(self, raw: DataFrame, customers: DataFrame, products: DataFrame) -> list[Draft]:
-        """Publish cleaned orders and history; write and check the fact, but leave it unpublished."""
+        """Publish cleaned orders and history; write and check the fact without publishing it."""
 
         def orders_to_fact() -> list[Draft]:
             if not self.has_finished("stg_orders_clean"):
@@ -54,6 +55,7 @@ class Load:
         return drafts
 
     def publish(self, drafts: list[Draft]) -> None:
+        """Make prepared tables visible, and record them as finished."""
         for draft in drafts:
             draft.replace_table(load=self.id)
 

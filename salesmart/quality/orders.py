@@ -31,6 +31,7 @@ def quality_counts() -> list[Column]:
 
 
 def staging_quality(clean: DataFrame) -> DataFrame:
+    """One row with the `quality_counts` of cleaned orders. No count stops a load."""
     return clean.agg(*quality_counts())
 
 

@@ -25,7 +25,8 @@ PROFILE_RAW_ORDERS = " UNION ALL ".join(
         count(*) FILTER (bare <> '' AND typed IS NULL) AS invalid_count,
         count(typed) AS valid_count, count(*) FILTER (bare <> text) AS padded_count,
         count(DISTINCT typed) AS distinct_valid, max(length(text)) AS max_length
-    FROM (SELECT {name} AS text, {trimmed(name)} AS bare, {parse(name)} typed FROM stg_orders_raw)"""
+    FROM (SELECT {name} AS text, {trimmed(name)} AS bare, {parse(name)} AS typed
+        FROM stg_orders_raw)"""
     for name, parse in TYPED_FIELDS.items()
 )
 

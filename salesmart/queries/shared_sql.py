@@ -20,6 +20,7 @@ def total(amount: str) -> str:
 
 
 def minus(left: str, right: str) -> str:
+    """A difference in which one null side counts as 0."""
     return (
         f"CAST(CASE WHEN {left} IS NOT NULL OR {right} IS NOT NULL"
         f" THEN coalesce({left}, 0) - coalesce({right}, 0) END AS DECIMAL(28, 2))"
@@ -27,6 +28,7 @@ def minus(left: str, right: str) -> str:
 
 
 def fraction(numerator: str, divisor: str) -> str:
+    """An unrounded quotient that is 0 for a null or zero divisor."""
     return (
         f"CASE WHEN {numerator} IS NULL THEN NULL WHEN coalesce({divisor}, 0) = 0 THEN 0"
         f" ELSE CAST({numerator} AS DOUBLE) / CAST({divisor} AS DOUBLE) END"
@@ -36,7 +38,8 @@ def fraction(numerator: str, divisor: str) -> str:
 def whole_quotient(numerator: str, divisor: str) -> str:
     """The quotient of two whole numbers, rounded with halves away from zero."""
     top, bottom = f"CAST({numerator} AS HUGEINT)", f"nullif(CAST({divisor} AS HUGEINT), 0)"
-    return f"(sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))))"
+    size = f"(2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    return f"(sign({top}) * sign({bottom}) * ({size}))"
 
 
 NET = total("net_amount")

@@ -95,48 +95,60 @@ def overdue_customers(star: Star, as_of: date, min_purchase_days: int = 5) -> Da
     return star.known(CUSTOMER).attach(overdue, [CUSTOMER], ["segment"], aggregated=True)
 
 
-def segment_moves(history: DataFrame) -> DataFrame:
-    """One row per change of segment, with the `days` for which the old segment had held.
+def _link_steps(steps: DataFrame, *group: str) -> DataFrame:
+    """Within each group, give steps the `from_segment` that they lack, then merge equal steps.
 
-    Repeated loads can pile any number of versions onto one customer and day. Versions are therefore
-    compared within blocks of one day first. From a block's third stay on, both the previous
-    segment and its length (0 days) are known there; only the first two meet the other blocks.
+    Only a group's very first version is left without one. The step that holds the last key tells
+    in which segment the group ends, so groups can in turn be linked to each other.
     """
-    segment, previous = F.col("segment"), F.col("from_segment")
-    starts_stay = ~segment.eqNullSafe(previous)
-
-    block = Window.partitionBy("customer_key", "valid_from", "block").orderBy("customer_sk")
-    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    settled_in = F.when(F.row_number().over(block) > 2, F.struct("valid_from", "block"))
-    local_stays = (
-        history.where("segment IS NOT NULL AND valid_from < valid_to")
-        .withColumn("block", floor_div("customer_sk", _VERSIONS_PER_BLOCK))
-        .withColumn("from_segment", F.lag(segment).over(block))
-        .where(starts_stay)
-        .withColumns({"settled_in": settled_in, "block_ends_in": F.last(segment).over(whole_block)})
-    )
-
-    customer = Window.partitionBy("customer_key", "settled_in").orderBy("valid_from", "customer_sk")
+    in_order = Window.partitionBy(*group).orderBy("valid_from", "last_key")
+    previous = F.coalesce("from_segment", F.lag("to_segment").over(in_order))
     return (
-        local_stays.withColumn(
-            "from_segment", F.coalesce(previous, F.lag("block_ends_in").over(customer))
+        steps.withColumn("from_segment", previous)
+        .groupBy(*dict.fromkeys([*group, "valid_from", "from_segment", "to_segment"]))
+        .agg(
+            F.sum("versions").alias("versions"),
+            F.min("first_key").alias("first_key"),
+            F.max("last_key").alias("last_key"),
         )
-        .where(starts_stay)
-        .withColumn("days", or_zero(F.datediff("valid_from", F.lag("valid_from").over(customer))))
-        .where(previous.isNotNull())
-        .select("customer_key", "valid_from", "from_segment", segment.alias("to_segment"), "days")
     )
 
 
+def _segment_steps(history: DataFrame) -> DataFrame:
+    """Per customer and day, how many `versions` led from each segment to each, the same included.
+
+    Repeated loads can pile any number of versions onto one customer and day. They are therefore
+    linked within blocks of keys first, then within the day, and only then across days.
+    """
+    steps = history.where("segment IS NOT NULL AND valid_from < valid_to").select(
+        "customer_key",
+        "valid_from",
+        floor_div("customer_sk", _VERSIONS_PER_BLOCK).alias("block"),
+        F.lit(None).cast("string").alias("from_segment"),
+        F.col("segment").alias("to_segment"),
+        F.lit(1).alias("versions"),
+        F.col("customer_sk").alias("first_key"),
+        F.col("customer_sk").alias("last_key"),
+    )
+    steps = _link_steps(steps, "customer_key", "valid_from", "block")
+    steps = _link_steps(steps, "customer_key", "valid_from")
+    return _link_steps(steps, "customer_key")
+
+
 def segment_migration(history: DataFrame) -> DataFrame:
-    """Moves between segments per year, and how long customers had stayed before them."""
-    year = F.year("valid_from").cast("long").alias("year")
+    """Moves between segments per year, and how long customers had stayed before them.
+
+    Of a customer's moves on one day, only the first ends a stay of more than 0 days.
+    """
+    stays = _segment_steps(history).where("from_segment IS DISTINCT FROM to_segment")
+    in_order = Window.partitionBy("customer_key").orderBy("valid_from", "first_key")
     return (
-        segment_moves(history)
-        .groupBy(year, "from_segment", "to_segment")
+        stays.withColumn("days", F.datediff("valid_from", F.lag("valid_from").over(in_order)))
+        .where("from_segment IS NOT NULL")
+        .groupBy(F.year("valid_from").cast("long").alias("year"), "from_segment", "to_segment")
         .agg(
-            F.count("*").alias("move_count"),
+            F.sum("versions").alias("move_count"),
             F.count_distinct("customer_key").alias("customer_count"),
-            F.avg("days").alias("avg_days_before_move"),
+            (F.sum("days") / F.sum("versions")).alias("avg_days_before_move"),
         )
     )

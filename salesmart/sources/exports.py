@@ -108,13 +108,15 @@ def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
     return records.select(_source_file(), *_without_line_end(ORDER_COLUMNS))
 
 
-def watch_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+def watch_raw_orders(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
     """`read_raw_orders` as a stream of the files that land in `folder`, however old they are.
 
     A wildcard in a file's name makes Spark read the files of that batch more than once, so it
     fails the stream instead. `land_files` escapes such names.
     """
-    reader = spark.readStream.schema(RAW_ORDERS).options(**_EXPORT_DIALECT, maxFileAge="36500d")
+    reader = spark.readStream.schema(RAW_ORDERS).options(
+        **_EXPORT_DIALECT, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+    )
     is_safe = ~F.url_decode("_metadata.file_name").rlike(f"[{_WILDCARDS}]")
     refusal = F.raise_error(F.concat(F.lit("wildcard in the name of "), "_metadata.file_path"))
     name = F.when(is_safe, _source_file()).otherwise(refusal).alias(SOURCE_FILE)

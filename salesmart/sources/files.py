@@ -27,6 +27,7 @@ class Folder:
         return self._fs.exists(self._path(name))
 
     def names_in(self, subfolder: str) -> list[str]:
+        """The names directly inside a subfolder; none if it is missing."""
         if not self.has(subfolder):
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder))]

@@ -9,6 +9,7 @@ one, never a half-written table, and no file is ever changed or deleted:
 """
 
 import json
+import logging
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection, Sequence
@@ -21,6 +22,8 @@ from pyspark.sql.types import StructField, StructType
 from salesmart.schemas import INTEGER, TEXT
 from salesmart.sources.files import Folder
 
+_log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published the table after this one had read it."""
@@ -159,6 +162,7 @@ class Table:
         self.stage(rows).replace_table(**marks)
 
     def append(self, rows: DataFrame, **marks) -> None:
+        """Add `rows` without reading or rewriting the stored ones."""
         self.stage(rows).append(**marks)
 
     def clear(self) -> None:
@@ -228,6 +232,7 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{self._folder.uri} changed during the write") from error
         self._seen = version
+        _log.info("published version %d of %s", version.number, self._folder.uri)
         self.refresh_view()
 
 
@@ -241,12 +246,15 @@ class Draft:
     folders: Sequence[str]
 
     def read(self) -> DataFrame:
+        """The rows as they were written, for checks before publishing."""
         return self.table._scan(self.schema, self.folders).select(self.schema.names)
 
     def replace_table(self, **marks) -> None:
+        """Publish in place of all stored rows."""
         self._publish_beside([], marks)
 
     def append(self, **marks) -> None:
+        """Publish beside all stored rows."""
         self._publish_beside(self.base.folders, marks)
 
     def replace_partitions(self, partitions: Collection[int] | None = None, **marks) -> None:

@@ -92,6 +92,7 @@ class Warehouse:
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
+        """A table by name, with its declared schema and layout if it has them."""
         if name not in self._tables:
             self._tables[name] = Table(
                 self.spark,
@@ -102,7 +103,13 @@ class Warehouse:
             )
         return self._tables[name]
 
+    def table_names(self) -> list[str]:
+        """The tables that have been published."""
+        names = Folder(self.spark, self.root).names_in("")
+        return sorted(name for name in names if self.table(name).exists())
+
     def read(self, name: str) -> DataFrame:
+        """The published rows of a table."""
         return self.table(name).read()
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ class Warehouse:
         return Star({name: self.table(name).scan() for name in STAR_TABLES}, self.calendar)
 
     def register(self) -> None:
-        """Create the namespace if it is missing, and show the declared tables in it."""
+        """Create the namespace if it is missing, and show the published tables in it."""
         if not self.namespace:
             return
         self.spark.sql(
@@ -133,9 +140,8 @@ class Warehouse:
             " COMMENT 'Sales orders, customer history and their star schema' LOCATION {root}",
             root=self.root,
         )
-        for table in map(self.table, DECLARED_TABLES):
-            if table.exists():
-                table.refresh_view()
+        for name in self.table_names():
+            self.table(name).refresh_view()
 
     def set_up(self) -> None:
         """Create the namespace and history if they are missing, and empty staging and the star."""

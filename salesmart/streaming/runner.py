@@ -26,6 +26,7 @@ class Batch:
         return {self.stream: self.id}
 
     def is_in(self, table: Table) -> bool:
+        """Whether an earlier delivery of this batch has already reached `table`."""
         return table.mark(self.stream) == self.id
 
 

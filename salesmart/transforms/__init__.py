@@ -1 +1 @@
-"""Transformations that turn source rows into warehouse rows. Nothing here writes."""
+"""Transformations that turn source rows into warehouse rows. None of them changes a table."""

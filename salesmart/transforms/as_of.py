@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.model.calendar import Calendar
-from salesmart.operators.joins import lookup_join
+from salesmart.operators.joins import hot_join_keys, lookup_join
+from salesmart.session import materialize
 
 
 def customer_timeline(
@@ -76,6 +77,19 @@ def join_as_of(
     Overlaps are settled on the history side, so a line matches at most once and the fact needs no
     de-duplication. A line without a day or without a valid version stays, with a null `version`.
     """
-    timeline = customer_timeline(history, calendar, attributes)
-    is_valid = F.expr("start <= full_date AND full_date < stop")
-    return lookup_join(lines, timeline, "customer_key", "left", where=is_valid).drop("start", "stop")
+    timeline = materialize(customer_timeline(history, calendar, attributes), "customer-timeline")
+    hot = hot_join_keys(lines, timeline, ["customer_key"])
+
+    def month(day: Column) -> Column:
+        """The many lines of a hot customer are tested only against their own month's periods."""
+        return F.when(hot.is_hot(), F.year(day) * 12 + F.month(day)).otherwise(0)
+
+    months = F.sequence(month(F.col("start")), month(F.date_sub("stop", 1)))
+    return lookup_join(
+        lines.withColumn("_month", month(F.col("full_date"))),
+        timeline.withColumn("_month", F.explode(months)),
+        ["customer_key", "_month"],
+        "left",
+        where=F.expr("start <= full_date AND full_date < stop"),
+        hot=hot,
+    ).drop("_month", "start", "stop")

@@ -15,6 +15,7 @@ from salesmart.functions.money import or_zero
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.ordering import assign_surrogate_keys
 from salesmart.schemas import CUSTOMER_DETAILS, CUSTOMER_HISTORY
+from salesmart.session import materialize
 
 OPEN_END = date(9999, 12, 31)
 
@@ -59,6 +60,13 @@ def last_surrogate_key(history: DataFrame) -> Column:
     return history.agg(or_zero(F.max("customer_sk"))).scalar()
 
 
+def _with_keys(opened: DataFrame, history: DataFrame, last_key: Column | None) -> DataFrame:
+    """Number new versions, earlier ones first, after `last_key` or else the last of `history`."""
+    after = last_surrogate_key(history) if last_key is None else last_key
+    opened = materialize(opened, "opened-versions")
+    return assign_surrogate_keys(opened, "customer_sk", ["customer_key"], after, "valid_from")
+
+
 def incoming_batch(customers: DataFrame) -> DataFrame:
     """The customer columns that history keeps."""
     return customers.select("customer_key", *CUSTOMER_DETAILS)
@@ -94,9 +102,7 @@ def scd2_apply(
     """
     expired = scd2_expire(history, batch, as_of, rule)
     opened = scd2_new_versions(expired, batch, as_of)
-    last_key = last_surrogate_key(history) if last_key is None else last_key
-    keyed = assign_surrogate_keys(opened, "customer_sk", ["customer_key"], last_key)
-    return expired.unionByName(keyed)
+    return expired.unionByName(_with_keys(opened, history, last_key))
 
 
 def detect_changes(
@@ -163,9 +169,8 @@ def replay_extracts(
     there are. A customer's extracts, at most one per day, are folded inside one row.
     """
     dated = F.struct("extract_date", *CUSTOMER_DETAILS)
-    backlog = extracts.groupBy("customer_key").agg(
-        F.sort_array(F.collect_list(dated)).alias("extracts")
-    )
+    in_order = F.sort_array(F.collect_list(dated)).alias("extracts")
+    backlog = materialize(extracts.groupBy("customer_key").agg(in_order), "extract-backlog")
 
     differing = F.filter("extracts", lambda extract: rule.differs(_details(), extract))
     judged = lookup_join(history, backlog, "customer_key", "left").withColumn(
@@ -222,6 +227,4 @@ def scd2_backfill(
 ) -> DataFrame:
     """History after a backlog of screened extracts; earlier extracts take the lower new keys."""
     old, opened = replay_extracts(history, extracts, rule)
-    last_key = last_surrogate_key(history) if last_key is None else last_key
-    keyed = assign_surrogate_keys(opened, "customer_sk", ["customer_key"], last_key, "valid_from")
-    return old.unionByName(keyed)
+    return old.unionByName(_with_keys(opened, history, last_key))

@@ -16,7 +16,7 @@ from tests.support import arrow_table
 MAX_LONG, MIN_LONG = 2**63 - 1, -(2**63)
 SEGMENTS = ["Enterprise", "Mid-Market", "SMB", "SMB", "smb", "SMB ", None]
 CATEGORIES = ["Field Sensors", "Care Plans", "care plans", "", None]
-NAMES = ["Ada", "Ada", "ada", "Ada ", "Bo", "Zoë", "Zoë", "\U0001d538l", "Ａl", None]
+NAMES = ["Ada", "Ada", "ada", "Ada ", "Bo", "Zoë", "Zoe\u0308", "\U0001d538l", "Ａl", None]
 AWKWARD_TEXT = ["", " pad ", 'a,"b"', '"', '""', "x\r\ny", "x\ny\\", "\r", "#1", "\\", "null", None]
 REGIONS = [1, 1, 1, 2, 3, 4, 99]
 DATE_KEYS = [
@@ -37,7 +37,7 @@ DATE_TEXTS = [
 ]
 HEADERS = [
     ["OrderID ", " order_date", "Customer_Key", "Product_Key ", "Rep", "qty", "unit_price "],
-    ["net_amount", "Notes\nmore", "QTY", "quantity", " REP", "", "order_id", "orderid"],
+    ["net_amount", "Notes\nmore", "QTY", "quantity", "\u00a0REP", "", "order_id", "orderid"],
     ["order_id", "order_date", "customer_key", "product_key", *"abcdefghij", "Net_Amount"],
     ["nothing", "known"],
 ]
@@ -49,7 +49,7 @@ FILE_NAMES = [
 
 class _Maker(random.Random):
     def padded(self, text: str | None) -> str | None:
-        pads = ["", "", "", " ", "\t", " ", "　 ", "\n"]
+        pads = ["", "", "", " ", "\t", "\u00a0", "\u3000 ", "\n"]
         return text and self.choice(pads) + text + self.choice(pads)
 
     def key_text(self, greatest: int) -> str | None:
@@ -101,7 +101,7 @@ class _Maker(random.Random):
         ]
         ends = ["\n", "\r\n", "\r\n", "\n\n", "\r\n\r\n"]
         text = "".join(",".join(map(field, record)) + self.choice(ends) for record in records)
-        start = self.choice(["", "﻿", "\r\n", "﻿\n"])
+        start = self.choice(["", "\ufeff", "\r\n", "\ufeff\n"])
         return start + self.choice([text, text.rstrip("\r\n")])
 
 
@@ -123,7 +123,7 @@ def odd_rows(seed: int) -> dict[str, list]:
         "order_export_files": [
             *[(name, make.instant(), make.csv_text()) for name in FILE_NAMES],
             ("empty.csv", make.instant(), ""),
-            ("mark_only.csv", make.instant(), "﻿"),
+            ("mark_only.csv", make.instant(), "\ufeff"),
             ("blank_lines.csv", make.instant(), "\r\n\n\r\n"),
         ],
         "unpriced_lines": with_copies(

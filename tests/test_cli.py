@@ -7,8 +7,9 @@ import pytest
 from salesmart.cli import main
 from salesmart.queries.catalog import all_queries
 from salesmart.queries.context import landed_exports
-from salesmart.sources.warehouse import STAR_TABLES
-from tests.support import bag, tuples
+from salesmart.schemas import CUSTOMER_HISTORY, FACT_SALES
+from salesmart.sources.warehouse import HISTORY_TABLE, STAR_TABLES
+from tests.support import bag, frame, tuples
 
 
 @pytest.fixture
@@ -37,10 +38,31 @@ def test_load_merge_and_report(spark, run, tmp_path, odd, odd_dir):
     slicer = ["--slicer", "fiscal_year", "FY2025", "--slicer", "is_weekend", "true", "false"]
     report = run("measures", root, "net_revenue", "--by", "country", *slicer).dropna()
     assert bag(report) and bag(report) == bag(answer.select(report.columns))
+    statement = """SELECT country, sum(net_amount) AS revenue
+        FROM fact_sales JOIN dim_date USING (date_key) JOIN dim_region USING (region_key)
+        WHERE fiscal_year = 'FY2025' GROUP BY country"""
+    assert bag(run("sql", root, statement).dropna()) == bag(report)
     stranger = ["--as-user", f"{odd_dir}/report_users.parquet", 999]
     assert tuples(run("measures", root, "order_count", *stranger)) == [(0,)]
 
 
+def test_the_audit_counts_each_kind_of_damage(spark, run, warehouse, odd):
+    sound = (1, 20240101, 1, 1, 1, 1, 2, 5, 10, 1, 9, 4)
+    lines = [sound, sound, (2, 20240230, 1, 1, None, 1, 2, 5, 11, 2, 9, 4)]
+    closed = (1, 1, "A", None, "SMB", 1, "2024-01-01", "2024-02-01", False)
+    tables = {name: odd[name] for name in STAR_TABLES}
+    tables["fact_sales"] = frame(spark, FACT_SALES, lines)
+    warehouse.replace_all({**tables, HISTORY_TABLE: frame(spark, CUSTOMER_HISTORY, [closed])})
+    assert dict(tuples(run("audit", warehouse.root).drop("table_name"))) == {
+        "repeated_order_id": 2,
+        "orphaned_date_key": 1,
+        "orphaned_sales_rep_key": 1,
+        "missing_sales_rep_key": 1,
+        "wrong_gross_amount": 1,
+        "no_current": 1,
+    }
+
+
 def test_a_csv_hand_over_keeps_the_control_totals(run, tmp_path, warehouse, odd):
     warehouse.replace_all({name: odd[name] for name in STAR_TABLES})
     sent = run("export-csv", warehouse.root, tmp_path / "csv")

@@ -146,7 +146,8 @@ def test_forecast_covers_every_continent_and_day(spark, data_dir):
     report = estimates.revenue_forecast(spark, data_dir).toArrow()
     expected = run_sql(
         f"""WITH {CALENDAR},
-        sales AS (FROM fact_sales JOIN calendar USING (date_key) JOIN dim_region USING (region_key)),
+        sales AS (
+            FROM fact_sales JOIN calendar USING (date_key) JOIN dim_region USING (region_key)),
         grid AS (
             SELECT continent, DATE '2025-10-01' + CAST(unnest(range(92)) AS INT) AS full_date
             FROM (SELECT DISTINCT continent FROM dim_region WHERE continent IS NOT NULL))
@@ -169,8 +170,8 @@ def test_forecast_beats_the_mean_without_seeing_the_future(spark, sample_dir):
     ).first()
     assert error <= 0.9 * baseline_error
     past = star.with_tables(fact_sales=star.lines().where("date_key <= 20250930"))
-    blind = forecast.forecast_revenue(past, cutoff)
-    assert_same_table(blind.drop("actual_revenue").toArrow(), report.drop("actual_revenue").toArrow())
+    blind = forecast.forecast_revenue(past, cutoff).drop("actual_revenue")
+    assert_same_table(blind.toArrow(), report.drop("actual_revenue").toArrow())
 
 
 def test_cost_ratios_cover_every_recent_sale(spark, data_dir):
@@ -191,7 +192,8 @@ def test_cost_ratios_beat_the_flat_rate_without_seeing_recent_costs(spark, sampl
         "avg(abs(predicted_ratio - actual_ratio))", "avg(abs(0.45 - actual_ratio))"
     ).first()
     assert error <= 0.6 * flat_error
-    hidden = star.lines().withColumn("cost_amount", F.expr("if(date_key < 20250101, cost_amount, 0)"))
+    past_cost = F.expr("if(date_key < 20250101, cost_amount, 0)")
+    hidden = star.lines().withColumn("cost_amount", past_cost)
     blind = costs.predict_cost_ratios(star.with_tables(fact_sales=hidden), cutoff)
     assert_same_table(blind.drop("actual_ratio").toArrow(), report.drop("actual_ratio").toArrow())
 
@@ -205,7 +207,8 @@ def test_cost_ratio_is_the_flat_rate_with_nothing_to_learn_from(odd):
 def test_segments_are_predicted_for_held_out_and_unlabelled_customers(spark, data_dir):
     report = estimates.fill_missing_segment(spark, data_dir).toArrow()
     expected = run_sql(
-        f"""SELECT customer_key, segment, coalesce(segment IN {segments.SEGMENTS}, false) is_held_out
+        f"""SELECT customer_key, segment,
+            coalesce(segment IN {segments.SEGMENTS}, false) AS is_held_out
         FROM dim_customer WHERE NOT is_held_out OR customer_key % 5 = 0""",
         data_dir,
     )

@@ -11,7 +11,7 @@ from tests.support import frame, settings, tuples
 
 # Damaged values, made up for the test, and what each should become.
 PARSED = {
-    trim: {" a b\t": "a b", " 　x \n": "x", "  ": "", "​x": "​x"},
+    trim: {" a b\t": "a b", " \u3000x \n": "x", "  ": "", "\u200bx": "\u200bx"},
     parse_integer: {
         " 12 ": 12,
         "+007": 7,

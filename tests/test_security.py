@@ -24,7 +24,8 @@ def view_of(spark, odd):
     )
 
     def secured(name, role, is_finance=True, user_id=1) -> Star:
-        return secure_for_user(star, frame(spark, REPORT_USERS, [(1, name, role, is_finance)]), user_id)
+        users = frame(spark, REPORT_USERS, [(1, name, role, is_finance)])
+        return secure_for_user(star, users, user_id)
 
     return secured
 

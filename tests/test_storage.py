@@ -4,12 +4,12 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
+from salesmart.model.star import Star
 from salesmart.plans.handover import export_star_csv, load_star_csv
 from salesmart.quality.integrity import IntegrityError
 from salesmart.schemas import DIM_REGION
 from salesmart.session import scratch_folder
 from salesmart.sources.exports import SOURCE_HEADER, land_files, to_source_layout
-from salesmart.model.star import Star
 from salesmart.sources.tables import ConcurrentWriteError, Table
 from salesmart.sources.typed_csv import write_csv
 from salesmart.sources.warehouse import HISTORY_TABLE, Warehouse
@@ -94,7 +94,7 @@ def test_empty_input_writes_no_csv(spark, tmp_path):
 
 def test_text_survives_the_csv_hand_over(spark, tmp_path, warehouse):
     # Awkward labels, made up for the test.
-    labels = [" a ", 'x,"y"', '""', "a\r\nb", "a\nb\\", "\r", "#", "﻿z", "日本", "\t", None]
+    labels = [" a ", 'x,"y"', '""', "a\r\nb", "a\nb\\", "\r", "#", "\ufeffz", "日本", "\t", None]
     regions = frame(spark, DIM_REGION, [(key, text, text, text) for key, text in enumerate(labels)])
     assert export_star_csv(spark, {"dim_region": regions}, f"{tmp_path}/csv") == {"dim_region": 11}
     load_star_csv(warehouse, f"{tmp_path}/csv", ["dim_region"])
