@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import months_before
-from salesmart.functions.money import total
+from salesmart.functions.money import difference, or_zero, total
 from salesmart.measures.core import roll_up
 from salesmart.measures.scope import Scope
 from salesmart.model.calendar import Calendar
@@ -30,6 +30,7 @@ PERIODS = ("net_revenue_py", *_PERIOD_STARTS)
 
 _CONSTANT_IN_A_MONTH = {"year", "fiscal_year", "quarter", "month_num", "month_name"}
 _ONE_CELL_PER_DAY = {"date_key", "full_date", "day_num_in_month"}
+_DAYS_IN_THREE_MONTHS = (89, 90, 91, 92)
 
 
 @dataclass(frozen=True)
@@ -87,86 +88,83 @@ def period_revenue(scope: Scope, slots: Slots, names: Sequence[str]) -> DataFram
         # The last shuffle comes before rows are copied into periods. A group has few rows per slot.
         series = series.repartition(*groups)
 
-    # A day can lie in hundreds of daily periods. Reading each period off a running total, at its
-    # two ends, keeps the work proportional to the result.
-    cumulative = bool(_ONE_CELL_PER_DAY & {*scope.by} and _PERIOD_STARTS.keys() & {*names})
-    if cumulative:
-        series = _running_totals(series, groups, slots)
-    figures = [_between_ends(name) if cumulative else _over_slots(name) for name in names]
-    bridge = _bridge(_periods(scope, slots, names), names, cumulative)
-    return series.join(F.broadcast(bridge), "slot").groupBy(*scope.by).agg(*figures)
+    # In a report by day, a sale would be copied into hundreds of periods. Those are run up along
+    # the days instead, and each cell reads them off its last day.
+    is_by_day = not _ONE_CELL_PER_DAY.isdisjoint(scope.by)
+    running = [name for name in names if is_by_day and name in _PERIOD_STARTS]
+    if running:
+        series = _run_up(_every_day(series, groups, slots), groups, slots, running)
 
+    def figure(name: str) -> Column:
+        amount = F.col(name if name in running else "net_revenue")
+        return total(F.when(F.col(f"in_{name}"), amount)).alias(name)
 
-def _periods(scope: Scope, slots: Slots, names: Sequence[str]) -> DataFrame:
-    """Per calendar cell and measure, the array of slots that the measure covers."""
+    bridge = _bridge(scope, slots, names, running)
+    return series.join(F.broadcast(bridge), "slot").groupBy(*scope.by).agg(*map(figure, names))
+
+
+def _bridge(scope: Scope, slots: Slots, names: Sequence[str], running: Sequence[str]) -> DataFrame:
+    """One row per calendar cell and slot that it draws on, with a flag `in_<name>` per measure."""
     cell, day = DATE.among(scope.by), F.col("full_date")
     days = slots.calendar.days(scope.star.spark, blank_row=True)
     for filters in (scope.star.filters, scope.filters):
         days = apply_filters(days, filters, DATE.attributes)
-
-    covered = {"net_revenue": F.collect_set(slots.of_row())}
-    if "net_revenue_py" in names:
-        # A whole month compares with the whole month a year earlier, 29 February included.
-        days_in_cell = F.count("*").over(Window.partitionBy(*cell, F.last_day(day)))
-        days = days.withColumn("whole_month", days_in_cell == F.dayofmonth(F.last_day(day)))
-        month_end = F.when(F.col("whole_month"), months_before(day, 12))
-        covered["net_revenue_py"] = F.array_union(
-            F.collect_set(slots.of_day(F.add_months(day, -12))),
-            F.collect_set(slots.of_day(month_end)),
-        )
-    end = F.max(day)
-    for name in _PERIOD_STARTS.keys() & {*names}:
-        covered[name] = F.sequence(slots.of_day(_PERIOD_STARTS[name](end)), slots.of_day(end))
-    return days.groupBy(*cell).agg(
-        *[F.coalesce(covered[name], F.array()).alias(name) for name in names]
-    )
-
-
-def _bridge(periods: DataFrame, names: Sequence[str], cumulative: bool) -> DataFrame:
-    """One row per cell and slot, with the sign by which the slot enters each measure.
-
-    Of running totals, a period adds the one at the end of each run of slots and takes away the one
-    just before it.
-    """
-    cell = [column for column in periods.columns if column not in names]
-    terms = {}
-    for name in names:
-        before = f"transform({name}, slot -> slot - 1)"
-        terms[f"{name}_plus"] = f"array_except({name}, {before})" if cumulative else name
-        terms[f"{name}_minus"] = f"array_except({before}, {name})" if cumulative else "array()"
-    signs = [
-        f"int(array_contains({name}_plus, slot)) - int(array_contains({name}_minus, slot))"
-        f" AS {name}_sign"
-        for name in names
-    ]
+    days_in_cell = F.count("*").over(Window.partitionBy(*cell, F.last_day(day)))
+    days = days.withColumn("whole_month", days_in_cell == F.dayofmonth(F.last_day(day)))
+
+    def slots_of(name: str) -> Column:
+        if name == "net_revenue":
+            return F.collect_set(slots.of_row())
+        if name == "net_revenue_py":
+            # A whole month compares with the whole month a year earlier, 29 February included.
+            month_end = F.when(F.col("whole_month"), months_before(day, 12))
+            earlier = F.add_months(day, -12), month_end
+            return F.array_union(*[F.collect_set(slots.of_day(one)) for one in earlier])
+        end = F.max(day)
+        start = end if name in running else _PERIOD_STARTS[name](end)
+        return F.coalesce(F.sequence(slots.of_day(start), slots.of_day(end)), F.array())
+
+    flags = [F.array_contains(name, F.col("slot")).alias(f"in_{name}") for name in names]
     return (
-        periods.selectExpr(*cell, *[f"{slots} AS {term}" for term, slots in terms.items()])
-        .withColumn("slot", F.explode(F.array_distinct(F.concat(*terms))))
-        .selectExpr(*cell, "slot", *signs)
+        days.groupBy(*cell)
+        .agg(*[slots_of(name).alias(name) for name in names])
+        .withColumn("slot", F.explode(F.array_distinct(F.concat(*names))))
+        .select(*cell, "slot", *flags)
     )
 
 
-def _running_totals(series: DataFrame, groups: Sequence[str], slots: Slots) -> DataFrame:
-    """Revenue so far, and the number of `amounts` in it, for every slot from a group's first."""
-    in_order = Window.partitionBy(*groups).orderBy("slot")
-    until = F.coalesce(F.lead("slot").over(in_order) - 1, F.lit(slots.outside))
+def _every_day(series: DataFrame, groups: Sequence[str], slots: Slots) -> DataFrame:
+    """Exactly one row per group and day from its first sale on; idle days have no revenue."""
+    next_sale = F.lead("slot").over(Window.partitionBy(*groups).orderBy("slot"))
     return (
         series.groupBy(*groups, "slot")
         .agg(roll_up("net_revenue"))
-        .select(
-            *groups,
-            F.sequence("slot", until).alias("slot"),
-            F.sum("net_revenue").over(in_order).alias("net_revenue"),
-            F.count("net_revenue").over(in_order).alias("amounts"),
-        )
-        .withColumn("slot", F.explode("slot"))
+        .withColumn("days", F.sequence("slot", F.coalesce(next_sale - 1, F.lit(slots.outside))))
+        .select(*groups, "net_revenue", F.posexplode("days").alias("idle_days", "slot"))
+        .withColumn("net_revenue", F.when(F.col("idle_days") == 0, F.col("net_revenue")))
     )
 
 
-def _over_slots(name: str) -> Column:
-    return total(F.expr(f"if({name}_sign = 1, net_revenue, NULL)")).alias(name)
+def _run_up(
+    days: DataFrame, groups: Sequence[str], slots: Slots, names: Sequence[str]
+) -> DataFrame:
+    """Add to each of the gap-free `days` the revenue of the periods `names` that end on it."""
+    day = F.date_add(F.lit(slots.calendar.start), "slot")
+    in_order = Window.partitionBy(*groups).orderBy("slot")
+    so_far = F.struct(
+        F.sum("net_revenue").over(in_order).alias("revenue"),
+        F.count("net_revenue").over(in_order).alias("sale_days"),
+    )
 
+    def revenue(name: str) -> Column:
+        start = _PERIOD_STARTS[name](day)
+        if name != "rolling_3_month_revenue":
+            return F.sum("net_revenue").over(Window.partitionBy(*groups, start).orderBy("slot"))
+        now, length = F.col("so_far"), F.datediff(day, start) + 1
+        before = F.coalesce(
+            *[F.when(length == n, F.lag(now, n).over(in_order)) for n in _DAYS_IN_THREE_MONTHS]
+        )
+        has_sales = now["sale_days"] > or_zero(before["sale_days"])
+        return F.when(has_sales, difference(now["revenue"], before["revenue"]))
 
-def _between_ends(name: str) -> Column:
-    signed = F.expr(f"CASE {name}_sign WHEN 1 THEN net_revenue WHEN -1 THEN -net_revenue END")
-    return F.when(F.expr(f"sum({name}_sign * amounts) > 0"), total(signed)).alias(name)
+    return days.withColumn("so_far", so_far).withColumns({name: revenue(name) for name in names})

@@ -74,8 +74,8 @@ def replace_orders(
 def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Add the batch's new orders to the stored fact, and replace those that it restates.
 
-    An order is replaced whole, also when it moves to another month. Returns the resulting fact
-    with each line's `load_action`: 'kept', 'replaced' or 'inserted'.
+    An order is replaced whole, also when it moves to another month. Returns each of the batch's
+    orders with its `load_action`: 'replaced' or 'inserted'.
     """
     fact = warehouse.table("fact_sales")
     batch = materialize(batch, "fact-batch")
@@ -85,8 +85,7 @@ def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
 
     ids = {True: restated.select("order_id"), False: batch.select("order_id")}
     action = F.when(F.bool_or("was_stored"), "replaced").otherwise("inserted")
-    actions = stack_results(ids, "was_stored").groupBy("order_id").agg(action.alias("load_action"))
-    return lookup_join(fact.read(), actions, "order_id", "left").fillna({"load_action": "kept"})
+    return stack_results(ids, "was_stored").groupBy("order_id").agg(action.alias("load_action"))
 
 
 def compact_fact(warehouse: Warehouse, max_writes: int = 1) -> list[int]:

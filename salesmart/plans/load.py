@@ -99,7 +99,10 @@ def load_warehouse(
 
 
 def merge_exports(warehouse: Warehouse, export_folder: str, by_header: bool = False) -> DataFrame:
-    """An incremental load: stage the export files, then upsert their orders into the fact."""
+    """An incremental load: stage the export files, then upsert their orders into the fact.
+
+    Returns each of those orders with its `load_action`.
+    """
     # Staging no longer holds the rows of any full load, so a stopped one must stage them again.
     stage_exports(warehouse, export_folder, by_header, load=None)
     refresh_clean_orders(warehouse, warehouse.read("stg_orders_raw"), load=None)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import or_zero, total
 from salesmart.measures.core import aggregate
+from salesmart.operators.joins import lookup_join
 from salesmart.operators.relational import stack_results
 from salesmart.plans import facts as fact_jobs
 from salesmart.plans import load
@@ -128,7 +129,9 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: warehouse_holding(spark, sources, "fact_sales"),
         lambda: new_fact_rows(sources),
     )
-    return fact_jobs.upsert_orders(warehouse, batch)
+    actions = fact_jobs.upsert_orders(warehouse, batch)
+    lines = lookup_join(warehouse.read("fact_sales"), actions, "order_id", "left")
+    return lines.fillna({"load_action": "kept"})
 
 
 def merge_export_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Hand tables over as CSV and load them back with their declared types."""
 
+import logging
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from salesmart.schemas import TEXT
 
+_log = logging.getLogger(__name__)
+
 # Standard CSV: a quote inside a value is doubled, and outer spaces belong to the value.
 CSV_DIALECT = {
     "header": True,
@@ -22,7 +26,9 @@ def write_csv(rows: DataFrame, folder: str) -> int:
         return 0
     written = Observation()
     rows.observe(written, F.count("*").alias("rows")).write.options(**CSV_DIALECT).csv(folder)
-    return written.get["rows"]
+    count = written.get["rows"]
+    _log.info("wrote %d rows to %s", count, folder)
+    return count
 
 
 def read_typed_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -53,8 +53,13 @@ def build_fact_sales(
 
 
 def restated_lines(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored lines whose order comes again in a batch of new fact rows."""
-    return lookup_join(fact, batch.select("order_id").distinct(), "order_id", "left_semi")
+    """The stored lines whose order comes again in a batch of new fact rows.
+
+    Order ids rise over time, so the batch's range of ids lets the scan skip most older files.
+    """
+    first, last = batch.agg(F.min("order_id"), F.max("order_id")).first()
+    in_range = fact.where(F.col("order_id").between(first, last))
+    return lookup_join(in_range, batch.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def price_lines(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
+import random
+import re
 from datetime import date
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +49,26 @@ def test_parsing(spark, parse, ansi):
         assert dict(tuples(texts.select("text", parse("text")))) == cases
 
 
+def _numbers_by_hand(text: str) -> tuple[int | None, Decimal | None]:
+    integer = int(text) if re.fullmatch("[+-]?[0-9]+", text) else None
+    is_number = re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", text)
+    if not is_number or abs(float(text)) >= 1e16:
+        return integer, None
+    return integer, Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def test_random_text_parses_as_the_rules_say(spark):
+    # Noise made up for the test, from the characters that Spark's casts treat specially.
+    spaces = " \t\r\x85\xa0\N{IDEOGRAPHIC SPACE}"
+    alphabet = "0159" * 6 + "+-..eEdfL_,~\0\x1f\x7f\N{FULLWIDTH DIGIT TWO}" + spaces
+    make = random.Random(1)
+    texts = {"".join(make.choices(alphabet, k=make.randint(0, 8))) for _ in range(20_000)}
+    rows = frame(spark, "text string", [(text,) for text in texts]).repartition(2)
+    parsed = rows.select("text", trim("text"), parse_integer("text"), parse_decimal("text"))
+    for text, trimmed, *numbers in tuples(parsed):
+        assert (trimmed, *numbers) == (text.strip(spaces), *_numbers_by_hand(text.strip(spaces)))
+
+
 def test_trimming_takes_linear_time_on_long_inner_space(spark):
     text = F.concat(F.lit(" a"), F.repeat(F.lit(" "), 2_000_000), F.lit("b "))
     rows = spark.range(1).select(text.alias("text"))
