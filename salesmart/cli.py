@@ -208,6 +208,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     else:
         calendar = Calendar(args.first_day, args.last_day, args.fiscal_start)
         warehouse = Warehouse(spark, args.warehouse, calendar, args.namespace)
+        if args.job not in (setup, load, import_csv, watch) and not warehouse.table_names():
+            raise SystemExit(f"there is no warehouse at {warehouse.root}")
         warehouse.register()
         result = args.job(warehouse, args)
     if args.output:

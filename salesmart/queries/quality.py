@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators.relational import stack_results
-from salesmart.quality import integrity, loads, orders
+from salesmart.quality import health, integrity, loads, orders
 from salesmart.queries.context import new_fact_rows, open_star
 from salesmart.session import materialize
 from salesmart.sources.folder import SourceFolder
-from salesmart.sources.warehouse import DECLARED_TABLES, DIMENSION_TABLES
+from salesmart.sources.warehouse import DECLARED_TABLES, DIMENSION_TABLES, HISTORY_TABLE
 from salesmart.transforms.staging import clean_orders
 
 
@@ -60,6 +60,12 @@ def audit_fact_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.audit_fact_amounts(SourceFolder(spark, data_dir)["fact_sales"])
 
 
+def audit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each kind of damage occurs in the fact and in customer history."""
+    star = open_star(spark, data_dir)
+    return health.warehouse_health(star, star.tables[HISTORY_TABLE])
+
+
 def preview_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines and revenue that merging the raw orders would take from and add to each month."""
     sources = SourceFolder(spark, data_dir)

@@ -1,5 +1,6 @@
 """Expected results of the quality queries, in DuckDB's SQL."""
 
+from salesmart.queries.history_sql import AUDIT_CUSTOMER_HISTORY
 from salesmart.queries.shared_sql import (
     BUILT_FACT,
     CALENDAR,
@@ -97,6 +98,20 @@ WITH tested AS (
 SELECT * FROM tested WHERE stored_amount <> expected_amount
 """
 
+AUDIT_WAREHOUSE = f"""
+WITH in_fact (issue, occurrences) AS (
+    SELECT 'orphaned_' || key_column, row_count FROM ({FIND_ORPHAN_KEYS})
+    UNION ALL
+    SELECT 'missing_' || name, value
+    FROM (UNPIVOT (SELECT count(*) - count(COLUMNS('_id|_key')) FROM fact_sales) ON COLUMNS(*))
+    UNION ALL SELECT 'repeated_order_id', row_count FROM ({CHECK_GRAIN})
+    UNION ALL SELECT 'wrong_' || broken_rule || '_amount', 1 FROM ({AUDIT_FACT_AMOUNTS})),
+findings AS (
+    SELECT 'fact_sales' AS table_name, * FROM in_fact
+    UNION ALL SELECT 'dim_customer_scd2', issue, occurrences FROM ({AUDIT_CUSTOMER_HISTORY}))
+SELECT table_name, issue, CAST(sum(occurrences) AS BIGINT) AS occurrences FROM findings GROUP BY ALL
+"""
+
 PREVIEW_FACT_MERGE = f"""
 WITH {BUILT_FACT},
 moves AS (

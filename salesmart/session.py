@@ -1,14 +1,18 @@
 """Spark session settings, shared scratch space and concurrent job submission."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_settings_lock = threading.Lock()
 
 # Tuning only: every job gives the same rows in a session without these.
 RECOMMENDED_SETTINGS = {
@@ -30,7 +34,19 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS_SETTING))
+
+
+@contextmanager
+def fewer_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Briefly lower the number of shuffle partitions. A stream started meanwhile keeps it."""
+    with _settings_lock:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, usual)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

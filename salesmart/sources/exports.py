@@ -17,7 +17,7 @@ from salesmart.model.star import Star
 from salesmart.operators.joins import lookup_join
 from salesmart.schemas import ORDER_COLUMNS, RAW_ORDERS, SOURCE_FILE, TEXT
 from salesmart.session import materialize
-from salesmart.sources.files import Folder, task_file_system
+from salesmart.sources.files import Folder, place_file, task_file_system
 from salesmart.sources.typed_csv import CSV_DIALECT
 
 # The header that the source system writes, spaces included, in staging column order.
@@ -44,14 +44,14 @@ _EXPORT_DIALECT = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "comment":
 # Spark hides names that start with '_' or '.', picks a codec by suffix, and trips over colons and
 # wildcards. A file with such a name lands under an escaped one, which readers turn back.
 _WILDCARDS = r"*?\[\]{}\\"
-_ORDINARY_NAME = re.compile(rf"(?![_.])[^:{_WILDCARDS}]+\.csv", re.IGNORECASE)
+_ORDINARY_NAME = re.compile(rf"(?![_.])[^/:{_WILDCARDS}]+\.csv", re.IGNORECASE)
 _ESCAPED_NAME = r"(?s)\Aname=(.*)\.escaped\z"
 
 
 def _landing_name(name: str) -> str:
     if _ORDINARY_NAME.fullmatch(name):
         return name
-    escaped = re.sub(f"[%+:{_WILDCARDS}]", lambda match: quote(match[0]), name)
+    escaped = re.sub(f"[%+/:{_WILDCARDS}]", lambda match: quote(match[0], safe=""), name)
     return f"name={escaped}.escaped"
 
 
@@ -71,17 +71,15 @@ def _write_files(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
     file_system, folder = task_file_system(uri)
     for batch in batches:
         for name, text in zip(batch["file_name"], batch["csv_text"]):
-            hidden = f"{folder}/.{uuid.uuid4().hex}"
-            with file_system.open_output_stream(hidden, compression=None) as stream:
-                stream.write(text.as_buffer())
-            file_system.move(hidden, f"{folder}/{_landing_name(name.as_py())}")
+            place_file(file_system, folder, _landing_name(name.as_py()), text.as_buffer())
         yield batch.select(["file_name"])
 
 
 def land_files(files: DataFrame, folder: str) -> int:
     """Have the executors place each `csv_text` in `folder` as `file_name`; count the files.
 
-    A file appears whole or not at all, so retried tasks and watching streams are safe.
+    A file appears whole or not at all, and landing it again does nothing, so retried tasks and
+    watching streams are safe. Another text under a name that has already landed fails the job.
     """
     landing = Folder(files.sparkSession, folder)
     landing.make()

@@ -3,6 +3,7 @@
 import uuid
 from urllib.parse import quote
 
+from pyarrow import Buffer
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
 
@@ -58,3 +59,17 @@ def task_file_system(uri: str) -> tuple[arrow_fs.FileSystem, str]:
         return arrow_fs.LocalFileSystem(), path
     scheme = "s3" if scheme == "s3a" else scheme
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(path, safe='/:@')}")
+
+
+def place_file(file_system: arrow_fs.FileSystem, folder: str, name: str, content: Buffer) -> None:
+    """Create a file whole or not at all; raise if the name is taken by other content."""
+    path = f"{folder}/{name}"
+    if file_system.get_file_info(path).is_file:
+        with file_system.open_input_file(path) as stored:
+            if not stored.read_buffer().equals(content):
+                raise FileExistsError(path)
+        return
+    pending = f"{folder}/.{uuid.uuid4().hex}.pending"
+    with file_system.open_output_stream(pending) as stream:
+        stream.write(content)
+    file_system.move(pending, path)

@@ -75,7 +75,7 @@ def stream_customer_history(
         accepted, rejected = screen_extracts(received)
         # No row can affect a version that had ended before its own date.
         years = range(first_day.year, OPEN_YEAR + 1)
-        last_key = history.mark("last_key") or last_given_key
+        last_key = max(history.mark("last_key") or 0, last_given_key)
         draft, _ = run_together(
             warehouse.spark,
             lambda: replay(customers, accepted, years, last_key),

@@ -14,10 +14,14 @@ from salesmart.model.star import DATE, Star
 from salesmart.operators.relational import overlay
 from salesmart.quality.orders import quality_counts
 from salesmart.schemas import MONEY_TOTAL
+from salesmart.session import fewer_partitions
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import Batch, start_stream
 from salesmart.transforms.staging import safe_cast_columns
 
+# Each state partition writes files in every batch, and a few thousand daily totals need few.
+_STATE_PARTITIONS = 4
+
 
 def stream_feed_quality(
     warehouse: Warehouse, feed: DataFrame, every: str | None = None
@@ -30,7 +34,8 @@ def stream_feed_quality(
     def upsert(batch: Batch) -> None:
         table.replace(overlay(table.read(), batch.rows, ["export_day"]))
 
-    return start_stream(warehouse, "feed_quality", counts, upsert, every)
+    with fewer_partitions(feed.sparkSession, _STATE_PARTITIONS):
+        return start_stream(warehouse, "feed_quality", counts, upsert, every)
 
 
 def stream_revenue_to_date(
@@ -51,4 +56,5 @@ def stream_revenue_to_date(
         merged = overlay(table.read(), batch.rows, keys)
         table.replace(merged.withColumn("net_revenue_mtd", month_to_date))
 
-    return start_stream(warehouse, "revenue_to_date", days, upsert, every)
+    with fewer_partitions(sales.sparkSession, _STATE_PARTITIONS):
+        return start_stream(warehouse, "revenue_to_date", days, upsert, every)

@@ -47,6 +47,7 @@ def test_load_merge_and_report(spark, run, tmp_path, odd, odd_dir):
 
 
 def test_the_audit_counts_each_kind_of_damage(spark, run, warehouse, odd):
+    # Damage made up for the test: a copy, and a line with a bad date, no rep and a wrong gross.
     sound = (1, 20240101, 1, 1, 1, 1, 2, 5, 10, 1, 9, 4)
     lines = [sound, sound, (2, 20240230, 1, 1, None, 1, 2, 5, 11, 2, 9, 4)]
     closed = (1, 1, "A", None, "SMB", 1, "2024-01-01", "2024-02-01", False)
@@ -76,6 +77,11 @@ def test_watching_stages_what_a_batch_load_would(spark, run, tmp_path, odd, odd_
     assert tuples(watched) == [(run("query", "load_raw_orders", odd_dir).count(),)]
 
 
+def test_a_mistyped_warehouse_is_not_taken_for_an_empty_one(run, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run("ask", tmp_path / "elsewhere", "regions")
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(": ", 1) for line in capsys.readouterr().out.splitlines())

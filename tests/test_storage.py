@@ -80,6 +80,16 @@ def test_landed_files_hold_their_text_unchanged(tmp_path, odd, odd_dir):
     assert sorted(file.read_bytes() for file in tmp_path.iterdir()) == sorted(texts)
 
 
+def test_landing_neither_overwrites_a_file_nor_leaves_its_folder(spark, tmp_path):
+    # A hostile file name, made up for the test.
+    schema, landing = "file_name string, csv_text string", tmp_path / "landing"
+    land_files(frame(spark, schema, [("a/../../b.csv", "first")]), landing)
+    with pytest.raises(Exception, match="FileExistsError"):
+        land_files(frame(spark, schema, [("a/../../b.csv", "second")]), landing)
+    assert list(tmp_path.iterdir()) == [landing]
+    assert [file.read_text() for file in landing.iterdir()] == ["first"]
+
+
 def test_every_export_file_starts_with_the_source_header(tmp_path, odd):
     written = write_csv(to_source_layout(Star(odd)).repartition(3), f"{tmp_path}/out")
     assert written == odd["fact_sales"].count()
@@ -113,6 +123,7 @@ def test_csv_with_crlf_line_ends_loads(tmp_path, warehouse):
     assert sorted(tuples(loaded)) == [(1, 2.5), (2, None)]
 
 
+# Broken records, made up for the test.
 @pytest.mark.parametrize("record", ["x,Kit,,,1", "1,Kit,,,cheap", "1,Kit,,,1e20", "1,Kit"])
 def test_a_csv_value_of_the_wrong_type_fails_the_load(tmp_path, warehouse, record):
     with pytest.raises(Exception, match="MALFORMED|FAILED_READ_FILE"):

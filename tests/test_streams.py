@@ -13,7 +13,15 @@ from salesmart.sources.warehouse import HISTORY_TABLE
 from salesmart.streaming import history, orders, summaries
 from salesmart.streaming.replay import waves
 from salesmart.transforms.history import OPEN_END
-from tests.support import assert_same_table, bag, crash_when_publishing, frame, run_sql, tuples
+from tests.support import (
+    assert_same_table,
+    bag,
+    crash_when_publishing,
+    frame,
+    run_sql,
+    settings,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -68,6 +76,13 @@ def test_a_redelivered_batch_counts_once(warehouse, odd, odd_dir, deliver, table
     assert_same_table(warehouse.read(table).toArrow(), run_sql(sql, odd_dir))
 
 
+def test_daily_totals_keep_few_state_partitions(spark, warehouse, odd, deliver, tmp_path):
+    with settings(spark, {"spark.sql.shuffle.partitions": "500"}):
+        deliver(partial(summaries.stream_feed_quality, warehouse), odd["stg_orders_raw"])
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+    assert len(list(tmp_path.glob("warehouse/streams/feed_quality/state/0/[0-9]*"))) == 4
+
+
 def test_a_crash_stages_no_file_twice(warehouse, odd, odd_dir, tmp_path):
     landing = f"{tmp_path}/landing"
     first, second = waves(odd["order_export_files"], "landed_at", 2)
