@@ -109,7 +109,8 @@ WITH in_fact (issue, occurrences) AS (
 findings AS (
     SELECT 'fact_sales' AS table_name, * FROM in_fact
     UNION ALL SELECT 'dim_customer_scd2', issue, occurrences FROM ({AUDIT_CUSTOMER_HISTORY}))
-SELECT table_name, issue, CAST(sum(occurrences) AS BIGINT) AS occurrences FROM findings GROUP BY ALL
+SELECT table_name, issue, CAST(sum(occurrences) AS BIGINT) AS occurrences
+FROM findings WHERE findings.occurrences > 0 GROUP BY ALL
 """
 
 PREVIEW_FACT_MERGE = f"""

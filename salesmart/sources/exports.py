@@ -3,7 +3,6 @@
 import csv
 import io
 import re
-import uuid
 from collections.abc import Iterator, Mapping
 from functools import partial
 from urllib.parse import quote
