@@ -1,7 +1,8 @@
 """Customer history against a row-by-row model of the rules."""
 
+import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -16,13 +17,22 @@ from salesmart.plans.history import (
 from salesmart.quality.history import audit_customer_history
 from salesmart.quality.integrity import IntegrityError
 from salesmart.queries import history as history_queries
-from salesmart.queries import streams
+from salesmart.queries import history_sql, streams
 from salesmart.queries.context import LOAD_DATE
 from salesmart.schemas import CUSTOMER_DETAILS, CUSTOMER_HISTORY, DIM_CUSTOMER
 from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR
 from salesmart.transforms.as_of import customer_timeline
 from salesmart.transforms.history import OPEN_END, ChangeRule, scd2_apply
-from tests.support import bag, frame, read_rows, tuples
+from tests.odd_tables import SEGMENTS, odd_rows, write_tables
+from tests.support import (
+    assert_same_table,
+    bag,
+    frame,
+    read_rows,
+    run_sql,
+    tuples,
+    without_broadcasts,
+)
 
 
 def apply_by_hand(history: list[dict], batch: list[dict], day: date) -> None:
@@ -178,3 +188,24 @@ def test_timeline_gives_each_day_to_the_latest_version(spark):
         (date(2024, 1, 1), date(2024, 7, 1), 5),
         (date(2024, 7, 1), date(2026, 1, 1), 1),
     ]
+
+
+@pytest.fixture(scope="module")
+def piled_up_dir(tmp_path_factory) -> str:
+    """Tables in which one customer has thousands of versions, half of them from a single day."""
+    make, versions = random.Random(1), []
+    for key in make.sample(range(2_000_000), 3_000):
+        start = date(2023, 1, 1) + timedelta(make.choice([420, make.randrange(1_100)]))
+        stop = start + timedelta(make.randrange(-1, 60))
+        versions.append((key, 1, "A", None, make.choice(SEGMENTS), 1, start, stop, False))
+    rows = {**odd_rows(seed=1), HISTORY_TABLE: versions}
+    return write_tables(tmp_path_factory.mktemp("piled_up"), rows)
+
+
+@pytest.mark.parametrize(
+    "name", ["segment_migration", "join_as_of", "audit_customer_history", "repair_customer_history"]
+)
+def test_piled_up_versions_give_the_same_answers_as_plain_sql(spark, piled_up_dir, name):
+    with without_broadcasts(spark):
+        answer = getattr(history_queries, name)(spark, piled_up_dir).toArrow()
+    assert_same_table(answer, run_sql(getattr(history_sql, name.upper()), piled_up_dir))
