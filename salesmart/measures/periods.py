@@ -18,6 +18,7 @@ from salesmart.measures.core import roll_up
 from salesmart.measures.scope import Scope
 from salesmart.model.calendar import Calendar
 from salesmart.model.star import DATE, apply_filters
+from salesmart.session import shuffle_partitions
 
 # Periods that end on a cell's last calendar day, and how to find their first day.
 _PERIOD_STARTS = {
@@ -85,8 +86,9 @@ def period_revenue(scope: Scope, slots: Slots, names: Sequence[str]) -> DataFram
         *groups, slots.of_row().alias("slot"), "net_revenue"
     )
     if groups:
-        # The last shuffle comes before rows are copied into periods. A group has few rows per slot.
-        series = series.repartition(*groups)
+        # The last shuffle comes before rows are copied into periods, so its partitions must not be
+        # merged for looking small. A group has few rows per slot.
+        series = series.repartition(shuffle_partitions(series.sparkSession), *groups)
 
     # In a report by day, a sale would be copied into hundreds of periods. Those are run up along
     # the days instead, and each cell reads them off its last day.

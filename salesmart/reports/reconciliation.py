@@ -18,6 +18,7 @@ from salesmart.operators.joins import join_on
 from salesmart.operators.relational import stack_results
 from salesmart.reports import questions
 from salesmart.schemas import MONEY_TOTAL
+from salesmart.session import run_together
 
 
 def _compare(labels: Sequence[str], figure: str, answer: DataFrame, cells: DataFrame) -> DataFrame:
@@ -36,27 +37,31 @@ def reconcile_measures(star: Star, fiscal_year: str) -> DataFrame:
     """Every result row of four questions, beside the matching measure and whether they agree."""
     country, rep = ["continent", "country"], ["rep_name", "title"]
     month, market = ["year", "month_num"], ["segment", "category"]
-    summary = monthly_summary(star, "region_key", "sales_rep_key")
+    by_region, by_rep = run_together(
+        star.spark,
+        lambda: monthly_summary(star, "region_key"),
+        lambda: monthly_summary(star, "sales_rep_key"),
+    )
     order_value = rounded_quotient(F.col("net_revenue"), F.col("order_count"), 2)
     markets = evaluate(star, ["net_revenue", "order_count"], market)
     comparisons = {
         "revenue_margin_by_region": _compare(
             country,
             "gross_margin",
-            questions.revenue_margin_by_region(summary, fiscal_year),
-            evaluate(summary, ["gross_margin"], country, {"fiscal_year": [fiscal_year]}),
+            questions.revenue_margin_by_region(by_region, fiscal_year),
+            evaluate(by_region, ["gross_margin"], country, {"fiscal_year": [fiscal_year]}),
         ),
         "top_sales_reps": _compare(
             rep,
             "net_revenue",
-            questions.top_sales_reps(summary),
-            evaluate(summary, ["net_revenue"], rep),
+            questions.top_sales_reps(by_rep),
+            evaluate(by_rep, ["net_revenue"], rep),
         ),
         "monthly_revenue_trend": _compare(
             month,
             "monthly_revenue",
-            questions.monthly_revenue_trend(summary),
-            evaluate(summary, ["net_revenue"], month).toDF(*month, "monthly_revenue"),
+            questions.monthly_revenue_trend(by_region),
+            evaluate(by_region, ["net_revenue"], month).toDF(*month, "monthly_revenue"),
         ),
         "segment_category_performance": _compare(
             market,
