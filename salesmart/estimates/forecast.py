@@ -73,6 +73,7 @@ def forecast_revenue(star: Star, cutoff: date) -> DataFrame:
         .select(*keys, or_zero("net_revenue").alias("actual_revenue")),
         "daily-revenue",
     )
+    # One number per day, from which the pattern that all continents share is learnt.
     company = (
         daily.where(F.col("full_date") <= cutoff)
         .groupBy("full_date")

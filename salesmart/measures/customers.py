@@ -42,6 +42,7 @@ def new_customers_this_year(scope: Scope) -> DataFrame:
     customers = star.members(CUSTOMER).withColumn("region_key", F.col(CUSTOMER.home_region))
     signups = star.attach(customers, [REGION], groups).groupBy(*groups, "signup_year").count()
     cell = DATE.among(scope.by)
+    # At most one row per calendar day, so it is safe to broadcast.
     years = star.members(DATE).groupBy(*cell).agg(F.max("year").alias("signup_year"))
     return (
         signups.join(F.broadcast(years), "signup_year")

@@ -168,6 +168,7 @@ class Star:
             members = self.members(dim).select(dim.key, *labels)
             how = "left" if dim not in self.required else "inner" if labels else "left_semi"
             if dim is DATE:
+                # The calendar does not grow with sales.
                 members = F.broadcast(members)
             join = join_on if aggregated or dim is DATE else lookup_join
             rows = join(rows, members, [dim.key], how)

@@ -146,7 +146,7 @@ def calendar_drilldown(star: Star) -> DataFrame:
     lines = star.known(DATE).lines(*PERIOD)
     sales = drilldown(lines, PERIOD, _sums("net_revenue"), star.hot_orders()).drop("line_count")
     periods = drilldown(star.members(DATE), PERIOD, {}).where("depth > 0")
-    # Each window holds at most one row per calendar day.
+    # Each depth has at most one row per calendar day, which bounds the window and the broadcast.
     previous = F.lag("net_revenue").over(Window.partitionBy("depth").orderBy(*PERIOD))
     return join_on(periods, F.broadcast(sales), ["depth", *PERIOD], "left", null_safe=True).select(
         "depth",

@@ -63,7 +63,7 @@ class Layout:
         )
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that `rows` belong in."""
+        """The partitions that `rows` belong in: one number per folder, not per row."""
         return {row[0] for row in rows.select(self.partition_value()).distinct().collect()}
 
 
