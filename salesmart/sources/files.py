@@ -40,12 +40,12 @@ class Folder:
         finally:
             stream.close()
 
-    def write_new(self, name: str, text: str) -> None:
+    def write_new(self, name: str, content: str | bytes) -> None:
         """Create a small file whole or not at all; raise if the name is taken."""
         pending = self._path(f"{name}.{uuid.uuid4().hex}.pending")
         stream = self._fs.create(pending, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(pending, self._path(name)):
