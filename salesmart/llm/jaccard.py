@@ -148,11 +148,9 @@ def _rarest_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The sets that can still link, listing only shingles that others have too, rarest first."""
     entries = sets.select("id", F.explode("shingles").alias("shingle"))
     counts = store_step(entries.groupBy("shingle").count().where("count > 1"), "shingle-counts")
-    ordered = (
-        lookup_join(entries, counts, "shingle")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shingles"))
-    )
+    by_count = F.sort_array(F.collect_list(F.struct("count", "shingle")))
+    shared = lookup_join(entries, counts, "shingle")
+    ordered = shared.groupBy("id").agg(by_count["shingle"].alias("shingles"))
     described = ordered.join(sets.drop("shingles"), "id")
     in_reach = described.where(F.size("shingles") >= _share_of(F.col("size"), ratio))
     return store_step(in_reach, "ordered-sets")
@@ -175,7 +173,8 @@ def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
     """(id, weight, tile) for each tile that may hold a partner no larger than the set."""
 
     def prefix(overlap: Column) -> DataFrame:
-        head = F.slice("shingles", 1, F.greatest(F.size("shingles") - overlap + 1, F.lit(0)).cast("int"))
+        length = F.greatest(F.size("shingles") - overlap + 1, F.lit(0))
+        head = F.slice("shingles", 1, length.cast("int"))
         entries = sets.select("*", F.posexplode(head).alias("position", "shingle"))
         left = F.col("weight") - _SET_OVERHEAD - F.col("position")
         return entries.select("id", "size", "weight", "tile", "shingle", left.alias("left"))

@@ -119,7 +119,11 @@ def with_random_edits(item: np.ndarray, edits: int, random: np.random.Generator)
 
 
 def _calibrated_walks(
-    size: int, items: list[np.ndarray], edits: np.ndarray, recall: float, random: np.random.Generator
+    size: int,
+    items: list[np.ndarray],
+    edits: np.ndarray,
+    recall: float,
+    random: np.random.Generator,
 ) -> Walks:
     """The fewest walks that find the share `recall` of trial copies with all allowed edits.
 
@@ -210,7 +214,8 @@ class ItemIndex:
 
     def _candidate_spans(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
         """(text, item, first, last): runs of nearby places at which a collision puts an item."""
-        found = np.unique(np.vstack([np.empty((0, 3), int), *self._candidates(words, offsets)]), axis=0)
+        found = np.vstack([np.empty((0, 3), int), *self._candidates(words, offsets)])
+        found = np.unique(found, axis=0)
         steps = np.diff(found, axis=0, prepend=-1)
         apart = steps[:, :2].any(axis=1) | (steps[:, 2] > _LONGEST_SINGLE_WINDOW)
         for start, stop in pairwise([*np.flatnonzero(apart), len(found)]):

@@ -55,7 +55,9 @@ class Grammar:
         return {name: array.tobytes() for name, array in vars(self).items()}
 
     @classmethod
-    def from_bytes(cls, alphabet: bytes, rules: bytes, expansions: bytes, symbols: bytes) -> "Grammar":
+    def from_bytes(
+        cls, alphabet: bytes, rules: bytes, expansions: bytes, symbols: bytes
+    ) -> "Grammar":
         kind = _symbol_type(len(alphabet) // 4)
         return cls(
             np.frombuffer(alphabet, "<u4"),
@@ -116,7 +118,8 @@ def _frequent_pairs(pairs: np.ndarray, limit: int) -> np.ndarray:
     ordered = np.sort(pairs)
     # Only what is left of a pair after its first few uses needs counting.
     later = ordered[_MIN_USES - 1 :]
-    distinct, surplus = np.unique(later.compress(later == ordered[: len(later)]), return_counts=True)
+    repeats = later.compress(later == ordered[: len(later)])
+    distinct, surplus = np.unique(repeats, return_counts=True)
     if surplus.sum() <= _MIN_SAVING * len(pairs):
         return pairs[:0]
     counts = surplus + _MIN_USES - 1
@@ -125,7 +128,7 @@ def _frequent_pairs(pairs: np.ndarray, limit: int) -> np.ndarray:
 
 
 def _ranks(pairs: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """Each pair's place in `frequent`, from 1, else 0. Of two that share a slot, one waits a pass."""
+    """Each pair's place in `frequent`, from 1, else 0. Of two in one slot, one waits a pass."""
     width = 8 * pairs.itemsize
     multiplier, shift = pairs.dtype.type(GOLDEN >> 64 - width | 1), width - _SLOT_BITS
     table = np.zeros(2**_SLOT_BITS, np.min_scalar_type(len(frequent)))

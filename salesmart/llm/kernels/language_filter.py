@@ -37,7 +37,8 @@ def longest_grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Past the end of its text a gram sees spaces, not the next text.
     for inside in (1, 2):
         last = offsets[1:][np.diff(offsets) >= inside] - inside
-        grams[last] = grams[last] & 256**inside - 1 | int.from_bytes(b" " * (4 - inside)) << 8 * inside
+        spaces = int.from_bytes(b" " * (4 - inside)) << (8 * inside)
+        grams[last] = (grams[last] % 256**inside) | spaces
     return grams, offsets
 
 

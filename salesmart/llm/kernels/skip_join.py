@@ -50,7 +50,8 @@ class BlockIndex:
         prefix = left >= needed_overlap(2 * sets.sizes, threshold)[sets.owners]
         owners = sets.owners[prefix]
         sizes = sets.sizes[owners]
-        self._blocks, block = np.unique(sets.terms[prefix] * self._span + sizes, return_inverse=True)
+        term_and_size = sets.terms[prefix] * self._span + sizes
+        self._blocks, block = np.unique(term_and_size, return_inverse=True)
         entries = block * self._span + sizes - left[prefix]
         order = np.argsort(entries)
         self._entries, self._owners = entries[order], owners[order]
@@ -64,7 +65,8 @@ class BlockIndex:
         usable = largest >= smallest
         lists = terms[usable] * self._span
         first = np.searchsorted(self._blocks, lists + smallest)
-        blocks = ranges(first, np.searchsorted(self._blocks, lists + largest[usable], "right") - first)
+        end = np.searchsorted(self._blocks, lists + largest[usable], "right")
+        blocks = ranges(first, end - first)
         sizes = self._blocks[blocks] % self._span
         last_position = sizes - needed_overlap(size + sizes, self._threshold)
         starts = self._block_starts[blocks]

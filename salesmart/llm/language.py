@@ -79,8 +79,10 @@ def identify_languages(documents: DataFrame, model: LanguageFilter) -> DataFrame
     return predicted.select("doc_id", "prediction.*")
 
 
-def keep_identified(documents: DataFrame, model: LanguageFilter, min_score: float = 0.3) -> DataFrame:
-    """The rows that have a letter and reach `min_score`; a model without languages asks no score."""
+def keep_identified(
+    documents: DataFrame, model: LanguageFilter, min_score: float = 0.3
+) -> DataFrame:
+    """The rows with a letter that reach `min_score`; a model without languages asks no score."""
     lettered = documents.where(F.col("text").rlike(r"\p{L}"))
     if not model.languages:
         return lettered

@@ -34,7 +34,8 @@ def find_licenses(
     known = _template_bigrams(documents.sparkSession, templates)
     described, spread = known.collect(), (2 - threshold) / threshold
     is_known = _is_one_of({f"{bigram}L" for row in described for bigram in row.bigrams})
-    is_anchor = _is_one_of({f"'{word}'" for row in described for word in _anchors(row.words, spread)})
+    anchors = {word for row in described for word in _anchors(row.words, spread)}
+    is_anchor = _is_one_of({f"'{word}'" for word in anchors})
 
     def profile(bigrams: Column, passage: Column) -> Column:
         shared = F.call_function("filter", bigrams, is_known).alias("shared")

@@ -43,7 +43,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
     """
     vector = F.col("vector")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
-    named = rows.select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+    named = rows.select(F.col(id_column).cast("long"), vector_column).toDF("id", "vector")
     usable = named.where(F.col("id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
     return materialize(keep_first(usable, ["id"], ["vector"]), "vectors")
 
@@ -59,9 +59,8 @@ def build_index(
     examples = to_matrix(bounded_sample(vectors, sample).toArrow()["vector"], dimension)
     fitted = Curves.fit(examples, curves, seed)
     ordered = total_before(_keys(vectors, fitted), F.lit(1), ["key", "id"], "place", ["curve"])
-    positions = ordered.selectExpr(
-        "curve", "key", "id", f"place DIV {block_rows} block", f"place % {block_rows} = 0 opens_block"
-    )
+    blocks = f"place DIV {block_rows} AS block", f"place % {block_rows} = 0 AS opens_block"
+    positions = ordered.selectExpr("curve", "key", "id", *blocks)
     return CurveIndex(fitted, vectors, materialize(positions, "curve-positions"), block_rows)
 
 
@@ -76,9 +75,7 @@ def nearest_neighbors(
     homes = materialize(_home_blocks(index, queries), "home-blocks")
     radius = window_radius(index, homes, bounded_sample(queries, trials), k, recall)
     last_block = index.positions.agg(F.max("block")).first()[0] or 0
-    window = F.sequence(
-        F.greatest(F.col("home") - radius, F.lit(0)), F.least(F.col("home") + radius, F.lit(last_block))
-    )
+    window = F.expr(f"sequence(greatest(home - {radius}, 0), least(home + {radius}, {last_block}))")
     # A block that many queries visit serves them in lanes, so that no group outgrows two blocks.
     crowds = homes.select("curve", F.explode(window).alias("block")).groupBy("curve", "block")
     lanes = materialize(crowds.agg(F.ceil(F.count("*") / index.block_rows).alias("lanes")), "lanes")
@@ -117,7 +114,7 @@ def window_radius(
     index: CurveIndex, homes: DataFrame, trials: DataFrame, k: int, recall: float
 ) -> int:
     """How many blocks to either side hold the share `recall` of the trials' true neighbors."""
-    truth = exact_neighbors(index.vectors, trials, k).select("query_id", F.col("vec_id").alias("id"))
+    truth = exact_neighbors(index.vectors, trials, k).selectExpr("query_id", "vec_id AS id")
     # Both broadcasts hold at most a row per trial, neighbor and curve.
     origins = homes.withColumnRenamed("id", "query_id").join(F.broadcast(truth), "query_id")
     distances = (
@@ -146,7 +143,8 @@ def _home_blocks(index: CurveIndex, queries: DataFrame) -> DataFrame:
     """(id, curve, home): the block in which the rows with a query's key begin on each curve."""
     borders = index.positions.where("opens_block").select("id", "curve", "key", F.lit(1))
     marks = _keys(queries, index.curves).withColumn("is_border", F.lit(0)).union(borders)
-    counted = total_before(marks, F.col("is_border"), ["key", "is_border", "id"], "passed", ["curve"])
+    order = ["key", "is_border", "id"]
+    counted = total_before(marks, F.col("is_border"), order, "passed", ["curve"])
     return counted.where("is_border = 0").selectExpr("id", "curve", "greatest(passed - 1, 0) home")
 
 
@@ -163,5 +161,6 @@ def _merge(hits: DataFrame, k: int) -> DataFrame:
     by_query = hits.repartition("query_id").sortWithinPartitions("query_id")
     best = map_batches(by_query, thin, "query_id long, vec_id long, score double")
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = best.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
+    rank = F.dense_rank().over(nearest_first).alias("rank")
+    ranked = best.select("query_id", rank, "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()

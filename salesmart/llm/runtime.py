@@ -85,8 +85,8 @@ def total_before(
     rows: DataFrame, amount: Column, order_by: Sequence[str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the sum of `amount` over all earlier rows. `order_by` must tell a group's rows apart."""
-    ranged = rows.repartitionByRange(*within, *order_by).withColumn("_range", F.spark_partition_id())
-    stored = materialize(ranged, "ranges")
+    ranged = rows.repartitionByRange(*within, *order_by)
+    stored = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
     totals = running_total(stored, amount, order_by, F.col("_range"), within, name)
     return totals.withColumn(name, F.col(name) - amount).drop("_range")
 

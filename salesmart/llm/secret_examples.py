@@ -52,7 +52,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 120) -> DataFrame:
         (_PASSWORD_KEYS + _TOKEN_KEYS, F.concat_ws(".", *words[:2])),
         (anywhere, F.concat(*map(F.initcap, words), number)),
         (_PROSE, F.concat_ws("/", *words, number)),
-        (_PROSE, F.concat(_random(string.digits, 12, 19), _random(string.ascii_lowercase, 2, 9, 1))),
+        (_PROSE, F.concat(_random(string.digits, 12, 19), _random(string.ascii_lowercase, 2, 9))),
         (anywhere, F.concat(F.lit("AKIA"), _random(_UPPER, 9, 9), F.lit("EXAMPLE"))),
     ]
     kinds = [

@@ -49,7 +49,9 @@ _TOKEN = r"[\w+/-]"
 _ASSIGNED = (
     rf"""(?<=[=:] ?["']?)(?<=(?i:{_SECRET_WORDS})["']? {{0,4}}[=:] ?["']?){_VALUE}{{6,}}+"""
 )
-_RANDOM_LOOKING = rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?\d)(?={_TOKEN}*?[A-Za-z]){_TOKEN}++"
+_RANDOM_LOOKING = (
+    rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?\d)(?={_TOKEN}*?[A-Za-z]){_TOKEN}++"
+)
 # A run that is followed by a value is the name of a setting, and not a candidate itself.
 _CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KNOWN}|{_ASSIGNED}|{_RANDOM_LOOKING}(?!=[\w\"']))"
 
@@ -127,7 +129,8 @@ def _scored_parts(text: Column, path: Column, model: SecretModel) -> Column:
 
     def score(cut: Column) -> Column:
         def describe(value: Column, number: Column) -> Column:
-            before, after = cut["gaps"][number].alias("before"), cut["gaps"][number + 1].alias("after")
+            before = cut["gaps"][number].alias("before")
+            after = cut["gaps"][number + 1].alias("after")
             return _features(F.struct(before, value.alias("value"), after), path)
 
         forest = F.expr(f"finding -> {model.probability}")

@@ -60,7 +60,8 @@ def write_token_files(
 
     texts = documents.select(F.col("doc_id").cast("long"), whole_text())
     texts = texts.withColumn("tie_break", F.xxhash64("text"))
-    ordered = texts.repartitionByRange("doc_id", "tie_break").sortWithinPartitions("doc_id", "tie_break")
+    order = ["doc_id", "tie_break"]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = map_batches(ordered, compress, _SHARDS)
     shards.write.options(**_ROW_GROUPS).parquet(f"{folder}/shards", compression="zstd")
 
@@ -102,7 +103,8 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
             yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
     touched = f"greatest(start, {start:d}) < least(start + n_tokens, {stop:d})"
-    return map_batches(_placed_shards(spark, folder).where(touched), decode, "start long, ids binary")
+    shards = _placed_shards(spark, folder).where(touched)
+    return map_batches(shards, decode, "start long, ids binary")
 
 
 def _read(spark: SparkSession, folder: str) -> DataFrame:

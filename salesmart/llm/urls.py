@@ -32,6 +32,10 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.host + self.path
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -54,11 +58,11 @@ def url_path(url: Column) -> Column:
 
 def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """The (rule, verdict) of the longest rule that fits, or null. Of equally long ones, a block."""
-    ranked = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict != BLOCK, r))
+    ranked = sorted(rules, key=lambda r: (-len(r.name), r.verdict != BLOCK, r))
     choices = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.verdict).alias("verdict")),
         )
         for rule in ranked
     ]

@@ -31,8 +31,8 @@ ODD_TEXTS = [
     "123 456",
     "?!...",
     "a\x00b \x00",
-    "İstanbul ΟΔΟΣ straße é ́x",
-    "no break wide\u0085next\x1funit",
+    "İstanbul ΟΔΟΣ straße e\u0301 \u0301x",
+    "no\u00a0break\u2003wide\u0085next\x1funit",
     "日本語のテキスト 😀😀",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|>",
     "it's we'll 'd",
@@ -42,8 +42,8 @@ ODD_TEXTS = [
 
 
 def words(count: int, seed: int, syllables: str = "ka lo mi nu pe ra si to vu we") -> list[str]:
-    chance = random.Random(seed)
-    return ["".join(chance.choices(syllables.split(), k=chance.randint(1, 4))) for _ in range(count)]
+    chance, choices = random.Random(seed), syllables.split()
+    return ["".join(chance.choices(choices, k=chance.randint(1, 4))) for _ in range(count)]
 
 
 def prose(count: int, seed: int, **options) -> str:

@@ -22,7 +22,8 @@ def plain_alignment(item: list, text: list) -> tuple[int, int]:
     for end, word in enumerate(text, 1):
         before, column = column, [0]
         for place, wanted in enumerate(item):
-            column.append(min(before[place] + (wanted != word), before[place + 1] + 1, column[-1] + 1))
+            replaced = before[place] + (wanted != word)
+            column.append(min(replaced, before[place + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
@@ -42,7 +43,7 @@ def test_copies_with_all_allowed_edits_reach_the_target_recall(shortest, longest
 
     items = [text(random.integers(shortest, longest + 1)) for _ in range(120)]
     copies = [with_random_edits(item, len(item) // 5, random) for item in items]
-    texts = [np.concatenate([text(random.integers(30)), copy, text(n % 3)]) for n, copy in enumerate(copies)]
+    texts = [np.concatenate([text(n % 31), copy, text(n % 3)]) for n, copy in enumerate(copies)]
     index = ItemIndex(items, edit_share=0.2, recall=0.95, seed=0)
     found = index.search(np.concatenate(texts), offsets_of(list(map(len, texts))))
     assert sum(number == item for number, item, _, _ in found) >= 0.95 * len(items)
@@ -58,7 +59,7 @@ def test_matches_equal_brute_force(spark, block_bytes):
     for item in items:
         half = len(item) // 2
         variants = item, item[1:], [*item[:half], "new", *item[half:]], item[:half], item[::-1]
-        texts += [[*words(n * 9, n + 50), *copy, *words(n % 2, 7)] for n, copy in enumerate(variants)]
+        texts += [words(n * 9, n + 50) + copy + words(n % 2, 7) for n, copy in enumerate(variants)]
     expected = [
         (doc_id, item_id, len(item), *alignment)
         for doc_id, text in enumerate(texts)

@@ -17,18 +17,19 @@ from tests.support import assert_same_table, frame, tuples, without_broadcasts
 
 
 def brute_force(sets: list[set], threshold: Fraction) -> list[tuple]:
-    partners = [
-        [j for j, other in enumerate(sets) if i != j and own and len(own & other) >= threshold * len(own | other)]
-        for i, own in enumerate(sets)
-    ]
+    def link(i: int, j: int) -> bool:
+        return i != j and 0 < len(sets[i] & sets[j]) >= threshold * len(sets[i] | sets[j])
+
+    partners = [[j for j in range(len(sets)) if link(i, j)] for i in range(len(sets))]
     labels, before = list(range(len(sets))), None
     while labels != before:
-        before, labels = labels, [min(labels[j] for j in [i, *near]) for i, near in enumerate(partners)]
+        before = labels
+        labels = [min(before[j] for j in [i, *near]) for i, near in enumerate(partners)]
     return [(i, len(own), labels[i], len(partners[i])) for i, own in enumerate(sets)]
 
 
 def tile(sets: list) -> pa.Table:
-    rows = [{"id": n, "size": len(s), "copies": 1, "shingles": sorted(s)} for n, s in enumerate(sets)]
+    rows = [dict(id=n, size=len(own), copies=1, shingles=sorted(own)) for n, own in enumerate(sets)]
     return pa.Table.from_pylist(rows)
 
 
@@ -51,7 +52,8 @@ def drifting_texts(seed: int) -> list[list[str]]:
 )
 def test_links_and_components_equal_brute_force(spark, threshold, width, tile_shingles):
     texts, ratio = drifting_texts(tile_shingles), Fraction(threshold)
-    sets = [{tuple(t[i : i + width]) for i in range(max(len(t) - width, 0) + bool(t))} for t in texts]
+    starts = [range(max(len(text) - width, 0) + bool(text)) for text in texts]
+    sets = [{tuple(text[i : i + width]) for i in own} for text, own in zip(texts, starts)]
     rows = documents(spark, enumerate(map(" ".join, texts)))
     with without_broadcasts(spark):
         found = jaccard_components(rows, float(ratio), width, tile_shingles)
@@ -78,7 +80,8 @@ def test_the_rest_of_a_block_is_skipped_by_position():
 def test_a_near_copy_derives_its_overlaps_from_the_set_before():
     residents = Residents(tile([range(n, 50 + n) for n in range(4)]))
     overlaps, everyone = Overlaps(residents), np.arange(4)
-    assert (overlaps.of(np.arange(50), everyone).tolist(), overlaps.derived) == ([50, 49, 48, 47], 0)
+    assert overlaps.of(np.arange(50), everyone).tolist() == [50, 49, 48, 47]
+    assert overlaps.derived == 0
     assert overlaps.of(np.arange(1, 51), everyone).tolist() == [49, 50, 49, 48]
     assert overlaps.derived == 4
 
@@ -86,7 +89,7 @@ def test_a_near_copy_derives_its_overlaps_from_the_set_before():
 def test_odd_texts_and_the_exact_threshold_match_the_sql(spark):
     run = [f"w{n}" for n in range(14)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "A  B", "a\tb", "É b", "é b", "again " * 5]
-    texts += [" ".join(run), " ".join(run[:12]), " ".join(run[:10]), prose(5_000, 1), prose(4_500, 1)]
+    texts += [*[" ".join(run[:n]) for n in (14, 12, 10)], prose(5_000, 1), prose(4_500, 1)]
     rows = documents(spark, enumerate(texts, -3))
     expected = run_sql_on(NEAR_DUPLICATE_GROUPS, documents=rows.select("doc_id", "text"))
     assert_same_table(jaccard_components(rows).toArrow(), expected)
@@ -100,7 +103,7 @@ def test_the_sample_matches_the_sql(spark, sample_dir):
 
 def test_one_document_of_each_group_stays_despite_repeated_and_null_ids(spark):
     text = prose(80, 1)
-    rows = [(1, text), (1, text), (2, text), (3, f"{text} more"), (None, text), (4, None), (5, None)]
+    rows = zip([1, 1, 2, 3, None, 4, 5], [text, text, text, f"{text} more", text, None, None])
     given = documents(spark, rows)
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
@@ -115,4 +118,5 @@ def test_components_of_a_long_path_a_star_and_odd_edges(spark):
     path = random.Random(1).sample(range(40), 40)
     edges = [*zip(path, path[1:]), *[(200, n) for n in range(100, 150)] * 2, (300, 300), (None, 1)]
     found = connected_components(frame(spark, "node long, peer long", edges))
-    assert dict(tuples(found)) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 150), 200], 100)
+    star = dict.fromkeys([*range(101, 150), 200], 100)
+    assert dict(tuples(found)) == dict.fromkeys(range(1, 40), 0) | star

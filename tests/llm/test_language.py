@@ -1,5 +1,6 @@
 import re
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,7 @@ from tests.support import bag, read_rows, tuples
 # Languages made up for the tests; more than eight, so that a mask takes two bytes.
 SYLLABLES = {
     f"l{n}": " ".join(first + second for first in consonants for second in vowels)
-    for n, (consonants, vowels) in enumerate(
-        (consonants, vowels) for consonants in ("bdg", "gkl", "lmß") for vowels in ("ae", "ei", "юя")
-    )
+    for n, (consonants, vowels) in enumerate(product(["bdg", "gkl", "lmß"], ["ae", "ei", "юя"]))
 }
 
 
@@ -28,7 +27,7 @@ def grams(text: str) -> list[int]:
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageFilter:
-    rows = [(1, prose(300, n, syllables=s), lang) for lang, s in SYLLABLES.items() for n in range(3)]
+    rows = [(1, prose(900, 0, syllables=own), lang) for lang, own in SYLLABLES.items()]
     mislabelled = [(2, prose(20, 1, syllables=SYLLABLES["l8"]), "l0")]
     odd = [(3, None, "l0"), (4, "123", "digits"), (5, "unlabelled words", None)]
     return learn_languages(documents(spark, rows + mislabelled + odd))
@@ -38,14 +37,15 @@ def test_shares_equal_those_of_exact_sets():
     known = [set(grams(prose(15, seed))) for seed in range(11)]
     filters = [bloom_filter(np.array(list(members)), 20) for members in known]
     texts = ["", "Ka, LO!  mi", "...", *[prose(seed * 7, seed) for seed in range(9)], "k"]
-    expected = [[np.mean([g in members for g in grams(text)]) for members in known] for text in texts]
+    expected = [[np.isin(grams(text), list(own)).mean() for own in known] for text in texts]
     shares = LanguageFilter(list("abcdefghijk"), filters, 20).shares(pa.array(texts))
     assert shares == pytest.approx(np.array(expected), abs=1e-6)
 
 
 def test_a_crowded_filter_does_not_win_by_false_positives():
     text = prose(400, 1)
-    own, unrelated = np.unique(grams(text))[::3], np.random.default_rng(0).integers(2**32, size=12_000)
+    own = np.unique(grams(text))[::3]
+    unrelated = np.random.default_rng(0).integers(2**32, size=12_000)
     crowded = LanguageFilter(["other", "own"], [bloom_filter(g, 14) for g in (unrelated, own)], 14)
     [(other, right)] = crowded.shares(pa.array([text]))
     assert other < 0.2 < right < crowded.false_positive_rates[0]
@@ -53,7 +53,8 @@ def test_a_crowded_filter_does_not_win_by_false_positives():
 
 def test_unseen_texts_are_identified_from_the_whole_text(spark, model):
     assert model.languages == sorted(SYLLABLES)
-    texts = [(lang, prose(12, 50 + n, syllables=s)) for lang, s in SYLLABLES.items() for n in range(5)]
+    unseen = product(SYLLABLES, range(50, 55))
+    texts = [(lang, prose(12, seed, syllables=SYLLABLES[lang])) for lang, seed in unseen]
     long = prose(2_000, 1, syllables=SYLLABLES["l0"]), prose(300_000, 1, syllables=SYLLABLES["l4"])
     texts.append(("l4", " ".join(long)))
     rows = documents(spark, [(n, text, "wrong") for n, (_, text) in enumerate(texts)])
@@ -67,7 +68,8 @@ def test_texts_without_letters_are_undetermined_and_foreign_ones_rejected(spark,
     rows = documents(spark, [*enumerate(ODD_TEXTS), (50, clean), (50, clean), (None, clean)])
     found = tuples(identify_languages(rows, model))
     assert len(found) == rows.count() and all(0 <= score <= 1 for _, _, score in found)
-    assert sorted(row for row in found if row[1] == "und") == [(n, "und", 0) for n in (0, 1, 2, 4, 5)]
+    undetermined = {doc_id: score for doc_id, lang, score in found if lang == "und"}
+    assert undetermined == dict.fromkeys([0, 1, 2, 4, 5], 0)
     assert bag(keep_identified(rows, model)) == bag(rows.where(rows.text == clean))
 
 

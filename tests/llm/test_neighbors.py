@@ -61,7 +61,8 @@ def test_recall_holds_with_many_small_blocks(spark, kind):
 
 
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
-    usable = {-20: [1, 0], 0: [1, 0], 3: [1, 0], 4: [-2, 1], 5: [1e150, 0], 6: [0, 1e-200], 7: [3, 0]}
+    usable = {-20: [1, 0], 0: [1, 0], 3: [1, 0], 4: [-2, 1]}
+    usable |= {5: [1e150, 0], 6: [0, 1e-200], 7: [3, 0]}
     broken = [None, [], [0, 0], [1, None], [float("nan"), 1], [1, float("-inf")]]
     rows = [*{**usable, 7: [3]}.items(), (3, [1, 0]), (None, [1, 1]), *enumerate(broken, 20)]
     vectors = vectors_of(spark, rows)

@@ -35,7 +35,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         9: "12345 ?!",
     }
     rows = [(doc_id, text, "xx") for doc_id, text in texts.items()]
-    folder = write_tables(spark, tmp_path, [*rows, (10, "жщф цхъ"), (11, prose(50, 11)), (None, "ka")])
+    unlabelled = [(10, "жщф цхъ"), (11, prose(50, 11)), (None, "ka")]
+    folder = write_tables(spark, tmp_path, rows + unlabelled)
     docs, kept = queries.read_table(spark, folder, "documents"), []
     for name, stage in corpus_pipeline.STAGES[:-1]:
         result = materialize(stage(spark, docs, folder), name)

@@ -82,7 +82,8 @@ def test_spans_are_exact_and_masking_changes_nothing_else(spark, model):
 def test_a_team_can_teach_the_scanner_its_own_paths(spark):
     paths = {"tests/login.py": False, "deploy/app.py": True}
     labelled = [(p, "pwd=", made_up(14), "", real) for p, real in paths.items() for _ in range(60)]
-    own = train_secret_model(frame(spark, FINDINGS, [*labelled, (None,), (None, None, "x", None, True)]))
+    odd = [(None,), (None, None, "x", None, True)]
+    own = train_secret_model(frame(spark, FINDINGS, labelled + odd))
     rows = [(n, f"pwd={made_up(14)}", None, path) for n, path in zip((1, None), paths)]
     assert [row.doc_id for row in find_secrets(documents(spark, rows), own).collect()] == [None]
 
@@ -95,7 +96,7 @@ def test_empty_tables(spark, model):
 
 def test_exactly_the_secrets_of_the_sample_are_found(spark, sample_dir, model):
     planted = re.compile(r'AKIA\w{16}|(?<=password=)\w+|(?<=token = ")\w+')
-    rows = read_rows(sample_dir, "documents")
-    expected = {(row["doc_id"], hit.start()) for row in rows for hit in planted.finditer(row["text"])}
+    texts = {row["doc_id"]: row["text"] for row in read_rows(sample_dir, "documents")}
+    expected = {(key, hit.start()) for key in texts for hit in planted.finditer(texts[key])}
     found = find_secrets(read_table(spark, sample_dir, "documents"), model)
     assert expected and set(tuples(found.select("doc_id", "start"))) == expected
