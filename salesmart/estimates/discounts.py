@@ -2,31 +2,22 @@
 
 The model is `rate = mean + rep effect + customer effect`, fitted by ridge regression. Given the
 reps' effects, each customer's is a shrunken mean, so customers drop out of the equations. What
-remains is one symmetric positive definite equation per rep.
+remains is one symmetric positive definite equation per rep. Conjugate gradients solve those with
+every vector in a DataFrame, and one pass over the pairs of rep and customer per step.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.joins import lookup_join
+from salesmart.operators.joins import hot_join_keys, lookup_join
 from salesmart.session import materialize
 
 REP = "sales_rep_key"
-# Up to this many reps, the equations are small enough to collect and solve directly.
-DIRECT_LIMIT = 1_500
-_CUSTOMERS_PER_BLOCK = 2_048
 _TOLERANCE = 1e-5
 _MAX_ITERATIONS = 500
 
 
-def rep_discount_effects(
-    fact: DataFrame, penalty: float = 10.0, direct_limit: int = DIRECT_LIMIT
-) -> DataFrame:
+def rep_discount_effects(fact: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Per rep, the lines with a discount rate, their `mean_rate` and the fitted `rep_effect`."""
     rate = F.col("discount_amount").cast("double") / F.col("gross_amount").cast("double")
     pairs = materialize(
@@ -37,103 +28,54 @@ def rep_discount_effects(
     )
     mean_rate = F.try_divide(F.sum("rates"), F.sum("lines"))
     reps = pairs.groupBy(REP).agg(F.sum("lines").alias("line_count"), mean_rate.alias("mean_rate"))
-    rep_count, overall = pairs.agg(F.count_distinct(REP), mean_rate).first()
-    if not rep_count:
-        return reps.withColumn("rep_effect", F.lit(0.0))
-
-    pairs = pairs.withColumn("excess", F.col("rates") - F.col("lines") * overall)
-    solve = _solve_directly if rep_count <= direct_limit else _solve_iteratively
-    return reps.join(solve(pairs, penalty), REP)
-
+    excess = F.col("rates") - F.col("lines") * (pairs.agg(mean_rate).first()[0] or 0.0)
+    return reps.join(_solve(pairs, excess, penalty), REP)
 
-def _rep_totals(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(REP).agg(F.sum("lines").alias("lines"), F.sum("excess").alias("excess"))
 
+def _customer_total(amount: Column | str) -> Column:
+    """A customer has at most one pair per rep, however many lines it has, so none is a hot key."""
+    return F.sum(amount).over(Window.partitionBy("customer_key"))
 
-def _customer_terms(
-    reps: np.ndarray, penalty: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """What a task's customers take out of the reps' equations, as cells of an upper triangle.
 
-    The last column belongs to the right-hand side.
-    """
-    size = len(reps) + 1
-    terms = np.zeros((size, size))
-    for batch in batches:
-        for start in range(0, batch.num_rows, _CUSTOMERS_PER_BLOCK):
-            customers = batch.slice(start, _CUSTOMERS_PER_BLOCK)
-            served = customers["served"].flatten()
-            row = np.repeat(np.arange(customers.num_rows), customers["served"].value_lengths())
-            block = np.zeros((customers.num_rows, size))
-            block[row, np.searchsorted(reps, served.field(REP))] = served.field("lines")
-            scale = np.sqrt(block.sum(axis=1, keepdims=True) + penalty)
-            block[:, -1] = customers["excess"]
-            block /= scale
-            terms += block.T @ block
-    cells = np.flatnonzero(np.triu(terms))
-    yield pa.record_batch({"cell": cells, "term": terms.flat[cells]})
+def _per_rep(pairs: DataFrame, **amounts: Column) -> DataFrame:
+    sums = [F.sum(name).alias(name) for name in amounts]
+    return pairs.withColumns(amounts).groupBy(REP).agg(*sums)
 
 
-def _solve_directly(pairs: DataFrame, penalty: float) -> DataFrame:
-    """Sum the reps' equations over all customers in one pass, and solve them as one matrix."""
-    totals = _rep_totals(pairs).toArrow().sort_by(REP)
-    reps = totals[REP].to_numpy()
-    # A customer's list has at most one entry per rep, and the reps were counted.
-    served = F.collect_list(F.struct(REP, "lines"))
-    summed = (
-        pairs.groupBy("customer_key")
-        .agg(served.alias("served"), F.sum("excess").alias("excess"))
-        .mapInArrow(partial(_customer_terms, reps, penalty), "cell long, term double")
-        .groupBy("cell")
-        .agg(F.sum("term").alias("term"))
-        .toArrow()
-    )
-    terms = np.zeros((len(reps) + 1, len(reps) + 1))
-    terms.flat[summed["cell"].to_numpy()] = summed["term"].to_numpy()
-    terms += np.triu(terms, 1).T
-    effects = np.linalg.solve(
-        np.diag(totals["lines"].to_numpy() + penalty) - terms[:-1, :-1],
-        totals["excess"].to_numpy() - terms[:-1, -1],
-    )
-    return pairs.sparkSession.createDataFrame(pa.table({REP: reps, "rep_effect": effects}))
+def _solve(pairs: DataFrame, excess: Column, penalty: float) -> DataFrame:
+    """Preconditioned conjugate gradients, arranged to need one set of inner products per step."""
+    lines, residual, guess, response = map(F.col, ["lines", "residual", "guess", "response"])
+    share = lines / (_customer_total(lines) + penalty)
 
+    def unexplained(amount: Column) -> Column:
+        """What the effect of a pair's customer leaves of an `amount`."""
+        return amount - share * _customer_total(amount)
 
-def _absorbed_by_customers(pairs: DataFrame, amount: Column, penalty: float) -> DataFrame:
-    """Per rep, how much of a per-pair `amount` the effects of their customers explain."""
-    effects = pairs.groupBy("customer_key").agg(
-        (F.sum(amount) / (F.sum("lines") + penalty)).alias("customer_effect")
-    )
-    explained = F.sum(F.col("lines") * F.col("customer_effect")).alias("absorbed")
-    return lookup_join(pairs, effects, "customer_key").groupBy(REP).agg(explained)
-
-
-def _solve_iteratively(pairs: DataFrame, penalty: float) -> DataFrame:
-    """Preconditioned conjugate gradients with every vector in a DataFrame: one step per pass."""
-    effect, residual, direction = F.col("rep_effect"), F.col("residual"), F.col("direction")
-    weight = F.col("lines") + penalty
-    state = materialize(
-        _rep_totals(pairs)
-        .join(_absorbed_by_customers(pairs, F.col("excess"), penalty), REP)
-        .selectExpr(REP, "lines", "0D rep_effect", "excess - absorbed residual", "0D direction"),
-        "rep-effects",
-    )
-    previous_energy = float("inf")
+    start = _per_rep(pairs, residual=unexplained(excess), diagonal=lines * (1 - share))
+    zeros = dict.fromkeys(["rep_effect", "direction", "direction_response"], F.lit(0.0))
+    state = materialize(start.withColumns(zeros), "rep-effects")
+    hot = hot_join_keys(pairs, state, [REP])
+    previous_energy, step = float("inf"), 1.0
     for _ in range(_MAX_ITERATIONS):
-        squares, energy = state.agg(F.sum(residual**2), F.sum(residual**2 / weight)).first()
+        state = state.withColumn("guess", residual / (F.col("diagonal") + penalty))
+        guessed = lookup_join(pairs, state.select(REP, "guess"), REP, hot=hot)
+        responses = _per_rep(guessed, response=unexplained(lines * guess))
+        state = state.join(responses, REP).withColumn("response", response + penalty * guess)
+        state = materialize(state, "rep-effects")
+        products = map(F.sum, [residual**2, residual * guess, response * guess])
+        squares, energy, curvature = state.agg(*products).first()
         # No eigenvalue is below the penalty, which bounds each effect's error by the residual.
-        if squares**0.5 <= _TOLERANCE * penalty:
+        if (squares or 0.0) ** 0.5 <= _TOLERANCE * penalty:
             return state.select(REP, "rep_effect")
         momentum = energy / previous_energy
-        state = state.withColumn("direction", residual / weight + direction * momentum)
-        moved = lookup_join(pairs, state.select(REP, "direction"), REP)
-        state = materialize(
-            state.join(_absorbed_by_customers(moved, F.col("lines") * direction, penalty), REP),
-            "rep-effects",
-        )
-        response = weight * direction - F.col("absorbed")
-        step = energy / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns(
-            {"rep_effect": effect + direction * step, "residual": residual - response * step}
-        ).drop("absorbed")
-        previous_energy = energy
+        previous_energy, step = energy, energy / (curvature - momentum * energy / step)
+        direction = guess + momentum * F.col("direction")
+        direction_response = response + momentum * F.col("direction_response")
+        moved = {
+            "direction": direction,
+            "direction_response": direction_response,
+            "rep_effect": F.col("rep_effect") + step * direction,
+            "residual": residual - step * direction_response,
+        }
+        state = state.withColumns(moved).drop("response")
     raise ArithmeticError(f"rep effects did not converge in {_MAX_ITERATIONS} passes")

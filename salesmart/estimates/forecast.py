@@ -14,7 +14,8 @@ from salesmart.session import materialize
 
 # The company-wide pattern weighs as much as this many of a continent's own days, per coefficient.
 _POOLING_DAYS = 200.0
-_NEWTON_STEPS = 25
+_NEWTON_STEPS = 200
+_TOLERANCE = 1e-9
 _FORECAST_SCHEMA = (
     "continent string, full_date date, actual_revenue decimal(28,2),"
     " baseline_revenue double, forecast_revenue double"
@@ -39,8 +40,11 @@ def _fit_pattern(
         expected = np.exp(features @ pattern)
         slope = features.T @ (relative - expected) - prior_days * (pattern - prior)
         curvature = (features.T * expected) @ features + prior_days * np.eye(len(prior))
-        pattern = pattern + np.clip(np.linalg.solve(curvature, slope), -1, 1)
-    return pattern
+        step = np.linalg.solve(curvature, slope)
+        pattern = pattern + step / max(np.abs(step).max(), 1)
+        if np.abs(step).max() < _TOLERANCE:
+            return pattern
+    raise ArithmeticError(f"the revenue pattern did not converge in {_NEWTON_STEPS} steps")
 
 
 def _forecast_continent(shared_pattern: np.ndarray, cutoff: date, days: pd.DataFrame):

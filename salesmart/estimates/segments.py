@@ -17,12 +17,16 @@ SEGMENTS = ("Enterprise", "Mid-Market", "SMB")
 
 _CLUSTER_TRAITS = ("recency_days", "order_count", "net_revenue")
 _CLUSTERING_ATTEMPTS = 5
-# Larger quantities are bulk orders, which say little about who places them.
-_USUAL_MAX_QUANTITY = 20
+_MAX_ITERATIONS = 300
 # One in this many labelled customers is held out to test the prediction.
 _HOLD_OUT_EVERY = 5
 
 
+def _check_convergence(fit: str, iterations: int) -> None:
+    if iterations >= _MAX_ITERATIONS:
+        raise ArithmeticError(f"{fit} did not converge in {_MAX_ITERATIONS} iterations")
+
+
 def buying_profiles(star: Star, as_of: date) -> DataFrame:
     """Recency, orders and revenue of each known customer, from lines with positive revenue."""
     purchases = star.where("net_amount > 0").known(CUSTOMER, DATE)
@@ -47,11 +51,15 @@ def cluster_customers(profiles: DataFrame, k: int = 4) -> DataFrame:
 
     # A random start can leave a cluster empty, which more thorough seeding cures.
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        k_means = KMeans(k=k, seed=attempt, initSteps=2 + k * attempt, maxIter=100, tol=0.01)
-        assigned = k_means.fit(points).transform(points)
+        k_means = KMeans(k=k, seed=attempt, initSteps=2 + k * attempt, tol=0.01)
+        model = k_means.setMaxIter(_MAX_ITERATIONS).fit(points)
+        _check_convergence("clustering", model.summary.numIter)
+        assigned = model.transform(points)
         revenue = assigned.groupBy("prediction").agg(F.avg("net_revenue")).collect()
         if len(revenue) == k or len(revenue) == len(profiles.select(logs).distinct().take(k)):
             break
+    else:
+        raise ArithmeticError(f"{_CLUSTERING_ATTEMPTS} attempts all left a cluster empty")
     by_revenue = [cluster for cluster, _ in sorted(revenue, key=lambda row: row[1])]
     number = F.array_position(F.lit(by_revenue), F.col("prediction")).cast("int")
     return assigned.select(*profiles.columns, number.alias("cluster_no"))
@@ -59,13 +67,14 @@ def cluster_customers(profiles: DataFrame, k: int = 4) -> DataFrame:
 
 def _buying_habits(star: Star) -> DataFrame:
     """Every customer with `habits`: numbers that describe how much and on what terms they buy."""
-    quantity = F.when(F.col("quantity").between(1, _USUAL_MAX_QUANTITY), F.col("quantity"))
+    # The logarithm tames bulk orders whatever the unit, and a return is as large as its sale was.
+    quantity = F.log1p(F.abs(F.col("quantity").cast("double")))
     rate = F.try_divide(F.col("discount_amount").cast("double"), F.col("gross_amount"))
     sales = star.totals(
         ["customer_key"],
         F.log1p(F.count("*")).alias("activity"),
         F.avg(quantity).alias("quantity"),
-        F.avg(F.when(rate.between(0, 1), rate)).alias("discount_rate"),
+        F.avg(F.tanh(rate)).alias("discount_rate"),
     )
     habits = [
         F.col("quantity").isNotNull().cast("double"),
@@ -92,8 +101,10 @@ def predict_segments(star: Star) -> DataFrame:
 
     seen = [row.label for row in training.select("label").distinct().collect()]
     if len(seen) > 1:
-        model = LogisticRegression(family="multinomial", regParam=0.001, maxIter=20, tol=1e-4)
-        targets = model.fit(training).transform(targets)
+        regression = LogisticRegression(family="multinomial", regParam=0.001, tol=1e-4)
+        model = regression.setMaxIter(_MAX_ITERATIONS).fit(training)
+        _check_convergence("the segment model", model.summary.totalIterations)
+        targets = model.transform(targets)
     else:
         targets = targets.withColumn("prediction", F.lit(min(seen, default=0)))
     predicted = F.get(F.lit(list(SEGMENTS)), F.col("prediction").cast("int"))

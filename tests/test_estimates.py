@@ -105,9 +105,14 @@ def test_rep_effects_solve_the_ridge_regression(spark, data_dir):
     assert_ridge_solution(estimates.rep_discount_effects(spark, data_dir), data_dir)
 
 
-def test_rep_effects_are_the_same_when_there_are_too_many_reps_to_collect(spark, sample_dir):
-    fact = open_star(spark, sample_dir).lines()
-    assert_ridge_solution(discounts.rep_discount_effects(fact, direct_limit=0), sample_dir)
+def test_a_fit_that_does_not_converge_raises(spark, sample_dir, monkeypatch):
+    star = open_star(spark, sample_dir)
+    monkeypatch.setattr(discounts, "_MAX_ITERATIONS", 1)
+    monkeypatch.setattr(segments, "_MAX_ITERATIONS", 1)
+    with pytest.raises(ArithmeticError):
+        discounts.rep_discount_effects(star.lines())
+    with pytest.raises(ArithmeticError):
+        segments.predict_segments(star)
 
 
 def test_clusters_are_settled_compact_and_numbered_by_revenue(spark, data_dir):
@@ -228,3 +233,13 @@ def test_predicted_segments_beat_the_commonest_without_seeing_the_answers(spark,
     blind = star.with_tables(dim_customer=star.tables["dim_customer"].withColumn("segment", hidden))
     answer = ["customer_key", "predicted_segment"]
     assert bag(segments.predict_segments(blind).select(answer)) == bag(report.select(answer))
+
+
+def test_segments_are_predicted_equally_well_in_any_unit_of_quantity(spark, sample_dir):
+    def accuracy(factor: int) -> float:
+        star = open_star(spark, sample_dir)
+        scaled = star.lines().withColumn("quantity", F.col("quantity") * factor)
+        report = segments.predict_segments(star.with_tables(fact_sales=scaled)).where("is_held_out")
+        return report.selectExpr("avg(int(segment = predicted_segment))").first()[0]
+
+    assert accuracy(25) == pytest.approx(accuracy(1), abs=0.02)
