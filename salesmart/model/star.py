@@ -3,6 +3,7 @@
 from collections import ChainMap
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import StructType
 from salesmart import schemas
 from salesmart.model.calendar import Calendar
 from salesmart.operators.joins import join_on, lookup_join
-from salesmart.operators.skew import HotKeys
+from salesmart.operators.skew import HotKeys, fits_broadcast
 
 # Slicers: the allowed values of each attribute. Labels compare exactly, and null never passes.
 Filters = Mapping[str, Collection]
@@ -75,6 +76,9 @@ class Star:
     calendar: Calendar = Calendar()
     filters: Filters = field(default_factory=dict)
     required: frozenset[Dimension] = frozenset()
+    # The hot keys of each scan of the fact, shared by all views that are derived from one star.
+    _samples: list = field(default_factory=list, compare=False, repr=False)
+    _sampling: Lock = field(default_factory=Lock, compare=False, repr=False)
 
     @property
     def spark(self) -> SparkSession:
@@ -124,7 +128,13 @@ class Star:
 
     def hot_orders(self) -> HotKeys:
         """The order ids that have too many lines for one task."""
-        return HotKeys.find(self._scan(), ["order_id"])
+        return self._hot_keys("order_id")
+
+    def look_up(self, rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+        """`lookup_join` for lines or cells of this star, whose hot keys are found only once."""
+        is_shuffled = not (rows.isStreaming or fits_broadcast(lookup))
+        hot = self._hot_keys(key) if is_shuffled else HotKeys.none()
+        return lookup_join(rows, lookup, key, how, hot=hot)
 
     def totals(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate the lines by dimension attributes.
@@ -170,10 +180,26 @@ class Star:
             if dim is DATE:
                 # The calendar does not grow with sales.
                 members = F.broadcast(members)
-            join = join_on if aggregated or dim is DATE else lookup_join
-            rows = join(rows, members, [dim.key], how)
+            if aggregated or dim is DATE:
+                rows = join_on(rows, members, [dim.key], how)
+            else:
+                rows = self.look_up(rows, members, dim.key, how)
         return rows
 
+    def _hot_keys(self, key: str) -> HotKeys:
+        """One sample serves the order id and the keys of all dimensions too large to broadcast."""
+        scan = self._scan()
+        with self._sampling:
+            for seen, found in self._samples:
+                if key in found and seen.sameSemantics(scan):
+                    return found[key]
+            present = [dim for dim in DIMENSIONS if dim.table in self.tables]
+            large = [dim.key for dim in present if not fits_broadcast(self.tables[dim.table])]
+            keys = [name for name in scan.columns if name in (key, "order_id", *large)]
+            found = dict(zip(keys, HotKeys.find_each(scan, [[name] for name in keys])))
+            self._samples.append((scan, found))
+        return found[key]
+
     def _scan(self) -> DataFrame:
         """The fact, with date slicers restated as key ranges that prune partitions and files."""
         star = self

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from salesmart.session import shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
-_MAX_HOT_KEYS = 1_000
 # Parts are hashed to tasks, so each must be well below one task's share for them to even out.
 _PARTS_PER_TASK = 8
 
@@ -38,16 +37,34 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Sample `rows`, unless one task could take them all. They should be cheap to compute."""
+        return cls.find_each(rows, [keys])[0]
+
+    @classmethod
+    def find_each(cls, rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list["HotKeys"]:
+        """`find` for several keys, from one sample.
+
+        A key is hot if its share of the rows fills two parts or more, so the number of parts
+        bounds how many keys are collected.
+        """
         if fits_broadcast(rows):
-            return cls.none()
+            return [cls.none() for _ in key_sets]
         # The cast gives equal keys the same digest on a join's other side, whatever its types.
-        digest = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-        counts = rows.sample(_SAMPLE_SHARE, seed=0).rollup(digest).count()
-        heaviest = dict(counts.orderBy(F.desc("count")).take(_MAX_HOT_KEYS))
-        sampled = heaviest.pop(None, 0)
+        digests = [
+            F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+            for keys in key_sets
+        ]
         all_parts = shuffle_partitions(rows.sparkSession) * _PARTS_PER_TASK
-        parts = {key: count * all_parts // sampled for key, count in heaviest.items()}
-        return cls(digest, {key: count for key, count in parts.items() if count > 1})
+        # The null at the end of each row's digests counts the sample itself.
+        listed = F.posexplode(F.array(*digests, F.lit(None))).alias("key_set", "digest")
+        sample = rows.sample(_SAMPLE_SHARE, seed=0).select(listed)
+        counts = sample.groupBy("key_set", "digest").count()
+        heaviest = counts.orderBy(F.desc("count")).take(len(key_sets) * all_parts // 2 + 1)
+        found = [cls(digest, {}) for digest in digests]
+        for key_set, digest, count in heaviest:
+            parts = count * all_parts // heaviest[0]["count"]
+            if digest is not None and parts > 1:
+                found[key_set].parts[digest] = parts
+        return found
 
     def is_hot(self) -> Column:
         return self.digest.isin(list(self.parts))
