@@ -17,6 +17,8 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _SCIENTIFIC = _DECIMAL + r"(?:[eE][+-]?[0-9]++)?"
 
+OUTER_SPACE = r"(?U)\A\s++|\s(?<!\s\s)\s*+\z"
+
 
 def _is_unpadded(column: str) -> Column:
     """Whether a text starts and ends in visible ASCII. Most do, and then need no pattern."""
@@ -25,7 +27,7 @@ def _is_unpadded(column: str) -> Column:
 
 def trim(column: str) -> Column:
     """Strip all Unicode white space; Spark's own `trim` leaves tabs and no-break spaces."""
-    stripped = F.regexp_replace(column, r"(?U)\A\s++|\s(?<!\s\s)\s*+\z", "")
+    stripped = F.regexp_replace(column, OUTER_SPACE, "")
     return F.when(_is_unpadded(column), F.col(column)).otherwise(stripped)
 
 

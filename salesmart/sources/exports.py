@@ -1,7 +1,10 @@
-"""The source system's order export: landing its CSV files, reading them and writing its layout."""
+"""The source system's order export: landing its CSV files, reading them and writing its layout.
+
+Spark's CSV source cannot keep quoted line breaks exactly while records end in both LF and CRLF, and
+it fails on a very wide record. Exports are therefore cut into records and fields by expressions, in
+the task that reads them. A file is one value there, so it must fit in a task's memory.
+"""
 
-import csv
-import io
 import re
 from collections.abc import Iterator, Mapping
 from functools import partial
@@ -10,14 +13,11 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from salesmart.functions.parsing import OUTER_SPACE
 from salesmart.model.star import Star
-from salesmart.operators.joins import lookup_join
-from salesmart.schemas import ORDER_COLUMNS, RAW_ORDERS, SOURCE_FILE, TEXT
-from salesmart.session import materialize
+from salesmart.schemas import ORDER_COLUMNS, RAW_ORDERS, SOURCE_FILE
 from salesmart.sources.files import Folder, place_file, task_file_system
-from salesmart.sources.typed_csv import CSV_DIALECT
 
 # The header that the source system writes, spaces included, in staging column order.
 SOURCE_HEADER = (
@@ -36,9 +36,10 @@ HEADER_NAMES = {
     **{column: column for column in ORDER_COLUMNS},
 }
 
-# Splitting at LF reads LF and CRLF records alike, even within one file, and leaves quoted line
-# breaks as they are. An empty CRLF line then starts with CR, and is skipped as a comment.
-_EXPORT_DIALECT = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "comment": "\r"}
+# A field is an optional quoted part, then anything up to a comma or line end. A record never starts
+# at a line end or at the byte-order mark, which skips those and empty lines.
+_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?\n|\r?\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
 
 # Spark hides names that start with '_' or '.', picks a codec by suffix, and trips over colons and
 # wildcards. A file with such a name lands under an escaped one, which readers turn back.
@@ -86,14 +87,33 @@ def land_files(files: DataFrame, folder: str) -> int:
     return texts.mapInArrow(partial(_write_files, landing.uri), "file_name string").count()
 
 
-def _without_line_end(names: list[str]) -> list[Column]:
-    """The fields `names`, without the CR that a CRLF leaves on a record's last field."""
-    fields = []
-    for name, following in zip(names, [*names[1:], "NULL"]):
-        is_line_end = f"endswith({name}, '\\r') AND {following} IS NULL"
-        shortened = f"nullif(left({name}, length({name}) - 1), '')"
-        fields.append(F.expr(f"if({is_line_end}, {shortened}, {name}) AS {name}"))
-    return fields
+def _fields(record: Column) -> Column:
+    """A record's fields, quotes included. Most records have none, and need no pattern."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+
+
+def _value(field: Column) -> Column:
+    """What a field says; null if that is nothing."""
+    is_quoted = field.startswith('"') & field.endswith('"')
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
+
+
+def _records(files: DataFrame, name: Column, positions: Column | None = None) -> DataFrame:
+    """Each file's records but the first, as the declared staging columns after the file's `name`.
+
+    `positions` says, per file, in which field each column is. By default they are in order.
+    """
+    positions = F.lit(list(range(len(RAW_ORDERS)))) if positions is None else positions
+    texts = files.select(name.alias(SOURCE_FILE), positions.alias("positions"), "value")
+    numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
+    records = texts.select("*", numbered.alias("number", "record")).where("number > 0")
+    columns = [
+        _value(F.get("fields", F.col("positions")[index])).cast(column.dataType).alias(column.name)
+        for index, column in enumerate(RAW_ORDERS)
+    ]
+    return records.withColumn("fields", _fields(F.col("record"))).select(SOURCE_FILE, *columns)
 
 
 def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,41 +121,25 @@ def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
 
     Each file's first record is skipped. Missing and empty fields are null, further ones dropped.
     """
-    records = spark.read.schema(RAW_ORDERS).options(**_EXPORT_DIALECT).csv(folder)
-    return records.select(_source_file(), *_without_line_end(ORDER_COLUMNS))
+    return _records(spark.read.text(folder, wholetext=True), _source_file())
 
 
-def watch_raw_orders(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
-    """`read_raw_orders` as a stream of the files that land in `folder`, however old they are.
+def watch_raw_orders(
+    spark: SparkSession, folder: str, files_per_batch: int = 100_000, max_age_days: int = 36_500
+) -> DataFrame:
+    """`read_raw_orders` as a stream of the files that land in `folder`.
 
-    A wildcard in a file's name makes Spark read the files of that batch more than once, so it
+    The stream remembers every file up to `max_age_days` older than the newest, and ignores older
+    ones. A wildcard in a file's name makes Spark read the files of that batch more than once, so it
     fails the stream instead. `land_files` escapes such names.
     """
-    reader = spark.readStream.schema(RAW_ORDERS).options(
-        **_EXPORT_DIALECT, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch
+    reader = spark.readStream.options(
+        maxFileAge=f"{max_age_days}d", maxFilesPerTrigger=files_per_batch
     )
     is_safe = ~F.url_decode("_metadata.file_name").rlike(f"[{_WILDCARDS}]")
     refusal = F.raise_error(F.concat(F.lit("wildcard in the name of "), "_metadata.file_path"))
-    name = F.when(is_safe, _source_file()).otherwise(refusal).alias(SOURCE_FILE)
-    return reader.csv(folder).select(name, *_without_line_end(ORDER_COLUMNS))
-
-
-def _header_positions(uri: str, meanings: Mapping[str, str]) -> list[int | None]:
-    file_system, path = task_file_system(uri)
-    stream = file_system.open_input_stream(path)
-    with io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="") as text:
-        header = next(filter(None, csv.reader(text)), [])
-    columns = [meanings.get(name.strip().lower()) for name in header]
-    return [columns.index(column) if column in columns else None for column in ORDER_COLUMNS]
-
-
-def _read_headers(
-    meanings: Mapping[str, str], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [_header_positions(uri, meanings) for uri in batch["path"].to_pylist()]
-        positions = pa.array(found, pa.list_(pa.int32()))
-        yield pa.record_batch({"file_path": batch["file_path"], "positions": positions})
+    name = F.when(is_safe, _source_file()).otherwise(refusal)
+    return _records(reader.text(folder, wholetext=True), name)
 
 
 def read_orders_by_header(
@@ -144,28 +148,16 @@ def read_orders_by_header(
     """Like `read_raw_orders`, but each file's own header says where its columns are.
 
     Unknown names are ignored, the leftmost of two synonyms wins and a missing column is null.
-    Executors first read just the head of each file; one scan then serves all layouts.
     """
-    files = spark.read.format("binaryFile").load(folder).select("path", "_metadata.file_path")
-    headers = files.mapInArrow(
-        partial(_read_headers, meanings), "file_path string, positions array<int>"
-    )
-    headers = materialize(headers, "export-headers")
-    last_position = headers.agg(F.max(F.array_max("positions"))).first()[0] or 0
-    fields = [f"field_{position}" for position in range(last_position + 1)]
-    records = (
-        spark.read.schema(StructType([StructField(name, TEXT) for name in fields]))
-        .options(**_EXPORT_DIALECT)
-        .csv(folder)
-        .select(_source_file(), "_metadata.file_path", *_without_line_end(fields))
-    )
-    return lookup_join(records, headers, "file_path").select(
-        SOURCE_FILE,
-        *[
-            F.get(F.array(*fields), F.col("positions")[index]).alias(column)
-            for index, column in enumerate(ORDER_COLUMNS)
-        ],
+    meaning = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
+    header = F.transform(
+        _fields(F.regexp_extract("value", _RECORD, 0)),
+        lambda field: meaning[F.lower(F.regexp_replace(_value(field), OUTER_SPACE, ""))],
     )
+    files = spark.read.text(folder, wholetext=True)
+    files = files.select("value", _source_file(), header.alias("header"))
+    places = [F.array_position("header", column).cast("int") - 1 for column in ORDER_COLUMNS]
+    return _records(files, F.col(SOURCE_FILE), F.array(*places))
 
 
 def to_source_layout(star: Star) -> DataFrame:

@@ -18,6 +18,8 @@ CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Readers cannot split a file whose values may hold line breaks.
+_RECORDS_PER_FILE = 500_000
 
 
 def write_csv(rows: DataFrame, folder: str) -> int:
@@ -25,7 +27,8 @@ def write_csv(rows: DataFrame, folder: str) -> int:
     if rows.isEmpty():
         return 0
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.options(**CSV_DIALECT).csv(folder)
+    writer = rows.observe(written, F.count("*").alias("rows")).write
+    writer.options(**CSV_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
     count = written.get["rows"]
     _log.info("wrote %d rows to %s", count, folder)
     return count
