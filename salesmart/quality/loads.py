@@ -1,13 +1,13 @@
 """What a load would change, and the traces that missed or doubled loads have left."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import month_key
 from salesmart.functions.money import difference, or_zero, total
 from salesmart.measures.core import aggregate, roll_up
-from salesmart.model.star import DATE, REGION, Star
-from salesmart.operators.relational import stack_results, union_all
+from salesmart.model.star import DATE, Star
+from salesmart.operators.relational import stack_results
 from salesmart.transforms.facts import restated_lines
 
 
@@ -31,29 +31,51 @@ def preview_merge(fact: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def find_volume_anomalies(star: Star, weeks: int = 8, tolerance: float = 4.0) -> DataFrame:
+def find_volume_anomalies(star: Star, **limits: float) -> DataFrame:
     """The days on which a region has far fewer or far more lines than usual.
 
-    Usual is the median of the same weekday in the `weeks` before, so a day with fewer weeks behind
-    it is not judged. Counts vary by about their square root by chance alone; a day is a 'shortfall'
-    or a 'surplus' if it is off by more than `tolerance` times that.
+    A null `region_key` stands for the whole company, in which a missed day shows even if every
+    region is too thin for it. Days before a region's first sale are not judged.
     """
     keys = ["region_key", "full_date"]
-    sales = star.known(DATE, REGION).totals(keys, aggregate("line_count"))
-    every_day = star.in_every_period(star.members(REGION).select("region_key"), ["full_date"])
-    # Each window holds one row per calendar week.
-    earlier_weeks = (
-        Window.partitionBy("region_key", F.weekday("full_date"))
-        .orderBy("full_date")
-        .rowsBetween(-weeks, -1)
+    sales = star.known(DATE).totals(keys, aggregate("line_count"))
+    with_company = F.explode(F.array_distinct(F.array("region_key", F.lit(None))))
+    daily = sales.withColumn("region_key", with_company).groupBy(*keys).agg(roll_up("line_count"))
+    next_sale = F.lead("full_date").over(Window.partitionBy("region_key").orderBy("full_date"))
+    quiet_until = F.coalesce(F.date_sub(next_sale, 1), F.lit(star.calendar.end))
+    every_day = (
+        daily.withColumn("days", F.sequence("full_date", quiet_until))
+        .select("region_key", F.posexplode("days").alias("days_since", "full_date"), "line_count")
+        .selectExpr(*keys, "if(days_since = 0, line_count, 0) AS line_count")
     )
+    return unusual_days(every_day, **limits)
+
+
+def unusual_days(days: DataFrame, tolerance: float = 4.0, factor: float = 1.5) -> DataFrame:
+    """The rows of gap-free (region_key, full_date, line_count) that are a shortfall or a surplus.
+
+    `usual_lines` is the month's median level times the weekday's weight, which follows season and
+    trend. The level is at least half the year's mean, so that a whole missed month shows too.
+
+    A day must be off by more than `tolerance` standard deviations of a count, which protects thin
+    series, and by more than `factor`, which protects large ones.
+    """
     lines, usual = F.col("line_count"), F.col("usual_lines")
-    median = F.percentile(lines, 0.5).over(earlier_weeks)
+
+    def within(*period: Column) -> WindowSpec:
+        """At most one row per calendar day."""
+        return Window.partitionBy("region_key", *period)
+
+    weekday_mean = F.avg(lines).over(within(F.weekday("full_date")))
+    level = F.greatest(
+        F.percentile(F.try_divide(lines, "weight"), 0.5).over(within(F.last_day("full_date"))),
+        F.avg(lines).over(within(F.year("full_date"))) / 2,
+    )
+    # The square root of a count has about the same spread, one half, at any size.
+    deviations = 2 * F.abs(F.sqrt(lines + 0.375) - F.sqrt(usual + 0.375))
     return (
-        union_all([sales, every_day])
-        .groupBy(*keys)
-        .agg(roll_up("line_count"))
-        .withColumn("usual_lines", F.when(F.count("*").over(earlier_weeks) == weeks, median))
-        .where(F.abs(lines - usual) > tolerance * F.sqrt(usual + 1))
+        days.withColumn("weight", F.try_divide(weekday_mean, F.avg(lines).over(within())))
+        .select(*days.columns, F.round(level * F.col("weight"), 6).alias("usual_lines"))
+        .where((deviations > tolerance) & ~lines.between(usual / factor, usual * factor))
         .withColumn("finding", F.when(lines < usual, "shortfall").otherwise("surplus"))
     )

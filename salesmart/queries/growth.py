@@ -17,7 +17,7 @@ def customer_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_volume_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's change in a category's revenue, split into volume, price, discount and range."""
+    """Each year's change in a category's revenue, by cause: volume, price, discount and more."""
     return growth.price_volume_bridge(open_star(spark, data_dir))
 
 

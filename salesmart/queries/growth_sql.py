@@ -37,29 +37,46 @@ FROM compared LEFT JOIN dim_customer USING (customer_key) WHERE year IN (2024, 2
 
 
 def _on_old_terms(amount: str) -> str:
-    cents = whole_quotient(f"CAST({amount} * 100 AS HUGEINT) * units", "old_units")
+    old_cents = f"CAST(if(in_range, {amount}, NULL) * 100 AS HUGEINT)"
+    cents = whole_quotient(f"{old_cents} * units", "old_units")
     return f"CAST({cents} AS DECIMAL(30, 0)) * 0.01"
 
 
+def _effect(amount: str) -> str:
+    return f"coalesce({total(amount)}, 0)"
+
+
 PRICE_VOLUME_BRIDGE = f"""
 WITH {CALENDAR},
+lines AS (
+    SELECT *, CASE WHEN quantity < 0 THEN 'return'
+        WHEN quantity > 0 AND gross_amount IS NOT NULL AND net_amount IS NOT NULL THEN 'sale'
+        ELSE 'other' END AS kind
+    FROM fact_sales JOIN calendar USING (date_key)),
 yearly AS (
     SELECT product_key, year, sum(quantity) AS units, sum(gross_amount) AS gross, {NET} AS net
-    FROM fact_sales JOIN calendar USING (date_key)
-    WHERE quantity > 0 AND gross_amount IS NOT NULL AND net_amount IS NOT NULL GROUP BY ALL),
+    FROM lines WHERE kind = 'sale' GROUP BY ALL),
 earlier AS (
     SELECT product_key, year + 1 AS year, units AS old_units, gross AS old_gross, net AS old_net
     FROM yearly),
 compared AS (
-    SELECT *, {_on_old_terms("old_gross")} AS usual_gross, {_on_old_terms("old_net")} AS usual_net,
+    SELECT *, CAST(greatest(abs(old_net), abs(old_gross)) AS DOUBLE) * units
+            < least(1e32, 1e20 * old_units) AS in_range,
+        {_on_old_terms("old_gross")} AS usual_gross, {_on_old_terms("old_net")} AS usual_net,
         coalesce(net, 0) - coalesce(old_net, 0) AS change
-    FROM yearly FULL JOIN earlier USING (product_key, year))
-SELECT year, category, {total("change")} AS revenue_change,
-    {total("coalesce(usual_net - old_net, 0)")} AS volume_effect,
-    {total("coalesce(gross - usual_gross, 0)")} AS price_effect,
-    {total("coalesce((usual_gross - usual_net) - (gross - net), 0)")} AS discount_effect,
-    {total("if(net IS NULL OR old_net IS NULL, change, 0)")} AS range_effect
-FROM compared LEFT JOIN dim_product USING (product_key) WHERE year IN (2024, 2025) GROUP BY ALL
+    FROM yearly FULL JOIN earlier USING (product_key, year)),
+moves AS (
+    SELECT product_key, year, kind, net_amount AS moved FROM lines
+    UNION ALL SELECT product_key, year + 1, kind, -net_amount FROM lines)
+SELECT year, category, {_effect("moved")} AS revenue_change,
+    {_effect("usual_net - old_net")} AS volume_effect,
+    {_effect("gross - usual_gross")} AS price_effect,
+    {_effect("(usual_gross - usual_net) - (gross - net)")} AS discount_effect,
+    {_effect("if(net IS NULL OR old_net IS NULL, change, 0)")} AS range_effect,
+    {_effect("if(kind = 'return', moved, 0)")} AS returns_effect,
+    {_effect("CASE WHEN kind = 'other' THEN moved WHEN NOT in_range THEN change END")} other_effect
+FROM (FROM compared UNION ALL BY NAME FROM moves) LEFT JOIN dim_product USING (product_key)
+WHERE year IN (2024, 2025) GROUP BY ALL
 """
 
 OVERDUE_CUSTOMERS = f"""

@@ -127,16 +127,25 @@ FROM moves GROUP BY ALL
 
 FIND_VOLUME_ANOMALIES = f"""
 WITH {CALENDAR},
+sales AS (
+    SELECT region_key, full_date, count(*) AS lines FROM fact_sales JOIN calendar USING (date_key)
+    GROUP BY GROUPING SETS ((region_key, full_date), (full_date))),
+series AS (SELECT region_key, min(full_date) AS first_sale FROM sales GROUP BY 1),
 days AS (
-    SELECT region_key, full_date, count(order_id) AS line_count
-    FROM (SELECT * FROM dim_region, calendar) LEFT JOIN fact_sales USING (region_key, date_key)
-    GROUP BY ALL),
+    SELECT series.region_key, calendar.full_date, coalesce(lines, 0) AS line_count
+    FROM series JOIN calendar ON calendar.full_date >= first_sale
+        LEFT JOIN sales ON sales.region_key IS NOT DISTINCT FROM series.region_key
+            AND sales.full_date = calendar.full_date),
+weighted AS (
+    SELECT *, avg(line_count) OVER (PARTITION BY region_key, isodow(full_date))
+        / avg(line_count) OVER (PARTITION BY region_key) AS weight
+    FROM days),
 judged AS (
-    SELECT *, median(line_count) OVER (
-        PARTITION BY region_key, isodow(full_date) ORDER BY full_date
-        RANGE BETWEEN INTERVAL 56 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING) AS usual_lines
-    FROM days)
+    SELECT * EXCLUDE (weight), round(weight * greatest(
+        median(line_count / nullif(weight, 0)) OVER (PARTITION BY region_key, last_day(full_date)),
+        avg(line_count) OVER (PARTITION BY region_key, year(full_date)) / 2), 6) AS usual_lines
+    FROM weighted)
 SELECT *, if(line_count < usual_lines, 'shortfall', 'surplus') AS finding FROM judged
-WHERE full_date >= DATE '2023-01-01' + 56
-    AND (line_count - usual_lines) ^ 2 > 16 * (usual_lines + 1)
+WHERE abs(sqrt(line_count + 0.375) - sqrt(usual_lines + 0.375)) > 2
+    AND line_count NOT BETWEEN usual_lines / 1.5 AND usual_lines * 1.5
 """

@@ -10,6 +10,10 @@ from pyspark.sql.types import DecimalType
 
 from salesmart.functions.money import difference, or_zero, rounded_quotient, total
 from salesmart.model.star import CUSTOMER, DATE, Star
+from salesmart.schemas import MONEY_TOTAL
+
+# Decimals hold revenue times units up to the first of these, and sums of values up to the second.
+_MAX_PRODUCT, _MAX_VALUE = 1e32, 1e20
 
 
 def _has_prior_year(star: Star) -> Column:
@@ -51,47 +55,71 @@ def customer_revenue_bridge(star: Star) -> DataFrame:
 
 
 def _product_years(star: Star) -> DataFrame:
-    """Per product and year, its units, gross and net `now` and in the year `before`, or null."""
-    sold = star.where("quantity > 0 AND gross_amount IS NOT NULL AND net_amount IS NOT NULL")
+    """Per product and year: its change in all revenue and in returns, and its complete sales.
+
+    Those are its units, gross and net `now` and in the year `before`, or null without any.
+    """
+    quantity, net = F.col("quantity"), F.col("net_amount")
+    is_sale = (quantity > 0) & F.isnotnull("gross_amount") & net.isNotNull()
     sales = F.struct(
-        F.sum(F.col("quantity").cast(DecimalType(19, 0))).alias("units"),
-        total("gross_amount").alias("gross"),
-        total("net_amount").alias("net"),
+        F.sum(F.when(is_sale, quantity.cast(DecimalType(19, 0)))).alias("units"),
+        total(F.when(is_sale, F.col("gross_amount"))).alias("gross"),
+        total(F.when(is_sale, net)).alias("net"),
     )
     product = ["product_key", "category"]
     return (
-        sold.known(DATE)
-        .totals([*product, "year"], sales.alias("sales"))
+        star.known(DATE)
+        .totals(
+            [*product, "year"],
+            F.when(F.bool_or(is_sale), sales).alias("sales"),
+            total(net).alias("revenue"),
+            total(F.when(quantity < 0, net)).alias("returned"),
+        )
         .selectExpr(
-            *product, "stack(2, year, sales, NULL, year + 1, NULL, sales) AS (year, now, before)"
+            *product,
+            """stack(2, year, sales, NULL, revenue, returned,
+                year + 1, NULL, sales, -revenue, -returned
+            ) AS (year, now, before, revenue, returned)""",
         )
         .where(_has_prior_year(star))
         .groupBy(*product, "year")
-        .agg(F.max("now").alias("now"), F.max("before").alias("before"))
+        .agg(
+            F.max("now").alias("now"),
+            F.max("before").alias("before"),
+            total("revenue").alias("revenue_change"),
+            total("returned").alias("returns_effect"),
+        )
     )
 
 
 def price_volume_bridge(star: Star) -> DataFrame:
-    """Per year and category, the change in revenue by its cause.
+    """Per year and category, the change in reported revenue by its cause.
 
     The volume effect values the change in a product's units on last year's terms. The price effect
-    is the change in its gross per unit, and the discount effect is the rest. Products that sold in
-    only one of the two years make up the range effect. Returns and incomplete lines are left out.
+    is the change in its gross per unit, and the discount effect is the rest of its sales. Products
+    that sold in only one of the two years make up the range effect, and negative quantities the
+    returns effect. The other effect holds lines without a quantity or gross amount, and products
+    whose figures are too absurd to value on last year's terms.
     """
     now, before = F.col("now"), F.col("before")
+    largest = F.greatest(F.abs(before["net"]), F.abs(before["gross"])).cast("double") * now["units"]
+    in_range = largest < F.least(F.lit(_MAX_PRODUCT), _MAX_VALUE * before["units"])
 
     def on_old_terms(amount: str) -> Column:
-        return rounded_quotient(before[amount] * now["units"], before["units"], 2)
+        product = F.when(in_range, before[amount]) * now["units"]
+        return rounded_quotient(product, before["units"], 2).cast(MONEY_TOTAL)
 
     change = difference(now["net"], before["net"])
     volume = on_old_terms("net") - before["net"]
     price = now["gross"] - on_old_terms("gross")
     effects = {
-        "revenue_change": change,
         "volume_effect": volume,
         "price_effect": price,
         "discount_effect": change - volume - price,
         "range_effect": F.when(now.isNull() | before.isNull(), change),
+        "returns_effect": F.col("returns_effect"),
     }
-    sums = [or_zero(total(effect)).alias(name) for name, effect in effects.items()]
-    return _product_years(star).groupBy("year", "category").agg(*sums)
+    figures = {"revenue_change": F.col("revenue_change"), **effects}
+    sums = [or_zero(total(figure)).alias(name) for name, figure in figures.items()]
+    bridge = _product_years(star).groupBy("year", "category").agg(*sums)
+    return bridge.withColumn("other_effect", F.expr(" - ".join(figures)).cast(MONEY_TOTAL))

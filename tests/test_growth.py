@@ -2,12 +2,14 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 
 from salesmart.functions.dates import key_of
+from salesmart.measures import evaluate
 from salesmart.model.calendar import Calendar
 from salesmart.model.star import Star
-from salesmart.quality.loads import find_volume_anomalies, preview_merge
+from salesmart.quality.loads import find_volume_anomalies, preview_merge, unusual_days
 from salesmart.reports.customers import overdue_customers
 from salesmart.reports.growth import customer_revenue_bridge, price_volume_bridge
 from salesmart.reports.rankings import customer_abc_classes
@@ -56,19 +58,38 @@ def test_a_customer_who_skips_a_year_is_lost_and_then_returns(star_of):
     ]
 
 
-def test_volume_price_discount_and_range_add_up_to_the_change(star_of):
+def test_all_effects_add_up_to_the_change(star_of):
     sales = [(1, 20240101, 10, 100, 90), (1, 20250101, 20, 220, 176), (2, 20250101, 1, 5, 5)]
+    sales += [(1, 20240102, -1, -10, -9), (1, 20250102, None, 30, 30), (3, 20240102, 2, None, 4)]
     star = star_of("product_key date_key quantity gross_amount net_amount", sales)
     bridge = price_volume_bridge(star).where("year = 2025").drop("year", "category")
     assert bridge.first().asDict() == {
-        "revenue_change": 91,
+        "revenue_change": 126,
         "volume_effect": 90,
         "price_effect": 20,
         "discount_effect": -24,
         "range_effect": 5,
+        "returns_effect": 9,
+        "other_effect": 26,
     }
 
 
+def test_the_bridge_ends_at_each_categorys_reported_revenue(odd):
+    years = {"year": [2024, 2025]}
+    reported = evaluate(Star(odd), ["net_revenue", "net_revenue_py"], ["year", "category"], years)
+    changes = {row[:2]: (row[2] or 0) - (row[3] or 0) for row in tuples(reported)}
+    bridge = tuples(price_volume_bridge(Star(odd)))
+    assert {row[:2]: row[2] for row in bridge} == changes
+    assert {row[:2]: sum(row[3:]) for row in bridge} == changes
+
+
+def test_an_absurd_quantity_goes_to_the_other_effect(star_of):
+    sales = [(1, 20240101, 1, 10**15, 10**15), (1, 20250101, 2**63 - 1, 1, 1)]
+    star = star_of("product_key date_key quantity gross_amount net_amount", sales)
+    bridge = price_volume_bridge(star).where("year = 2025").first()
+    assert bridge.revenue_change == bridge.other_effect == 1 - 10**15
+
+
 def test_a_customer_is_overdue_only_beyond_their_longest_pause(star_of):
     days = {1: [20250101, 20250110], 2: [20250101, 20250111, 20250301]}
     sales = [(customer, day, 1) for customer in days for day in days[customer]]
@@ -84,10 +105,28 @@ def test_a_missed_and_a_doubled_load_stand_out_but_quiet_weekends_do_not(star_of
     lines = {day: 5 if day.weekday() > 4 else 40 for day in days} | {missed: 0, doubled: 80}
     sales = [(1, key_of(day)) for day in days for _ in range(lines[day])]
     findings = find_volume_anomalies(star_of("region_key date_key", sales, calendar))
-    assert sorted(tuples(findings)) == [
-        (1, missed, 0, 40.0, "shortfall"),
-        (1, doubled, 80, 40.0, "surplus"),
-    ]
+    expected = [(missed, 0, 40.0, "shortfall"), (doubled, 80, 40.0, "surplus")]
+    assert set(tuples(findings)) == {(region, *day) for region in (1, None) for day in expected}
+
+
+@pytest.mark.parametrize("volume", [5, 500, 50_000])
+def test_faulty_days_stand_out_from_season_and_trend_at_any_volume(spark, volume):
+    days = [Calendar.start + timedelta(offset) for offset in range(Calendar().day_count)]
+    weekdays = [1.2, 1.3, 1.3, 1.2, 1.1, 0.5, 0.4]
+    months = [0.7, 0.8, 1.1, 0.9, 1, 1.2, 0.8, 0.7, 1.1, 1, 1.2, 1.5]
+    usual = [weekdays[day.weekday()] * months[day.month - 1] for day in days]
+    trend = np.linspace(0.7, 1.3, len(days))
+    regions = np.random.default_rng(0).poisson(volume * trend * usual, (24, len(days)))
+    missed, doubled = date(2025, 6, 11), date(2025, 1, 2)
+    regions[:, days.index(missed)] = 0
+    regions[:, days.index(doubled)] *= 2
+    series = {None: regions.sum(axis=0), **dict(enumerate(regions))}
+    rows = [(key, *day) for key, counts in series.items() for day in zip(days, counts.tolist())]
+    found = unusual_days(frame(spark, "region_key long, full_date date, line_count long", rows))
+    alarms = set(tuples(found.select("region_key", "full_date", "finding")))
+    for key in series if volume > 5 else [None]:
+        assert {(key, missed, "shortfall"), (key, doubled, "surplus")} <= alarms
+    assert len({day for _, day, _ in alarms} - {missed, doubled}) < 0.01 * len(days)
 
 
 def test_a_preview_shows_an_order_leaving_one_month_for_another(star_of):
