@@ -1,6 +1,7 @@
 """Measures that replace or lift a cell's customer filters.
 
-Each returns its value by those attributes of the report that still affect it.
+Each is computed by those attributes of the report that still affect it. The base of a share stays
+at that grain, since it is not shown without revenue. The others are spread, and so make cells.
 """
 
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ def all_customer_revenue(scope: Scope) -> DataFrame:
 
 def enterprise_segment_revenue(scope: Scope) -> DataFrame:
     """Revenue with the cell's segment replaced by Enterprise."""
-    return (
+    return scope.spread(
         scope.rows(ignoring=["segment"])
         .where(F.col("segment") == ENTERPRISE)
         .groupBy(*scope.by_except(["segment"]))
@@ -44,7 +45,7 @@ def new_customers_this_year(scope: Scope) -> DataFrame:
     cell = DATE.among(scope.by)
     # At most one row per calendar day, so it is safe to broadcast.
     years = star.members(DATE).groupBy(*cell).agg(F.max("year").alias("signup_year"))
-    return (
+    return scope.spread(
         signups.join(F.broadcast(years), "signup_year")
         .groupBy(*cell, *groups)
         .agg(F.sum("count").alias("new_customers_this_year"))
@@ -54,7 +55,7 @@ def new_customers_this_year(scope: Scope) -> DataFrame:
 CUSTOMER_FIGURES = {
     "all_customer_revenue": Figure(all_customer_revenue, ignores=CUSTOMER.attributes),
     "enterprise_segment_revenue": Figure(
-        enterprise_segment_revenue, ignores=["segment"], needs=["segment"]
+        enterprise_segment_revenue, ignores=["segment"], needs=["segment"], spreads=True
     ),
-    "new_customers_this_year": Figure(new_customers_this_year),
+    "new_customers_this_year": Figure(new_customers_this_year, spreads=True),
 }

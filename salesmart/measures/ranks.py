@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import or_zero
 from salesmart.measures.scope import Figure, Scope
 from salesmart.model.star import CUSTOMER, SALES_REP
-from salesmart.operators.joins import join_on
 from salesmart.operators.ordering import rank_by, weighted_rank
 from salesmart.operators.relational import stack_results, union_all
 from salesmart.session import materialize
@@ -63,14 +62,14 @@ def revenue_rank_within_region(scope: Scope, cells: DataFrame) -> DataFrame:
     home = F.struct(CUSTOMER.home_region if is_regional else F.lit(0))
     homes = scope.star.members(CUSTOMER).select(CUSTOMER.key, home.alias("_home"))
     if CUSTOMER.key in scope.by:
-        cells = join_on(cells, homes, [CUSTOMER.key], "left")
+        cells = scope.star.look_up(cells, homes, CUSTOMER.key, "left")
     else:
         cells = cells.withColumn("_home", home)
 
     others = scope.by_except(CUSTOMER.attributes)
     within = [*others, "_home"]
     buyers = scope.totals([*others, CUSTOMER.key], ["net_revenue"], ignoring=CUSTOMER.attributes)
-    buyers = buyers.join(homes, CUSTOMER.key).drop(CUSTOMER.key)
+    buyers = scope.star.look_up(buyers, homes, CUSTOMER.key, "inner").drop(CUSTOMER.key)
     field = union_all([_with_rivals(cells, buyers), _idle_customers(homes, buyers, within)])
     field = materialize(field, "customer-ranks")
     ranked = rank_by(field, or_zero("net_revenue"), within, name, F.col("_weight"))

@@ -10,7 +10,7 @@ from salesmart.measures.customers import CUSTOMER_FIGURES
 from salesmart.measures.periods import PERIODS, Slots, period_revenue
 from salesmart.measures.ranks import RANK_FIGURES
 from salesmart.measures.scope import Figure, Scope
-from salesmart.model.star import CUSTOMER, DATE, DIMENSIONS, Filters, Star, check_attributes
+from salesmart.model.star import DATE, DIMENSIONS, Filters, Star, check_attributes
 from salesmart.operators.joins import join_on, lookup_join
 from salesmart.operators.relational import union_all
 from salesmart.operators.skew import fits_broadcast
@@ -59,9 +59,11 @@ def evaluate(
     revenue ignores a slicer on the year. Restrictions that must always hold, such as row security,
     belong on `star`.
 
-    A cell appears if a requested measure has a value there; request 'line_count' to see every cell
-    with fact rows. `include_empty` adds all other cells, for reports by the calendar and at most
-    one more dimension. Without `by` there is exactly one row.
+    A cell appears if a requested measure has a value there, with or without sales of its own. A
+    measure that an attribute does not affect has its value at all of that attribute's values, as
+    far as the slicers allow them. Request 'line_count' to see every cell with fact rows.
+    `include_empty` adds all other cells, for reports by the calendar and at most one more
+    dimension. Without `by` there is exactly one row.
 
     Measures share one pass over the fact, whose summary is written to scratch space at once if
     several need it. Only order counts, and ranks of members that are not in `by`, add a pass.
@@ -107,18 +109,31 @@ def _cells_with_context(
                 needs=slots.attributes,
             )
         )
-    if own:
-        sources.append(Figure(lambda scope: scope.totals(by, own)))
+    # Orders span cells, so no summary can count them. They alone come from the fact again.
+    sums = [name for name in own if name != "order_count"]
+    if sums:
+        sources.append(Figure(lambda scope: scope.totals(by, sums)))
+    if "order_count" in own:
+        sources.append(Figure(lambda scope: scope.totals(by, ["order_count"])))
     if include_empty and by:
         sources.append(Figure(_all_cells))
 
-    # Orders span cells, so no summary can count them; a cell's own figures then come from the fact.
-    sums = {"net_revenue"} if "order_count" in own else {"net_revenue", *own}
-    scope = Scope(star, by, filters, [*sources, *ranks], sorted(sums))
+    scope = Scope(star, by, filters, [*sources, *ranks], sorted({"net_revenue", *sums}))
     cells = _line_up(scope, [source.compute(scope) for source in sources])
+    return _with_ranks(scope, cells, ranks) if ranks else cells
+
+
+def _with_ranks(scope: Scope, cells: DataFrame, ranks: Sequence[Figure]) -> DataFrame:
+    """Ranks take several shuffles, so other figures than revenue wait and are joined afterwards."""
+    narrow = [*scope.by, "net_revenue"]
+    is_wide = scope.by and len(cells.columns) > len(narrow)
+    cells = materialize(cells, "measure-cells") if is_wide else cells
+    ranked = cells.select(narrow) if is_wide else cells
     for rank in ranks:
-        cells = rank.compute(scope, cells)
-    return cells
+        ranked = rank.compute(scope, ranked)
+    if not is_wide:
+        return ranked
+    return join_on(cells, ranked.drop("net_revenue"), scope.by, null_safe=True)
 
 
 def _all_cells(scope: Scope) -> DataFrame:
@@ -152,9 +167,6 @@ def _with_coarser_figures(cells: DataFrame, part: DataFrame, labels: Sequence[st
     """Add the figures of a part that is grouped by only some of the cells' `labels`, or by none."""
     if not labels:
         return cells.withColumns({name: part.select(name).scalar() for name in part.columns})
-    if CUSTOMER.key in labels:
-        # The other dimensions bound the cells of one customer, so no key is hot.
-        return join_on(cells, part, labels, "left", null_safe=True)
     if not fits_broadcast(part):
         # Spark takes an aggregate to be as large as its input. Stored, its true size decides.
         part = materialize(part, "coarser-figures")

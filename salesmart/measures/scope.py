@@ -5,9 +5,18 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from salesmart.measures.core import cell_totals, roll_up
-from salesmart.model.star import DATE, Filters, Star, apply_filters
+from salesmart.model.star import (
+    CUSTOMER,
+    DATE,
+    DIMENSIONS,
+    Dimension,
+    Filters,
+    Star,
+    apply_filters,
+)
 from salesmart.session import materialize
 
 
@@ -15,12 +24,14 @@ from salesmart.session import materialize
 class Figure:
     """A measure that looks beyond a cell's own lines.
 
-    It `ignores` the slicers on some attributes and `needs` others in the summary.
+    It `ignores` the slicers on some attributes and `needs` others in the summary. If it `spreads`
+    over attributes, it reads the summary once more for their values.
     """
 
     compute: Callable[..., DataFrame]
     ignores: Sequence[str] = ()
     needs: Sequence[str] = ()
+    spreads: bool = False
 
 
 @dataclass(frozen=True)
@@ -51,7 +62,8 @@ class Scope:
             first, last = star.calendar.key_range(self.filters)
             star = star.between(first - first % 100 - 10_000, last)
         cells = cell_totals(star, list(dict.fromkeys(grain)), self.sums)
-        return materialize(cells, "measure-summary") if len(self.figures) > 1 else cells
+        is_shared = len(self.figures) > 1 or any(figure.spreads for figure in self.figures)
+        return materialize(cells, "measure-summary") if is_shared else cells
 
     def by_except(self, attributes: Collection[str]) -> list[str]:
         return [name for name in self.by if name not in attributes]
@@ -73,3 +85,21 @@ class Scope:
         if {*by, *names} <= set(self.summary.columns):
             return self.rows(ignoring).groupBy(*by).agg(*map(roll_up, names))
         return cell_totals(self.sliced(ignoring), by, names)
+
+    def spread(self, figures: DataFrame) -> DataFrame:
+        """Repeat `figures` at every value of the attributes in `by` that they do not depend on."""
+        for dimension in DIMENSIONS:
+            if missing := dimension.among(self.by_except(figures.columns)):
+                values = self._values(dimension, missing).agg(F.collect_set(F.struct(*missing)))
+                repeated = figures.withColumn("_values", values.scalar())
+                figures = repeated.select(*figures.columns, F.inline("_values"))
+        return figures
+
+    def _values(self, dimension: Dimension, attributes: Sequence[str]) -> DataFrame:
+        """The values that a slicer picks, or else those in the sliced dimension and fact."""
+        star, name = self.sliced(), attributes[0]
+        members = star.members(dimension).select(*attributes)
+        if dimension is CUSTOMER and name in star.filters:
+            picked = F.array(*map(F.lit, star.filters[name])).cast(f"array<{members.dtypes[0][1]}>")
+            return star.spark.range(1).select(F.explode(picked).alias(name)).dropna()
+        return members.union(self.rows().select(*attributes))

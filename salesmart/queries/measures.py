@@ -83,7 +83,8 @@ def enterprise_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment's revenue beside that of Enterprise in the same region and industry."""
     measures = ["line_count", "net_revenue", "enterprise_segment_revenue"]
     by = ["region_key", "industry", "segment"]
-    return evaluate(open_star(spark, data_dir), measures, by).drop("line_count")
+    cells = evaluate(open_star(spark, data_dir), measures, by)
+    return cells.where("line_count > 0").drop("line_count")
 
 
 def new_customers_this_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,13 +118,14 @@ def evaluate_measures(
     """Any measures at any grouping, under slicers, as one report user sees them.
 
     The default is an account review: all measures per quarter, rep and customer in the current
-    fiscal year, as seen by the first user with access, from Finance if there is one.
+    fiscal year, as the first manager or rep with access sees it, from Finance if there is one.
     """
     star = open_star(spark, data_dir)
     users = star.tables["report_users"]
     if user_id is None:
-        readers = access_grants(users, star.tables["dim_sales_rep"]).where("access_scope != 'none'")
-        reader = readers.orderBy(F.desc("is_finance"), "access_scope", "user_id").first()
+        grants = access_grants(users, star.tables["dim_sales_rep"])
+        readers = grants.where("access_scope IN ('region', 'own')")
+        reader = readers.orderBy(F.desc("is_finance"), F.desc("access_scope"), "user_id").first()
         user_id = reader and reader.user_id
     filters = {"fiscal_year": [FISCAL_YEAR]} if filters is None else filters
     return evaluate(secure_for_user(star, users, user_id), measures, by, filters)

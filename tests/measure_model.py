@@ -6,6 +6,7 @@ A cell is a dict from attribute to the set of values allowed there.
 from calendar import monthrange
 from datetime import date, timedelta
 from fractions import Fraction
+from itertools import product
 
 from tests.support import read_rows
 
@@ -176,3 +177,16 @@ class MeasureModel:
 
     def cells_with_lines(self, by: list[str], filters: dict) -> set[tuple]:
         return {tuple(line.get(name) for name in by) for line in _passing(self.lines, filters)}
+
+    def cells_with_values(self, names: list[str], by: list[str], filters: dict) -> set[tuple]:
+        """Of all combinations of the attributes' values, those where one of `names` has one."""
+
+        def values(name: str) -> set:
+            rows = self.lines + (self.customers if name in CUSTOMER else [])
+            return set(filters.get(name, [row.get(name) for row in rows]))
+
+        def has_value(cell: tuple) -> bool:
+            found = self.measures({**filters, **{name: {value} for name, value in zip(by, cell)}})
+            return any(found[name] is not None for name in names)
+
+        return set(filter(has_value, product(*map(values, by))))

@@ -10,7 +10,7 @@ from salesmart.queries.measures import evaluate_measures
 from salesmart.reports.rankings import customer_ranking, rep_ranking
 from salesmart.schemas import DIM_CUSTOMER, DIM_SALES_REP, FACT_SALES
 from tests.measure_model import MeasureModel
-from tests.support import bag, frame, same_value, tuples
+from tests.support import bag, frame, read_rows, same_value, tuples
 
 REPORTS = [
     ([], {}),
@@ -49,6 +49,20 @@ def test_all_measures_together_match_their_definitions(odd, model, by, filters):
     assert cells >= model.cells_with_lines(by, filters)
 
 
+@pytest.mark.parametrize(
+    "names, by, filters",
+    [
+        (["enterprise_segment_revenue"], ["year", "segment", "industry"], {}),
+        (["enterprise_segment_revenue"], ["customer_key", "segment"], {"segment": ["SMB"]}),
+        (["new_customers_this_year"], ["year", "signup_year", "category"], {"year": [2023, 2024]}),
+        (["net_revenue_py", "pct_of_total_revenue"], ["year", "quarter", "segment"], {}),
+    ],
+)
+def test_exactly_the_cells_with_a_value_appear(odd, model, names, by, filters):
+    cells = assert_matches_model(model, evaluate(Star(odd), names, by, filters), by, filters)
+    assert cells == model.cells_with_values(names, by, filters)
+
+
 @pytest.mark.parametrize("name", MEASURES)
 def test_each_measure_can_stand_alone(odd, model, name):
     by, filters = ["year", "segment"], {"year": [2024, 2025], "industry": ["Mills", "Rail"]}
@@ -132,6 +146,12 @@ def test_a_slicer_can_be_lifted_but_a_restriction_of_the_star_cannot(spark):
     assert tuples(evaluate(star.slice(smb), measures, ["segment"])) == [("SMB", 1.0, None)]
 
 
+def test_a_replaced_slicer_still_names_the_cell(spark):
+    star, slicer = star_of(spark, [(20240101, 60, 1)]), {"segment": ["SMB"]}
+    report = evaluate(star, ["enterprise_segment_revenue"], ["year", "segment"], slicer)
+    assert tuples(report) == [(2024, "SMB", 60)]
+
+
 def test_reps_without_sales_outrank_negative_revenue(spark):
     star = star_of(spark, [(20240101, 5, 1), (20240101, -5, 2)])
     assert dict(tuples(evaluate(star, ["rep_revenue_rank"], ["rep_name"]))) == {"Ada": 1, "Bo": 3}
@@ -165,11 +185,17 @@ def test_impossible_requests_are_refused(odd, arguments):
 
 
 def test_account_review_holds_all_measures(spark, odd_dir, model):
-    report = evaluate_measures(spark, odd_dir)
+    users = read_rows(odd_dir, "report_users")
+    executive = next(u for u in users if u["user_role"] == "executive" and u["is_finance"])
+    report = evaluate_measures(spark, odd_dir, user_id=executive["user_id"])
     by = report.columns[: -len(MEASURES)]
     assert report.columns == [*by, *MEASURES]
     assert_matches_model(model, report, by, {"fiscal_year": ["FY2025"]})
 
 
+def test_account_review_is_that_of_one_region_by_default(spark, odd_dir):
+    assert evaluate_measures(spark, odd_dir, ("order_count",), ("region_key",)).count() == 1
+
+
 def test_account_review_is_empty_without_users(spark, empty_dir):
     assert evaluate_measures(spark, empty_dir).isEmpty()
