@@ -11,18 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from salesmart.measures import MEASURES, evaluate
 from salesmart.model.calendar import Calendar
 from salesmart.model.security import secure_for_user
-from salesmart.plans import facts, handover
-from salesmart.plans.dashboard import dataset_totals, refresh_dashboard
+from salesmart.model.star import Filters, Star
+from salesmart.plans import facts, handover, held_orders
+from salesmart.plans.dashboard import DATASETS, dataset_totals, refresh_dashboard
 from salesmart.plans.history import backfill_history, repair_stored_history
 from salesmart.plans.load import load_warehouse, merge_exports
 from salesmart.quality.health import warehouse_health
 from salesmart.quality.history import audit_customer_history
 from salesmart.queries.catalog import all_queries
 from salesmart.reports import questions
-from salesmart.schemas import CRM_EXTRACTS, REPORT_USERS
+from salesmart.schemas import CRM_EXTRACTS, FACT_SALES, REPORT_USERS
 from salesmart.session import build_session
 from salesmart.sources.folder import SourceFolder
-from salesmart.sources.warehouse import HISTORY_TABLE, STAR_TABLES, Warehouse
+from salesmart.sources.warehouse import HELD_ORDERS, HISTORY_TABLE, STAR_TABLES, Warehouse
 from salesmart.streaming.orders import stream_export_files
 
 Arguments = argparse.Namespace
@@ -36,6 +37,22 @@ _QUESTIONS = {
 }
 
 
+def _visible_star(warehouse: Warehouse, args: Arguments) -> Star:
+    if not args.as_user:
+        return warehouse.star()
+    table, user_id = args.as_user
+    users = warehouse.spark.read.schema(REPORT_USERS).parquet(table)
+    return secure_for_user(warehouse.star(), users, int(user_id))
+
+
+def _slicers(args: Arguments) -> Filters:
+    return {attribute: values for attribute, *values in args.slicer}
+
+
+def _sliced_star(warehouse: Warehouse, args: Arguments) -> Star:
+    return _visible_star(warehouse, args).slice(_slicers(args))
+
+
 def setup(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Create the tables. On an existing warehouse, empty the star but keep customer history."""
     warehouse.set_up()
@@ -54,6 +71,21 @@ def merge(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return merge_exports(warehouse, args.exports, args.by_header).groupBy("load_action").count()
 
 
+def offer(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge ready-made fact rows, or hold them if any is an orphan; count the lines on hold."""
+    held_orders.merge_or_hold(warehouse, warehouse.spark.read.schema(FACT_SALES).parquet(args.rows))
+    return warehouse.read(HELD_ORDERS).groupBy("reason").count()
+
+
+def release(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Merge the held orders that have become sound, and count the lines still on hold."""
+    if args.extracts:
+        extracts = warehouse.spark.read.schema(CRM_EXTRACTS).parquet(args.extracts)
+        held_orders.add_missing_customers(warehouse, extracts)
+    held_orders.release_held_orders(warehouse)
+    return warehouse.read(HELD_ORDERS).groupBy("reason").count()
+
+
 def watch(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Stage export files as they land."""
     stream_export_files(warehouse, args.exports, args.every).awaitTermination()
@@ -103,25 +135,27 @@ def export_csv(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def refresh(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Rebuild the dashboard's datasets."""
-    refresh_dashboard(warehouse, warehouse.star())
-    return dataset_totals(warehouse)
+    """Rebuild the dashboard's datasets, or an edition of them for a user or slicers."""
+    if (args.as_user or args.slicer) and not args.edition:
+        raise SystemExit("name an --edition, so that the full datasets are not replaced")
+    prefix = f"{args.edition}_" if args.edition else ""
+    refresh_dashboard(warehouse, _sliced_star(warehouse, args), prefix)
+    return dataset_totals(warehouse, prefix)
+
+
+def dataset(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Compute one of the dashboard's datasets, under slicers and a user's access rights."""
+    return DATASETS[args.name](_sliced_star(warehouse, args))
 
 
 def ask(warehouse: Warehouse, args: Arguments) -> DataFrame:
-    """Answer one of the standing business questions."""
-    return _QUESTIONS[args.question](warehouse.star(), args)
+    """Answer one of the standing business questions, under slicers and a user's access rights."""
+    return _QUESTIONS[args.question](_sliced_star(warehouse, args), args)
 
 
 def measures(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Evaluate measures at any grouping, under slicers and a user's access rights."""
-    star = warehouse.star()
-    if args.as_user:
-        table, user_id = args.as_user
-        users = warehouse.spark.read.schema(REPORT_USERS).parquet(table)
-        star = secure_for_user(star, users, int(user_id))
-    filters = {attribute: values for attribute, *values in args.slicer}
-    report = evaluate(star, args.names, args.by, filters)
+    report = evaluate(_visible_star(warehouse, args), args.names, args.by, _slicers(args))
     return report.orderBy(*args.by) if args.by else report
 
 
@@ -143,7 +177,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--show", type=int, default=40, help="rows to print otherwise")
         return options
 
-    def job(function, reads_exports: bool = False) -> argparse.ArgumentParser:
+    def job(function) -> argparse.ArgumentParser:
         options = command(function.__name__.replace("_", "-"), function.__doc__)
         options.set_defaults(job=function)
         options.add_argument("warehouse", help="root folder of the warehouse")
@@ -151,24 +185,40 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--first-day", type=date.fromisoformat, default=Calendar.start)
         options.add_argument("--last-day", type=date.fromisoformat, default=Calendar.end)
         options.add_argument("--fiscal-start", type=int, default=Calendar.fiscal_start_month)
-        if reads_exports:
-            options.add_argument("exports", help="folder of CSV order exports")
-            options.add_argument("--by-header", action="store_true", help="match columns by name")
+        return options
+
+    def export_job(function, by_header: bool) -> argparse.ArgumentParser:
+        options = job(function)
+        options.add_argument("exports", help="folder of CSV order exports")
+        switch = argparse.BooleanOptionalAction
+        options.add_argument("--by-header", action=switch, default=by_header, help="match by name")
+        return options
+
+    def report(function) -> argparse.ArgumentParser:
+        options = job(function)
+        options.add_argument(
+            "--slicer", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
+        )
+        options.add_argument("--as-user", nargs=2, metavar=("USERS_TABLE", "USER_ID"))
         return options
 
     options = command("query", "Run a ready-made query on a folder of source tables.")
     options.add_argument("name", choices=all_queries(), metavar="name")
     options.add_argument("data_dir")
 
-    for function in (setup, audit, repair, compact, restate, refresh):
+    for function in (setup, audit, repair, compact, restate):
         job(function)
     for function in (import_csv, export_csv):
         job(function).add_argument("folder", help="one CSV file or folder per table")
-    job(merge, reads_exports=True)
+    export_job(merge, by_header=True)
+    job(offer).add_argument("rows", help="Parquet table of fact rows")
+    job(release).add_argument("--extracts", help="Parquet table from which to add customers first")
+    report(refresh).add_argument("--edition", help="prefix for the names of the stored datasets")
+    report(dataset).add_argument("name", choices=DATASETS)
     job(sql).add_argument("statement")
     job(backfill).add_argument("extracts", help="Parquet table of dated customer rows")
 
-    options = job(load, reads_exports=True)
+    options = export_job(load, by_header=False)
     options.add_argument("dimensions", help="folder with the four dim_<name>.parquet tables")
     options.add_argument("--date", type=date.fromisoformat, required=True)
     options.add_argument("--sequence", type=int, default=1, help="which load of that date")
@@ -177,18 +227,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("exports", help="folder in which CSV order exports land")
     options.add_argument("--every", help="polling interval; without one, catch up and stop")
 
-    options = job(ask)
+    options = report(ask)
     options.add_argument("question", choices=_QUESTIONS)
     options.add_argument("--fiscal-year", help="by default the calendar's last")
     options.add_argument("--top", type=int, default=10)
 
-    options = job(measures)
+    options = report(measures)
     options.add_argument("names", nargs="+", choices=MEASURES, metavar="measure")
     options.add_argument("--by", nargs="+", default=[], metavar="ATTRIBUTE")
-    options.add_argument(
-        "--slicer", nargs="+", action="append", default=[], metavar=("ATTRIBUTE", "VALUE")
-    )
-    options.add_argument("--as-user", nargs=2, metavar=("USERS_TABLE", "USER_ID"))
     return parser
 
 

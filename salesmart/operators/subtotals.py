@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.money import total
@@ -22,6 +22,11 @@ def all_subsets(labels: Sequence[str]) -> Levels:
     return [subset for size in range(len(labels), -1, -1) for subset in combinations(labels, size)]
 
 
+def is_grouped_by(label: str, labels: Sequence[str]) -> Column:
+    """Whether a row of `subtotals` over `labels` is for one value of `label`, not for all."""
+    return F.getbit("all_mask", F.lit(len(labels) - 1 - labels.index(label))) == 0
+
+
 def subtotals(
     lines: DataFrame, levels: Levels, sums: Mapping[str, str], orders: HotKeys | None = None
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Refresh of the stored datasets that the dashboard's three pages read."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from salesmart.model.summary import monthly_summary
 from salesmart.operators.relational import stack_results
 from salesmart.reports import dashboard, questions
 from salesmart.session import run_together
+from salesmart.sources.tables import Draft
 from salesmart.sources.warehouse import Warehouse
 
 # Datasets that only add up amounts by month, product and region.
@@ -28,25 +31,27 @@ _ORDER_DATASETS = {
 DATASETS = {**_ADDITIVE_DATASETS, **_ORDER_DATASETS}
 
 
-def refresh_dashboard(warehouse: Warehouse, star: Star) -> None:
+def refresh_dashboard(warehouse: Warehouse, star: Star, prefix: str = "") -> None:
     """Rebuild all datasets from `star`, and replace the previous ones once all are written.
 
-    The additive datasets share one pass over the fact.
+    `star` may be sliced, or secured for a user. Such an edition is stored beside the others if it
+    has a `prefix` for its table names. Each of the two kinds of dataset takes one pass of the fact.
     """
 
-    def stage(datasets: dict, source: Star) -> list:
-        return warehouse.stage_all({name: build(source) for name, build in datasets.items()})
+    def stage(datasets: Mapping[str, DataFrame]) -> list[Draft]:
+        return warehouse.stage_all({prefix + name: rows for name, rows in datasets.items()})
+
+    def stage_additive() -> list[Draft]:
+        summary = monthly_summary(star, "product_key", "region_key")
+        return stage({name: build(summary) for name, build in _ADDITIVE_DATASETS.items()})
 
     counted, added = run_together(
-        warehouse.spark,
-        lambda: stage(_ORDER_DATASETS, star),
-        lambda: stage(_ADDITIVE_DATASETS, monthly_summary(star, "product_key", "region_key")),
+        warehouse.spark, lambda: stage(dashboard.order_datasets(star)), stage_additive
     )
-    for draft in [*counted, *added]:
-        draft.replace_table()
+    warehouse.publish([*counted, *added])
 
 
-def dataset_totals(warehouse: Warehouse) -> DataFrame:
+def dataset_totals(warehouse: Warehouse, prefix: str = "") -> DataFrame:
     """Each stored dataset's rows and revenue; subtotal rows add nothing to the revenue."""
 
     def totals(rows: DataFrame) -> DataFrame:
@@ -57,4 +62,5 @@ def dataset_totals(warehouse: Warehouse) -> DataFrame:
             F.count("*").alias("row_count"), or_zero(total(revenue)).alias("revenue_total")
         )
 
-    return stack_results({name: totals(warehouse.read(name)) for name in DATASETS}, "dataset")
+    stored = {name: totals(warehouse.read(prefix + name)) for name in DATASETS}
+    return stack_results(stored, "dataset")

@@ -17,6 +17,8 @@ from salesmart.sources.tables import Draft
 from salesmart.sources.warehouse import Warehouse
 from salesmart.transforms.facts import restated_lines
 
+MERGE_LOG = "audit_fact_merges"
+
 
 def orphan_counts(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """The numbers of fact rows with an unknown customer and with an unknown product."""
@@ -45,9 +47,8 @@ def publish_sound_months(warehouse: Warehouse, star: Star) -> DataFrame:
     """
     is_sound = F.expr("orphaned_customer_rows + orphaned_product_rows = 0")
     status = F.when(is_sound, "published").otherwise("failed")
-    loads = warehouse.replace(
-        "audit_monthly_loads", monthly_orphan_counts(star).withColumn("status", status)
-    )
+    counts = monthly_orphan_counts(star).drop("orphaned_rows")
+    loads = warehouse.replace("audit_monthly_loads", counts.withColumn("status", status))
     lines = star.lines().withColumn("month_key", month_key())
     sound = lookup_join(lines, loads.where(is_sound).select("month_key"), "month_key", "left_semi")
     fact = warehouse.table("fact_sales")
@@ -71,14 +72,32 @@ def replace_orders(
     fact.stage(others.unionByName(rows)).replace_partitions(months, **marks)
 
 
+def check_batch(warehouse: Warehouse, batch: DataFrame) -> None:
+    """Raise if the stored star lacks a customer or product of `batch`, after storing the counts.
+
+    `audit_fact_merges` gains the batch's months under the next `merge_no`, and `audit_fact_orphans`
+    holds its totals.
+    """
+    log = warehouse.table(MERGE_LOG)
+    months = monthly_orphan_counts(warehouse.star().with_tables(fact_sales=batch))
+    logged = log.stage(months.withColumn("merge_no", F.lit(log.current().number + 1)))
+    logged.append()
+    issues = {f"orphaned_{name}_key": f"orphaned_{name}_rows" for name in ("customer", "product")}
+    totals = logged.read().agg(*[or_zero(F.sum(rows)).alias(key) for key, rows in issues.items()])
+    counts = totals.unpivot([], list(issues), "issue", "row_count")
+    fail_on(warehouse.replace("audit_fact_orphans", counts))
+
+
 def upsert_orders(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Add the batch's new orders to the stored fact, and replace those that it restates.
 
-    An order is replaced whole, also when it moves to another month. Returns each of the batch's
+    An order is replaced whole, also when it moves to another month. A batch with an unknown
+    customer or product raises `IntegrityError` and changes no row. Returns each of the batch's
     orders with its `load_action`: 'replaced' or 'inserted'.
     """
     fact = warehouse.table("fact_sales")
     batch = materialize(batch, "fact-batch")
+    check_batch(warehouse, batch)
     stored = restated_lines(fact.read(), batch).select("order_id", "date_key")
     restated = materialize(stored.distinct(), "restated-orders")
     replace_orders(warehouse, restated, fact.layout.partitions_of(restated), batch)

@@ -43,8 +43,7 @@ def load_star_csv(warehouse: Warehouse, folder: str, names: Sequence[str] = STAR
         fail_on(nulls.selectExpr(f"'missing {name}.' || column_name", "null_count"))
         return draft
 
-    for draft in run_together(warehouse.spark, *[partial(stage, name) for name in names]):
-        draft.replace_table()
+    warehouse.publish(run_together(warehouse.spark, *[partial(stage, name) for name in names]))
 
 
 def star_control_totals(warehouse: Warehouse) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that update the stored customer history.
 
-Loads read and rewrite only the partition of current versions. The versions that they close are
+Loads read and rewrite only the partitions of current versions. The versions that they close are
 appended to their year, so a load costs the same however long history has grown.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesmart.quality.integrity import check_primary_key, fail_on
 from salesmart.session import materialize, run_together
-from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR, Warehouse
+from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_PARTITIONS, REJECTED_EXTRACTS, Warehouse
 from salesmart.transforms.history import (
     ChangeRule,
     incoming_batch,
@@ -22,7 +22,6 @@ from salesmart.transforms.history import (
 )
 from salesmart.transforms.history_repair import repair_history
 
-REJECTED_EXTRACTS = "stg_customer_rejects"
 HISTORY_REPAIRS = "audit_history_repairs"
 
 
@@ -41,19 +40,23 @@ def update_history(
     history = warehouse.table(HISTORY_TABLE)
     history.create_if_missing()
     batch = materialize(incoming_batch(customers), "customer-batch")
-    current, last_key = history.read([OPEN_YEAR]), last_surrogate_key(history.read())
+    current, last_key = history.read(OPEN_PARTITIONS), last_surrogate_key(history.read())
     draft, _ = run_together(
         warehouse.spark,
         lambda: history.stage(scd2_apply(current, batch, as_of, rule, last_key)),
         lambda: fail_on(check_primary_key(batch, "customer_key")),
     )
-    draft.replace_partitions([OPEN_YEAR], **marks)
+    draft.replace_partitions(OPEN_PARTITIONS, **marks)
 
 
 def keep_rejects(warehouse: Warehouse, rejected: DataFrame) -> None:
     """Add to the side table those rejected extract rows that it does not hold yet."""
     table = warehouse.table(REJECTED_EXTRACTS)
-    table.append(rejected.subtract(table.read()) if table.exists() else rejected)
+    if table.exists():
+        rejected = materialize(rejected, "rejected-extracts")
+        rejected = rejected.subtract(table.read(table.layout.partitions_of(rejected)))
+    table.append(rejected)
+    table.merge_recent_writes()
 
 
 def backfill_history(
@@ -75,13 +78,13 @@ def backfill_history(
 
     is_pending = F.col("extract_date").between(pending[0], pending[-1])
     accepted, rejected = screen_extracts(extracts.where(is_pending))
-    current, last_key = history.read([OPEN_YEAR]), last_surrogate_key(history.read())
+    current, last_key = history.read(OPEN_PARTITIONS), last_surrogate_key(history.read())
     draft, _ = run_together(
         warehouse.spark,
         lambda: history.stage(scd2_backfill(current, accepted, rule, last_key)),
         lambda: keep_rejects(warehouse, rejected),
     )
-    draft.replace_partitions([OPEN_YEAR], extracts=[str(day) for day in [*applied, *pending]])
+    draft.replace_partitions(OPEN_PARTITIONS, extracts=[str(day) for day in [*applied, *pending]])
     return pending
 
 

@@ -56,8 +56,7 @@ class Load:
 
     def publish(self, drafts: list[Draft]) -> None:
         """Make prepared tables visible, and record them as finished."""
-        for draft in drafts:
-            draft.replace_table(load=self.id)
+        self.warehouse.publish(drafts, load=self.id)
 
     def run(self, raw: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Refresh the cleaned orders, history and the fact from staged rows."""
@@ -74,8 +73,8 @@ def load_warehouse(
 ) -> None:
     """Load the export files and the four `dimensions`, or resume that load.
 
-    The calendar, the dimensions and the fact are published together at the end, so a fact that
-    fails its check leaves the old star as it was.
+    The calendar, the dimensions and the fact become the star in one last step, so a load that
+    stops or fails its check leaves the old star as it was.
     """
     load = Load(warehouse, load_date, sequence)
     if load.has_finished("fact_sales"):
@@ -98,13 +97,15 @@ def load_warehouse(
     load.publish([*staged, *fact])
 
 
-def merge_exports(warehouse: Warehouse, export_folder: str, by_header: bool = False) -> DataFrame:
+def merge_exports(warehouse: Warehouse, export_folder: str, by_header: bool = True) -> DataFrame:
     """An incremental load: stage the export files, then upsert their orders into the fact.
 
-    Returns each of those orders with its `load_action`.
+    Files are read by their own headers unless told otherwise, since some swap or omit columns.
+    Returns each of their orders with its `load_action`.
     """
     # Staging no longer holds the rows of any full load, so a stopped one must stage them again.
     stage_exports(warehouse, export_folder, by_header, load=None)
     refresh_clean_orders(warehouse, warehouse.read("stg_orders_raw"), load=None)
-    inputs = map(warehouse.read, ["stg_orders_clean", "dim_customer", "dim_product"])
-    return upsert_orders(warehouse, build_fact_sales(*inputs))
+    clean, stored = warehouse.read("stg_orders_clean"), warehouse.star().tables
+    batch = build_fact_sales(clean, stored["dim_customer"], stored["dim_product"])
+    return upsert_orders(warehouse, batch)

@@ -7,27 +7,42 @@ from salesmart.model.star import DIMENSIONS, Star
 from salesmart.operators.relational import stack_results, union_all
 from salesmart.quality import integrity
 from salesmart.quality.history import audit_customer_history
-from salesmart.schemas import FACT_SALES
+from salesmart.schemas import FACT_SALES, required_columns
 
 
 def _findings(rows: DataFrame, issue: Column | str, occurrences: Column | str) -> DataFrame:
     return rows.select(issue, occurrences).toDF("issue", "occurrences")
 
 
+def _damaged_lines(star: Star) -> DataFrame:
+    """Orphans, missing values and wrong amounts, all counted in one scan.
+
+    A line gives one entry per key and one per rule that it breaks; known keys then drop out.
+    """
+
+    def entry(issue: str, key: Column) -> Column:
+        return F.struct(F.lit(issue).alias("issue"), key.cast("long").alias("key"))
+
+    rules = {f"missing_{name}": F.isnull(name) for name in required_columns(FACT_SALES)}
+    for name, expected in integrity.expected_amounts().items():
+        rules[f"wrong_{name}_amount"] = F.col(f"{name}_amount") != expected
+    keys = {f"orphaned_{dim.key}": dim for dim in DIMENSIONS}
+    entries = [entry(issue, F.col(dim.key)) for issue, dim in keys.items()]
+    entries += [F.when(broken, entry(issue, F.lit(None))) for issue, broken in rules.items()]
+    listed = star.lines().select(F.inline(F.array(*entries))).where("issue IS NOT NULL")
+    known = {issue: star.members(dim).select(dim.key).toDF("key") for issue, dim in keys.items()}
+    counts = listed.groupBy("issue", "key").count()
+    damage = counts.join(stack_results(known, "issue"), ["issue", "key"], "left_anti")
+    return _findings(damage, "issue", "count")
+
+
 def warehouse_health(star: Star, history: DataFrame) -> DataFrame:
     """The `occurrences` of each `issue` per table. A sound warehouse gives no rows.
 
-    The checks that it is made of list the keys and rows behind each number.
+    `quality.integrity` and `quality.history` list the keys and rows behind each number.
     """
-    fact = star.lines()
-    missing = F.format_string("missing_%s", "column_name")
-    wrong = F.format_string("wrong_%s_amount", "broken_rule")
-    in_fact = [
-        _findings(integrity.referential_integrity(star, DIMENSIONS), "issue", "row_count"),
-        _findings(integrity.check_not_null(fact, FACT_SALES), missing, "null_count"),
-        _findings(integrity.check_grain(fact), F.lit("repeated_order_id"), "row_count"),
-        _findings(integrity.audit_fact_amounts(fact), wrong, F.lit(1)),
-    ]
+    repeats = integrity.check_grain(star.lines())
+    in_fact = [_damaged_lines(star), _findings(repeats, F.lit("repeated_order_id"), "row_count")]
     in_history = _findings(audit_customer_history(history), "issue", "occurrences")
     tables = {"fact_sales": union_all(in_fact), "dim_customer_scd2": in_history}
     return (

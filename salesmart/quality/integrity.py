@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructType
 
 from salesmart.functions.dates import month_key
 from salesmart.functions.money import extended_price, or_zero, total
 from salesmart.model.star import CUSTOMER, DIMENSIONS, PRODUCT, Dimension, Star
-from salesmart.operators.joins import lookup_join
 from salesmart.operators.relational import stack_results, with_every_label
 from salesmart.operators.skew import HotKeys, flag_repeats
 from salesmart.schemas import required_columns
@@ -63,17 +62,26 @@ def referential_integrity(
     return issues.agg(or_zero(F.sum("row_count")).alias("row_count"))
 
 
-def monthly_orphan_counts(star: Star) -> DataFrame:
-    """Per `month_key`, the number of fact rows and of those without a customer or a product."""
+def flag_orphans(star: Star, *attributes: str) -> DataFrame:
+    """The lines with `lacks_customer`, `lacks_product` and `attributes` of those two dimensions."""
     lines = star.lines()
     for dimension in GATED_DIMENSIONS:
-        key = dimension.key
-        found = star.members(dimension).select(key, F.lit(True).alias(f"has_{key}"))
-        lines = lookup_join(lines, found, key, "left")
-    return lines.groupBy(month_key().alias("month_key")).agg(
+        flag = dimension.table.replace("dim_", "lacks_")
+        members = star.members(dimension).select(dimension.key, *dimension.among(attributes))
+        lines = star.look_up(lines, members.withColumn(flag, F.lit(False)), dimension.key, "left")
+        lines = lines.withColumn(flag, F.isnull(flag))
+    return lines
+
+
+def monthly_orphan_counts(star: Star) -> DataFrame:
+    """Per `month_key`, the number of fact rows and of those without a customer or a product."""
+    customer, product = F.col("lacks_customer"), F.col("lacks_product")
+    months = flag_orphans(star).groupBy(month_key().alias("month_key"))
+    return months.agg(
         F.count("*").alias("row_count"),
-        F.count_if(F.col("has_customer_key").isNull()).alias("orphaned_customer_rows"),
-        F.count_if(F.col("has_product_key").isNull()).alias("orphaned_product_rows"),
+        F.count_if(customer).alias("orphaned_customer_rows"),
+        F.count_if(product).alias("orphaned_product_rows"),
+        F.count_if(customer | product).alias("orphaned_rows"),
     )
 
 
@@ -122,15 +130,20 @@ def check_grain(
     )
 
 
+def expected_amounts() -> dict[str, Column]:
+    """What a line's gross and net amounts should be, given its other values."""
+    return {
+        "gross": extended_price(),
+        "net": (F.col("gross_amount") - F.col("discount_amount")).cast(DecimalType(38, 2)),
+    }
+
+
 def audit_fact_amounts(fact: DataFrame) -> DataFrame:
     """One row per line and broken rule: gross is quantity times price, net is gross less discount.
 
     A rule is tested only where all its values are present.
     """
-    expected = {
-        "gross": extended_price(),
-        "net": (F.col("gross_amount") - F.col("discount_amount")).cast(DecimalType(38, 2)),
-    }
+    expected = expected_amounts()
     findings = [
         F.struct(
             F.lit(rule).alias("broken_rule"),

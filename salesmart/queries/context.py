@@ -1,10 +1,12 @@
 """The reporting period and the inputs that the ready-made queries share."""
 
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.model.star import Star
+from salesmart.model.security import secure_for_user
+from salesmart.model.star import Filters, Star
 from salesmart.session import materialize, scratch_folder
 from salesmart.sources.exports import land_files
 from salesmart.sources.folder import SourceFolder
@@ -14,15 +16,31 @@ from salesmart.transforms.staging import clean_orders
 
 LOAD_DATE = date(2026, 1, 1)
 FISCAL_YEAR = "FY2025"
+# The dashboard opens on this fiscal year's weekday sales of three categories to larger customers.
+DASHBOARD_SLICERS = {
+    "fiscal_year": [FISCAL_YEAR],
+    "is_weekend": [False],
+    "segment": ["Enterprise", "Mid-Market"],
+    "category": ["Field Sensors", "Routing Software", "Care Plans"],
+}
 
 
-def open_star(spark: SparkSession, data_dir: str) -> Star:
-    """The star over the source tables, read where they lie."""
-    return Star(SourceFolder(spark, data_dir))
+def open_star(
+    spark: SparkSession, data_dir: str, user_id: int | None = None, slicers: Filters | None = None
+) -> Star:
+    """The star over the source tables, read where they lie.
 
+    The queries that take a `view` pass it on to here: a report user, slicers or both.
+    """
+    star = Star(SourceFolder(spark, data_dir))
+    if user_id is not None:
+        star = secure_for_user(star, star.tables["report_users"], user_id)
+    return star.slice(slicers or {})
 
-def empty_warehouse(spark: SparkSession, namespace: str | None = None) -> Warehouse:
-    """A new warehouse in shared scratch space."""
+
+def empty_warehouse(spark: SparkSession, for_sql: bool = False) -> Warehouse:
+    """A new warehouse in shared scratch space, with a new namespace if it is `for_sql`."""
+    namespace = f"sales_{uuid.uuid4().hex[:12]}" if for_sql else None
     return Warehouse(spark, scratch_folder(spark, "warehouse"), namespace=namespace)
 
 

@@ -4,50 +4,56 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.model.star import DIMENSIONS
 from salesmart.plans import dashboard as refresh
-from salesmart.queries.context import FISCAL_YEAR, empty_warehouse, open_star
-from salesmart.reports import customers, dashboard
+from salesmart.queries.context import DASHBOARD_SLICERS, empty_warehouse, open_star
+from salesmart.reports import access, customers, dashboard
 
 
-def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_dashboard(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Store all eight dashboard datasets, and return each one's rows and revenue."""
     warehouse = empty_warehouse(spark)
-    refresh.refresh_dashboard(warehouse, open_star(spark, data_dir))
+    refresh.refresh_dashboard(warehouse, open_star(spark, data_dir, **view))
     return refresh.dataset_totals(warehouse)
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's dashboard under the report's slicers, their row security and their masking."""
+    star = open_star(spark, data_dir)
+    return access.serve_dashboard(star, star.tables["report_users"], DASHBOARD_SLICERS)
+
+
+def executive_kpis(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """The headline figures of the executive overview."""
-    return dashboard.executive_kpis(open_star(spark, data_dir))
+    return dashboard.executive_kpis(open_star(spark, data_dir, **view))
 
 
-def revenue_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_distribution(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """How revenue is shared among products and categories."""
-    return dashboard.revenue_distribution(open_star(spark, data_dir))
+    return dashboard.revenue_distribution(open_star(spark, data_dir, **view))
 
 
-def revenue_vs_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_vs_margin(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Revenue, margin and margin rate per country."""
-    return dashboard.revenue_vs_margin(open_star(spark, data_dir))
+    return dashboard.revenue_vs_margin(open_star(spark, data_dir, **view))
 
 
-def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """The five products with the highest revenue."""
-    return dashboard.top_products(open_star(spark, data_dir))
+    return dashboard.top_products(open_star(spark, data_dir, **view))
 
 
-def geography_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+def geography_drilldown(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Revenue from the world down to each state."""
-    return dashboard.geography_drilldown(open_star(spark, data_dir))
+    return dashboard.geography_drilldown(open_star(spark, data_dir, **view))
 
 
-def product_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_matrix(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Core measures from the whole range down to each product."""
-    return dashboard.product_matrix(open_star(spark, data_dir))
+    return dashboard.product_matrix(open_star(spark, data_dir, **view))
 
 
-def sales_rep_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_rep_overview(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Revenue, margin and orders of every rep."""
-    return dashboard.sales_rep_overview(open_star(spark, data_dir))
+    return dashboard.sales_rep_overview(open_star(spark, data_dir, **view))
 
 
 def revenue_by_region_role(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,13 +84,7 @@ def signup_cohort_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def slice_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """This fiscal year's weekday sales of three categories to the larger customers."""
-    slicers = {
-        "fiscal_year": [FISCAL_YEAR],
-        "is_weekend": [False],
-        "segment": ["Enterprise", "Mid-Market"],
-        "category": ["Field Sensors", "Routing Software", "Care Plans"],
-    }
-    return open_star(spark, data_dir).slice(slicers).lines()
+    return open_star(spark, data_dir, slicers=DASHBOARD_SLICERS).lines()
 
 
 def join_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

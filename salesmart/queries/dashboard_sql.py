@@ -1,7 +1,7 @@
 """Expected contents of the dashboard's datasets, in DuckDB's SQL."""
 
 from salesmart.queries.questions_sql import MONTHLY_REVENUE_TREND
-from salesmart.queries.shared_sql import CALENDAR, MARGIN, NET, fraction, minus, total
+from salesmart.queries.shared_sql import CALENDAR, GRANTS, MARGIN, NET, fraction, minus, total
 
 _ORDERS = "count(DISTINCT order_id)"
 
@@ -139,6 +139,31 @@ WHERE fiscal_year = 'FY2025' AND NOT is_weekend AND segment IN ('Enterprise', 'M
     AND category IN ('Field Sensors', 'Routing Software', 'Care Plans')
 """
 
+SERVE_DASHBOARD = f"""
+WITH {GRANTS},
+seen AS (
+    SELECT user_id, is_finance, f.*,
+        unnest(['total', 'month', 'country', 'category', 'product', 'rep']) AS visual,
+        unnest([NULL, CAST(date_key // 100 AS VARCHAR), country, category,
+            CAST(product_key AS VARCHAR), CAST(f.sales_rep_key AS VARCHAR)]) AS label
+    FROM ({SLICE_STAR}) AS f JOIN dim_customer AS c USING (customer_key)
+        JOIN dim_product USING (product_key) LEFT JOIN dim_region r ON r.region_key = f.region_key
+        JOIN grants AS g ON user_role IN ('engineer', 'bi_developer', 'executive')
+            OR g.sales_rep_key = f.sales_rep_key
+            OR g.region_key = f.region_key AND g.region_key = c.region_key),
+figures AS (
+    SELECT user_id, is_finance, visual, label, count(DISTINCT order_id) AS order_count,
+        {total("gross_amount")} AS gross_revenue, {NET} AS net_revenue,
+        {total("discount_amount")} AS total_discount, {MARGIN} AS gross_margin,
+        {fraction(MARGIN, NET)} AS gross_margin_pct,
+        {fraction(NET, "count(DISTINCT order_id)")} AS average_order_value,
+        rank() OVER (PARTITION BY user_id, visual ORDER BY coalesce({NET}, 0) DESC) AS revenue_rank
+    FROM seen GROUP BY 1, 2, 3, 4)
+SELECT * EXCLUDE (is_finance) FROM figures WHERE is_finance
+UNION ALL BY NAME
+SELECT user_id, visual, label, order_count, gross_revenue FROM figures WHERE is_finance IS NOT TRUE
+"""
+
 JOIN_DIMENSIONS = f"""
 WITH {CALENDAR}
 SELECT order_id, full_date, fiscal_year, customer_name, segment, c.region_key customer_region_key,

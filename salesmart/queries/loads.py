@@ -1,16 +1,15 @@
 """Setting up the warehouse and building its fact and dimensions."""
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import month_key
 from salesmart.functions.money import or_zero, total
 from salesmart.measures.core import aggregate
 from salesmart.operators.joins import lookup_join
-from salesmart.operators.relational import stack_results
+from salesmart.operators.relational import stack_results, union_all
 from salesmart.plans import facts as fact_jobs
-from salesmart.plans import load
+from salesmart.plans import held_orders, load
 from salesmart.queries.context import (
     LOAD_DATE,
     empty_warehouse,
@@ -20,12 +19,27 @@ from salesmart.queries.context import (
     warehouse_holding,
 )
 from salesmart.schemas import MONEY, MONEY_TOTAL, SOURCE_FILE
-from salesmart.session import run_together
+from salesmart.session import materialize, run_together
 from salesmart.sources.folder import SourceFolder
-from salesmart.sources.warehouse import HISTORY_TABLE, REBUILDABLE_TABLES, Warehouse
+from salesmart.sources.warehouse import (
+    HELD_ORDERS,
+    HISTORY_TABLE,
+    REBUILDABLE_TABLES,
+    STAR_TABLES,
+    Warehouse,
+)
 from salesmart.transforms import facts, products
 from salesmart.transforms.staging import clean_orders
 
+_SALES_BY_CONTINENT = """
+SELECT month_key, continent, count(*) AS line_count, count(full_date) AS calendar_lines,
+    CAST(sum(net_amount) AS DECIMAL(28, 2)) AS net_revenue
+FROM {sales}.fact_sales
+    LEFT JOIN {sales}.dim_region USING (region_key)
+    LEFT JOIN {sales}.dim_date USING (date_key)
+GROUP BY month_key, continent
+"""
+
 
 def _net_total(rows: DataFrame) -> Column:
     """The sum of a table's typed net amounts; null for a table that has none."""
@@ -48,7 +62,7 @@ def _stored_months(warehouse: Warehouse) -> DataFrame:
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse, fill it and set it up again: only customer history keeps its rows."""
     sources = SourceFolder(spark, data_dir)
-    warehouse = empty_warehouse(spark, namespace=f"sales_{uuid.uuid4().hex[:12]}")
+    warehouse = empty_warehouse(spark, for_sql=True)
     warehouse.set_up()
     tables = {name: sources[name] for name in sources.keys() & {*REBUILDABLE_TABLES, HISTORY_TABLE}}
     tables["stg_orders_raw"] = tables["stg_orders_raw"].select("*", f"_metadata.{SOURCE_FILE}")
@@ -126,7 +140,7 @@ def upsert_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = SourceFolder(spark, data_dir)
     warehouse, batch = run_together(
         spark,
-        lambda: warehouse_holding(spark, sources, "fact_sales"),
+        lambda: warehouse_holding(spark, sources, "fact_sales", "dim_customer", "dim_product"),
         lambda: new_fact_rows(sources),
     )
     actions = fact_jobs.upsert_orders(warehouse, batch)
@@ -147,6 +161,62 @@ def merge_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_months(warehouse)
 
 
+def release_held_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the whole fact to the orphan gate, then release held orders as customers become known.
+
+    The second load takes the sound orders, and the third those whose customers the extracts bring.
+    The result says, per load and month, what was offered, stored and still held.
+    """
+    sources = SourceFolder(spark, data_dir)
+    warehouse = warehouse_holding(spark, sources, "dim_customer", "dim_product")
+
+    def state() -> DataFrame:
+        stored = warehouse.read("fact_sales").selectExpr("date_key", "1L stored_rows")
+        held = warehouse.read(HELD_ORDERS).selectExpr("date_key", "1L held_rows", "net_amount")
+        return union_all([stored, held]).withColumn("month_key", month_key())
+
+    is_sound = held_orders.merge_or_hold(warehouse, sources["fact_sales"])
+    states = {1: state()}
+    held_orders.release_held_orders(warehouse)
+    states[2] = state()
+    held_orders.add_missing_customers(warehouse, sources["crm_extracts"])
+    held_orders.release_held_orders(warehouse)
+    states[3] = state()
+
+    names = {"merge_no": "load_no", "row_count": "offered_rows"}
+    offers = warehouse.read(fact_jobs.MERGE_LOG).withColumnsRenamed(names)
+    status = F.when((F.col("load_no") > 1) | F.lit(is_sound), "published").otherwise("failed")
+    counts = ["offered_rows", "orphaned_rows", "stored_rows", "held_rows"]
+    return (
+        union_all([stack_results(states, "load_no"), offers])
+        .groupBy("load_no", "month_key", status.alias("status"))
+        .agg(
+            *[or_zero(F.sum(name)).alias(name) for name in counts],
+            or_zero(total("net_amount")).alias("held_revenue"),
+        )
+    )
+
+
+def serve_sql_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, merge and restate one warehouse, and query it by table name after each of the three."""
+    sources, warehouse = SourceFolder(spark, data_dir), empty_warehouse(spark, for_sql=True)
+
+    def figures() -> DataFrame:
+        statement = _SALES_BY_CONTINENT.format(sales=warehouse.namespace.name)
+        return materialize(spark.sql(statement), "sales-by-continent")
+
+    tables = {name: sources[name] for name in STAR_TABLES}
+    tables["dim_date"] = warehouse.calendar.days(spark)
+    _, batch = run_together(
+        spark, lambda: warehouse.replace_all(tables), lambda: new_fact_rows(sources)
+    )
+    loaded = figures()
+    fact_jobs.upsert_orders(warehouse, batch)
+    merged = figures()
+    fact_jobs.restate_regions(warehouse, warehouse.read("dim_customer"))
+    return stack_results({1: loaded, 2: merged, 3: figures()}, "load_no")
+
+
 def restate_fact_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move stored lines to their customer's current region, and report what shifted."""
     sources = SourceFolder(spark, data_dir)

@@ -4,10 +4,12 @@ from salesmart.queries.shared_sql import (
     BUILT_FACT,
     CALENDAR,
     EXTENDED_PRICE,
+    MAPPED_RECORDS,
     MERGED_HISTORY,
     MONTH_KEY,
     NET,
     STAGED_RECORDS,
+    total,
 )
 
 # Each table, rows of its shape, and how many of its leading columns are required.
@@ -73,7 +75,7 @@ _MONTH_FIGURES = f"""{MONTH_KEY} AS month_key, count(*) AS row_count,
 WRITE_PARTITIONED_FACT = f"SELECT {_MONTH_FIGURES} FROM fact_sales GROUP BY ALL"
 
 MERGE_EXPORT_FILES = f"""
-WITH {STAGED_RECORDS}, stg_orders_raw AS (SELECT *, NULL AS exported_at FROM staged), {BUILT_FACT}
+WITH {MAPPED_RECORDS}, stg_orders_raw AS (SELECT *, NULL AS exported_at FROM staged), {BUILT_FACT}
 SELECT {_MONTH_FIGURES}
 FROM (SELECT * FROM fact_sales ANTI JOIN built USING (order_id) UNION ALL SELECT * FROM built)
 GROUP BY ALL
@@ -99,6 +101,43 @@ UNION ALL
 SELECT *, if(order_id IN (SELECT order_id FROM fact_sales), 'replaced', 'inserted') FROM built
 """
 
+RELEASE_HELD_ORDERS = f"""
+WITH added AS (
+    SELECT DISTINCT customer_key FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM crm_extracts)
+    WHERE customer_key IS NOT NULL GROUP BY customer_key, extract_date HAVING count(*) = 1),
+judged AS (
+    SELECT *, CASE WHEN product_key NOT IN (SELECT product_key FROM dim_product) THEN 4
+        WHEN customer_key IN (SELECT customer_key FROM dim_customer) THEN 1
+        WHEN customer_key IN (SELECT customer_key FROM added) THEN 3 ELSE 4 END AS sound_from
+    FROM fact_sales),
+timed AS (
+    SELECT *, max(sound_from) OVER () = 1 AS all_sound,
+        if(all_sound, 1, greatest(max(sound_from) OVER (PARTITION BY order_id), 2)) AS stored_by
+    FROM judged)
+SELECT load_no, {MONTH_KEY} AS month_key,
+    if(load_no > 1 OR all_sound, 'published', 'failed') AS status,
+    count(*) FILTER (load_no IN (1, stored_by)) AS offered_rows,
+    count(*) FILTER (load_no = 1 AND sound_from > 1) AS orphaned_rows,
+    count(*) FILTER (stored_by <= load_no) AS stored_rows,
+    count(*) FILTER (stored_by > load_no) AS held_rows,
+    coalesce({total("if(stored_by > load_no, net_amount, 0)")}, 0) AS held_revenue
+FROM (SELECT *, unnest([1, 2, 3]) AS load_no FROM timed) GROUP BY ALL
+"""
+
+SERVE_SQL_TABLES = f"""
+WITH {CALENDAR}, {BUILT_FACT},
+merged AS (SELECT * FROM fact_sales ANTI JOIN built USING (order_id) UNION ALL SELECT * FROM built),
+loads AS (
+    SELECT 1 AS load_no, date_key, region_key, net_amount FROM fact_sales
+    UNION ALL SELECT 2, date_key, region_key, net_amount FROM merged
+    UNION ALL SELECT 3, date_key, coalesce(c.region_key, merged.region_key), net_amount
+    FROM merged LEFT JOIN dim_customer AS c USING (customer_key))
+SELECT load_no, {MONTH_KEY} AS month_key, continent, count(*) AS line_count,
+    count(*) FILTER (date_key IN (SELECT date_key FROM calendar)) AS calendar_lines,
+    {NET} AS net_revenue
+FROM loads LEFT JOIN dim_region USING (region_key) GROUP BY ALL
+"""
+
 RESTATE_FACT_REGION = f"""
 SELECT f.region_key AS old_region_key, coalesce(c.region_key, f.region_key) AS new_region_key,
     count(*) AS line_count, count(DISTINCT f.customer_key) AS customer_count, {NET} AS net_revenue

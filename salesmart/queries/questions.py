@@ -6,29 +6,29 @@ from salesmart.queries.context import FISCAL_YEAR, open_star
 from salesmart.reports import questions, reconciliation
 
 
-def revenue_margin_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_margin_by_region(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Revenue and margin per country in the current fiscal year."""
-    return questions.revenue_margin_by_region(open_star(spark, data_dir), FISCAL_YEAR)
+    return questions.revenue_margin_by_region(open_star(spark, data_dir, **view), FISCAL_YEAR)
 
 
-def top_sales_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_sales_reps(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """The ten reps with the highest revenue."""
-    return questions.top_sales_reps(open_star(spark, data_dir))
+    return questions.top_sales_reps(open_star(spark, data_dir, **view))
 
 
-def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_revenue_trend(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Revenue per month with a running total."""
-    return questions.monthly_revenue_trend(open_star(spark, data_dir))
+    return questions.monthly_revenue_trend(open_star(spark, data_dir, **view))
 
 
-def segment_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_category_performance(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """Orders, revenue and mean line value by customer segment and product category."""
-    return questions.segment_category_performance(open_star(spark, data_dir))
+    return questions.segment_category_performance(open_star(spark, data_dir, **view))
 
 
-def discount_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+def discount_leakage(spark: SparkSession, data_dir: str, **view) -> DataFrame:
     """How often, and by how much in total, each rep discounts above the mean rate."""
-    return questions.discount_leakage(open_star(spark, data_dir))
+    return questions.discount_leakage(open_star(spark, data_dir, **view))
 
 
 def reconcile_measures(spark: SparkSession, data_dir: str) -> DataFrame:

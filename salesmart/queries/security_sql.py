@@ -1,17 +1,9 @@
 """Expected results of the access queries, in DuckDB's SQL."""
 
-from salesmart.queries.shared_sql import NET, fraction
-
-_GRANTS = """grants AS (
-    SELECT user_id, user_name, user_role, is_finance,
-        CASE WHEN user_role = 'manager' AND count(DISTINCT region_key) = 1
-            AND count(region_key) = count(*) THEN any_value(region_key) END AS region_key,
-        CASE WHEN user_role = 'rep' AND count(sales_rep_key) = 1
-            THEN any_value(sales_rep_key) END AS sales_rep_key
-    FROM report_users LEFT JOIN dim_sales_rep ON rep_name = user_name GROUP BY 1, 2, 3, 4)"""
+from salesmart.queries.shared_sql import GRANTS, NET, fraction
 
 SECURE_BY_REGION = f"""
-WITH {_GRANTS}
+WITH {GRANTS}
 SELECT user_id, region_key,
     (SELECT count(*) FROM fact_sales WHERE region_key = grants.region_key) AS visible_lines,
     (SELECT count(*) FROM dim_customer WHERE region_key = grants.region_key) AS visible_customers,
@@ -21,7 +13,7 @@ FROM grants WHERE user_role = 'manager'
 """
 
 SECURE_BY_REP = f"""
-WITH {_GRANTS}
+WITH {GRANTS}
 SELECT user_id, sales_rep_key, user_name AS rep_name, order_id, date_key, customer_key, product_key,
     quantity, gross_amount
 FROM grants JOIN fact_sales USING (sales_rep_key)
@@ -29,7 +21,7 @@ FROM grants JOIN fact_sales USING (sales_rep_key)
 
 _HEADLINE = f"count(*) AS lines, count(DISTINCT order_id) AS orders, {NET} AS revenue"
 SECURE_FOR_ROLE = f"""
-WITH {_GRANTS},
+WITH {GRANTS},
 scoped AS (
     SELECT user_id, is_finance, coalesce(region_key, sales_rep_key, 0) AS scope_key,
         CASE WHEN user_role IN ('engineer', 'bi_developer', 'executive') THEN 'all'
@@ -46,7 +38,7 @@ FROM scoped LEFT JOIN visible USING (access_scope, scope_key)
 """
 
 SECURED_REP_RANKING = f"""
-WITH {_GRANTS},
+WITH {GRANTS},
 visible AS (
     SELECT user_id, f.sales_rep_key, {NET} AS net_revenue,
         rank() OVER (PARTITION BY user_id ORDER BY coalesce({NET}, 0) DESC) AS revenue_rank,

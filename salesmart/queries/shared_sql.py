@@ -128,6 +128,24 @@ _BY_POSITION = ", ".join(f"fields[{n}] AS {name}" for n, name in enumerate(TYPED
 STAGED_RECORDS = f"""{EXPORT_RECORDS},
 staged AS (SELECT file_name, {_BY_POSITION} FROM records WHERE record_no > 1)"""
 
+_BY_NAME = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in TYPED_FIELDS)
+MAPPED_RECORDS = f"""{EXPORT_RECORDS},
+headers AS (
+    SELECT file_name, list_transform(fields, lambda name: CASE lower({trimmed("name")})
+        WHEN 'orderid' THEN 'order_id' WHEN 'rep' THEN 'sales_rep_key' WHEN 'qty' THEN 'quantity'
+        ELSE lower({trimmed("name")}) END) AS names
+    FROM records WHERE record_no = 1),
+staged AS (
+    SELECT file_name, {_BY_NAME} FROM records JOIN headers USING (file_name) WHERE record_no > 1)"""
+
+GRANTS = """grants AS (
+    SELECT user_id, user_name, user_role, is_finance,
+        CASE WHEN user_role = 'manager' AND count(DISTINCT region_key) = 1
+            AND count(region_key) = count(*) THEN any_value(region_key) END AS region_key,
+        CASE WHEN user_role = 'rep' AND count(sales_rep_key) = 1
+            THEN any_value(sales_rep_key) END AS sales_rep_key
+    FROM report_users LEFT JOIN dim_sales_rep ON rep_name = user_name GROUP BY 1, 2, 3, 4)"""
+
 MERGED_HISTORY = """judged AS (
     SELECT h.*, coalesce(
         is_current AND (h.segment <> c.segment OR h.region_key <> c.region_key), false) AS ends

@@ -3,10 +3,9 @@
 from salesmart.queries.shared_sql import (
     CALENDAR,
     CLEANED_ORDERS,
-    EXPORT_RECORDS,
+    MAPPED_RECORDS,
     ORDER_FIELDS,
     STAGED_RECORDS,
-    TYPED_FIELDS,
     as_integer,
     trimmed,
 )
@@ -15,16 +14,7 @@ from salesmart.sources.warehouse import DIMENSION_TABLES
 
 LOAD_RAW_ORDERS = f"WITH {STAGED_RECORDS} SELECT * FROM staged"
 
-_BY_NAME = ", ".join(f"fields[list_position(names, '{name}')] AS {name}" for name in TYPED_FIELDS)
-MAP_SOURCE_COLUMNS = f"""
-WITH {EXPORT_RECORDS},
-headers AS (
-    SELECT file_name, list_transform(fields, lambda name: CASE lower({trimmed("name")})
-        WHEN 'orderid' THEN 'order_id' WHEN 'rep' THEN 'sales_rep_key' WHEN 'qty' THEN 'quantity'
-        ELSE lower({trimmed("name")}) END) AS names
-    FROM records WHERE record_no = 1)
-SELECT file_name, {_BY_NAME} FROM records JOIN headers USING (file_name) WHERE record_no > 1
-"""
+MAP_SOURCE_COLUMNS = f"WITH {MAPPED_RECORDS} SELECT * FROM staged"
 
 CLEAN_ORDERS = f"WITH {CLEANED_ORDERS} SELECT {ORDER_FIELDS} FROM cleaned"
 

@@ -34,7 +34,7 @@ def stream_clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned orders, kept current through resends and late corrections."""
     warehouse, raw = empty_warehouse(spark), SourceFolder(spark, data_dir)["stg_orders_raw"]
     replay(raw, "exported_at", partial(orders.stream_clean_orders, warehouse))
-    return warehouse.read("stg_orders_tracked")
+    return orders.tracked_orders(warehouse)
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:

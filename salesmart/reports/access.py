@@ -1,18 +1,31 @@
 """What each report user sees, for all users at once.
 
 The fact is aggregated per region or rep first, so the cost does not grow with the number of users.
-Every function takes the `grants` of `salesmart.model.security.access_grants`.
+`grants` are those of `salesmart.model.security.access_grants`.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesmart.functions.dates import month_key
 from salesmart.functions.money import or_zero, ratio
-from salesmart.measures.core import aggregate
-from salesmart.model.security import MANAGER
-from salesmart.model.star import CUSTOMER, REGION, Star
+from salesmart.measures.core import SUMS, aggregate, measure
+from salesmart.model.security import MANAGER, access_grants
+from salesmart.model.star import CUSTOMER, REGION, Filters, Star
 from salesmart.operators.joins import join_on, lookup_join
-from salesmart.operators.subtotals import subtotals
+from salesmart.operators.subtotals import is_grouped_by, subtotals
+
+# The dashboard's figures that rest on confidential amounts.
+_FOR_FINANCE = (
+    "net_revenue",
+    "total_discount",
+    "gross_margin",
+    "gross_margin_pct",
+    "average_order_value",
+    "revenue_rank",
+)
 
 
 def regional_visibility(star: Star, grants: DataFrame) -> DataFrame:
@@ -69,3 +82,50 @@ def regional_leaderboards(star: Star, grants: DataFrame) -> DataFrame:
         }
     )
     return managers.join(standings, "region_key").drop("region_key")
+
+
+def serve_dashboard(star: Star, users: DataFrame, slicers: Filters | None = None) -> DataFrame:
+    """Every visual of the dashboard for every user, under `slicers` and that user's access.
+
+    A row is one `label` of one `visual`, with its measures and its rank by revenue. Users who see
+    no sale get no rows. Outside Finance only the order count and gross revenue have values.
+    """
+    grants = access_grants(users, star.tables["dim_sales_rep"])
+    star = star.slice(slicers or {})
+    labels = {
+        "month": month_key(),
+        "country": F.col("country"),
+        "category": F.col("category"),
+        "product": F.col("product_key"),
+        "rep": F.col("sales_rep_key"),
+    }
+    if CUSTOMER in star.required:
+        # To a manager, customers of other regions are unknown, and so pass no slicer on customers.
+        at_home = F.when(F.col(CUSTOMER.home_region) == F.col("region_key"), F.col("region_key"))
+        lines = star.lines("country", "category", CUSTOMER.home_region)
+        lines = lines.withColumn("region_key", at_home)
+    else:
+        lines = star.lines("country", "category")
+    keys = ["region_key", "sales_rep_key"]
+    grain = [*labels, *keys]
+    levels = [list(filter(None, level)) for level in product([None, *keys], [*labels, None])]
+    named = [F.when(is_grouped_by(name, grain), name) for name in labels]
+    visual = F.coalesce(*named, F.lit("total"))
+    scope = (
+        F.when(is_grouped_by("region_key", grain), "region")
+        .when(is_grouped_by("sales_rep_key", grain), "own")
+        .otherwise("all")
+    )
+    # Each window holds one row per month or per member of one small dimension.
+    rivals = Window.partitionBy("all_mask", *keys).orderBy(or_zero("net_revenue").desc())
+    views = subtotals(lines.withColumns(labels), levels, SUMS, star.hot_orders()).withColumns(
+        {
+            "access_scope": scope,
+            "visual": visual,
+            "label": F.coalesce(*[F.col(name).cast("string") for name in labels]),
+            "revenue_rank": F.rank().over(rivals).cast("long"),
+        }
+    )
+    masked = [F.when(F.col("is_finance"), measure(name)).alias(name) for name in _FOR_FINANCE]
+    served = join_on(grants, views, ["access_scope", *keys], null_safe=True)
+    return served.select("user_id", "visual", "label", "order_count", "gross_revenue", *masked)

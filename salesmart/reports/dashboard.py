@@ -10,13 +10,23 @@ from salesmart.model.star import CUSTOMER, DATE, PRODUCT, REGION, SALES_REP, Sta
 from salesmart.operators.joins import join_on
 from salesmart.operators.ordering import top_n
 from salesmart.operators.relational import stack_results
-from salesmart.operators.subtotals import all_subsets, drilldown, subtotals
+from salesmart.operators.subtotals import (
+    all_subsets,
+    drilldown,
+    hierarchy,
+    is_grouped_by,
+    subtotals,
+)
+from salesmart.session import materialize
 
 GEOGRAPHY = ("continent", "country", "state_or_province")
 PRODUCT_RANGE = ("category", "subcategory", "product_key")
 PERIOD = ("year", "quarter", "month_num", "day_num_in_month")
 SLICERS = ("year", "continent", "segment", "category")
 
+_MATRIX_SUMS = ("net_revenue", "total_discount", "total_cost")
+_REP_FIGURES = ("net_revenue", "gross_margin", "order_count")
+
 
 def _sums(*names: str) -> dict[str, str]:
     return {name: SUMS[name] for name in names}
@@ -28,6 +38,10 @@ def executive_kpis(star: Star) -> DataFrame:
     figures = star.totals([], aggregate("net_revenue"), aggregate("total_cost")).withColumn(
         "order_count", star.totals([], aggregate("order_count")).scalar()
     )
+    return _headline(star, figures)
+
+
+def _headline(star: Star, figures: DataFrame) -> DataFrame:
     headline = ["net_revenue", "gross_margin", "gross_margin_pct", "order_count"]
     return figures.select(
         *map(measure, [*headline, "average_order_value"]),
@@ -77,20 +91,43 @@ def geography_drilldown(star: Star) -> DataFrame:
 
 def product_matrix(star: Star) -> DataFrame:
     """Core measures in total (depth 0) and per category, subcategory and product (depth 3)."""
-    sums = _sums("net_revenue", "total_discount", "total_cost")
-    cells = drilldown(star.lines(*PRODUCT_RANGE), PRODUCT_RANGE, sums, star.hot_orders())
+    lines = star.lines(*PRODUCT_RANGE)
+    return _matrix(drilldown(lines, PRODUCT_RANGE, _sums(*_MATRIX_SUMS), star.hot_orders()))
+
+
+def _matrix(cells: DataFrame) -> DataFrame:
     figures = ["net_revenue", "total_discount", "gross_margin", "gross_margin_pct", "order_count"]
     return cells.select("depth", *PRODUCT_RANGE, *map(measure, figures))
 
 
 def sales_rep_overview(star: Star) -> DataFrame:
     """Revenue, margin and orders of every rep, including those who sold nothing."""
-    sales = evaluate(star, ["net_revenue", "gross_margin", "order_count"], ["sales_rep_key"])
+    return _rep_overview(star, evaluate(star, _REP_FIGURES, ["sales_rep_key"]))
+
+
+def _rep_overview(star: Star, sales: DataFrame) -> DataFrame:
     reps = star.members(SALES_REP).select("sales_rep_key", "rep_name", "title")
     overview = reps.join(sales, "sales_rep_key", "left")
     return overview.withColumn("order_count", or_zero("order_count"))
 
 
+def order_datasets(star: Star) -> dict[str, DataFrame]:
+    """The three datasets that count distinct orders, by name, from one shuffle of the lines."""
+    labels = [*PRODUCT_RANGE, SALES_REP.key]
+    levels = [*hierarchy(PRODUCT_RANGE), [SALES_REP.key]]
+    cells = subtotals(star.lines(*labels), levels, _sums(*_MATRIX_SUMS), star.hot_orders())
+    cells = materialize(cells, "order-subtotals")
+    by_rep = is_grouped_by(SALES_REP.key, labels)
+    products = cells.where(~by_rep).withColumn("depth", len(labels) - F.bit_count("all_mask"))
+    overall = products.where("depth = 0").agg(*map(roll_up, [*_MATRIX_SUMS, "order_count"]))
+    reps = cells.where(by_rep).select(SALES_REP.key, *map(measure, _REP_FIGURES))
+    return {
+        "executive_kpis": _headline(star, overall),
+        "product_matrix": _matrix(products),
+        "sales_rep_overview": _rep_overview(star, reps),
+    }
+
+
 def revenue_by_region_role(star: Star) -> DataFrame:
     """Lines and revenue by the region of the sale, of the customer and of the rep.
 

@@ -52,14 +52,18 @@ def monthly_revenue_trend(star: Star) -> DataFrame:
     return months.withColumn("running_total", so_far.cast(MONEY_TOTAL)).orderBy("year", "month_num")
 
 
+def mean_line_value(net: Column) -> Column:
+    """The mean of the lines' net amounts, in cents."""
+    return rounded_quotient(total(net), F.count(net), 2).cast(MONEY)
+
+
 def segment_category_performance(star: Star) -> DataFrame:
     """Orders, revenue and the mean value of a line (not of an order) by segment and category."""
-    mean_line = rounded_quotient(total("net_amount"), F.count("net_amount"), 2)
     cells = star.known(CUSTOMER, PRODUCT).totals(
         ["segment", "category"],
         aggregate("order_count"),
         aggregate("net_revenue"),
-        mean_line.cast(MONEY).alias("avg_order_value"),
+        mean_line_value(F.col("net_amount")).alias("avg_order_value"),
     )
     return cells.orderBy("segment", F.desc("net_revenue"), "category")
 

@@ -12,62 +12,70 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.money import rounded_quotient
 from salesmart.measures import evaluate
+from salesmart.measures.core import aggregate
 from salesmart.model.star import Star
 from salesmart.model.summary import monthly_summary
 from salesmart.operators.joins import join_on
 from salesmart.operators.relational import stack_results
+from salesmart.quality.integrity import flag_orphans
 from salesmart.reports import questions
 from salesmart.schemas import MONEY_TOTAL
-from salesmart.session import run_together
+
+
+def _verdicts(rows: DataFrame, labels: Sequence[str]) -> DataFrame:
+    asked, measured = (F.col(f"{side}_value").cast(MONEY_TOTAL) for side in ("query", "measure"))
+    return rows.select(
+        *[F.col(label).cast("string").alias(f"label_{n}") for n, label in enumerate(labels, 1)],
+        asked,
+        measured,
+        asked.eqNullSafe(measured).alias("agrees"),
+    )
 
 
 def _compare(labels: Sequence[str], figure: str, answer: DataFrame, cells: DataFrame) -> DataFrame:
     """Each row of a question's `answer`, with the same `figure` from the cell with its labels."""
-    answered = answer.select(*labels, F.col(figure).cast(MONEY_TOTAL).alias("query_value"))
-    measured = cells.select(*labels, F.col(figure).cast(MONEY_TOTAL).alias("measure_value"))
-    return join_on(answered, measured, labels, "left", null_safe=True).select(
-        *[F.col(label).cast("string").alias(f"label_{n}") for n, label in enumerate(labels, 1)],
-        "query_value",
-        "measure_value",
-        F.col("query_value").eqNullSafe(F.col("measure_value")).alias("agrees"),
+    answered = answer.select(*labels, F.col(figure).alias("query_value"))
+    measured = cells.select(*labels, F.col(figure).alias("measure_value"))
+    return _verdicts(join_on(answered, measured, labels, "left", null_safe=True), labels)
+
+
+def _compare_order_values(star: Star) -> DataFrame:
+    """Both averages by segment and category, from one join to the customers."""
+    market = ["segment", "category"]
+    is_known = ~(F.col("lacks_customer") | F.col("lacks_product"))
+    per_order = rounded_quotient(aggregate("net_revenue"), aggregate("order_count"), 2)
+    markets = flag_orphans(star, *market).groupBy(*market)
+    averages = markets.agg(
+        F.bool_or(is_known).alias("is_asked"),
+        questions.mean_line_value(F.when(is_known, F.col("net_amount"))).alias("query_value"),
+        per_order.alias("measure_value"),
     )
+    return _verdicts(averages.where("is_asked"), market)
 
 
 def reconcile_measures(star: Star, fiscal_year: str) -> DataFrame:
     """Every result row of four questions, beside the matching measure and whether they agree."""
-    country, rep = ["continent", "country"], ["rep_name", "title"]
-    month, market = ["year", "month_num"], ["segment", "category"]
-    by_region, by_rep = run_together(
-        star.spark,
-        lambda: monthly_summary(star, "region_key"),
-        lambda: monthly_summary(star, "sales_rep_key"),
-    )
-    order_value = rounded_quotient(F.col("net_revenue"), F.col("order_count"), 2)
-    markets = evaluate(star, ["net_revenue", "order_count"], market)
+    country, rep, month = ["continent", "country"], ["rep_name", "title"], ["year", "month_num"]
+    summary = monthly_summary(star, "region_key", "sales_rep_key")
     comparisons = {
         "revenue_margin_by_region": _compare(
             country,
             "gross_margin",
-            questions.revenue_margin_by_region(by_region, fiscal_year),
-            evaluate(by_region, ["gross_margin"], country, {"fiscal_year": [fiscal_year]}),
+            questions.revenue_margin_by_region(summary, fiscal_year),
+            evaluate(summary, ["gross_margin"], country, {"fiscal_year": [fiscal_year]}),
         ),
         "top_sales_reps": _compare(
             rep,
             "net_revenue",
-            questions.top_sales_reps(by_rep),
-            evaluate(by_rep, ["net_revenue"], rep),
+            questions.top_sales_reps(summary),
+            evaluate(summary, ["net_revenue"], rep),
         ),
         "monthly_revenue_trend": _compare(
             month,
             "monthly_revenue",
-            questions.monthly_revenue_trend(by_region),
-            evaluate(by_region, ["net_revenue"], month).toDF(*month, "monthly_revenue"),
-        ),
-        "segment_category_performance": _compare(
-            market,
-            "avg_order_value",
-            questions.segment_category_performance(star),
-            markets.withColumn("avg_order_value", order_value),
+            questions.monthly_revenue_trend(summary),
+            evaluate(summary, ["net_revenue"], month).toDF(*month, "monthly_revenue"),
         ),
+        "segment_category_performance": _compare_order_values(star),
     }
     return stack_results(comparisons, "question")

@@ -56,7 +56,7 @@ RAW_ORDERS = StructType(_optional(**dict.fromkeys(ORDER_COLUMNS, TEXT)))
 SOURCE_FILE = "file_name"
 STAGED_ORDERS = StructType([*RAW_ORDERS, StructField(SOURCE_FILE, TEXT)])
 
-# One row per trimmed order id text, with the number of raw rows that carried it.
+# The winning row of a trimmed order id text, with the number of raw rows that it stands for.
 TRACKED_ORDERS = StructType(
     [*_optional(order_ref=TEXT), *CLEAN_ORDERS, *_required(times_seen=INTEGER)]
 )
@@ -123,6 +123,9 @@ FACT_SALES = StructType(
     )
 )
 
+# Lines of refused loads, with why each is still waiting.
+HELD_LINES = StructType([*FACT_SALES, *_required(reason=TEXT)])
+
 ORDER_FEED = StructType([*RAW_ORDERS, *_required(exported_at=INSTANT)])
 
 EXPORT_FILES = StructType(_required(file_name=TEXT, landed_at=INSTANT, csv_text=TEXT))
@@ -133,6 +136,8 @@ CRM_EXTRACTS = StructType(
     + _required(extract_date=DATE, landed_at=INSTANT)
 )
 
+REJECTED_EXTRACTS = StructType([*CRM_EXTRACTS[:-1], *_required(reason=TEXT)])
+
 UNPRICED_LINES = StructType(
     _required(order_id=INTEGER)
     + _optional(

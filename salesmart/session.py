@@ -1,18 +1,15 @@
 """Spark session settings, shared scratch space and concurrent job submission."""
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_settings_lock = threading.Lock()
 
 # Tuning only: every job gives the same rows in a session without these.
 RECOMMENDED_SETTINGS = {
@@ -39,16 +36,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_PARTITIONS_SETTING))
 
 
-@contextmanager
-def fewer_partitions(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Briefly lower the number of shuffle partitions. A stream started meanwhile keeps it."""
-    with _settings_lock:
-        usual = shuffle_partitions(spark)
-        spark.conf.set(_PARTITIONS_SETTING, min(usual, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, usual)
+def with_fewer_partitions(rows: DataFrame, limit: int) -> DataFrame:
+    """The same rows or stream in a session of their own, shuffled to at most `limit` partitions."""
+    spark, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

@@ -11,7 +11,7 @@ one, never a half-written table, and no file is ever changed or deleted:
 import json
 import logging
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 
@@ -34,13 +34,14 @@ class Layout:
     """How rows are arranged in files: an integer partition column and a clustering order.
 
     With `many_partitions`, unclustered rows are shuffled too, so that not every task writes a small
-    file into every partition.
+    file into every partition. SQL users see the partition column only if it is `public`.
     """
 
     partition_column: str | None = None
     partition_value: Callable[[], Column] | None = None
     cluster_by: tuple[str, ...] = ()
     many_partitions: bool = False
+    public: bool = False
 
     @property
     def partition_by(self) -> list[str]:
@@ -94,13 +95,15 @@ class Table:
         path: str,
         schema: StructType | None = None,
         layout: Layout = Layout(),
-        view: str | None = None,
+        on_publish: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.layout = layout
         self._folder = Folder(spark, path)
+        self.name = self._folder.uri.rpartition("/")[2]
+        self.data_uri = f"{self._folder.uri}/data"
         self._declared = schema
-        self._view = view
+        self._on_publish = on_publish
         self._seen = Version(schema=schema)
         self._last_scan: tuple[list[str], DataFrame | None] = [], None
 
@@ -114,11 +117,17 @@ class Table:
         while self._folder.has(_version_file(number + 1)):
             number += 1
         if number != latest.number:
-            stored = json.loads(self._folder.read_text(_version_file(number)))
-            schema = StructType.fromJson(stored["schema"])
-            latest = self._seen = Version(number, schema, stored["folders"], stored["marks"])
+            latest = self._seen = self.version(number)
         return latest
 
+    def version(self, number: int) -> Version:
+        """A published state by its number; 0 is the state before the first."""
+        if not number:
+            return Version(schema=self._declared)
+        stored = json.loads(self._folder.read_text(_version_file(number)))
+        schema = StructType.fromJson(stored["schema"])
+        return Version(number, schema, stored["folders"], stored["marks"])
+
     def exists(self) -> bool:
         return self.current().number > 0
 
@@ -130,9 +139,11 @@ class Table:
         """The published partitions, each with the number of writes that it is spread over."""
         return Counter(map(_partition_of, self.current().folders))
 
-    def scan(self, partitions: Collection[int] | None = None) -> DataFrame:
+    def scan(
+        self, partitions: Collection[int] | None = None, version: Version | None = None
+    ) -> DataFrame:
         """The published rows with their partition column, unaffected by later publishing."""
-        version = self.current()
+        version = version or self.current()
         if version.schema is None:
             raise FileNotFoundError(f"no table has been published at {self._folder.uri}")
         folders = version.folders
@@ -153,7 +164,7 @@ class Table:
         base = self.current()
         write = f"write_id=w{uuid.uuid4().hex[:16]}"
         self.layout.arrange(rows).write.parquet(
-            f"{self._folder.uri}/data/{write}", partitionBy=self.layout.partition_by
+            f"{self.data_uri}/{write}", partitionBy=self.layout.partition_by
         )
         return Draft(self, base, schema, self._folders_of(write))
 
@@ -165,6 +176,29 @@ class Table:
         """Add `rows` without reading or rewriting the stored ones."""
         self.stage(rows).append(**marks)
 
+    def merge_recent_writes(
+        self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_writes: int = 24
+    ) -> None:
+        """Keep appends from piling up: rewrite the newest writes of each crowded partition as one.
+
+        An older write is left alone while it is larger than all later ones together, so a row is
+        rewritten only a logarithmic number of times. `combine` may fold the rows on the way.
+        """
+        base, by_partition, merged = self.current(), defaultdict(list), []
+        for folder in base.folders:
+            by_partition[folder.partition("/")[2]].append(folder)
+        for folders in by_partition.values():
+            if len(folders) > max_writes:
+                sizes = [self._folder.size_of(f"data/{folder}") for folder in folders]
+                small = (n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :]))
+                merged += folders[next(small, -2) :]
+        if merged:
+            rows = combine(self._scan(base.schema, merged))
+            if not (self.layout.cluster_by or self.layout.many_partitions):
+                rows = rows.hint("rebalance", *self.layout.partition_by)
+            draft = Draft(self, base, base.schema, self.stage(rows).folders)
+            draft.replace_folders(set(merged))
+
     def clear(self) -> None:
         """Publish an empty table of the declared schema, with no record of earlier loads."""
         latest = self.current()
@@ -178,29 +212,12 @@ class Table:
         """Data that was superseded or never published, for a retention job to remove."""
         in_use = set(self.current().folders)
         return [
-            f"{self._folder.uri}/data/{folder}"
+            f"{self.data_uri}/{folder}"
             for write in self._folder.names_in("data")
             for folder in self._folders_of(write) or [write]
             if folder not in in_use
         ]
 
-    def refresh_view(self) -> None:
-        """Point the table's catalog view, if it has one, at the published rows."""
-        if not self._view:
-            return
-        version = self.current()
-        if version.folders:
-            path = [f"'{name}=' || {name}" for name in ["write_id", *self.layout.partition_by]]
-            query = (
-                f"SELECT {', '.join(version.schema.names)} FROM parquet.`{self._folder.uri}/data`"
-                f" WHERE concat_ws('/', {', '.join(path)})"
-                f" IN ({', '.join(map(repr, version.folders))})"
-            )
-        else:
-            nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in version.schema]
-            query = f"SELECT {', '.join(nulls)} WHERE false"
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._view} AS {query}")
-
     def _folders_of(self, write: str) -> list[str]:
         if not self.layout.partition_column:
             return [write]
@@ -211,13 +228,12 @@ class Table:
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
             return self.spark.range(0).select(*nulls).limit(0)
-        data = f"{self._folder.uri}/data"
-        paths = [f"{data}/{folder}" for folder in folders]
+        paths = [f"{self.data_uri}/{folder}" for folder in folders]
         # Written folders never change, so their files need not be listed again.
         listed, rows = self._last_scan
         if listed != paths:
             reader = self.spark.read.schema(StructType([*columns, StructField("write_id", TEXT)]))
-            rows = reader.option("basePath", data).parquet(*paths).drop("write_id")
+            rows = reader.option("basePath", self.data_uri).parquet(*paths).drop("write_id")
             self._last_scan = paths, rows
         return rows
 
@@ -233,7 +249,7 @@ class Table:
             raise ConcurrentWriteError(f"{self._folder.uri} changed during the write") from error
         self._seen = version
         _log.info("published version %d of %s", version.number, self._folder.uri)
-        self.refresh_view()
+        self._on_publish()
 
 
 @dataclass(frozen=True)
@@ -264,6 +280,10 @@ class Draft:
         kept = [folder for folder in self.base.folders if _partition_of(folder) not in partitions]
         self._publish_beside(kept, marks)
 
+    def replace_folders(self, folders: Collection[str]) -> None:
+        """Publish in place of some of the stored folders."""
+        self._publish_beside([folder for folder in self.base.folders if folder not in folders], {})
+
     def _publish_beside(self, kept: Sequence[str], marks: dict) -> None:
         folders = [*kept, *self.folders]
         self.table._publish(

@@ -1,6 +1,7 @@
 """The stored warehouse: its tables, their layouts and the SQL namespace that shows them."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from salesmart.model.star import Star
 from salesmart.operators.relational import stack_results
 from salesmart.session import run_together
 from salesmart.sources.files import Folder
-from salesmart.sources.tables import Draft, Layout, Table
+from salesmart.sources.namespace import Namespace
+from salesmart.sources.tables import Draft, Layout, Table, Version
 
 DIMENSION_TABLES = {
     "dim_region": schemas.DIM_REGION,
@@ -22,6 +24,7 @@ DIMENSION_TABLES = {
     "dim_product": schemas.DIM_PRODUCT,
 }
 STAR_TABLES = (*DIMENSION_TABLES, "fact_sales")
+_STORED_DIMENSIONS = (*DIMENSION_TABLES, "dim_date")
 # The tables that setup empties. History is not among them: no load could rebuild it.
 REBUILDABLE_TABLES = {
     "stg_orders_raw": schemas.STAGED_ORDERS,
@@ -30,9 +33,13 @@ REBUILDABLE_TABLES = {
     "fact_sales": schemas.FACT_SALES,
 }
 HISTORY_TABLE = "dim_customer_scd2"
+HELD_ORDERS = "stg_held_orders"
+REJECTED_EXTRACTS = "stg_customer_rejects"
 DECLARED_TABLES = {
     **REBUILDABLE_TABLES,
     HISTORY_TABLE: schemas.CUSTOMER_HISTORY,
+    HELD_ORDERS: schemas.HELD_LINES,
+    REJECTED_EXTRACTS: schemas.REJECTED_EXTRACTS,
     "stg_orders_clean": schemas.CLEAN_ORDERS,
     "stg_orders_tracked": schemas.TRACKED_ORDERS,
     "stg_fact_orders": schemas.TRACKED_ORDERS,
@@ -42,29 +49,47 @@ DECLARED_TABLES = {
     "daily_revenue": schemas.DAILY_REVENUE,
 }
 
-# The history partition that holds all current versions.
-OPEN_YEAR = 9999
-
 _IDS_PER_BLOCK = 10_000_000
 _ID_BLOCKS = 4_096
+_HASH_BUCKETS = 16
+_LAST_YEAR = 9999
+
+# The history partitions that hold the versions without an end.
+OPEN_PARTITIONS = range(_LAST_YEAR, _LAST_YEAR + _HASH_BUCKETS)
+
+
+def _bucket(*columns: Column | str) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(_HASH_BUCKETS))
 
 
 def _id_block() -> Column:
-    """Neighbouring ids share a block, so a batch of recent orders touches few partitions."""
+    """Neighbouring ids share a block, so a batch of recent orders touches few partitions.
+
+    Unreadable ids are spread over the negative blocks by their text.
+    """
     block = F.pmod(floor_div("order_id", _IDS_PER_BLOCK), F.lit(_ID_BLOCKS))
-    return F.coalesce(block, F.lit(-1))
+    return F.coalesce(block, -1 - _bucket("order_ref"))
+
+
+def _customer_bucket() -> Column:
+    """Rows without a customer are spread by their other values."""
+    keyless = _bucket(*schemas.CUSTOMER_DETAILS)
+    return F.when(F.isnull("customer_key"), keyless).otherwise(_bucket("customer_key"))
 
 
-def _end_year() -> Column:
-    """Closed versions are filed under the year they ended, where daily loads leave them alone."""
-    return F.coalesce(F.when(~F.col("is_current"), F.year("valid_to")), F.lit(OPEN_YEAR))
+def _history_part() -> Column:
+    """Closed versions are filed under the year they ended, and current ones by their customer."""
+    end_year = F.when(~F.col("is_current"), F.year("valid_to"))
+    return F.coalesce(end_year, OPEN_PARTITIONS.start + _customer_bucket())
 
 
 LAYOUTS = {
-    "fact_sales": Layout("month_key", month_key, cluster_by=("customer_key", "product_key")),
+    "fact_sales": Layout("month_key", month_key, ("customer_key", "product_key"), public=True),
     "dim_date": Layout(cluster_by=("date_key",)),
-    HISTORY_TABLE: Layout("end_year", _end_year),
-    "stg_customer_baseline": Layout("end_year", _end_year),
+    HISTORY_TABLE: Layout("history_part", _history_part),
+    "stg_customer_baseline": Layout("history_part", _history_part),
+    "stg_customer_extracts": Layout("customer_bucket", _customer_bucket, many_partitions=True),
+    REJECTED_EXTRACTS: Layout("customer_bucket", _customer_bucket, many_partitions=True),
     "stg_orders_tracked": Layout("id_block", _id_block, many_partitions=True),
     "stg_fact_orders": Layout("id_block", _id_block, many_partitions=True),
 }
@@ -73,7 +98,7 @@ LAYOUTS = {
 class Warehouse:
     """The tables under one root folder.
 
-    Once a `namespace` is set up or registered, SQL sees each published table as `namespace.table`.
+    With a `namespace`, SQL sees each table as `namespace.table` once it is published or registered.
     """
 
     def __init__(
@@ -83,12 +108,10 @@ class Warehouse:
         calendar: Calendar = Calendar(),
         namespace: str | None = None,
     ):
-        if namespace is not None and not namespace.isidentifier():
-            raise ValueError(f"{namespace!r} is not a valid namespace")
         self.spark = spark
         self.root = Folder(spark, root).uri
         self.calendar = calendar
-        self.namespace = namespace
+        self.namespace = None if namespace is None else Namespace(spark, namespace, self.root)
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str) -> Table:
@@ -99,7 +122,7 @@ class Warehouse:
                 f"{self.root}/{name}",
                 DECLARED_TABLES.get(name),
                 LAYOUTS.get(name, Layout()),
-                view=self.namespace and f"`{self.namespace}`.`{name}`",
+                on_publish=partial(self._show, name),
             )
         return self._tables[name]
 
@@ -124,24 +147,36 @@ class Warehouse:
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Refresh several tables, publishing none unless all are written."""
-        for draft in self.stage_all(tables):
-            draft.replace_table()
+        self.publish(self.stage_all(tables))
+
+    def publish(self, drafts: Sequence[Draft], **marks) -> None:
+        """Replace tables by their drafts. A fact and its dimensions reach `star` in one step.
+
+        The dimensions go first, under a release id that only the new fact names.
+        """
+        by_name = {draft.table.name: draft for draft in drafts}
+        fact, release, releases = by_name.pop("fact_sales", None), uuid.uuid4().hex, {}
+        for name, draft in by_name.items():
+            own = {_release_mark(name): release} if fact and name in _STORED_DIMENSIONS else {}
+            draft.replace_table(**marks, **own)
+            releases |= own
+        if fact:
+            fact.replace_table(**marks, **releases)
+            self._show(*by_name)
 
     def star(self) -> Star:
-        """The star as it is published now; later loads do not change it."""
-        return Star({name: self.table(name).scan() for name in STAR_TABLES}, self.calendar)
+        """The star as it is published now; later and unfinished loads do not change it."""
+        fact = self.table("fact_sales").current()
+        versions = {name: self._beside(fact, name) for name in DIMENSION_TABLES}
+        versions["fact_sales"] = fact
+        tables = {name: self.table(name).scan(version=state) for name, state in versions.items()}
+        return Star(tables, self.calendar)
 
     def register(self) -> None:
         """Create the namespace if it is missing, and show the published tables in it."""
-        if not self.namespace:
-            return
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.namespace}`"
-            " COMMENT 'Sales orders, customer history and their star schema' LOCATION {root}",
-            root=self.root,
-        )
-        for name in self.table_names():
-            self.table(name).refresh_view()
+        if self.namespace:
+            self.namespace.create()
+            self._show(*self.table_names())
 
     def set_up(self) -> None:
         """Create the namespace and history if they are missing, and empty staging and the star."""
@@ -155,6 +190,26 @@ class Warehouse:
         names = [*REBUILDABLE_TABLES, HISTORY_TABLE]
         return stack_results({name: _describe(self.table(name)) for name in names}, "table_name")
 
+    def _beside(self, fact: Version, dimension: str) -> Version:
+        """The latest version of a dimension that does not wait for a later fact."""
+        table, mark = self.table(dimension), _release_mark(dimension)
+        version = table.current()
+        while version.marks.get(mark) not in (None, fact.marks.get(mark)):
+            version = table.version(version.number - 1)
+        return version
+
+    def _show(self, *names: str) -> None:
+        for name in names if self.namespace else ():
+            table = self.table(name)
+            if name in _STORED_DIMENSIONS:
+                self.namespace.show(table, self._beside(self.table("fact_sales").current(), name))
+            else:
+                self.namespace.show(table, table.current())
+
+
+def _release_mark(dimension: str) -> str:
+    return f"{dimension}_release"
+
 
 def _describe(table: Table) -> DataFrame:
     fields = [field for field in table.current().schema if field.name != schemas.SOURCE_FILE]

@@ -1,7 +1,8 @@
 """A stream that maintains customer history from extracts whose rows can arrive in any order.
 
 A late row can add, move or undo changes. Received rows are therefore logged, and each batch replays
-the log of just its own customers on the baseline: the history that the stream started from.
+the log of just its own customers on the baseline: the history that the stream started from. The log
+and current versions are filed by customer, and only partitions that lose a version are rewritten.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.joins import find_unmatched, lookup_join
 from salesmart.operators.ordering import assign_surrogate_keys
-from salesmart.operators.relational import union_all
+from salesmart.operators.relational import stack_results, union_all
 from salesmart.plans.history import keep_rejects
+from salesmart.schemas import CUSTOMER_HISTORY
 from salesmart.session import materialize, run_together
-from salesmart.sources.tables import Draft
-from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR, Warehouse
+from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_PARTITIONS, Warehouse
 from salesmart.streaming.runner import Batch, start_stream
 from salesmart.transforms.history import ChangeRule, replay_extracts, screen_extracts
 
@@ -35,6 +36,13 @@ def _with_keys(opened: DataFrame, opened_before: DataFrame, last_key: int) -> Da
     return known.where("customer_sk IS NOT NULL").unionByName(keyed)
 
 
+def _differences(stored: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The versions that are only in `stored`, and those that are only in `wanted`."""
+    both = stack_results({-1: stored, 1: wanted}, "side").groupBy(*CUSTOMER_HISTORY.names)
+    differing = materialize(both.agg(F.sum("side").alias("side")).where("side != 0"), "changes")
+    return differing.where("side < 0").drop("side"), differing.where("side > 0").drop("side")
+
+
 def stream_customer_history(
     warehouse: Warehouse,
     extracts: DataFrame,
@@ -53,35 +61,43 @@ def stream_customer_history(
         baseline.replace(history.read(), last_key=_greatest_key(history.read()))
     last_given_key = baseline.mark("last_key")
 
-    def replay(customers: DataFrame, accepted: DataFrame, years: range, last_key: int) -> Draft:
-        """Rewrite the versions that end in `years`, with those of `customers` worked out anew."""
-        stored = history.read(years)
-        start = lookup_join(baseline.read(years), customers, "customer_key", "left_semi")
+    def replay(customers: DataFrame, accepted: DataFrame, parts: set[int], last_key: int) -> tuple:
+        """The outdated and the new versions of `customers` in the history partitions `parts`."""
+        stored, start = (
+            lookup_join(table.read(parts), customers, "customer_key", "left_semi")
+            for table in (history, baseline)
+        )
         old, opened = replay_extracts(start, accepted, rule)
-        in_years = history.layout.partition_value() >= years.start
+        in_reach = history.layout.partition_value() >= min(parts)
         opened_before = stored.where(F.col("customer_sk") > last_given_key)
-        opened = _with_keys(opened.where(in_years), opened_before, last_key)
-        others = find_unmatched(stored, customers, "customer_key")
-        return history.stage(union_all([others, old.where(in_years), opened]))
+        opened = _with_keys(opened.where(in_reach), opened_before, last_key)
+        return _differences(stored, union_all([old.where(in_reach), opened]))
 
     def merge(batch: Batch) -> None:
-        first_day = batch.rows.agg(F.min("extract_date")).first()[0]
+        reach = F.min("extract_date"), F.collect_set(log.layout.partition_value())
+        first_day, buckets = batch.rows.agg(*reach).first()
         if first_day is None or batch.is_in(history):
             return
+        has_key = F.col("customer_key").isNotNull()
         if not batch.is_in(log):
-            log.append(batch.rows, **batch.marks)
-        customers = batch.rows.select("customer_key").distinct()
-        received = lookup_join(log.read(), customers, "customer_key", "left_semi", null_safe=True)
-        accepted, rejected = screen_extracts(received)
+            log.append(batch.rows.where(has_key), **batch.marks)
+            log.merge_recent_writes()
+        customers = batch.rows.where(has_key).select("customer_key").distinct()
+        received = lookup_join(log.read(buckets), customers, "customer_key", "left_semi")
+        accepted, rejected = screen_extracts(union_all([received, batch.rows.where(~has_key)]))
         # No row can affect a version that had ended before its own date.
-        years = range(first_day.year, OPEN_YEAR + 1)
+        years = range(first_day.year, OPEN_PARTITIONS.start + 1)
+        parts = {*years, *[OPEN_PARTITIONS[bucket] for bucket in buckets]}
         last_key = max(history.mark("last_key") or 0, last_given_key)
-        draft, _ = run_together(
+        (outdated, new), _ = run_together(
             warehouse.spark,
-            lambda: replay(customers, accepted, years, last_key),
+            lambda: replay(customers, accepted, parts, last_key),
             lambda: keep_rejects(warehouse, rejected),
         )
-        last_key = max(last_key, _greatest_key(draft.read()))
-        draft.replace_partitions(years, last_key=last_key, **batch.marks)
+        touched = history.layout.partitions_of(outdated)
+        kept = find_unmatched(history.read(touched), outdated, "customer_sk")
+        draft = history.stage(kept.unionByName(new))
+        draft.replace_partitions(touched, last_key=max(last_key, _greatest_key(new)), **batch.marks)
+        history.merge_recent_writes()
 
     return start_stream(warehouse, "customer_history", extracts, merge, every)

@@ -1,6 +1,10 @@
 """Streams that carry orders from export files to the fact.
 
 No row is ever too late, so there is no watermark. The stored tables are the only state.
+
+Which row wins an order depends on values alone, so winners can be combined in any grouping. A batch
+therefore only appends its own winners. Readers combine them, and so does the occasional merge of a
+block's recent writes.
 """
 
 from pyspark.sql import DataFrame
@@ -12,12 +16,13 @@ from salesmart.operators.joins import lookup_join
 from salesmart.operators.relational import stack_results
 from salesmart.plans.facts import orphan_counts, replace_orders
 from salesmart.quality.integrity import fail_on
+from salesmart.schemas import ORDER_COLUMNS
 from salesmart.session import materialize, run_together
 from salesmart.sources.exports import watch_raw_orders
-from salesmart.sources.tables import Draft, Table
+from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import Batch, start_stream
-from salesmart.transforms.facts import build_fact_sales, drop_missing_keys
+from salesmart.transforms.facts import build_fact_sales
 from salesmart.transforms.staging import earliest_per_order, typed_orders
 
 
@@ -30,33 +35,55 @@ def stream_export_files(
     def append(batch: Batch) -> None:
         if not batch.is_in(staging):
             staging.append(batch.rows, **batch.marks)
+            staging.merge_recent_writes()
 
     records = watch_raw_orders(warehouse.spark, folder)
     return start_stream(warehouse, "export_files", records, append, every)
 
 
-def _merge_tracked(tracked: Table, arrivals: DataFrame) -> tuple[DataFrame, Draft]:
-    """The stored id blocks that typed `arrivals` fall in, and a draft of them with those merged."""
-    stored = tracked.read(tracked.layout.partitions_of(arrivals))
-    contenders = stored.unionByName(arrivals.withColumn("times_seen", F.lit(1)))
-    winners = earliest_per_order(contenders, F.sum("times_seen").alias("times_seen"))
-    return stored, tracked.stage(winners)
+def _combine(contenders: DataFrame) -> DataFrame:
+    return earliest_per_order(contenders, F.sum("times_seen").alias("times_seen"))
+
+
+def _batch_winners(raw: DataFrame) -> DataFrame:
+    return _combine(typed_orders(raw).withColumn("times_seen", F.lit(1)))
+
+
+def _track(tracked: Table, winners: DataFrame, batch: Batch) -> None:
+    tracked.append(winners, **batch.marks)
+    tracked.merge_recent_writes(_combine)
+
+
+def tracked_orders(warehouse: Warehouse) -> DataFrame:
+    """The cleaned orders of all raw rows that `stream_clean_orders` has received."""
+    return _combine(warehouse.read("stg_orders_tracked"))
 
 
 def stream_clean_orders(
     warehouse: Warehouse, raw: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `stg_orders_tracked` equal to the cleaned orders of all raw rows received so far."""
+    """Upsert each batch into `stg_orders_tracked`, which `tracked_orders` reads."""
     tracked = warehouse.table("stg_orders_tracked")
 
     def upsert(batch: Batch) -> None:
         if not batch.is_in(tracked):
-            _, draft = _merge_tracked(tracked, typed_orders(batch.rows))
-            draft.replace_partitions(**batch.marks)
+            _track(tracked, _batch_winners(batch.rows), batch)
 
     return start_stream(warehouse, "clean_orders", raw, upsert, every)
 
 
+def _contests(tracked: Table, arrivals: DataFrame) -> DataFrame:
+    """The winner `before` and `after` the arrivals, for every id text of their order ids."""
+    stored = tracked.read(tracked.layout.partitions_of(arrivals))
+    rivals = lookup_join(stored, arrivals.select("order_id").distinct(), "order_id", "left_semi")
+    row = F.struct(*ORDER_COLUMNS)
+    return (
+        stack_results({True: rivals, False: arrivals}, "is_stored")
+        .groupBy("order_id", "order_ref")
+        .agg(F.min(F.when(F.col("is_stored"), row)).alias("before"), F.min(row).alias("after"))
+    )
+
+
 def stream_fact_load(
     warehouse: Warehouse,
     raw: DataFrame,
@@ -68,32 +95,38 @@ def stream_fact_load(
 
     Every order's winning row is kept in `stg_fact_orders`, even if it does not qualify for the
     fact, since it must go on displacing later rows. That table also tells in which month an order
-    was stored, so the fact is never searched. This stream must be the fact's only writer.
+    was stored, so the fact is never searched. Resends and losing rows leave the fact alone, new
+    orders add files, and only a month that loses a line is rewritten. This stream must be the
+    fact's only writer.
     """
     tracked, fact = warehouse.table("stg_fact_orders"), warehouse.table("fact_sales")
 
-    def update_fact(order_ids: DataFrame, before: DataFrame, after: DataFrame, marks: dict) -> None:
-        both = drop_missing_keys(stack_results({False: before, True: after}, "is_new"))
-        affected = materialize(
-            lookup_join(both, order_ids, "order_id", "left_semi"), "affected-orders"
-        )
-        rows = build_fact_sales(affected.where("is_new"), customers, products)
-        displaced = affected.where("NOT is_new").withColumn("date_key", date_key("order_date"))
+    def update_fact(arrivals: DataFrame, marks: dict) -> None:
+        contests = materialize(_contests(tracked, arrivals), "order-contests")
+        changed = contests.where("NOT before <=> after").select("order_id").distinct()
+        if changed.isEmpty():
+            return
+        affected = lookup_join(contests, changed, "order_id", "left_semi")
+        rows = build_fact_sales(affected.select("after.*"), customers, products)
+        rows = materialize(rows, "changed-lines")
+        dated = affected.select("order_id", date_key("before.order_date").alias("date_key"))
+        displaced = dated.where("date_key IS NOT NULL")
         months, _ = run_together(
             warehouse.spark,
             lambda: fact.layout.partitions_of(displaced),
             lambda: fail_on(orphan_counts(rows, customers, products)),
         )
         replace_orders(warehouse, displaced, months, rows, **marks)
+        fact.merge_recent_writes()
 
     def upsert(batch: Batch) -> None:
         if batch.is_in(tracked):
             return
-        arrivals = typed_orders(batch.rows)
-        before, draft = _merge_tracked(tracked, arrivals)
+        # An unreadable id can never reach the fact, nor displace a row that does.
+        arrivals = materialize(_batch_winners(batch.rows).dropna(subset="order_id"), "arrivals")
         # The winners are published last: until then, a retry can still see what they displaced.
         if not batch.is_in(fact):
-            update_fact(arrivals.select("order_id").distinct(), before, draft.read(), batch.marks)
-        draft.replace_partitions(**batch.marks)
+            update_fact(arrivals, batch.marks)
+        _track(tracked, arrivals, batch)
 
     return start_stream(warehouse, "fact_load", raw, upsert, every)

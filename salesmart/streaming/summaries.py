@@ -14,7 +14,7 @@ from salesmart.model.star import DATE, Star
 from salesmart.operators.relational import overlay
 from salesmart.quality.orders import quality_counts
 from salesmart.schemas import MONEY_TOTAL
-from salesmart.session import fewer_partitions
+from salesmart.session import with_fewer_partitions
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import Batch, start_stream
 from salesmart.transforms.staging import safe_cast_columns
@@ -34,8 +34,8 @@ def stream_feed_quality(
     def upsert(batch: Batch) -> None:
         table.replace(overlay(table.read(), batch.rows, ["export_day"]))
 
-    with fewer_partitions(feed.sparkSession, _STATE_PARTITIONS):
-        return start_stream(warehouse, "feed_quality", counts, upsert, every)
+    counts = with_fewer_partitions(counts, _STATE_PARTITIONS)
+    return start_stream(warehouse, "feed_quality", counts, upsert, every)
 
 
 def stream_revenue_to_date(
@@ -56,5 +56,5 @@ def stream_revenue_to_date(
         merged = overlay(table.read(), batch.rows, keys)
         table.replace(merged.withColumn("net_revenue_mtd", month_to_date))
 
-    with fewer_partitions(sales.sparkSession, _STATE_PARTITIONS):
-        return start_stream(warehouse, "revenue_to_date", days, upsert, every)
+    days = with_fewer_partitions(days, _STATE_PARTITIONS)
+    return start_stream(warehouse, "revenue_to_date", days, upsert, every)

@@ -7,7 +7,7 @@ import pytest
 from salesmart.cli import main
 from salesmart.queries.catalog import all_queries
 from salesmart.queries.context import landed_exports
-from salesmart.schemas import CUSTOMER_HISTORY, FACT_SALES
+from salesmart.schemas import CUSTOMER_HISTORY, FACT_SALES, REPORT_USERS
 from salesmart.sources.warehouse import HISTORY_TABLE, STAR_TABLES
 from tests.support import bag, frame, tuples
 
@@ -46,6 +46,31 @@ def test_load_merge_and_report(spark, run, tmp_path, odd, odd_dir):
     assert tuples(run("measures", root, "order_count", *stranger)) == [(0,)]
 
 
+def test_a_manager_outside_finance_gets_one_region_masked(spark, run, warehouse, odd, tmp_path):
+    warehouse.replace_all({name: odd[name] for name in STAR_TABLES})
+    frame(spark, REPORT_USERS, [(1, "Idle", "manager", False)]).write.parquet(f"{tmp_path}/users")
+    view = ["--as-user", tmp_path / "users", 1, "--slicer", "year", 2025]
+    assert tuples(run("ask", warehouse.root, "regions", *view)) == [("North", "Aland", *[None] * 3)]
+    in_view = warehouse.star().slice({"region_key": [2], "year": [2025]}).lines()
+    headline = run("dataset", warehouse.root, "executive_kpis", *view)
+    orders = in_view.select("order_id").distinct().count()
+    assert tuples(headline.select("net_revenue", "order_count")) == [(None, orders)]
+
+    with pytest.raises(SystemExit, match="edition"):
+        run("refresh", warehouse.root, *view)
+    run("refresh", warehouse.root, "--edition", "north", *view)
+    assert bag(warehouse.read("north_executive_kpis")) == bag(headline)
+    assert not warehouse.table("executive_kpis").exists()
+
+
+def test_refused_rows_are_held_until_they_are_released(spark, run, warehouse, odd, tmp_path):
+    warehouse.replace_all({name: odd[name] for name in ("dim_customer", "dim_product")})
+    lines = frame(spark, FACT_SALES, [(1, 20240101, 1, 1), (2, 20240101, 999, 1)])
+    lines.write.parquet(f"{tmp_path}/lines")
+    assert run("offer", warehouse.root, tmp_path / "lines").count() == 2
+    assert tuples(run("release", warehouse.root)) == [("orphaned_customer_key", 1)]
+
+
 def test_the_audit_counts_each_kind_of_damage(spark, run, warehouse, odd):
     # Damage made up for the test: a copy, and a line with a bad date, no rep and a wrong gross.
     sound = (1, 20240101, 1, 1, 1, 1, 2, 5, 10, 1, 9, 4)

@@ -9,7 +9,6 @@ import pytest
 from salesmart.model.calendar import Calendar
 from salesmart.plans.history import (
     HISTORY_REPAIRS,
-    REJECTED_EXTRACTS,
     backfill_history,
     repair_stored_history,
     update_history,
@@ -20,7 +19,7 @@ from salesmart.queries import history as history_queries
 from salesmart.queries import history_sql, streams
 from salesmart.queries.context import LOAD_DATE
 from salesmart.schemas import CUSTOMER_DETAILS, CUSTOMER_HISTORY, DIM_CUSTOMER
-from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_YEAR
+from salesmart.sources.warehouse import HISTORY_TABLE, OPEN_PARTITIONS, REJECTED_EXTRACTS
 from salesmart.transforms.as_of import customer_timeline
 from salesmart.transforms.history import OPEN_END, ChangeRule, scd2_apply
 from tests.odd_tables import SEGMENTS, odd_rows, write_tables
@@ -122,7 +121,7 @@ def test_merge_does_not_rewrite_closed_versions_but_never_reuses_their_keys(spar
     closed = set(history.read([LOAD_DATE.year]).inputFiles())
     update_history(warehouse, frame(spark, DIM_CUSTOMER, [(7, "A", None, "SMB", 3)]), LOAD_DATE)
     assert closed < set(history.read([LOAD_DATE.year]).inputFiles())
-    assert tuples(history.read([OPEN_YEAR]).select("customer_sk", "region_key")) == [(10, 3)]
+    assert tuples(history.read(OPEN_PARTITIONS).select("customer_sk", "region_key")) == [(10, 3)]
 
 
 def test_repaired_history_passes_the_audit_and_keeps_every_version(warehouse, odd):

@@ -6,15 +6,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart.model.star import Star
-from salesmart.plans import facts
+from salesmart.plans import facts, held_orders
 from salesmart.plans.dashboard import DATASETS, refresh_dashboard
 from salesmart.plans.load import load_warehouse
 from salesmart.plans.staging import route_rejects
 from salesmart.quality.integrity import IntegrityError
 from salesmart.queries.context import LOAD_DATE, landed_exports, warehouse_holding
-from salesmart.schemas import FACT_SALES
+from salesmart.schemas import CRM_EXTRACTS, FACT_SALES
 from salesmart.sources.folder import SourceFolder
-from salesmart.sources.warehouse import HISTORY_TABLE, REBUILDABLE_TABLES, Warehouse
+from salesmart.sources.warehouse import HELD_ORDERS, HISTORY_TABLE, REBUILDABLE_TABLES, Warehouse
 from tests.support import assert_same_table, bag, crash_when_publishing, frame, tuples
 
 STAGES = ["stg_orders_raw", "stg_orders_clean", HISTORY_TABLE, "fact_sales"]
@@ -78,11 +78,56 @@ def test_a_failed_month_keeps_its_stored_rows(spark, warehouse, odd):
     assert sorted(tuples(warehouse.read("fact_sales").select("order_id"))) == [(2,), (3,)]
 
 
+@pytest.fixture
+def stocked(warehouse, odd) -> Warehouse:
+    """A warehouse that knows customers and products, but has no sales yet."""
+    warehouse.replace_all({name: odd[name] for name in ("dim_customer", "dim_product")})
+    return warehouse
+
+
+def test_an_upsert_with_an_unknown_customer_publishes_nothing(spark, stocked):
+    batch = frame(spark, FACT_SALES, [(1, 20240101, 1, 1), (2, 20240201, 999, 1)])
+    with pytest.raises(IntegrityError, match="orphaned_customer_key: 1"):
+        facts.upsert_orders(stocked, batch)
+    assert not stocked.table("fact_sales").exists()
+    logged = stocked.read(facts.MERGE_LOG).select("merge_no", "month_key", "orphaned_rows")
+    assert sorted(tuples(logged)) == [(1, 202401, 0), (1, 202402, 1)]
+
+
+def test_held_orders_are_released_whole_and_once(spark, stocked):
+    def ids(table: str) -> list[int]:
+        return sorted(row.order_id for row in stocked.read(table).collect())
+
+    lines = [(1, 20240101, 1, 1), (2, 20240101, 1, 1), (2, 20240201, 999, 1), (3, 20240101, 1, 999)]
+    assert not held_orders.merge_or_hold(stocked, frame(spark, FACT_SALES, lines))
+    assert bag(stocked.read(HELD_ORDERS).select("reason")) == {
+        ("refused_batch",): 2,
+        ("orphaned_customer_key",): 1,
+        ("orphaned_product_key",): 1,
+    }
+    with crash_when_publishing(HELD_ORDERS):
+        held_orders.release_held_orders(stocked)
+    assert (ids("fact_sales"), ids(HELD_ORDERS)) == ([1], [1, 2, 2, 3])
+
+    days = {"SMB": "2026-01-05", "Enterprise": "2026-01-12"}
+    extracts = [(999, "New", None, label, 1, day, "2026-02-01T00") for label, day in days.items()]
+    for _ in range(2):
+        held_orders.add_missing_customers(stocked, frame(spark, CRM_EXTRACTS, extracts))
+        held_orders.release_held_orders(stocked)
+        assert (ids("fact_sales"), ids(HELD_ORDERS)) == ([1, 2, 2], [3])
+    added = stocked.read("dim_customer").where("customer_key = 999")
+    assert [row.segment for row in added.collect()] == ["Enterprise"]
+
+    assert held_orders.merge_or_hold(stocked, frame(spark, FACT_SALES, [(3, 20240101, 1, 1)]))
+    assert (ids("fact_sales"), ids(HELD_ORDERS)) == ([1, 2, 2, 3], [])
+
+
+@pytest.mark.usefixtures("stocked")
 def test_upsert_moves_orders_and_leaves_other_months_unwritten(spark, warehouse):
     fact = warehouse.table("fact_sales")
     fact.replace(frame(spark, FACT_SALES, [(1, 20240101), (1, 20240102), (2, 20240201)]))
     february = fact.read([202402]).inputFiles()
-    batch = frame(spark, FACT_SALES, [(1, 20240301), (3, 20240302)])
+    batch = frame(spark, FACT_SALES, [(1, 20240301, 1, 1), (3, 20240302, 1, 1)])
     with crash_when_publishing("fact_sales"):
         facts.upsert_orders(warehouse, batch)
     assert fact.read([202401]).count() == 2
@@ -94,11 +139,12 @@ def test_upsert_moves_orders_and_leaves_other_months_unwritten(spark, warehouse)
     assert fact.read([202402]).inputFiles() == february
 
 
+@pytest.mark.usefixtures("stocked")
 def test_new_orders_are_added_as_files_until_their_month_is_compacted(spark, warehouse):
     fact = warehouse.table("fact_sales")
     fact.replace(frame(spark, FACT_SALES, [(1, 20240101), (2, 20240201)]), load="first")
     before, february = set(fact.read().inputFiles()), fact.read([202402]).inputFiles()
-    facts.upsert_orders(warehouse, frame(spark, FACT_SALES, [(3, 20240102)]))
+    facts.upsert_orders(warehouse, frame(spark, FACT_SALES, [(3, 20240102, 1, 1)]))
     assert before < set(fact.read().inputFiles())
 
     rows = bag(fact.read())

@@ -82,6 +82,25 @@ def test_several_keys_are_followed_in_one_scan(spark, odd_dir, plan_of, query):
     assert len(fact_scans(plan_of(query(spark, odd_dir)))) == 1
 
 
+@pytest.mark.parametrize(
+    "query", [dashboard.refresh_dashboard, questions.reconcile_measures, quality.audit_warehouse]
+)
+def test_jobs_of_many_parts_read_the_fact_at_most_three_times(spark, sample_dir, query):
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        listed = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        runs = [listed.apply(number) for number in range(listed.size())]
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    before = max(executions(), default=-1)
+    described = {"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "2000"}
+    with without_broadcasts(spark), settings(spark, described):
+        query(spark, sample_dir).collect()
+    plans = [plan for number, plan in executions().items() if number > before]
+    assert 2 <= sum(len(fact_scans(plan.partition("== Initial Plan ==")[0])) for plan in plans) <= 3
+
+
 def test_the_code_that_parses_a_row_is_small_enough_to_be_compiled(odd, plan_of):
     code = plan_of(typed_orders(odd["stg_orders_raw"]), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8_000

@@ -12,8 +12,8 @@ from salesmart.session import scratch_folder
 from salesmart.sources.exports import SOURCE_HEADER, land_files, to_source_layout
 from salesmart.sources.tables import ConcurrentWriteError, Table
 from salesmart.sources.typed_csv import write_csv
-from salesmart.sources.warehouse import HISTORY_TABLE, Warehouse
-from tests.support import bag, frame, read_rows, tuples
+from salesmart.sources.warehouse import HISTORY_TABLE, STAR_TABLES, Warehouse
+from tests.support import bag, crash_when_publishing, frame, read_rows, tuples
 
 
 def test_staged_rows_are_invisible_until_published(spark, tmp_path):
@@ -61,18 +61,63 @@ def test_sql_sees_each_published_state_through_the_namespace(spark, tmp_path, od
     warehouse = Warehouse(spark, tmp_path, namespace="test_sales")
     warehouse.set_up()
     assert spark.catalog.getDatabase("test_sales").description
-    assert spark.table("test_sales.fact_sales").dtypes == odd["fact_sales"].dtypes
+    assert spark.table("test_sales.fact_sales").dtypes == [
+        *odd["fact_sales"].dtypes,
+        ("month_key", "bigint"),
+    ]
 
     warehouse.replace_all({name: odd[name] for name in ("fact_sales", HISTORY_TABLE)})
     fact = warehouse.table("fact_sales")
     fact.stage(fact.read([202402]).limit(1)).replace_partitions()
-    assert bag(spark.table("test_sales.fact_sales")) == bag(fact.read())
+    assert bag(spark.table("test_sales.fact_sales")) == bag(fact.scan())
 
     warehouse.set_up()
     assert spark.table("test_sales.fact_sales").isEmpty()
     assert bag(spark.table(f"test_sales.{HISTORY_TABLE}")) == bag(odd[HISTORY_TABLE])
 
 
+def test_a_query_for_one_month_touches_only_its_current_files(spark, tmp_path, odd):
+    warehouse = Warehouse(spark, tmp_path, namespace="monthly_sales")
+    for _ in range(3):
+        warehouse.replace("fact_sales", odd["fact_sales"])
+    fact, written = warehouse.table("fact_sales"), len(list(tmp_path.rglob("*.parquet")))
+    february = spark.sql("SELECT * FROM monthly_sales.fact_sales WHERE month_key = 202402")
+    assert set(february.inputFiles()) == set(fact.read([202402]).inputFiles())
+    whole = spark.table("monthly_sales.fact_sales")
+    assert set(whole.inputFiles()) == set(fact.read().inputFiles())
+    assert written > 2.5 * len(fact.read().inputFiles())
+
+
+def test_readers_of_a_stopped_load_see_the_old_star_whole(spark, tmp_path, odd):
+    def seen() -> set[int]:
+        reader = Warehouse(spark, tmp_path).star()
+        named = [spark.table(f"whole_sales.{name}") for name in STAR_TABLES]
+        return {rows.count() for rows in [*reader.tables.values(), *named]}
+
+    warehouse = Warehouse(spark, tmp_path, namespace="whole_sales")
+    warehouse.replace_all({name: odd[name].limit(1) for name in STAR_TABLES})
+    newer = {name: odd[name].limit(2) for name in STAR_TABLES}
+    with crash_when_publishing("fact_sales"):
+        warehouse.replace_all(newer)
+    assert seen() == {1}
+    warehouse.replace_all(newer)
+    assert seen() == {2}
+    warehouse.replace("dim_region", odd["dim_region"].limit(3))
+    assert seen() == {2, 3}
+
+
+def test_recent_appends_are_merged_without_rewriting_a_large_old_one(spark, tmp_path):
+    table = Table(spark, tmp_path)
+    table.append(spark.range(100_000), batch=1)
+    old = set(table.read().inputFiles())
+    for _ in range(5):
+        table.append(spark.range(1))
+        table.merge_recent_writes(max_writes=3)
+        assert len(table.current().folders) <= 3
+    assert old < set(table.read().inputFiles())
+    assert (table.read().count(), table.mark("batch")) == (100_005, 1)
+
+
 def test_landed_files_hold_their_text_unchanged(tmp_path, odd, odd_dir):
     texts = [row["csv_text"].encode() for row in read_rows(odd_dir, "order_export_files")]
     for _ in range(2):

@@ -5,11 +5,10 @@ from functools import partial
 
 import pytest
 
-from salesmart.plans.history import REJECTED_EXTRACTS
 from salesmart.queries import staging_sql, streams_sql
 from salesmart.schemas import CRM_EXTRACTS, CUSTOMER_HISTORY, RAW_ORDERS
 from salesmart.sources.exports import land_files
-from salesmart.sources.warehouse import HISTORY_TABLE
+from salesmart.sources.warehouse import HISTORY_TABLE, REJECTED_EXTRACTS
 from salesmart.streaming import history, orders, summaries
 from salesmart.streaming.replay import waves
 from salesmart.transforms.history import OPEN_END
@@ -73,7 +72,9 @@ def test_a_redelivered_batch_counts_once(warehouse, odd, odd_dir, deliver, table
     with crash_when_publishing(*crash_at):
         deliver(job, early)
     deliver(job, middle)
-    assert_same_table(warehouse.read(table).toArrow(), run_sql(sql, odd_dir))
+    is_tracked = table == "stg_orders_tracked"
+    stored = orders.tracked_orders(warehouse) if is_tracked else warehouse.read(table)
+    assert_same_table(stored.toArrow(), run_sql(sql, odd_dir))
 
 
 def test_daily_totals_keep_few_state_partitions(spark, warehouse, odd, deliver, tmp_path):
@@ -116,6 +117,34 @@ def test_corrections_move_and_withdraw_a_fact_row(spark, warehouse, odd, deliver
         assert sorted(row.date_key for row in warehouse.read("fact_sales").collect()) == date_keys
 
 
+def test_a_batch_of_orders_rewrites_only_what_it_changes(spark, warehouse, odd, deliver):
+    def files_after(rows: list[tuple]) -> list[set]:
+        deliver(fact_stream(warehouse, odd), frame(spark, RAW_ORDERS, rows))
+        stored = map(warehouse.read, ["fact_sales", "stg_fact_orders"])
+        return [set(table.inputFiles()) for table in stored]
+
+    one_a_month = [(str(month), f"2025-{month}-15", "1", "1") for month in range(1, 13)]
+    fact, tracked = files_after(one_a_month)
+    assert files_after([*one_a_month, ("3", "2025-04-01", "1", "1")])[0] == fact
+    corrected_fact, corrected_tracked = files_after([("3", "2025-03-01", "1", "1")])
+    assert ["month_key=202503" in file for file in fact - corrected_fact] == [True]
+    assert tracked < corrected_tracked
+
+
+def test_a_batch_of_one_customer_leaves_most_history_files_alone(spark, warehouse, deliver):
+    def files_after(segment: str) -> set:
+        extract = [(7, "A", None, segment, 1, "2026-02-02", "2030-01-01T00")]
+        job = partial(history.stream_customer_history, warehouse)
+        deliver(job, frame(spark, CRM_EXTRACTS, extract))
+        return set(warehouse.read(HISTORY_TABLE).inputFiles())
+
+    versions = [(key, key, "A", None, "SMB", 1, "2025-01-01", OPEN_END, True) for key in range(200)]
+    stored = warehouse.replace(HISTORY_TABLE, frame(spark, CUSTOMER_HISTORY, versions).coalesce(1))
+    before, changed = set(stored.inputFiles()), files_after("Enterprise")
+    assert len(before) > 10 and len(before - changed) == 1
+    assert files_after("Enterprise") == changed
+
+
 @pytest.fixture
 def receive(spark, warehouse, deliver):
     """Stream (customer, segment, date) rows into a history of one version; return all versions."""
