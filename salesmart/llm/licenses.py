@@ -1,6 +1,6 @@
 """Find licenses by the Dice coefficient of word bigrams, with Spark's built-in functions only.
 
-A license may be a whole file, a paragraph or one line in other prose, so all three kinds of passage
+A license may be a whole file, a paragraph, a line or a sentence, so all four kinds of passage
 are compared. Texts are never shuffled: only matches leave the task that reads them.
 """
 
@@ -17,6 +17,7 @@ from salesmart.llm.license_templates import TEMPLATES, Template
 _COPYRIGHT = r"copyright +(?:\(c\)|©|\d{4})[^.\n]*"
 _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
+_SENTENCE_END = r"[.!?]\s"
 _TEMPLATE_LIST = "array<struct<license: string, text: string>>"
 
 
@@ -92,8 +93,8 @@ def _normalize(text: Column) -> Column:
 
 
 def _passages(text: str) -> Column:
-    paragraphs, lines = F.split(text, _BLANK_LINE), F.split(text, "\n")
-    return F.array_distinct(F.concat(F.array(text), paragraphs, lines))
+    parts = [F.split(text, boundary) for boundary in (_BLANK_LINE, "\n", _SENTENCE_END)]
+    return F.array_distinct(F.concat(F.array(text), *parts))
 
 
 def _words(text: Column) -> Column:

@@ -19,7 +19,8 @@ def brute_force(texts: list[str], threshold: float) -> dict:
     """Every passage against every template, with no pruning."""
     templates, found = [(name, bigrams(text)) for name, text in TEMPLATES], {}
     for doc_id, text in enumerate(texts):
-        for own in map(bigrams, {text, *text.split("\n\n"), *text.split("\n")}):
+        cuts = [re.split(boundary, text) for boundary in ("\n\n", "\n", r"[.!?]\s")]
+        for own in map(bigrams, {text}.union(*cuts)):
             loss, name = min((-2 * len(own & b) / (len(own) + len(b)), n) for n, b in templates)
             if -loss >= threshold:
                 found[doc_id, name] = max(-loss, found.get((doc_id, name), 0))
@@ -49,7 +50,7 @@ def test_layout_spelling_and_holders_are_ignored(spark):
         f"Copyright (c) 2020 Some Holder\n\n{mit}",
         f"{commented}\n\n{prose(400, 1)}",
         "Released under the MIT Licence!\nCopyright 2021 Some Holder. All rights reserved.",
-        "Licensed under the GNU General Public License, version 2.",
+        "A tool. Licensed under the GNU General Public License, version 2. Use it as you like.",
         "We discussed whether the MIT License suits a project like this one.",
     ]
     assert sorted(tuples(label_licenses(documents(spark, enumerate(texts))).drop("license"))) == [
