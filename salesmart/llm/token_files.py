@@ -66,7 +66,8 @@ def write_token_files(
     shards.write.options(**_ROW_GROUPS).parquet(f"{folder}/shards", compression="zstd")
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = _read(documents.sparkSession, folder).groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    written = _shards(documents.sparkSession, folder)
+    sizes = written.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     start = F.coalesce(F.sum("n").over(earlier), F.lit(0))
     sizes.select("part", start.alias("part_start")).write.parquet(f"{folder}/parts")
 
@@ -93,7 +94,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
     """The stream from `start` up to `stop`, as a row (start, ids) per shard that it touches.
 
-    No other shard is decoded, and of these only the symbols that overlap the range.
+    Only the files of those shards are read, and only the symbols that overlap the range unfolded.
     """
 
     def decode(batches: Batches) -> Batches:
@@ -102,19 +103,27 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
             ids = grammar.decode(first - shard["start"], stop - shard["start"])
             yield pa.record_batch({"start": [first], "ids": [ids.tobytes()]})
 
+    first_part, last_part = (
+        _parts(spark, folder)
+        .selectExpr(*[f"max(if(part_start <= {place:d}, part, 0))" for place in (start, stop - 1)])
+        .first()
+    )
     touched = f"greatest(start, {start:d}) < least(start + n_tokens, {stop:d})"
-    shards = _placed_shards(spark, folder).where(touched)
-    return map_batches(shards, decode, "start long, ids binary")
+    shards = _placed_shards(spark, folder).where(F.col("part").between(first_part, last_part))
+    return map_batches(shards.where(touched), decode, "start long, ids binary")
 
 
-def _read(spark: SparkSession, folder: str) -> DataFrame:
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
 
 
+def _parts(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("part int, part_start long").parquet(f"{folder}/parts")
+
+
 def _placed_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shards with their `start` in the stream. The broadcast has one row per writing task."""
-    parts = spark.read.schema("part int, part_start long").parquet(f"{folder}/parts")
-    shards = _read(spark, folder).join(F.broadcast(parts), "part")
+    shards = _shards(spark, folder).join(F.broadcast(_parts(spark, folder)), "part")
     return shards.withColumn("start", F.col("part_start") + F.col("start_in_part"))
 
 
