@@ -58,19 +58,22 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     wrapped = pieces.drop("sequence_id", "offset").select(
         F.when(length.between(1, capacity), length).alias("length"),
         F.xxhash64("*").alias("shuffled"),
-        F.monotonically_increasing_id().alias("copy"),
+        F.monotonically_increasing_id().alias("row"),
         F.struct("*").alias("piece"),
     )
     stored = materialize(wrapped, "pieces")
     counts = dict(stored.where("length IS NOT NULL").groupBy("length").count().collect())
     slots = _slots(pieces.sparkSession, plan_packing(counts, capacity))
-    numbered = total_before(stored, F.lit(1), ["shuffled", "copy"], "number", within=["length"])
+    # Only lengths are sorted; the pieces themselves are shuffled once, to meet their places.
+    lengths = stored.drop("piece").where("length IS NOT NULL")
+    numbered = total_before(lengths, F.lit(1), ["shuffled", "row"], "number", within=["length"])
     own_slot = F.expr("length = _length AND number >= _first AND number < _end")
-    return numbered.join(F.broadcast(slots), own_slot, "left").selectExpr(
-        "piece.*",
+    places = numbered.join(F.broadcast(slots), own_slot).selectExpr(
+        "row",
         "_sequence + (number - _first) DIV _per_sequence AS sequence_id",
         "_place + (number - _first) % _per_sequence * length AS offset",
     )
+    return stored.join(places, "row", "left").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -69,16 +69,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return urls.judge_urls(pages, model, URL_RULES)
 
 
-def packing_manifest(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes among the training sequences, with a checksum."""
+def document_pieces(documents: DataFrame) -> DataFrame:
+    """The documents' ids in pieces that fit a training sequence, each with a checksum."""
     pieces = packing.cut_into_pieces(documents, default_tokenizer(), SEQUENCE_TOKENS, end_id=0)
-    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(checked, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents packed into as few sequences of 2,048 tokens as possible."""
-    return packing_manifest(read_table(spark, data_dir, "documents"))
+    """Where each piece of each document goes in as few sequences of 2,048 tokens as possible."""
+    pieces = document_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
