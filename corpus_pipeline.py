@@ -4,16 +4,19 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of source t
 written as Parquet and read again as the next stage's `docs`, so no stage is ever computed twice.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.decontamination import decontaminate
 from salesmart.llm.jaccard import drop_near_duplicates
 from salesmart.llm.language import keep_identified, learn_languages
-from salesmart.llm.queries import packing_manifest, read_table
+from salesmart.llm.packing import pack_pieces
+from salesmart.llm.queries import SEQUENCE_TOKENS, document_pieces, read_table
 from salesmart.llm.secret_examples import starter_findings
 from salesmart.llm.secret_scan import masked, train_secret_model
-from salesmart.session import materialize
+from salesmart.session import build_session, materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
-    return packing_manifest(docs)
+    """Tokenize the documents, and give every piece of ids its place in a training sequence."""
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
@@ -53,8 +56,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` table and return the packing of what is left."""
+    """Apply all stages to the `documents` table and return the packed pieces of what is left."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
