@@ -3,9 +3,11 @@
 1. Documents with equal sets collapse into one set, which is named by their smallest id.
 2. A prefix filter in hash order clears the sets that share too little with all others together.
    That is most of a usual corpus, and it shuffles under a third of the shingles.
-3. The other sets are ordered rarest shingle first and laid out in tiles of bounded size, likely
-   partners side by side. A set visits only the tiles that index one of its prefix shingles.
-4. One task joins a tile to a bounded share of its visitors (`kernels.skip_join`). It returns link
+3. The other sets keep only the shingles that they share, rarest first. Twins, which differ in
+   nothing else, such as pages from one template, collapse again.
+4. What is left is laid out in tiles of bounded size, likely partners side by side. A set visits
+   only the tiles that index one of its prefix shingles.
+5. One task joins a tile to a bounded share of its visitors (`kernels.skip_join`). It returns link
    counts and a spanning forest, so no group is ever expanded into pairs.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
@@ -24,9 +26,10 @@ from salesmart.llm.kernels.shingles import ShingleSets
 from salesmart.llm.kernels.skip_join import join_tile
 from salesmart.llm.runtime import (
     Batches,
+    Store,
     filter_by_ids,
     map_batches,
-    store_step,
+    temporary_steps,
     text_slices,
     total_before,
     whole_text,
@@ -60,25 +63,20 @@ def jaccard_components(
         raise ValueError("the threshold must be above 0 and at most 1, and the width positive")
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), whole_text())
-    prefixes = materialize(_shingle_sets(texts, width, ratio), "shingle-prefixes")
-    members = materialize(keep_first(prefixes, ["doc_id"], _SET), "set-members")
-    sets = members.where("size > 0").groupBy(*_SET)
-    sets = materialize(sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "sets")
-
-    suspects = _suspects(sets, prefixes, ratio).withColumn("doc_id", F.col("id"))
-    whole = _shingle_sets(filter_by_ids(texts, suspects, "left_semi"), width)
-    whole = whole.join(suspects, ["doc_id", *_SET]).dropDuplicates(["doc_id", *_SET])
-    whole = store_step(whole.select("id", "size", "copies", "shingles"), "shingle-sets")
-    found = _join_tiles(_lay_out(_rarest_first(whole, ratio), tile_shingles), ratio, tile_shingles)
-
-    links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    linked = links.join(connected_components(found), "node", "left").withColumnRenamed("node", "id")
-    groups = sets.join(linked, "id", "left").select(
-        *_SET,
-        F.coalesce("component", "id").alias("component_id"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
-    groups = materialize(groups.where("n_links > 0"), "groups")
+    with temporary_steps(documents.sparkSession) as store:
+        prefixes = store(_shingle_sets(texts, width, ratio), "prefixes")
+        members = materialize(keep_first(prefixes, ["doc_id"], _SET), "set-members")
+        sets = members.where("size > 0").groupBy(*_SET)
+        sets = store(sets.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "sets")
+
+        suspects = store(_suspects(sets, prefixes, ratio), "suspects")
+        whole = store(_whole_sets(texts, suspects, width), "whole-sets")
+        ordered = store(_rarest_first(whole, ratio, store), "ordered-sets")
+        twins = store(_twins(ordered, ratio, store), "twins")
+        tiles = store(_lay_out(ordered, twins, tile_shingles), "tiles")
+        visits = store(_visits(tiles, ratio, store), "visits")
+        found = store(_join_tiles(tiles, visits, ratio, tile_shingles), "tile-links")
+        groups = materialize(_groups(sets, twins, found), "groups")
     return lookup_join(members, groups, _SET, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
@@ -141,35 +139,62 @@ def _suspects(sets: DataFrame, prefixes: DataFrame, ratio: Fraction) -> DataFram
     prefix = F.least(size - smallest_partner + _share_of(size, per_shingle), size)
     shared = prefix - F.coalesce("unshared", F.lit(0))
     counted = sets.join(unshared, "digest", "left")
-    return store_step(counted.where(shared >= _share_of(smallest_partner, per_shingle)), "suspects")
+    return counted.where(shared >= _share_of(smallest_partner, per_shingle))
+
+
+def _whole_sets(texts: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """(id, size, copies, shingles) of `sets`, from the documents that they are named after."""
+    named = sets.withColumn("doc_id", F.col("id"))
+    whole = _shingle_sets(filter_by_ids(texts, named, "left_semi"), width)
+    once = whole.join(named, ["doc_id", *_SET]).dropDuplicates(["doc_id", *_SET])
+    return once.select("id", "size", "copies", "shingles")
 
 
-def _rarest_first(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _rarest_first(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """The sets that can still link, listing only shingles that others have too, rarest first."""
     entries = sets.select("id", F.explode("shingles").alias("shingle"))
-    counts = store_step(entries.groupBy("shingle").count().where("count > 1"), "shingle-counts")
+    counts = store(entries.groupBy("shingle").count().where("count > 1"), "shingle-counts")
     by_count = F.sort_array(F.collect_list(F.struct("count", "shingle")))
     shared = lookup_join(entries, counts, "shingle")
     ordered = shared.groupBy("id").agg(by_count["shingle"].alias("shingles"))
     described = ordered.join(sets.drop("shingles"), "id")
-    in_reach = described.where(F.size("shingles") >= _share_of(F.col("size"), ratio))
-    return store_step(in_reach, "ordered-sets")
+    return described.where(F.size("shingles") >= _share_of(F.col("size"), ratio))
 
 
-def _lay_out(sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Add each set's `weight`, its `place` in an order that keeps near copies close, and `tile`."""
-    # Similar sets most likely agree in their smallest hashes.
-    order = sets.select(
-        "id",
-        F.slice(F.sort_array("shingles"), 1, 4).alias("smallest"),
-        (F.size("shingles") + _SET_OVERHEAD).alias("weight"),
+def _twins(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """Each set's `leader`: the first set of the same size that lists the same shared shingles.
+
+    Twins are equally similar to any third set, so the leader is joined for `all_copies` of them.
+    Among themselves they overlap in just those shingles, which gives a document its `twin_links`.
+    """
+    alike = F.size("shingles") >= _share_of(2 * F.col("size"), ratio / (1 + ratio))
+    described = sets.withColumns(
+        {
+            "digest": F.xxhash64("shingles"),
+            "check": F.xxhash64(F.reverse("shingles")),
+            "are_linked": alike,
+            "weight": F.size("shingles") + _SET_OVERHEAD,
+            # Similar sets most likely agree in their smallest hashes.
+            "smallest": F.slice(F.sort_array("shingles"), 1, 4),
+        }
+    )
+    described = store(described.drop("shingles"), "shared-digests")
+    leaders = described.groupBy(*_SET).agg(
+        F.min("id").alias("leader"), F.sum("copies").alias("all_copies")
     )
-    placed = total_before(order, F.col("weight"), ["smallest", "id"], "place").drop("smallest")
+    twins = lookup_join(described, store(leaders, "leaders"), _SET).drop(*_SET)
+    return twins.withColumn("twin_links", F.expr("if(are_linked, all_copies - copies, 0)"))
+
+
+def _lay_out(sets: DataFrame, twins: DataFrame, tile_shingles: int) -> DataFrame:
+    """The leaders' sets with their `tile`, by their `place` in an order of likeness."""
+    leaders = twins.where("id = leader").selectExpr("id", "all_copies copies", "weight", "smallest")
+    placed = total_before(leaders, F.col("weight"), ["smallest", "id"], "place").drop("smallest")
     tiled = placed.withColumn("tile", F.expr(f"place DIV {tile_shingles}"))
-    return store_step(sets.join(tiled, "id"), "tiles")
+    return sets.drop("copies").join(tiled, "id")
 
 
-def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
+def _visits(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     """(id, weight, tile) for each tile that may hold a partner no larger than the set."""
 
     def prefix(overlap: Column) -> DataFrame:
@@ -185,16 +210,17 @@ def _visits(sets: DataFrame, ratio: Fraction) -> DataFrame:
     needed = _share_of(size + F.col("least_size"), of_both)
     matches = lookup_join(
         prefix(_share_of(size, ratio)).drop("tile"),
-        materialize(directory, "tile-directory"),
+        store(directory, "tile-directory"),
         "shingle",
         where=(F.col("least_size") <= size) & (F.least("left", "most_left") >= needed),
     )
-    return store_step(matches.select("id", "weight", "tile").distinct(), "visits")
+    return matches.select("id", "weight", "tile").distinct()
 
 
-def _join_tiles(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> DataFrame:
+def _join_tiles(
+    sets: DataFrame, visits: DataFrame, ratio: Fraction, tile_shingles: int
+) -> DataFrame:
     """(node, peer, links) of all tiles. A tile with many visitors serves them in several lanes."""
-    visits = _visits(sets, ratio)
     crowd = F.ceil(F.sum("weight") / (_VISITORS_PER_RESIDENT * tile_shingles))
     lanes = materialize(visits.groupBy("tile").agg(crowd.alias("lanes")), "lanes")
     columns = ["tile", "lane", "id", "size", "copies", "place", "shingles"]
@@ -214,5 +240,19 @@ def _join_tiles(sets: DataFrame, ratio: Fraction, tile_shingles: int) -> DataFra
         visiting = pc.field("visiting")
         return join_tile(rows.filter(~visiting), rows.filter(visiting).sort_by("place"), ratio)
 
-    found = everyone.groupBy("tile", "lane").applyInArrow(join, "node long, peer long, links long")
-    return materialize(found, "tile-links")
+    return everyone.groupBy("tile", "lane").applyInArrow(join, "node long, peer long, links long")
+
+
+def _groups(sets: DataFrame, twins: DataFrame, found: DataFrame) -> DataFrame:
+    """The `component_id` and `n_links` of every set whose documents have a link."""
+    links = found.groupBy("node").agg(F.sum("links").alias("links"))
+    leaders = links.join(connected_components(found), "node", "left")
+    linked = twins.join(leaders, F.col("leader") == F.col("node"), "left").selectExpr(
+        "id", "coalesce(component, leader) AS component", "coalesce(links, 0) + twin_links AS links"
+    )
+    groups = sets.join(linked.where("links > 0"), "id", "left").select(
+        *_SET,
+        F.coalesce("component", "id").alias("component_id"),
+        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    )
+    return groups.where("n_links > 0")

@@ -4,8 +4,9 @@ import gc
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
-from itertools import pairwise
+from itertools import count, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ from salesmart.session import materialize, scratch_folder
 from salesmart.sources.files import Folder
 
 Batches = Iterable[pa.RecordBatch]
+Store = Callable[[DataFrame, str], DataFrame]
 
 # Working arrays are some tens of times larger than the text that they come from.
 SLICE_BYTES = 2**20
@@ -63,15 +65,27 @@ def text_slices(batches: Batches, size: int = SLICE_BYTES) -> Iterator[pa.Record
             yield batch[start:stop]
 
 
-def store_step(rows: DataFrame, label: str) -> DataFrame:
-    """`materialize` a step that shuffles much, and let Spark free its shuffle files at once.
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for large steps, whose tables are removed again when the block ends.
 
-    Spark keeps those until their plan is garbage-collected, which can take half an hour.
+    Spark keeps shuffle files until their plan is garbage-collected, which can take half an hour, so
+    each stored step also starts a collection.
     """
-    stored = materialize(rows, label)
-    gc.collect()
-    rows.sparkSession._jvm.System.gc()
-    return stored
+    root, numbers = scratch_folder(spark, "steps"), count()
+
+    def store(rows: DataFrame, label: str) -> DataFrame:
+        folder = f"{root}/{next(numbers)}-{label}"
+        rows.write.parquet(folder)
+        gc.collect()
+        spark._jvm.System.gc()
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    try:
+        yield store
+    finally:
+        made_here = spark._jvm.org.apache.hadoop.fs.Path(root)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
 
 
 def filter_by_ids(documents: DataFrame, ids: DataFrame, how: str) -> DataFrame:

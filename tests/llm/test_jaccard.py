@@ -43,6 +43,9 @@ def drifting_texts(seed: int) -> list[list[str]]:
             place = chance.choice([0, len(copy), chance.randrange(len(copy) + 1)])
             copy[place : place + chance.randrange(3)] = words(chance.randrange(3), chance.random())
             members.append(copy)
+        # Twins: each has a word of its own in one of a few places.
+        for number, place in enumerate([0, 1, length // 2] * 3):
+            members.append([*members[0][:place], f"own{family}-{number}", *members[0][place + 1 :]])
         texts += members
     return chance.sample(texts, len(texts))
 
@@ -95,6 +98,20 @@ def test_odd_texts_and_the_exact_threshold_match_the_sql(spark):
     assert_same_table(jaccard_components(rows).toArrow(), expected)
 
 
+def test_twins_link_with_each_other_through_a_third_or_not_at_all(spark):
+    def twins(length: int) -> list[str]:
+        return [f"{prose(length, length)} own{n} {prose(length, -1)}" for n in (1, 1, 2)]
+
+    # One word in the middle costs five shingles, which the longest twins alone can afford.
+    texts = [*twins(10), *twins(30), *[f"{prose(20, 5)} {n} {n} {n}" for n in "ab"], prose(20, 5)]
+    found = jaccard_components(documents(spark, enumerate(texts))).orderBy("doc_id")
+    assert tuples(found.select("component_id", "n_links")) == [
+        *[(0, 1), (0, 1), (2, 0)],
+        *[(3, 2), (3, 2), (3, 2)],
+        *[(6, 1), (6, 1), (6, 2)],
+    ]
+
+
 def test_the_sample_matches_the_sql(spark, sample_dir):
     sample = read_table(spark, sample_dir, "documents")
     expected = run_sql_on(NEAR_DUPLICATE_GROUPS, documents=sample)
