@@ -195,7 +195,7 @@ def _lay_out(sets: DataFrame, twins: DataFrame, tile_shingles: int) -> DataFrame
 
 
 def _visits(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """(id, weight, tile) for each tile that may hold a partner no larger than the set."""
+    """(id, weight, tile) for each tile that may hold a partner that precedes the set."""
 
     def prefix(overlap: Column) -> DataFrame:
         length = F.greatest(F.size("shingles") - overlap + 1, F.lit(0))
@@ -208,11 +208,12 @@ def _visits(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     indexed = prefix(_share_of(2 * size, of_both)).groupBy("shingle", "tile")
     directory = indexed.agg(F.min("size").alias("least_size"), F.max("left").alias("most_left"))
     needed = _share_of(size + F.col("least_size"), of_both)
+    precedes = F.expr("least_size < size OR least_size = size AND tile <= home")
     matches = lookup_join(
-        prefix(_share_of(size, ratio)).drop("tile"),
+        prefix(_share_of(size, ratio)).withColumnRenamed("tile", "home"),
         store(directory, "tile-directory"),
         "shingle",
-        where=(F.col("least_size") <= size) & (F.least("left", "most_left") >= needed),
+        where=precedes & (F.least("left", "most_left") >= needed),
     )
     return matches.select("id", "weight", "tile").distinct()
 

@@ -12,6 +12,8 @@ import pyarrow as pa
 
 from salesmart.llm.kernels.arrays import from_lists, offsets_of, ranges
 
+_FIELDS = ("id", "size", "copies", "place")
+
 
 def needed_overlap(size_sum: np.ndarray, threshold: Fraction) -> np.ndarray:
     """The least intersection with which two sets of this combined size reach the threshold."""
@@ -22,7 +24,7 @@ class Residents:
     """The sets of a tile, with shingles renumbered from 0."""
 
     def __init__(self, rows: pa.Table):
-        self.ids, self.sizes, self.copies = (rows[c].to_numpy() for c in ("id", "size", "copies"))
+        self.ids, self.sizes, self.copies, self.places = (rows[name].to_numpy() for name in _FIELDS)
         shingles, self.offsets = from_lists(rows["shingles"])
         self.vocabulary, self.terms = np.unique(shingles, return_inverse=True)
         self.lengths = np.diff(self.offsets)
@@ -75,52 +77,63 @@ class BlockIndex:
 
 
 class Overlaps:
-    """Exact intersection sizes, derived from those of the set answered last if that is similar.
+    """Exact intersection sizes of one set after another, derived from the last if that is similar.
 
     Only the shingles in which two sets differ can change an overlap, so a near copy costs a few
-    inverted lists instead of a comparison with every candidate.
+    inverted lists instead of a comparison with every candidate. A shingle that most residents hold
+    lists the others instead, which keeps every list short in a tile of near copies.
     """
 
     def __init__(self, sets: Residents):
         self._sets = sets
-        self._holders = sets.owners[np.argsort(sets.terms)]
-        self._frequency = np.bincount(sets.terms)
-        self._list_starts = offsets_of(self._frequency)
+        self._is_common = 2 * np.bincount(sets.terms) > len(sets.ids)
+        common, in_common = np.flatnonzero(self._is_common), self._is_common[sets.terms]
+        lacks = np.ones((len(common), len(sets.ids)), bool)
+        lacks[np.searchsorted(common, sets.terms[in_common]), sets.owners[in_common]] = False
+        lacked, lacking = np.nonzero(lacks)
+        terms = np.concatenate([sets.terms[~in_common], common[lacked]])
+        self._listed = np.concatenate([sets.owners[~in_common], lacking])[np.argsort(terms)]
+        self._list_lengths = np.bincount(terms, minlength=len(sets.vocabulary))
+        self._list_starts = offsets_of(self._list_lengths)
         self._terms = np.empty(0, np.int64)
         self._is_member = np.zeros(len(sets.vocabulary), bool)
         self._overlap = np.zeros(len(sets.ids), np.int64)
-        self._is_known = np.zeros(len(sets.ids), bool)
-        self.derived = 0
+        self.is_known = np.zeros(len(sets.ids), bool)
 
-    def of(self, terms: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    def move_to(self, terms: np.ndarray) -> None:
+        """Make `terms` the current set. Known overlaps carry over if it differs little."""
         added = terms[~self._is_member[terms]]
         self._is_member[self._terms] = False
         self._is_member[terms] = True
         removed = self._terms[~self._is_member[self._terms]]
         self._terms = terms
-        reusable = candidates[self._is_known[candidates]]
-        cost = self._frequency[added].sum() + self._frequency[removed].sum()
-        if cost < self._sets.lengths[reusable].sum():
-            self._overlap += self._count_holders(added) - self._count_holders(removed)
-            self.derived += len(reusable)
+        if len(added) + len(removed) < len(terms):
+            self._overlap += self._count_held(added) - self._count_held(removed)
         else:
-            self._is_known[:] = False
-        self._compare(candidates[~self._is_known[candidates]])
+            self.is_known[:] = False
+
+    def of(self, candidates: np.ndarray) -> np.ndarray:
+        """The current set's overlaps with these residents."""
+        if len(unknown := candidates[~self.is_known[candidates]]):
+            self._compare(unknown)
         return self._overlap[candidates]
 
-    def _count_holders(self, terms: np.ndarray) -> np.ndarray:
-        holders = self._holders[ranges(self._list_starts[terms], self._frequency[terms])]
-        return np.bincount(holders, minlength=len(self._overlap))
+    def _count_held(self, terms: np.ndarray) -> np.ndarray:
+        """How many of `terms` each resident holds."""
+        lengths, is_common = self._list_lengths[terms], self._is_common[terms]
+        listed = self._listed[ranges(self._list_starts[terms], lengths)]
+        signed = np.bincount(listed, np.repeat(1.0 - 2 * is_common, lengths), len(self._overlap))
+        return signed.astype(np.int64) + np.count_nonzero(is_common)
 
     def _compare(self, residents: np.ndarray) -> None:
         lengths = self._sets.lengths[residents]
         shared = self._is_member[self._sets.terms[ranges(self._sets.offsets[residents], lengths)]]
         self._overlap[residents] = np.add.reduceat(shared, offsets_of(lengths)[:-1], dtype=np.int64)
-        self._is_known[residents] = True
+        self.is_known[residents] = True
 
 
 def join_tile(residents: pa.Table, visitors: pa.Table, threshold: Fraction) -> pa.Table:
-    """Link each visitor to the similar residents that precede it by size and id.
+    """Link each visitor to the similar residents that precede it by `size` and `place`.
 
     The result (node, peer, links) has a row per linked set instead of one per pair: `links` counts
     its partners with all their copies, and the edges to `peer` span the same components.
@@ -128,18 +141,23 @@ def join_tile(residents: pa.Table, visitors: pa.Table, threshold: Fraction) -> p
     sets = Residents(residents.sort_by("id"))
     index, overlaps = BlockIndex(sets, threshold), Overlaps(sets)
     root, links = np.arange(len(sets.ids)), np.zeros(len(sets.ids), np.int64)
-    at_home = {set_id: place for place, set_id in enumerate(sets.ids.tolist())}
+    at_home = {set_id: number for number, set_id in enumerate(sets.ids.tolist())}
     shingles, offsets = from_lists(visitors["shingles"])
     guests = []
-    columns = [visitors[name].to_pylist() for name in ("id", "size", "copies")]
-    for start, stop, set_id, size, copies in zip(offsets, offsets[1:], *columns):
+    columns = [visitors[name].to_pylist() for name in _FIELDS]
+    for start, stop, set_id, size, copies, place in zip(offsets, offsets[1:], *columns):
         terms, left = sets.terms_of(shingles[start:stop])
-        candidates = np.flatnonzero(np.bincount(index.probe(terms, left, size)))
-        candidates = candidates[(sets.sizes[candidates] < size) | (sets.ids[candidates] < set_id)]
-        if not len(candidates):
-            continue
+        overlaps.move_to(terms)
+        wanted = (sets.sizes < size) | (sets.sizes == size) & (sets.places < place)
+        # If every answer could be derived, the index is skipped altogether.
+        if not overlaps.is_known[wanted].all():
+            wanted &= np.bincount(index.probe(terms, left, size), minlength=len(wanted)) > 0
+            if 2 * np.count_nonzero(wanted) > len(wanted):
+                # Comparing the few other residents too lets the next near copy derive everything.
+                overlaps.of(np.arange(len(wanted)))
+        candidates = np.flatnonzero(wanted)
         needed = needed_overlap(size + sets.sizes[candidates], threshold)
-        partners = candidates[overlaps.of(terms, candidates) >= needed]
+        partners = candidates[overlaps.of(candidates) >= needed]
         if not len(partners):
             continue
         links[partners] += copies
@@ -153,5 +171,5 @@ def join_tile(residents: pa.Table, visitors: pa.Table, threshold: Fraction) -> p
         root[merging[root]] = merging.argmax()
     linked = np.flatnonzero(links)
     hosts = np.column_stack([sets.ids[linked], linked, links[linked]])
-    nodes, places, counts = np.vstack([hosts, np.array(guests, np.int64).reshape(-1, 3)]).T
-    return pa.table({"node": nodes, "peer": sets.ids[root[places]], "links": counts})
+    nodes, numbers, counts = np.vstack([hosts, np.array(guests, np.int64).reshape(-1, 3)]).T
+    return pa.table({"node": nodes, "peer": sets.ids[root[numbers]], "links": counts})

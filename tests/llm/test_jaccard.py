@@ -30,7 +30,7 @@ def brute_force(sets: list[set], threshold: Fraction) -> list[tuple]:
 
 def tile(sets: list) -> pa.Table:
     rows = [dict(id=n, size=len(own), copies=1, shingles=sorted(own)) for n, own in enumerate(sets)]
-    return pa.Table.from_pylist(rows)
+    return pa.Table.from_pylist(rows).append_column("place", pa.array(range(len(sets), 0, -1)))
 
 
 def drifting_texts(seed: int) -> list[list[str]]:
@@ -83,10 +83,14 @@ def test_the_rest_of_a_block_is_skipped_by_position():
 def test_a_near_copy_derives_its_overlaps_from_the_set_before():
     residents = Residents(tile([range(n, 50 + n) for n in range(4)]))
     overlaps, everyone = Overlaps(residents), np.arange(4)
-    assert overlaps.of(np.arange(50), everyone).tolist() == [50, 49, 48, 47]
-    assert overlaps.derived == 0
-    assert overlaps.of(np.arange(1, 51), everyone).tolist() == [49, 50, 49, 48]
-    assert overlaps.derived == 4
+    for terms, expected, is_derived in [
+        (np.arange(50), [50, 49, 48, 47], False),
+        (np.arange(2, 53), [48, 49, 50, 50], True),
+        (np.arange(3), [3, 2, 1, 0], False),
+    ]:
+        overlaps.move_to(terms)
+        assert overlaps.is_known.tolist() == [is_derived] * 4
+        assert overlaps.of(everyone).tolist() == expected
 
 
 def test_odd_texts_and_the_exact_threshold_match_the_sql(spark):
