@@ -27,9 +27,12 @@ from salesmart.transforms.staging import earliest_per_order, typed_orders
 
 
 def stream_export_files(
-    warehouse: Warehouse, folder: str, every: str | None = None
+    warehouse: Warehouse, folder: str, every: str | None = None, **limits: int
 ) -> StreamingQuery:
-    """Append the records of each export file that lands in `folder` to raw staging, once."""
+    """Append the records of each export file that lands in `folder` to raw staging, once.
+
+    `limits` are those of `watch_raw_orders`.
+    """
     staging = warehouse.table("stg_orders_raw")
 
     def append(batch: Batch) -> None:
@@ -37,7 +40,7 @@ def stream_export_files(
             staging.append(batch.rows, **batch.marks)
             staging.merge_recent_writes()
 
-    records = watch_raw_orders(warehouse.spark, folder)
+    records = watch_raw_orders(warehouse.spark, folder, **limits)
     return start_stream(warehouse, "export_files", records, append, every)
 
 
