@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import cache
 from itertools import count, pairwise
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +28,17 @@ Store = Callable[[DataFrame, str], DataFrame]
 SLICE_BYTES = 2**20
 MAX_BROADCAST_IDS = 1_000_000
 
+_shipping = Lock()
+
 
-@cache
 def ship_library(context: SparkContext) -> None:
     """Let Python workers import this library, whether or not it is installed on their machines."""
+    with _shipping:
+        _ship_once(context)
+
+
+@cache
+def _ship_once(context: SparkContext) -> None:
     package = Path(__file__).parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
