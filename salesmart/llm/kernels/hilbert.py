@@ -5,6 +5,8 @@ from dataclasses import dataclass
 import numpy as np
 
 _AXES, _BITS = 8, 7
+# A row for each set of axes, the empty one first.
+_AXIS_SETS = np.arange(2**_AXES)[:, None] >> np.arange(_AXES) & 1
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -60,9 +62,19 @@ class Curves:
     def dimension(self) -> int:
         return len(self.center)
 
-    def keys(self, vectors: np.ndarray) -> np.ndarray:
-        """A row per vector and a column per curve. Only a vector's direction counts."""
+    def keys(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
+        """Keys by vector, curve and probe. Only a vector's direction counts.
+
+        Probe 0 is the vector's own key. The others are those of its mirror images across the
+        middle of the grid, nearest first: a curve is torn widest there, so that is where the
+        neighbors have gone that lie far from the vector's own key.
+        """
         coordinates = (directions(vectors) - self.center) @ self.projections + self.shifts
+        points = coordinates.reshape(len(vectors), -1, 1, _AXES)
+        if probes > 1:
+            distances = np.abs(points[:, :, 0]) @ _AXIS_SETS.T
+            nearest = np.argsort(distances, kind="stable")[:, :, :probes]
+            points = points * (1 - 2 * _AXIS_SETS[nearest])
         # This squeezes a bell curve into cells that are about equally full.
-        cells = ((np.tanh(0.85 * coordinates) + 1) * 2 ** (_BITS - 1)).clip(0, 2**_BITS - 1)
-        return hilbert_keys(np.moveaxis(cells.reshape(len(vectors), -1, _AXES), 2, 0), _BITS)
+        cells = ((np.tanh(0.85 * points) + 1) * 2 ** (_BITS - 1)).clip(0, 2**_BITS - 1)
+        return hilbert_keys(np.ascontiguousarray(np.moveaxis(cells, -1, 0)), _BITS)

@@ -1,11 +1,13 @@
 """The largest exact inner products between a set of queries and a block of vectors."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
 from salesmart.llm.kernels.arrays import from_lists, offsets_of, ranges, to_lists
 
-_PRODUCTS_AT_ONCE = 2**18
+_PRODUCTS_AT_ONCE = 2**20
 _PAIRS_AT_ONCE = 2**12
 
 
@@ -29,30 +31,66 @@ def best_per_query(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k:
 
 def top_hits(queries: pa.Table, block: pa.Table, dimension: int, k: int) -> pa.Table:
     """(query_id, ids, scores): each query's `k` best rows of the block other than its own."""
-    query_ids, ids = queries["id"].to_numpy(), block["id"].to_numpy()
-    left, right = to_matrix(queries["vector"], dimension), to_matrix(block["vector"], dimension)
-    step = max(_PRODUCTS_AT_ONCE // len(ids), 1)
-    tables = []
-    for start in range(0, len(left), step):
-        some, some_ids = left[start : start + step], query_ids[start : start + step]
-        query, row = _shortlist(some, right, k + 1)
-        query, row = (places[some_ids[query] != ids[row]] for places in (query, row))
-        scores = _exact_products(some, query, right, row)
-        best = best_per_query(query, ids[row], scores, k)
-        offsets = offsets_of(np.bincount(query[best], minlength=len(some)))
-        hits = {"ids": to_lists(ids[row[best]], offsets), "scores": to_lists(scores[best], offsets)}
-        tables.append(pa.table({"query_id": some_ids, **hits}))
+    ids, right = block["id"].to_numpy(), to_matrix(block["vector"], dimension)
+    largest, tables = np.abs(right).max(), []
+    for some in queries.to_batches(max(_PRODUCTS_AT_ONCE // len(ids), 1)):
+        left = to_matrix(some["vector"], dimension)
+        query, row = _shortlist(left @ right.T, left, largest, k + 1)
+        tables.append(_rerank(some["id"].to_numpy(), left, query, ids, right, row, k))
+    return pa.concat_tables(tables)
+
+
+def window_hits(queries: pa.Table, tile: pa.Table, radius: int, dimension: int, k: int) -> pa.Table:
+    """`top_hits` among the rows whose `block` is within `radius` of one of a query's `homes`."""
+    tile = tile.sort_by("block")
+    ids, right = tile["id"].to_numpy(), to_matrix(tile["vector"], dimension)
+    blocks, sizes = np.unique(tile["block"].to_numpy(), return_counts=True)
+    largest, tables = np.abs(right).max(), []
+    for some in queries.combine_chunks().to_batches(max(_PRODUCTS_AT_ONCE // len(ids), 1)):
+        left, (homes, offsets) = to_matrix(some["vector"], dimension), from_lists(some["homes"])
+        wanted = np.logical_or.reduceat(np.abs(homes[:, None] - blocks) <= radius, offsets[:-1])
+        # Each query's blocks lie side by side, so the blocks that it skips cost nothing.
+        slots = np.cumsum(wanted, axis=1) - 1
+        shape = len(left), slots.max() + 1, sizes.max()
+        products, rows = np.full(shape, -np.inf), np.full(shape, -1, np.int32)
+        for number, (first, end) in enumerate(pairwise(offsets_of(sizes).tolist())):
+            asking = np.flatnonzero(wanted[:, number])
+            cells = asking, slots[asking, number], slice(end - first)
+            products[cells], rows[cells] = left[asking] @ right[first:end].T, np.arange(first, end)
+        query, cell = _shortlist(products.reshape(len(left), -1), left, largest, k + 1)
+        row = rows.reshape(len(left), -1)[query, cell]
+        query, row = query[row >= 0], row[row >= 0]
+        tables.append(_rerank(some["id"].to_numpy(), left, query, ids, right, row, k))
     return pa.concat_tables(tables)
 
 
-def _shortlist(left: np.ndarray, right: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that are among a query's `k` best, or within rounding error of them."""
-    products = left @ right.T
-    cut = max(len(right) - k, 0)
-    error = np.abs(left).sum(axis=1) * np.abs(right).max() * left.shape[1] * 2.0**-50
+def _shortlist(
+    products: np.ndarray, left: np.ndarray, largest: float, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The products that are among a query's `k` best, or within rounding error of them."""
+    cut = max(products.shape[1] - k, 0)
+    error = np.abs(left).sum(axis=1) * largest * left.shape[1] * 2.0**-50
     return np.nonzero(~(products < (np.partition(products, cut)[:, cut] - error)[:, None]))
 
 
+def _rerank(
+    query_ids: np.ndarray,
+    left: np.ndarray,
+    query: np.ndarray,
+    ids: np.ndarray,
+    right: np.ndarray,
+    row: np.ndarray,
+    k: int,
+) -> pa.Table:
+    """Each query's `k` best of the pairs (`query`, `row`), by their exact products."""
+    query, row = (places[query_ids[query] != ids[row]] for places in (query, row))
+    scores = _exact_products(left, query, right, row)
+    best = best_per_query(query, ids[row], scores, k)
+    offsets = offsets_of(np.bincount(query[best], minlength=len(left)))
+    hits = {"ids": to_lists(ids[row[best]], offsets), "scores": to_lists(scores[best], offsets)}
+    return pa.table({"query_id": query_ids, **hits})
+
+
 def _exact_products(
     left: np.ndarray, query: np.ndarray, right: np.ndarray, row: np.ndarray
 ) -> np.ndarray:

@@ -1,12 +1,14 @@
 """Approximate search for the largest inner products along several shifted Hilbert curves.
 
-Spark sorts all vectors along each curve and cuts each order into blocks of equal size. A query is
-compared with the blocks around its own key on every curve, and the hits are merged by their exact
-scores. How many blocks it takes is measured against brute force, so recall holds on any data, and
-only the cost depends on how well the curves keep neighbors together.
+Spark sorts all vectors along each curve and cuts each order into blocks of equal size. On every
+curve a query is compared with windows of blocks: one around its own key, and others around the keys
+of its nearest mirror images. The hits are merged by their exact scores. How many windows it takes,
+and how wide, is measured against brute force, so recall holds on any data, and only the cost
+depends on how well the curves keep neighbors together.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +18,15 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.kernels.arrays import from_lists, to_lists
 from salesmart.llm.kernels.hilbert import Curves
-from salesmart.llm.kernels.inner_products import best_per_query, to_matrix, top_hits
+from salesmart.llm.kernels.inner_products import best_per_query, to_matrix, top_hits, window_hits
 from salesmart.llm.runtime import Batches, bounded_sample, map_batches, total_before
 from salesmart.operators.joins import lookup_join
 from salesmart.operators.relational import keep_first
 from salesmart.session import materialize
 
 MAX_EXACT_QUERIES = 10_000
+_MAX_PROBES = 32
+_KEYED_AT_ONCE = 1_024
 _HITS = "query_id long, ids array<long>, scores array<double>"
 
 
@@ -36,6 +40,17 @@ class CurveIndex:
     block_rows: int
 
 
+class Windows(NamedTuple):
+    """On each curve, a query reads `radius` blocks to either side of each of `probes` keys."""
+
+    probes: int
+    radius: int
+
+    @property
+    def blocks(self) -> int:
+        return self.probes * (2 * self.radius + 1)
+
+
 def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     """(id, vector) without null ids and without null, zero and partly null or non-finite vectors.
 
@@ -49,7 +64,7 @@ def usable_vectors(rows: DataFrame, id_column: str, vector_column: str) -> DataF
 
 
 def build_index(
-    vectors: DataFrame, curves: int = 8, block_rows: int = 1_024, sample: int = 4_096, seed: int = 0
+    vectors: DataFrame, curves: int = 8, block_rows: int = 64, sample: int = 4_096, seed: int = 0
 ) -> CurveIndex:
     """Index every row of `usable_vectors`. Only the scale of the grids comes from a `sample`.
 
@@ -58,40 +73,51 @@ def build_index(
     dimension = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
     examples = to_matrix(bounded_sample(vectors, sample).toArrow()["vector"], dimension)
     fitted = Curves.fit(examples, curves, seed)
-    ordered = total_before(_keys(vectors, fitted), F.lit(1), ["key", "id"], "place", ["curve"])
+    keys = _keys(vectors, fitted, probes=1).drop("probe")
+    ordered = total_before(keys, F.lit(1), ["key", "id"], "place", ["curve"])
     blocks = f"place DIV {block_rows} AS block", f"place % {block_rows} = 0 AS opens_block"
     positions = ordered.selectExpr("curve", "key", "id", *blocks)
     return CurveIndex(fitted, vectors, materialize(positions, "curve-positions"), block_rows)
 
 
 def nearest_neighbors(
-    index: CurveIndex, queries: DataFrame, k: int, recall: float = 0.96, trials: int = 256
+    index: CurveIndex,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.96,
+    trials: int = 256,
+    tile_blocks: int = 256,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score) of the `k` largest inner products found for each query.
 
     `queries` are `usable_vectors`; none is its own neighbor. Ties go to the smaller id. Windows are
-    the narrowest that hold the share `recall` of the true neighbors of at most `trials` queries.
+    the smallest that hold the share `recall` of the true neighbors of at most `trials` queries.
+    A task holds one tile of `tile_blocks` consecutive blocks, and about as many queries at most.
     """
-    homes = materialize(_home_blocks(index, queries), "home-blocks")
-    radius = window_radius(index, homes, bounded_sample(queries, trials), k, recall)
-    last_block = index.positions.agg(F.max("block")).first()[0] or 0
-    window = F.expr(f"sequence(greatest(home - {radius}, 0), least(home + {radius}, {last_block}))")
-    # A block that many queries visit serves them in lanes, so that no group outgrows two blocks.
-    crowds = homes.select("curve", F.explode(window).alias("block")).groupBy("curve", "block")
-    lanes = materialize(crowds.agg(F.ceil(F.count("*") / index.block_rows).alias("lanes")), "lanes")
-    visits = homes.join(queries, "id").withColumn("block", F.explode(window))
-    visits = lookup_join(visits, lanes, ["curve", "block"])
-    visits = visits.withColumns({"lane": F.pmod(F.xxhash64("id"), "lanes"), "asks": F.lit(True)})
-    residents = lookup_join(index.positions, lanes, ["curve", "block"]).join(index.vectors, "id")
-    residents = residents.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
-    columns = ["curve", "block", "lane", "id", "vector"]
-    both = visits.select(*columns, "asks").union(residents.select(*columns, F.lit(False)))
-    dimension = index.curves.dimension
+    windows = calibrate_windows(index, bounded_sample(queries, trials), k, recall)
+    visits = materialize(_visits(index, queries, windows, tile_blocks), "visits")
+    # A tile that many queries visit serves them in lanes.
+    crowd = F.ceil(F.count("*") / (tile_blocks * index.block_rows))
+    lanes = materialize(visits.groupBy("curve", "tile").agg(crowd.alias("lanes")), "lanes")
+    visitors = (
+        lookup_join(visits, lanes, ["curve", "tile"])
+        .join(queries, "id")
+        .withColumn("lane", F.pmod(F.xxhash64("id"), "lanes"))
+    )
+    tiled = index.positions.selectExpr("curve", f"block DIV {tile_blocks} AS tile", "id", "block")
+    residents = (
+        lookup_join(tiled, lanes, ["curve", "tile"])
+        .join(index.vectors, "id")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    )
+    both = visitors.unionByName(residents, allowMissingColumns=True).drop("lanes")
+    radius, dimension = windows.radius, index.curves.dimension
 
     def search(rows: pa.Table) -> pa.Table:
-        return top_hits(rows.filter(pc.field("asks")), rows.filter(~pc.field("asks")), dimension, k)
+        asks = pc.field("block").is_null()
+        return window_hits(rows.filter(asks), rows.filter(~asks), radius, dimension, k)
 
-    return _merge(both.groupBy("curve", "block", "lane").applyInArrow(search, _HITS), k)
+    return _merge(both.groupBy("curve", "tile", "lane").applyInArrow(search, _HITS), k)
 
 
 def exact_neighbors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -110,46 +136,68 @@ def exact_neighbors(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame
     return _merge(map_batches(vectors, scan, _HITS), k)
 
 
-def window_radius(
-    index: CurveIndex, homes: DataFrame, trials: DataFrame, k: int, recall: float
-) -> int:
-    """How many blocks to either side hold the share `recall` of the trials' true neighbors."""
+def calibrate_windows(index: CurveIndex, trials: DataFrame, k: int, recall: float) -> Windows:
+    """The windows with the fewest blocks that hold the share `recall` of the trials' neighbors."""
+    trials = materialize(trials, "trials")
     truth = exact_neighbors(index.vectors, trials, k).selectExpr("query_id", "vec_id AS id")
-    # Both broadcasts hold at most a row per trial, neighbor and curve.
-    origins = homes.withColumnRenamed("id", "query_id").join(F.broadcast(truth), "query_id")
-    distances = (
-        index.positions.join(F.broadcast(origins), ["curve", "id"])
-        .groupBy("query_id", "id")
+    # The broadcasts hold at most a row per trial and neighbor, and per trial, curve and probe.
+    homes = _home_blocks(index, trials, _MAX_PROBES).withColumnRenamed("id", "query_id")
+    so_far = Window.partitionBy("query_id", "id").orderBy("probe")
+    radii = (
+        index.positions.join(F.broadcast(truth), "id")
+        .join(F.broadcast(homes), ["query_id", "curve"])
+        .groupBy("query_id", "id", "probe")
         .agg(F.min(F.abs(F.col("block") - F.col("home"))).alias("blocks"))
+        .withColumn("blocks", F.min("blocks").over(so_far))
+        .groupBy("probe")
+        .agg(F.ceil(F.percentile("blocks", recall)))
     )
-    needed = distances.agg(F.ceil(F.percentile("blocks", recall))).first()[0] or 0
-    return max(needed, k // index.block_rows + 1)
+    # Even at the end of a curve, a window must hold `k` rows besides the query's own.
+    least = k // index.block_rows + 1
+    choices = sorted(Windows(probe + 1, max(radius, least)) for probe, radius in radii.collect())
+    return min(choices, key=lambda windows: windows.blocks, default=Windows(1, least))
 
 
-def _keys(vectors: DataFrame, curves: Curves) -> DataFrame:
-    """(id, curve, key)."""
+def _keys(vectors: DataFrame, curves: Curves, probes: int) -> DataFrame:
+    """(id, curve, probe, key)."""
 
     def locate(batches: Batches) -> Batches:
         for batch in batches:
-            keys = curves.keys(to_matrix(batch["vector"], curves.dimension))
-            lists = to_lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-            yield pa.record_batch({"id": batch["id"], "keys": lists})
+            for some in pa.table(batch).to_batches(_KEYED_AT_ONCE):
+                keys = curves.keys(to_matrix(some["vector"], curves.dimension), probes)
+                lists = to_lists(keys.ravel(), np.arange(len(keys) + 1) * keys[0].size)
+                yield pa.record_batch({"id": some["id"], "keys": lists})
 
     keys = materialize(map_batches(vectors, locate, "id long, keys array<long>"), "curve-keys")
-    return keys.select("id", F.posexplode("keys").alias("curve", "key"))
+    numbered = keys.select("id", F.posexplode("keys").alias("n", "key"))
+    return numbered.selectExpr("id", f"n DIV {probes} AS curve", f"n % {probes} AS probe", "key")
 
 
-def _home_blocks(index: CurveIndex, queries: DataFrame) -> DataFrame:
-    """(id, curve, home): the block in which the rows with a query's key begin on each curve."""
-    borders = index.positions.where("opens_block").select("id", "curve", "key", F.lit(1))
-    marks = _keys(queries, index.curves).withColumn("is_border", F.lit(0)).union(borders)
-    order = ["key", "is_border", "id"]
+def _home_blocks(index: CurveIndex, queries: DataFrame, probes: int) -> DataFrame:
+    """(id, curve, probe, home): the block in which the rows with each key of a query begin."""
+    borders = index.positions.where("opens_block").selectExpr("id", "curve", "0", "key", "1")
+    marks = _keys(queries, index.curves, probes).withColumn("is_border", F.lit(0)).union(borders)
+    order = ["key", "is_border", "id", "probe"]
     counted = total_before(marks, F.col("is_border"), order, "passed", ["curve"])
-    return counted.where("is_border = 0").selectExpr("id", "curve", "greatest(passed - 1, 0) home")
+    home = "greatest(passed - 1, 0) AS home"
+    return counted.where("is_border = 0").selectExpr("id", "curve", "probe", home)
+
+
+def _visits(index: CurveIndex, queries: DataFrame, windows: Windows, tile_blocks: int) -> DataFrame:
+    """(id, curve, tile, homes) for each tile that a query's windows reach into."""
+    last_block = index.positions.agg(F.max("block")).first()[0] or 0
+    first = f"greatest(home - {windows.radius}, 0) DIV {tile_blocks}"
+    last = f"least(home + {windows.radius}, {last_block}) DIV {tile_blocks}"
+    return (
+        _home_blocks(index, queries, windows.probes)
+        .withColumn("tile", F.explode(F.expr(f"sequence({first}, {last})")))
+        .groupBy("id", "curve", "tile")
+        .agg(F.collect_set("home").alias("homes"))
+    )
 
 
 def _merge(hits: DataFrame, k: int) -> DataFrame:
-    """Rank the hits of all blocks. Each batch is thinned first, so memory stays bounded."""
+    """Rank the hits of all tiles. Each batch is thinned first, so memory stays bounded."""
 
     def thin(batches: Batches) -> Batches:
         for batch in batches:

@@ -1,10 +1,18 @@
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from salesmart.llm.kernels.hilbert import hilbert_keys
-from salesmart.llm.neighbors import build_index, exact_neighbors, nearest_neighbors, usable_vectors
+from salesmart.llm.kernels.hilbert import Curves, hilbert_keys
+from salesmart.llm.kernels.inner_products import window_hits
+from salesmart.llm.neighbors import (
+    build_index,
+    calibrate_windows,
+    exact_neighbors,
+    nearest_neighbors,
+    usable_vectors,
+)
 from salesmart.llm.queries import similar_embeddings
 from tests.llm.support import with_clashes
 from tests.support import frame, read_rows, tuples
@@ -43,8 +51,40 @@ def test_the_curve_passes_once_through_all_cells_by_single_steps(axes, bits):
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
+def test_the_first_probe_is_the_own_key_and_the_others_lie_elsewhere():
+    vectors = np.random.default_rng(2).standard_normal((50, 24))
+    curves = Curves.fit(vectors, 3, seed=0)
+    keys = curves.keys(vectors, probes=9)
+    assert keys.shape == (50, 3, 9) and (keys[:, :, :1] == curves.keys(vectors)).all()
+    assert (np.diff(np.sort(keys)) > 0).all()
+
+
+def test_a_tile_serves_each_query_from_exactly_its_own_windows():
+    random = np.random.default_rng(3)
+    vectors, ids = random.integers(-2, 3, (95, 4)).astype(float), random.permutation(95)
+    tile = pa.table({"id": ids, "vector": vectors[ids].tolist(), "block": 10 + ids // 10})
+    homes = {0: [9], 41: [14, 15, 11], 94: [20], 7: [10, 19]}
+    asked = {"id": list(homes), "vector": vectors[list(homes)].tolist(), "homes": [*homes.values()]}
+    hits = window_hits(pa.table(asked), tile, radius=1, dimension=4, k=6).to_pylist()
+    assert [hit["query_id"] for hit in hits] == list(homes)
+    for hit in hits:
+        query = hit["query_id"]
+        near = [n for n in range(95) if any(abs(10 + n // 10 - h) <= 1 for h in homes[query])]
+        expected = brute_force({n: vectors[n] for n in {query, *near}}, [query], 6)
+        assert list(zip(hit["ids"], hit["scores"])) == [row[2:] for row in expected]
+
+
+def test_windows_hold_far_fewer_rows_than_the_table_even_without_clusters(spark):
+    matrix = np.random.default_rng(4).standard_normal((20_000, 24))
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    index = build_index(vectors, curves=8, block_rows=16)
+    windows = calibrate_windows(index, vectors.where("id % 200 = 0"), k=10, recall=0.9)
+    assert windows.probes > 1 and 8 * 16 * windows.blocks < len(matrix) / 2
+
+
+@pytest.mark.parametrize("tile_blocks", [4, 256])
 @pytest.mark.parametrize("kind", ["clustered", "uneven lengths", "a third are copies"])
-def test_recall_holds_with_many_small_blocks(spark, kind):
+def test_recall_holds_with_many_small_blocks(spark, kind, tile_blocks):
     random = np.random.default_rng(1)
     matrix = random.standard_normal((3_000, 24))
     if kind == "clustered":
@@ -56,7 +96,8 @@ def test_recall_holds_with_many_small_blocks(spark, kind):
     known = dict(enumerate(matrix.tolist()))
     vectors = vectors_of(spark, known.items())
     index = build_index(vectors, block_rows=40)
-    found = nearest_neighbors(index, vectors.where("id % 10 = 0"), k=10, trials=100)
+    queries = vectors.where("id % 10 = 0")
+    found = nearest_neighbors(index, queries, k=10, trials=100, tile_blocks=tile_blocks)
     assert_good_hits(tuples(found), known, range(0, 3_000, 10), 10)
 
 
