@@ -65,11 +65,13 @@ def replace_orders(
 ) -> None:
     """Atomically take the lines of `order_ids`, all stored in `months`, out and put `rows` in.
 
-    Only those months are rewritten. Rows of other months are added to them as new files.
+    Of those months, only the writes that hold such a line are rewritten, so correcting a recent
+    order leaves the bulk of its month alone. All other rows are added as new files.
     """
-    fact = warehouse.table("fact_sales")
-    others = find_unmatched(fact.read(months), order_ids, "order_id")
-    fact.stage(others.unionByName(rows)).replace_partitions(months, **marks)
+    fact, ids = warehouse.table("fact_sales"), order_ids.select("order_id")
+    stale = fact.folders_with(months, lambda part: lookup_join(part, ids, "order_id", "left_semi"))
+    others = find_unmatched(fact.read_folders(stale), ids, "order_id")
+    fact.stage(others.unionByName(rows)).replace_folders(set(stale), **marks)
 
 
 def check_batch(warehouse: Warehouse, batch: DataFrame) -> None:

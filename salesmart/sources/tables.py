@@ -155,6 +155,27 @@ class Table:
         """Like `scan`, with the declared columns only."""
         return self.scan(partitions).drop(*self.layout.partition_by)
 
+    def folders_with(
+        self, partitions: Collection[int], choose: Callable[[DataFrame], DataFrame]
+    ) -> list[str]:
+        """The folders with a row that `choose` keeps, given the `partitions` that have one.
+
+        Only partitions that are spread over several writes need to be searched.
+        """
+        version, writes = self.current(), self.partitions()
+        folders = [folder for folder in version.folders if _partition_of(folder) in partitions]
+        unsure = [folder for folder in folders if writes[_partition_of(folder)] > 1]
+        if not unsure:
+            return folders
+        key = self.layout.partition_column
+        chosen = choose(self._scan_writes(version.schema, unsure)).select("write_id", key)
+        found = {f"write_id={write}/{key}={value}" for write, value in chosen.distinct().collect()}
+        return [folder for folder in folders if folder in found or folder not in unsure]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """Like `read`, for some of the published folders."""
+        return self._scan(self.current().schema, folders).drop(*self.layout.partition_by)
+
     def stage(self, rows: DataFrame) -> "Draft":
         """Write `rows` where readers of the table do not see them yet."""
         schema = self._declared or rows.schema
@@ -224,7 +245,11 @@ class Table:
         return [f"{write}/{name}" for name in self._folder.names_in(f"data/{write}") if "=" in name]
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        columns = [*schema, *[StructField(name, INTEGER) for name in self.layout.partition_by]]
+        return self._scan_writes(schema, folders).drop("write_id")
+
+    def _scan_writes(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        partitioning = [StructField(name, INTEGER) for name in self.layout.partition_by]
+        columns = [*schema, *partitioning, StructField("write_id", TEXT)]
         if not folders:
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
             return self.spark.range(0).select(*nulls).limit(0)
@@ -232,8 +257,8 @@ class Table:
         # Written folders never change, so their files need not be listed again.
         listed, rows = self._last_scan
         if listed != paths:
-            reader = self.spark.read.schema(StructType([*columns, StructField("write_id", TEXT)]))
-            rows = reader.option("basePath", self.data_uri).parquet(*paths).drop("write_id")
+            reader = self.spark.read.schema(StructType(columns))
+            rows = reader.option("basePath", self.data_uri).parquet(*paths)
             self._last_scan = paths, rows
         return rows
 
@@ -280,9 +305,10 @@ class Draft:
         kept = [folder for folder in self.base.folders if _partition_of(folder) not in partitions]
         self._publish_beside(kept, marks)
 
-    def replace_folders(self, folders: Collection[str]) -> None:
+    def replace_folders(self, folders: Collection[str], **marks) -> None:
         """Publish in place of some of the stored folders."""
-        self._publish_beside([folder for folder in self.base.folders if folder not in folders], {})
+        kept = [folder for folder in self.base.folders if folder not in folders]
+        self._publish_beside(kept, marks)
 
     def _publish_beside(self, kept: Sequence[str], marks: dict) -> None:
         folders = [*kept, *self.folders]

@@ -98,9 +98,9 @@ def stream_fact_load(
 
     Every order's winning row is kept in `stg_fact_orders`, even if it does not qualify for the
     fact, since it must go on displacing later rows. That table also tells in which month an order
-    was stored, so the fact is never searched. Resends and losing rows leave the fact alone, new
-    orders add files, and only a month that loses a line is rewritten. This stream must be the
-    fact's only writer.
+    was stored, so no other month is searched. Resends and losing rows leave the fact alone, new
+    orders add files, and only those writes of a month that lose a line are rewritten. This stream
+    must be the fact's only writer.
     """
     tracked, fact = warehouse.table("stg_fact_orders"), warehouse.table("fact_sales")
 

@@ -131,6 +131,20 @@ def test_a_batch_of_orders_rewrites_only_what_it_changes(spark, warehouse, odd,
     assert tracked < corrected_tracked
 
 
+def test_correcting_a_recent_order_leaves_its_months_older_files(spark, warehouse, odd, deliver):
+    def files_after(*orders_and_days: tuple[int, int]) -> set:
+        rows = [(str(order), f"2025-03-{day}", "1", "1") for order, day in orders_and_days]
+        deliver(fact_stream(warehouse, odd), frame(spark, RAW_ORDERS, rows))
+        return set(warehouse.read("fact_sales").inputFiles())
+
+    bulk = files_after((1, 11), (2, 12))
+    recent = files_after((3, 23), (4, 24)) - bulk
+    corrected = files_after((3, 13))
+    assert bulk < corrected and not recent & corrected
+    days = sorted(tuples(warehouse.read("fact_sales").selectExpr("order_id", "date_key % 100")))
+    assert days == [(1, 11), (2, 12), (3, 13), (4, 24)]
+
+
 def test_a_batch_of_one_customer_leaves_most_history_files_alone(spark, warehouse, deliver):
     def files_after(segment: str) -> set:
         extract = [(7, "A", None, segment, 1, "2026-02-02", "2030-01-01T00")]
