@@ -10,6 +10,9 @@
 5. One task joins a tile to a bounded share of its visitors (`kernels.skip_join`). It returns link
    counts and a spanning forest, so no group is ever expanded into pairs.
 
+Counting links takes a comparison for every similar pair. If only the groups are wanted, steps 4
+and 5 run twice instead, and the second pass skips the tiles that a set is already connected to.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
 """
 
@@ -47,14 +50,19 @@ _VISITORS_PER_RESIDENT = 2
 
 
 def jaccard_components(
-    documents: DataFrame, threshold: float = 0.8, width: int = 5, tile_shingles: int = 2**19
+    documents: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    tile_shingles: int = 2**19,
+    count_links: bool = True,
 ) -> DataFrame:
     """(doc_id, n_shingles, component_id, n_links) for every document.
 
     Words are runs without ASCII white space, with A-Z in lower case. A document's set holds its
     distinct runs of `width` words, or its whole text if that is shorter. Two documents link if
     their Jaccard similarity is at least `threshold`. `component_id` is the smallest id reachable
-    by links, and `n_links` counts a document's direct partners.
+    by links, and `n_links` counts a document's direct partners. Without `count_links` that column
+    is left out, and the same components cost far less where groups are large.
 
     A null or wordless text has an empty set and links with nothing. Rows without an id are left
     out. Rows that repeat an id count once, by the same one of their texts in every run.
@@ -74,21 +82,38 @@ def jaccard_components(
         ordered = store(_rarest_first(whole, ratio, store), "ordered-sets")
         twins = store(_twins(ordered, ratio, store), "twins")
         tiles = store(_lay_out(ordered, twins, tile_shingles), "tiles")
-        visits = store(_visits(tiles, ratio, store), "visits")
-        found = store(_join_tiles(tiles, visits, ratio, tile_shingles), "tile-links")
+        find_links = _all_links if count_links else _connecting_links
+        found = find_links(tiles, ratio, tile_shingles, store)
         groups = materialize(_groups(sets, twins, found), "groups")
-    return lookup_join(members, groups, _SET, "left").select(
+    components = lookup_join(members, groups, _SET, "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return components if count_links else components.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, **options) -> DataFrame:
-    """The rows of each component's smallest `doc_id`. Rows without an id go."""
-    copies = jaccard_components(documents, **options).where("doc_id != component_id")
-    return filter_by_ids(documents.where("doc_id IS NOT NULL"), copies, "left_anti")
+    """The rows of each component's smallest `doc_id`. Rows without an id go.
+
+    Of rows that repeat both id and text one stays, the same one in every run.
+    """
+    components = jaccard_components(documents, count_links=False, **options)
+    copies = components.where("doc_id != component_id")
+    return filter_by_ids(_once_each(documents.where("doc_id IS NOT NULL")), copies, "left_anti")
+
+
+def _once_each(documents: DataFrame) -> DataFrame:
+    """One row per id and text. Only the texts of ids that occur several times are grouped."""
+    repeated = materialize(documents.groupBy("doc_id").count().where("count > 1"), "repeated-ids")
+    if repeated.isEmpty():
+        return documents
+    repeats = filter_by_ids(documents, repeated, "left_semi")
+    rows = repeats.select("doc_id", F.sha2("text", 256).alias("digest"), F.struct("*").alias("row"))
+    first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    chosen = rows.groupBy("doc_id", "digest").agg(first).select("row.*")
+    return filter_by_ids(documents, repeated, "left_anti").unionByName(chosen)
 
 
 def _shingle_sets(texts: DataFrame, width: int, ratio: Fraction = Fraction(0)) -> DataFrame:
@@ -167,7 +192,7 @@ def _twins(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
     Twins are equally similar to any third set, so the leader is joined for `all_copies` of them.
     Among themselves they overlap in just those shingles, which gives a document its `twin_links`.
     """
-    alike = F.size("shingles") >= _share_of(2 * F.col("size"), ratio / (1 + ratio))
+    alike = F.size("shingles") >= _needed_overlap(2 * F.col("size"), ratio)
     described = sets.withColumns(
         {
             "digest": F.xxhash64("shingles"),
@@ -194,27 +219,89 @@ def _lay_out(sets: DataFrame, twins: DataFrame, tile_shingles: int) -> DataFrame
     return sets.drop("copies").join(tiled, "id")
 
 
-def _visits(sets: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
-    """(id, weight, tile) for each tile that may hold a partner that precedes the set."""
+def _all_links(sets: DataFrame, ratio: Fraction, tile_shingles: int, store: Store) -> DataFrame:
+    """(node, peer, links), with every link counted."""
+    entries = _prefix_entries(sets, ratio)
+    directory = store(_directory(entries, ratio), "tile-directory")
+    visits = store(_visits(entries, directory, ratio), "visits")
+    return store(_join_tiles(sets, visits, ratio, tile_shingles), "tile-links")
 
-    def prefix(overlap: Column) -> DataFrame:
-        length = F.greatest(F.size("shingles") - overlap + 1, F.lit(0))
-        head = F.slice("shingles", 1, length.cast("int"))
-        entries = sets.select("*", F.posexplode(head).alias("position", "shingle"))
-        left = F.col("weight") - _SET_OVERHEAD - F.col("position")
-        return entries.select("id", "size", "weight", "tile", "shingle", left.alias("left"))
 
-    size, of_both = F.col("size"), ratio / (1 + ratio)
-    indexed = prefix(_share_of(2 * size, of_both)).groupBy("shingle", "tile")
-    directory = indexed.agg(F.min("size").alias("least_size"), F.max("left").alias("most_left"))
-    needed = _share_of(size + F.col("least_size"), of_both)
-    precedes = F.expr("least_size < size OR least_size = size AND tile <= home")
-    matches = lookup_join(
-        prefix(_share_of(size, ratio)).withColumnRenamed("tile", "home"),
-        store(directory, "tile-directory"),
-        "shingle",
-        where=precedes & (F.least("left", "most_left") >= needed),
+def _connecting_links(
+    sets: DataFrame, ratio: Fraction, tile_shingles: int, store: Store
+) -> DataFrame:
+    """Enough of `_all_links` to give the same components.
+
+    A set first visits just one tile for each prefix shingle, which connects most of even a huge
+    group. Of its other visits it then makes all those that could lead outside its group so far.
+    """
+    entries = _prefix_entries(sets, ratio)
+    first = F.min(F.struct("least_size", "tile", "most_left")).alias("first")
+    listed = _directory(entries, ratio).groupBy("shingle").agg(first, F.count("*").alias("tiles"))
+    listed = store(listed.select("shingle", "first.*", "tiles"), "first-tiles")
+    visits = store(_visits(entries, listed, ratio), "visits")
+    found = store(_join_tiles(sets, visits, ratio, tile_shingles), "tile-links")
+    spread = listed.where("tiles > 1").select("shingle")
+    if spread.isEmpty():
+        return found
+
+    groups = connected_components(found)
+    unfinished = lookup_join(entries, spread, "shingle", "left_semi")
+    grouped = unfinished.join(groups, F.col("id") == F.col("node"), "left")
+    grouped = grouped.select(*entries.columns, F.coalesce("component", "id").alias("group"))
+    grouped = store(grouped, "grouped-entries")
+    foreign = store(_foreign_tiles(grouped, ratio, store), "foreign-tiles")
+    others = store(_visits(grouped, foreign, ratio, "group").subtract(visits), "visits")
+    bridges = store(_join_tiles(sets, others, ratio, tile_shingles), "tile-links")
+    # The groups stand in for the first pass's links, as stars that need no more passes.
+    stars = groups.selectExpr("explode(array(node, component)) node", "component peer", "1 links")
+    return stars.unionByName(bridges)
+
+
+def _needed_overlap(size_sum: Column, ratio: Fraction) -> Column:
+    return _share_of(size_sum, ratio / (1 + ratio))
+
+
+def _prefix_entries(sets: DataFrame, ratio: Fraction) -> DataFrame:
+    """A row per set and prefix shingle, with how many of its shingles are `left` from there on."""
+    length = F.greatest(F.size("shingles") - _share_of(F.col("size"), ratio) + 1, F.lit(0))
+    head = F.slice("shingles", 1, length.cast("int"))
+    entries = sets.select("*", F.posexplode(head).alias("position", "shingle"))
+    left = F.col("weight") - _SET_OVERHEAD - F.col("position")
+    return entries.select("id", "size", "weight", "tile", "shingle", left.alias("left"))
+
+
+def _directory(entries: DataFrame, ratio: Fraction, *details: Column) -> DataFrame:
+    """(shingle, tile, least_size, most_left): what each tile indexes, and for what sets."""
+    indexed = entries.where(F.col("left") >= _needed_overlap(2 * F.col("size"), ratio))
+    return indexed.groupBy("shingle", "tile").agg(
+        F.min("size").alias("least_size"), F.max("left").alias("most_left"), *details
     )
+
+
+def _in_reach(ratio: Fraction) -> Column:
+    """Whether an entry and a row of the directory have enough shingles left to make a link."""
+    needed = _needed_overlap(F.col("size") + F.col("least_size"), ratio)
+    return F.least("left", "most_left") >= needed
+
+
+def _foreign_tiles(entries: DataFrame, ratio: Fraction, store: Store) -> DataFrame:
+    """A `_directory` for each `group`, without the rows that list only sets of its own."""
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group")
+    directory = store(_directory(entries, ratio, only_group), "tile-directory")
+    askers = entries.groupBy("shingle", "group").agg(
+        F.min("size").alias("size"), F.max("size").alias("largest"), F.max("left").alias("left")
+    )
+    is_foreign = F.expr("NOT group <=> only_group AND least_size <= largest") & _in_reach(ratio)
+    matches = lookup_join(store(askers, "askers"), directory, "shingle", where=is_foreign)
+    return matches.select("shingle", "group", "tile", "least_size", "most_left")
+
+
+def _visits(entries: DataFrame, directory: DataFrame, ratio: Fraction, *keys: str) -> DataFrame:
+    """(id, weight, tile) for each listed tile that may hold a partner that precedes the set."""
+    precedes = F.expr("least_size < size OR least_size = size AND tile <= home")
+    asking = entries.withColumnRenamed("tile", "home")
+    matches = lookup_join(asking, directory, ["shingle", *keys], where=precedes & _in_reach(ratio))
     return matches.select("id", "weight", "tile").distinct()
 
 

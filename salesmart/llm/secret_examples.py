@@ -18,6 +18,7 @@ _MIXED = string.ascii_letters + string.digits
 _PROSE = ("", "see ", "and then the ", "Kontakt: ", "de la ", "is. ", "with it, ", "\n")
 _PASSWORD_KEYS = ("password=", "DB_PASSWORD=", 'password: "', "pwd=", 'passwd = "', "secret: ")
 _TOKEN_KEYS = ('token = "', "api_key=", 'secret: "', "access_token=", "Authorization: Bearer ")
+_URL_USERS = ("postgres://app:", "redis://:", "https://deploy:", "amqp://worker:")
 _DIGEST_KEYS = ("commit ", "sha256: ", "checksum=", "md5 ", 'etag: "', "revision ", "request id ")
 _ENDINGS = ("", " and so on", '" of the', "\n", ". Then", '",\n')
 _PATHS = ("", "web", "crawl7", "notes.txt", "src/app.py", "deploy/.env", "config/prod.yaml")
@@ -42,13 +43,14 @@ def starter_findings(spark: SparkSession, per_kind: int = 120) -> DataFrame:
         (_TOKEN_KEYS, _random(_HEX, 32, 64)),
         (_TOKEN_KEYS, _random(_MIXED + "+/", 20, 64)),
         (_PASSWORD_KEYS, _random(_HEX, 10, 24)),
-        (_PASSWORD_KEYS, _random(_MIXED + "!#%", 8, 20)),
+        (_PASSWORD_KEYS + _URL_USERS, _random(_MIXED + "!#%", 8, 20)),
     ]
     harmless = [
         (_DIGEST_KEYS + _PROSE, _random(_HEX, 32, 64)),
         (_DIGEST_KEYS + _PROSE, uuid),
         (("data:image/png;base64,", "integrity=", *_PROSE), _random(_MIXED + "+/", 60, 300)),
         (_PASSWORD_KEYS + _TOKEN_KEYS, _pick(_PLACEHOLDERS)),
+        (_URL_USERS, _pick(("password", "pass", "secret", "admin", *_PLACEHOLDERS))),
         (_PASSWORD_KEYS + _TOKEN_KEYS, F.concat_ws(".", *words[:2])),
         (anywhere, F.concat(*map(F.initcap, words), number)),
         (_PROSE, F.concat_ws("/", *words, number)),

@@ -49,11 +49,14 @@ _TOKEN = r"[\w+/-]"
 _ASSIGNED = (
     rf"""(?<=[=:] ?["']?)(?<=(?i:{_SECRET_WORDS})["']? {{0,4}}[=:] ?["']?){_VALUE}{{6,}}+"""
 )
+# The scheme and user that stand before the password in a connection URL.
+_URL_USER = r"://[\w.%+-]{0,32}:"
+_IN_URL = rf"""(?<=:)(?<={_URL_USER})[^\s"'`/@<>]{{4,}}+(?=@)"""
 _RANDOM_LOOKING = (
     rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?\d)(?={_TOKEN}*?[A-Za-z]){_TOKEN}++"
 )
 # A run that is followed by a value is the name of a setting, and not a candidate itself.
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KNOWN}|{_ASSIGNED}|{_RANDOM_LOOKING}(?!=[\w\"']))"
+_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KNOWN}|{_IN_URL}|{_ASSIGNED}|{_RANDOM_LOOKING}(?!=[\w\"']))"
 
 
 @dataclass(frozen=True)
@@ -165,7 +168,7 @@ def _features(finding: Column, path: Column) -> Column:
         "sample_value": holds(F.lower(value), _SAMPLE_WORDS),
         "sample_path": holds(F.lower(path), rf"\b(?:tests?|docs?)\b|{_SAMPLE_WORDS}"),
         "settings_path": holds(F.lower(path), r"config|\.(?:env|ya?ml|ini|properties)\b"),
-        "secret_word_before": holds(before, rf"(?:{_SECRET_WORDS})\W*$"),
+        "secret_word_before": holds(before, rf"(?:{_SECRET_WORDS})\W*$|{_URL_USER}$"),
         "harmless_word_before": holds(before, rf"\b(?:{_HARMLESS_WORDS})\W*$"),
         "sample_word_after": holds(after, rf"^\W*(?:{_SAMPLE_WORDS})"),
     }

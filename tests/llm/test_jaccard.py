@@ -50,17 +50,30 @@ def drifting_texts(seed: int) -> list[list[str]]:
     return chance.sample(texts, len(texts))
 
 
+@pytest.mark.parametrize("count_links", [True, False])
 @pytest.mark.parametrize(
     "threshold, width, tile_shingles", [("4/5", 5, 2**19), ("4/5", 5, 700), ("1/2", 2, 1_500)]
 )
-def test_links_and_components_equal_brute_force(spark, threshold, width, tile_shingles):
+def test_links_and_components_equal_brute_force(spark, threshold, width, tile_shingles, count_links):
     texts, ratio = drifting_texts(tile_shingles), Fraction(threshold)
     starts = [range(max(len(text) - width, 0) + bool(text)) for text in texts]
     sets = [{tuple(text[i : i + width]) for i in own} for text, own in zip(texts, starts)]
     rows = documents(spark, enumerate(map(" ".join, texts)))
     with without_broadcasts(spark):
-        found = jaccard_components(rows, float(ratio), width, tile_shingles)
-        assert sorted(tuples(found)) == brute_force(sets, ratio)
+        found = jaccard_components(rows, float(ratio), width, tile_shingles, count_links)
+        expected = [row if count_links else row[:-1] for row in brute_force(sets, ratio)]
+        assert sorted(tuples(found)) == expected
+
+
+def test_links_that_the_first_tiles_miss_still_connect(spark):
+    # With so few words every tile indexes most of them, while partners are rare.
+    chance = random.Random(4)
+    sets = [set(chance.sample(range(30), chance.randint(8, 10))) for _ in range(260)]
+    rows = documents(spark, enumerate(" ".join(map(str, own)) for own in sets))
+    found = jaccard_components(rows, 0.6, width=1, tile_shingles=800, count_links=False)
+    expected = [row[:-1] for row in brute_force(sets, Fraction(3, 5))]
+    assert sum(doc_id != label for doc_id, _, label in expected) > 10
+    assert sorted(tuples(found)) == expected
 
 
 @settings(deadline=None, database=None)
@@ -108,12 +121,15 @@ def test_twins_link_with_each_other_through_a_third_or_not_at_all(spark):
 
     # One word in the middle costs five shingles, which the longest twins alone can afford.
     texts = [*twins(10), *twins(30), *[f"{prose(20, 5)} {n} {n} {n}" for n in "ab"], prose(20, 5)]
-    found = jaccard_components(documents(spark, enumerate(texts))).orderBy("doc_id")
+    rows = documents(spark, enumerate(texts))
+    found = jaccard_components(rows).orderBy("doc_id")
     assert tuples(found.select("component_id", "n_links")) == [
         *[(0, 1), (0, 1), (2, 0)],
         *[(3, 2), (3, 2), (3, 2)],
         *[(6, 1), (6, 1), (6, 2)],
     ]
+    uncounted = jaccard_components(rows, tile_shingles=1, count_links=False).orderBy("doc_id")
+    assert tuples(uncounted) == tuples(found.drop("n_links"))
 
 
 def test_the_sample_matches_the_sql(spark, sample_dir):
@@ -125,10 +141,11 @@ def test_the_sample_matches_the_sql(spark, sample_dir):
 def test_one_document_of_each_group_stays_despite_repeated_and_null_ids(spark):
     text = prose(80, 1)
     rows = zip([1, 1, 2, 3, None, 4, 5], [text, text, text, f"{text} more", text, None, None])
-    given = documents(spark, rows)
+    given = documents(spark, [*rows, (5, None, "en"), (6, "one text"), (6, "and another")])
+    given = given.selectExpr("*", "map('a', 1) AS row")
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
-    assert sorted(row.doc_id for row in kept.collect()) == [1, 1, 4, 5]
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 4, 5, 6, 6]
 
 
 def test_an_empty_table_has_no_groups(spark):

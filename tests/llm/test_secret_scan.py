@@ -32,6 +32,7 @@ def secrets() -> list[str]:
         f'token = "{made_up(40, "0123456789abcdef")}"',
         f"SERVICE_ACCOUNT_2_API_KEY={made_up(32)}",
         f"Authorization: Bearer 7{made_up(44)}",
+        f"mysql://reports:{made_up(14)}@db.invalid:3306/sales",
     ]
 
 
@@ -40,6 +41,7 @@ def look_alikes() -> list[str]:
         f"commit {made_up(40, '0123456789abcdef')}",
         f"order {uuid.UUID(int=chance.getrandbits(128))}",
         "password=changeme",
+        "mongodb://user:password@localhost",
         "api_key = your_api_key_here",
         "token = request.session",
         f"DefaultRequestHandlerConfig{chance.randrange(99)}",
@@ -79,6 +81,12 @@ def test_spans_are_exact_and_masking_changes_nothing_else(spark, model):
     assert find_secrets(documents(spark, expected.items()), model).isEmpty()
 
 
+def test_only_the_password_of_a_url_is_masked(spark, model):
+    text = "http://host.invalid:8080/a@b mailto:some.one@host.invalid ftp://me:{}@host.invalid/"
+    rows = documents(spark, [(1, text.format(made_up(16)))])
+    assert tuples(rows.select(masked(F.col("text"), F.lit(""), model))) == [(text.format(MASK),)]
+
+
 def test_a_team_can_teach_the_scanner_its_own_paths(spark):
     paths = {"tests/login.py": False, "deploy/app.py": True}
     labelled = [(p, "pwd=", made_up(14), "", real) for p, real in paths.items() for _ in range(60)]
