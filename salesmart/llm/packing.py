@@ -57,7 +57,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     length = F.col("length").cast("long")
     wrapped = pieces.drop("sequence_id", "offset").select(
         F.when(length.between(1, capacity), length).alias("length"),
-        F.xxhash64("*").alias("shuffled"),
+        # As text, because Spark hashes no maps.
+        F.xxhash64(F.struct("*").cast("string")).alias("shuffled"),
         F.monotonically_increasing_id().alias("row"),
         F.struct("*").alias("piece"),
     )

@@ -90,6 +90,13 @@ def test_impossible_lengths_get_no_place_and_other_columns_stay(spark):
     assert places == {None: None, 0: None, -1: None, 11: None, 10: 0}
 
 
+def test_pieces_may_carry_maps_and_oddly_named_columns(spark):
+    pieces = spark.range(2).selectExpr("5 AS length", "map('id', id) AS row", "id AS `meta.id`")
+    packed = pack_pieces(pieces, 10).orderBy("`meta.id`").collect()
+    assert [piece[:4] for piece in packed] == [(5, {"id": 0}, 0, 0), (5, {"id": 1}, 1, 0)]
+    assert {piece.offset for piece in packed} == {0, 5}
+
+
 def test_an_empty_table_needs_no_sequence(spark):
     pieces = cut_into_pieces(documents(spark, []), default_tokenizer(), 64, 0)
     assert pack_pieces(pieces, 64).isEmpty()
