@@ -54,7 +54,9 @@ def drifting_texts(seed: int) -> list[list[str]]:
 @pytest.mark.parametrize(
     "threshold, width, tile_shingles", [("4/5", 5, 2**19), ("4/5", 5, 700), ("1/2", 2, 1_500)]
 )
-def test_links_and_components_equal_brute_force(spark, threshold, width, tile_shingles, count_links):
+def test_links_and_components_equal_brute_force(
+    spark, threshold, width, tile_shingles, count_links
+):
     texts, ratio = drifting_texts(tile_shingles), Fraction(threshold)
     starts = [range(max(len(text) - width, 0) + bool(text)) for text in texts]
     sets = [{tuple(text[i : i + width]) for i in own} for text, own in zip(texts, starts)]
