@@ -1,14 +1,16 @@
 """Find licenses by the Dice coefficient of word bigrams, with Spark's built-in functions only.
 
 A license may be a whole file, a paragraph, a line or a sentence, so all four kinds of passage
-are compared. Texts are never shuffled: only matches leave the task that reads them.
+are compared. It may also stand amid other text, so each template is compared with every window of
+as many words as it has. Texts are never shuffled: only matches leave the task that reads them.
 """
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.license_templates import TEMPLATES, Template
@@ -19,6 +21,8 @@ _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*\n"
 _SENTENCE_END = r"[.!?]\s"
 _TEMPLATE_LIST = "array<struct<license: string, text: string>>"
+_SHAPE_LIST = "array<struct<license: string, bigrams: array<long>, width: int, needed: int>>"
+_WINDOW_LIST = "array<struct<loss: double, shortness: int, license: string, start: int, stop: int>>"
 
 
 def find_licenses(
@@ -26,6 +30,9 @@ def find_licenses(
 ) -> DataFrame:
     """(doc_id, license, dice) for each license that best fits a passage and reaches `threshold`.
 
+    A window counts as a passage unless a better one, or an equally good longer one, counts and
+    covers most of it. So a license's near relatives are not reported along with it.
+
     Case, punctuation, line wrapping, copyright statements and the spelling "licence" are ignored.
     Of equally good licenses the first by name wins. Null texts and those under two words match
     nothing. Rows with the same `doc_id`, null included, count as one document.
@@ -42,8 +49,17 @@ def find_licenses(
         shared = F.call_function("filter", bigrams, is_known).alias("shared")
         return F.struct(passage.alias("passage"), F.size(bigrams).alias("n"), shared)
 
+    def has_anchor(words: Column) -> Column:
+        return F.call_function("exists", words, is_anchor)
+
+    def locate(pairs: Column) -> Column:
+        flags = F.call_function("transform", pairs, is_known)
+        places = F.array_compact(F.transform(flags, lambda flag, place: F.when(flag, place)))
+        shared = F.array_distinct(F.call_function("filter", pairs, is_known))
+        return F.struct(pairs.alias("pairs"), places.alias("places"), shared.alias("shared"))
+
     texts = documents.select("doc_id", _normalize(F.col("text")).alias("text"))
-    anchored = F.call_function("exists", _words(F.col("text")), is_anchor)
+    anchored = has_anchor(_words(F.col("text")))
     profiles = F.transform(F.transform(F.transform(_passages("text"), _words), _bigrams), profile)
     passages = texts.select("doc_id", F.inline(F.when(anchored, profiles)))
 
@@ -58,11 +74,22 @@ def find_licenses(
 
     in_reach = dice(F.least(F.size("shared"), size)) >= threshold
     candidates = passages.join(by_size, (_size_class(F.col("n")) == F.col("size_class")) & in_reach)
-    return (
+    in_passages = (
         candidates.withColumn("dice", dice(F.size(F.array_intersect("shared", "bigrams"))))
         .where(F.col("dice") >= threshold)
         .groupBy("doc_id", "passage")
         .agg(*_best_match())
+    )
+
+    # A notice may share its sentence with a copyright statement, so windows also see those.
+    readings = F.array_distinct(F.array(_normalize(F.col("text")), _respell(F.col("text"))))
+    worded = F.filter(F.transform(readings, _words), has_anchor)
+    located = documents.select("doc_id", F.inline(F.transform(F.transform(worded, _pairs), locate)))
+    windows = _without_rivals(_matching_windows(_shapes(described, spread), threshold))
+    in_windows = located.select("doc_id", F.inline(windows))
+    return (
+        in_passages.select("doc_id", "license", "dice")
+        .union(in_windows.select("doc_id", "license", -F.col("loss")))
         .groupBy("doc_id", "license")
         .agg(F.max("dice").alias("dice"))
     )
@@ -87,9 +114,84 @@ def _best_match() -> list[Column]:
     return [best.alias("license"), F.max("dice").alias("dice")]
 
 
+def _shapes(described: Sequence[Row], spread: float) -> Column:
+    """The templates, each with its `width` in pairs and the shared bigrams `needed` to match."""
+    shapes = [
+        {
+            "license": row.license,
+            "bigrams": row.bigrams,
+            "width": len(row.words) - 1,
+            "needed": max(math.ceil(len(row.bigrams) / spread - 1e-9), 1),
+        }
+        for row in described
+    ]
+    return F.from_json(F.lit(json.dumps(shapes)), _SHAPE_LIST)
+
+
+def _matching_windows(shapes: Column, threshold: float) -> Column:
+    """The windows of a text's `pairs` that reach `threshold`, the best first.
+
+    `shared` are the pairs that any template has, and `places` says where they stand. Only windows
+    with enough of a template's pairs are scored. A text shorter than the template is one window.
+    """
+    pairs = F.col("pairs")
+
+    def in_reach(shape: Column) -> Column:
+        overlap = F.size(F.array_intersect("shared", shape["bigrams"]))
+        return (F.size("shared") >= shape["needed"]) & (overlap >= shape["needed"])
+
+    def matches(shape: Column) -> Column:
+        bigrams, width = shape["bigrams"], F.least(shape["width"], F.size(pairs))
+
+        def starts(hits: Column) -> Column:
+            def with_first_hit(hit: Column, number: Column) -> Column:
+                reaching = F.get(hits, number + shape["needed"] - 1) - width + 1
+                first = F.greatest(reaching, F.get(hits, number - 1) + 1, F.lit(0))
+                last = F.least(hit, F.size(pairs) - width)
+                return F.when(reaching.isNotNull() & (first <= last), F.sequence(first, last))
+
+            return F.flatten(F.array_compact(F.transform(hits, with_first_hit)))
+
+        def score(start: Column) -> Column:
+            own = F.slice(pairs, start + 1, width)
+            sizes = F.size(F.array_distinct(own)) + F.size(bigrams)
+            return F.struct(
+                (-2 * F.size(F.array_intersect(own, bigrams)) / sizes).alias("loss"),
+                (-width).alias("shortness"),
+                shape["license"].alias("license"),
+                start.alias("start"),
+                (start + width).alias("stop"),
+            )
+
+        hits = F.filter("places", lambda place: F.array_contains(bigrams, pairs[place]))
+        # As the argument of a lambda function, the hits are computed once.
+        scored = F.transform(F.flatten(F.transform(F.array(hits), starts)), score)
+        return F.filter(scored, lambda window: -window["loss"] >= threshold)
+
+    return F.sort_array(F.flatten(F.transform(F.filter(shapes, in_reach), matches)))
+
+
+def _without_rivals(windows: Column) -> Column:
+    """Take `windows` in order, but for those of which a taken one covers more than half."""
+
+    def take(taken: Column, window: Column) -> Column:
+        start, stop = window["start"], window["stop"]
+
+        def covers(other: Column) -> Column:
+            common = F.least(stop, other["stop"]) - F.greatest(start, other["start"])
+            return 2 * common > stop - start
+
+        return F.when(F.exists(taken, covers), taken).otherwise(F.concat(taken, F.array(window)))
+
+    return F.aggregate(windows, F.array().cast(_WINDOW_LIST), take)
+
+
+def _respell(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
 def _normalize(text: Column) -> Column:
-    respelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_replace(respelled, _COPYRIGHT, " ")
+    return F.regexp_replace(_respell(text), _COPYRIGHT, " ")
 
 
 def _passages(text: str) -> Column:
@@ -101,11 +203,16 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_WORD), 0)
 
 
-def _bigrams(words: Column) -> Column:
-    """The distinct hashes of neighboring words."""
+def _pairs(words: Column) -> Column:
+    """The hashes of neighboring words, in order."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
     firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-    return F.array_distinct(F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b)))
+    return F.zip_with(firsts, seconds, lambda a, b: F.xxhash64(a, b))
+
+
+def _bigrams(words: Column) -> Column:
+    """The distinct hashes of neighboring words."""
+    return F.array_distinct(_pairs(words))
 
 
 def _anchors(words: list[str], spread: float) -> Iterator[str]:

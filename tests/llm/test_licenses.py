@@ -11,12 +11,32 @@ from tests.llm.support import ODD_TEXTS, documents, prose
 from tests.support import read_rows, tuples
 
 
+def pairs(text: str) -> list:
+    return list(pairwise(re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower())))
+
+
 def bigrams(text: str) -> set:
-    return set(pairwise(re.findall(r"[a-z]+|\d+(?:\.\d+)?", text.lower())))
+    return set(pairs(text))
+
+
+def best_windows(text: str, threshold: float) -> list:
+    own, matches, taken = pairs(text), [], []
+    for name, template in TEMPLATES:
+        wanted, width = bigrams(template), min(len(pairs(template)), len(own))
+        for start in range(len(own) - width + 1):
+            window = set(own[start : start + width])
+            dice = 2 * len(window & wanted) / (len(window) + len(wanted))
+            if dice >= threshold:
+                matches.append((-dice, -width, name, start))
+    for loss, shortness, name, start in sorted(matches):
+        span = set(range(start, start - shortness))
+        if all(2 * len(span & other) <= len(span) for *_, other in taken):
+            taken.append((name, -loss, span))
+    return taken
 
 
 def brute_force(texts: list[str], threshold: float) -> dict:
-    """Every passage against every template, with no pruning."""
+    """Every passage and window against every template, with no pruning."""
     templates, found = [(name, bigrams(text)) for name, text in TEMPLATES], {}
     for doc_id, text in enumerate(texts):
         cuts = [re.split(boundary, text) for boundary in ("\n\n", "\n", r"[.!?]\s")]
@@ -24,6 +44,8 @@ def brute_force(texts: list[str], threshold: float) -> dict:
             loss, name = min((-2 * len(own & b) / (len(own) + len(b)), n) for n, b in templates)
             if -loss >= threshold:
                 found[doc_id, name] = max(-loss, found.get((doc_id, name), 0))
+        for name, dice, _ in best_windows(text, threshold):
+            found[doc_id, name] = max(dice, found.get((doc_id, name), 0))
     return found
 
 
@@ -62,6 +84,32 @@ def test_layout_spelling_and_holders_are_ignored(spark):
     ]
 
 
+def test_every_template_is_found_alone_as_a_header_and_amid_other_words(spark):
+    texts = []
+    for name, text in TEMPLATES:
+        header = "\n".join(f"# {line}" for line in text.splitlines())
+        texts.append((name, f"{header}\n\n{prose(2_000, 1)}"))
+        texts.append((name, f"{prose(300, 2)} {text.rstrip('.')} {prose(300, 3)}"))
+    found = find_licenses(documents(spark, enumerate(text for _, text in texts)))
+    assert sorted(tuples(found)) == [(n, name, 1.0) for n, (name, _) in enumerate(texts)]
+
+
+def test_notices_in_longer_sentences_and_neighboring_licenses_are_found(spark):
+    two, three = (next(t for name, t in TEMPLATES if name == f"BSD-{n}-Clause") for n in (2, 3))
+    reworded = three.replace("the copyright holder nor", "Some Holder nor")
+    stated = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2021 Some Holder, released under the ISC License since then.": ["ISC"],
+        f"{two}\n\n{three}\n\n{prose(500, 1)}": ["BSD-2-Clause", "BSD-3-Clause"],
+        f"All rights reserved.\n\n{reworded}\n\n{prose(500, 1)}": [
+            "BSD-3-Clause",
+            "LicenseRef-All-Rights-Reserved",
+        ],
+    }
+    labelled = label_licenses(documents(spark, enumerate(stated)))
+    assert dict(tuples(labelled["doc_id", "licenses"])) == dict(enumerate(stated.values()))
+
+
 def test_odd_rows_ties_and_repeats(spark):
     templates = [Template("B", "free to use"), Template("A", "Free to use"), Template("C", "")]
     rows = [*enumerate(ODD_TEXTS), (50, "free to use"), (50, "free to use"), (None, "free to use")]
