@@ -18,6 +18,7 @@ _MIXED = string.ascii_letters + string.digits
 _PROSE = ("", "see ", "and then the ", "Kontakt: ", "de la ", "is. ", "with it, ", "\n")
 _PASSWORD_KEYS = ("password=", "DB_PASSWORD=", 'password: "', "pwd=", 'passwd = "', "secret: ")
 _TOKEN_KEYS = ('token = "', "api_key=", 'secret: "', "access_token=", "Authorization: Bearer ")
+_LABEL_KEYS = ('"key": "', "key = '", 'token: "')
 _URL_USERS = ("postgres://app:", "redis://:", "https://deploy:", "amqp://worker:")
 _DIGEST_KEYS = ("commit ", "sha256: ", "checksum=", "md5 ", 'etag: "', "revision ", "request id ")
 _ENDINGS = ("", " and so on", '" of the', "\n", ". Then", '",\n')
@@ -33,6 +34,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 120) -> DataFrame:
     uuid = F.concat_ws("-", *[_random(_HEX, n, n, salt) for salt, n in enumerate((8, 4, 4, 4, 12))])
     words = [_pick(_WORDS, salt) for salt in range(4)]
     number = _random(string.digits, 1, 4)
+    phrase = F.concat_ws(" ", *[_random(string.ascii_lowercase, 1, 7, salt) for salt in range(5)])
     anywhere = _PROSE + _TOKEN_KEYS
     secrets = [
         (anywhere, _prefixed("AKIA", _random(_UPPER, 16, 16))),
@@ -53,6 +55,7 @@ def starter_findings(spark: SparkSession, per_kind: int = 120) -> DataFrame:
         (_URL_USERS, _pick(("password", "pass", "secret", "admin", *_PLACEHOLDERS))),
         (_PASSWORD_KEYS + _TOKEN_KEYS, F.concat_ws(".", *words[:2])),
         (anywhere, F.concat(*map(F.initcap, words), number)),
+        (_LABEL_KEYS, phrase),
         (_PROSE, F.concat_ws("/", *words, number)),
         (_PROSE, F.concat(_random(string.digits, 12, 19), _random(string.ascii_lowercase, 2, 9))),
         (anywhere, F.concat(F.lit("AKIA"), _random(_UPPER, 9, 9), F.lit("EXAMPLE"))),

@@ -16,14 +16,20 @@ from salesmart.session import materialize
 MASK = "[SECRET]"
 _CONTEXT_CHARACTERS = 40
 
+# A key runs to its END line. One that was cut off runs as far as its lines, escaped or not, go on.
+_KEY_LABEL = r"[A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----"
+_PRIVATE_KEY = (
+    rf"-----BEGIN {_KEY_LABEL}(?:(?:[^-]++|(?!-----(?:BEGIN|END) )-)*+-----END {_KEY_LABEL}"
+    r"|(?:(?:\s|\\++[rn])*+(?:[A-Za-z0-9+/=]|\\/){16,}+)*+)"
+)
+
 # The published shapes of common credentials.
 _FORMATS = {
     "aws_access_key": r"A[KS]IA[A-Z0-9]{16}",
     "github_token": r"gh[pousr]_[A-Za-z0-9]{36,}+",
     "google_api_key": r"AIza[\w-]{35}",
     "json_web_token": r"eyJ[\w-]{8,4096}+\.eyJ[\w-]++\.[\w-]++",
-    "private_key": r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"
-    r"(?:[\sA-Za-z0-9+/=]{0,20}+-----END [A-Z ]{0,16}PRIVATE KEY-----)?",
+    "private_key": _PRIVATE_KEY,
     "slack_token": r"xox[abprs]-[A-Za-z0-9-]{10,}+",
     "stripe_key": r"[rs]k_live_[A-Za-z0-9]{16,}+",
 }
@@ -33,6 +39,8 @@ _KNOWN = "|".join(_FORMATS.values())
 _SECRET_WORDS = "password|passwd|pwd|secret|token|key|credential|bearer"
 _HARMLESS_WORDS = r"commit|sha\d*|md5|checksum|hash|digest|etag|revision|id|uuid|base64|integrity"
 _SAMPLE_WORDS = "example|sample|dummy|fixture|placeholder|changeme|your_|xxxx"
+# Plain words and blanks. They may make a password, but not a key or token.
+_PHRASE = r"\A(?=\S*+\s)\W*+(?:(?:\p{Lu}?\p{Ll}++|\p{Lu}++|\d++)(?:[\W_]++|\z))++\z"
 
 # Words that are common in identifiers and placeholders, and common English word endings.
 _DICTIONARY = (
@@ -46,17 +54,35 @@ _DICTIONARY = (
 
 _VALUE = r"""[^\s"'`,;<>()\[\]{}]"""
 _TOKEN = r"[\w+/-]"
-_ASSIGNED = (
-    rf"""(?<=[=:] ?["']?)(?<=(?i:{_SECRET_WORDS})["']? {{0,4}}[=:] ?["']?){_VALUE}{{6,}}+"""
-)
+_WORD_START = r"(?<![A-Za-z0-9])"
+_NAME = rf"(?i:{_SECRET_WORDS})"
+_SEPARATOR = r"""["']?\h*+[=:]\h*+"""
+_VALUE_START = rf"""(?:["'`]|{_VALUE}{{6}})"""
 # The scheme and user that stand before the password in a connection URL.
-_URL_USER = r"://[\w.%+-]{0,32}:"
-_IN_URL = rf"""(?<=:)(?<={_URL_USER})[^\s"'`/@<>]{{4,}}+(?=@)"""
+_URL_USER = r"://[\w.%+-]*+:"
+_IN_URL = rf"""{_URL_USER}[^\s"'`/@<>]{{4,}}+(?=@)"""
 _RANDOM_LOOKING = (
     rf"(?<!{_TOKEN})(?={_TOKEN}{{20}})(?={_TOKEN}*?\d)(?={_TOKEN}*?[A-Za-z]){_TOKEN}++"
 )
 # A run that is followed by a value is the name of a setting, and not a candidate itself.
-_CANDIDATE = rf"(?<![A-Za-z0-9])(?:{_KNOWN}|{_IN_URL}|{_ASSIGNED}|{_RANDOM_LOOKING}(?!=[\w\"']))"
+_NO_NAME = rf"(?!(?:(?<={_NAME}){_SEPARATOR}|(?<={_NAME}[=:])\h*+){_VALUE_START})"
+# Quotes around a credential and other text, as in a connection string, must not hide that one.
+_NO_INNER = (
+    rf"(?!{_WORD_START}(?:{_KNOWN})|{_IN_URL}"
+    rf"|{_NAME}(?:{_SEPARATOR}{_VALUE_START}|\h++{_RANDOM_LOOKING}))"
+)
+_QUOTED = "|".join(
+    rf"{quote}(?:{_NO_INNER}(?:{escapes}[^{quote}\r\n])){{6,}}+(?={quote})"
+    for quote in "\"'`"
+    for escapes in (rf"\\.|{quote}{quote}|", "")
+)
+_ASSIGNED = rf"""{_NAME}{_SEPARATOR}(?:{_QUOTED}|["'`]?(?:{_KNOWN}|{_VALUE}{{6,}}+{_NO_NAME}))"""
+_CANDIDATE = (
+    rf"{_PRIVATE_KEY}|{_IN_URL}|{_ASSIGNED}"
+    rf"|{_WORD_START}(?:{_KNOWN}|{_RANDOM_LOOKING}(?!=[\w\"']){_NO_NAME})"
+)
+# The start of a match that only announces the value. A lookbehind could not be of any length.
+_LEAD = rf"""\A(?:{_NAME}{_SEPARATOR}["'`]?|{_URL_USER})"""
 
 
 @dataclass(frozen=True)
@@ -141,15 +167,25 @@ def _scored_parts(text: Column, path: Column, model: SecretModel) -> Column:
         parts = F.arrays_zip(cut["gaps"], cut["values"], scores)
         return parts.cast("array<struct<gap: string, value: string, probability: double>>")
 
-    values = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
-    cut = F.struct(F.split(text, _CANDIDATE).alias("gaps"), values.alias("values"))
+    def cut_at(matches: Column) -> Column:
+        def with_lead(gap: Column, match: Column) -> Column:
+            return F.concat_ws("", gap, F.regexp_extract(match, _LEAD, 0))
+
+        gaps = F.zip_with(F.split(text, _CANDIDATE), matches, with_lead)
+        values = F.transform(matches, lambda match: F.regexp_replace(match, _LEAD, ""))
+        return F.struct(gaps.alias("gaps"), values.alias("values"))
+
+    matches = F.regexp_extract_all(text, F.lit(_CANDIDATE), 0)
     # As the argument of a lambda function, the cut is computed once however often it is used.
-    return F.transform(F.array(cut), score)[0]
+    return F.transform(F.transform(F.array(matches), cut_at), score)[0]
 
 
 def _features(finding: Column, path: Column) -> Column:
     value, length = finding["value"], F.length(finding["value"])
-    before = F.lower(F.right(finding["before"], F.lit(_CONTEXT_CHARACTERS)))
+    # Neither alignment nor a long user name may push what announces a value out of its context.
+    compact = F.regexp_replace(finding["before"], r"\h{2,}+", " ")
+    compact = F.regexp_replace(compact, rf"{_URL_USER}\z", "://:")
+    before = F.lower(F.right(compact, F.lit(_CONTEXT_CHARACTERS)))
     after = F.lower(F.left(finding["after"], F.lit(_CONTEXT_CHARACTERS)))
 
     def share(pattern: str) -> Column:
@@ -163,6 +199,7 @@ def _features(finding: Column, path: Column) -> Column:
         "length": length,
         "transitions": (runs - 1) / length,
         "digits": share("[0-9]"),
+        "phrase": holds(value, _PHRASE) * (1 - holds(before, r"(?:passw(?:or)?d|pwd|secret)\W*$")),
         "dictionary": share(f"(?i){'|'.join(sorted(_DICTIONARY, key=len, reverse=True))}"),
         "known_format": holds(value, f"^(?:{_KNOWN})"),
         "sample_value": holds(F.lower(value), _SAMPLE_WORDS),

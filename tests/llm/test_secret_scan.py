@@ -108,3 +108,46 @@ def test_exactly_the_secrets_of_the_sample_are_found(spark, sample_dir, model):
     expected = {(key, hit.start()) for key in texts for hit in planted.finditer(texts[key])}
     found = find_secrets(read_table(spark, sample_dir, "documents"), model)
     assert expected and set(tuples(found.select("doc_id", "start"))) == expected
+
+
+def test_layout_and_punctuation_neither_hide_nor_cut_a_secret(spark, model):
+    def password() -> str:
+        return f"{made_up(5)}7q{made_up(5)}3Z"
+
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    lines = [made_up(64) for _ in range(25)]
+    cases = [
+        ("password" + " " * 70 + "=" + " " * 70 + "{}\n", password()),
+        ("password\t:\t{}\n", password()),
+        ("SERVICE_ACCOUNT_2_PASSWORD      = {}", password()),
+        ("secret: password: {}", password()),
+        ("postgres://" + "reader" * 20 + ":{}@db.invalid/", password()),
+        ('password = "{}" and so on', f"k8({password()}"),
+        ("pwd='{}', user='someone'", f"{password()}];4,x <Y"),
+        ('"password": "{}",', f'{password()}\\"9x)'),
+        ("pwd='{}'", f"k8({password()}\\"),
+        ('password="{}\nnext line"', password()),
+        ('key = "host=local server;Password={};default session"', password()),
+        ('key: "use {} for the default user account"', secrets()[0]),
+        ('"private_key": "{}\\n",', "\\n".join([begin, *lines, "Ab==", end])),
+        ('"private_key": "{}', "\\r\\n".join([begin, *lines])),
+        ("{}\nrest", "\n".join([begin, "Proc-Type: 4,ENCRYPTED", "", *lines, end])),
+    ]
+    rows = documents(spark, enumerate(text.format(value) for text, value in cases))
+    safe = rows.select("doc_id", masked(F.col("text"), F.col("source"), model))
+    assert dict(tuples(safe)) == dict(enumerate(text.format(MASK) for text, _ in cases))
+    spans = sorted(tuples(find_secrets(rows, model).select("doc_id", "start", "length")))
+    assert spans == [(n, text.index("{}"), len(value)) for n, (text, value) in enumerate(cases)]
+
+
+def test_the_forest_removes_aligned_placeholders_and_quoted_phrases(spark, model):
+    texts = [
+        "password          =\tchangeme",
+        'password: "Enter your password here"',
+        '"key": "the name of a column"',
+        'token = "a word, or a part of one"',
+        'password = "${DB_PASSWORD}"',
+        'api_key: "<your api key>"',
+        'secret: "{{ vault_secret }}"',
+    ]
+    assert tuples(find_secrets(documents(spark, enumerate(texts)), model)) == []
