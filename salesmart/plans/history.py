@@ -56,7 +56,7 @@ def keep_rejects(warehouse: Warehouse, rejected: DataFrame) -> None:
         rejected = materialize(rejected, "rejected-extracts")
         rejected = rejected.subtract(table.read(table.layout.partitions_of(rejected)))
     table.append(rejected)
-    table.merge_recent_writes()
+    table.compact()
 
 
 def backfill_history(

@@ -33,10 +33,6 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._path(subfolder))]
 
-    def size_of(self, name: str) -> int:
-        """The bytes of a file, or of all files under a subfolder."""
-        return self._fs.getContentSummary(self._path(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._path(name))
         try:

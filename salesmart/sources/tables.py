@@ -197,22 +197,19 @@ class Table:
         """Add `rows` without reading or rewriting the stored ones."""
         self.stage(rows).append(**marks)
 
-    def merge_recent_writes(
+    def compact(
         self, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows, max_writes: int = 24
     ) -> None:
-        """Keep appends from piling up: rewrite the newest writes of each crowded partition as one.
+        """Keep appends from piling up: rewrite each partition of over `max_writes` writes as one.
 
-        An older write is left alone while it is larger than all later ones together, so a row is
-        rewritten only a logarithmic number of times. `combine` may fold the rows on the way.
+        `combine` may fold the rows on the way.
         """
         base, by_partition, merged = self.current(), defaultdict(list), []
         for folder in base.folders:
             by_partition[folder.partition("/")[2]].append(folder)
         for folders in by_partition.values():
             if len(folders) > max_writes:
-                sizes = [self._folder.size_of(f"data/{folder}") for folder in folders]
-                small = (n for n, size in enumerate(sizes[:-2]) if size <= sum(sizes[n + 1 :]))
-                merged += folders[next(small, -2) :]
+                merged += folders
         if merged:
             rows = combine(self._scan(base.schema, merged))
             if not (self.layout.cluster_by or self.layout.many_partitions):

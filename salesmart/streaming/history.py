@@ -81,7 +81,7 @@ def stream_customer_history(
         has_key = F.col("customer_key").isNotNull()
         if not batch.is_in(log):
             log.append(batch.rows.where(has_key), **batch.marks)
-            log.merge_recent_writes()
+            log.compact()
         customers = batch.rows.where(has_key).select("customer_key").distinct()
         received = lookup_join(log.read(buckets), customers, "customer_key", "left_semi")
         accepted, rejected = screen_extracts(union_all([received, batch.rows.where(~has_key)]))
@@ -98,6 +98,6 @@ def stream_customer_history(
         kept = find_unmatched(history.read(touched), outdated, "customer_sk")
         draft = history.stage(kept.unionByName(new))
         draft.replace_partitions(touched, last_key=max(last_key, _greatest_key(new)), **batch.marks)
-        history.merge_recent_writes()
+        history.compact()
 
     return start_stream(warehouse, "customer_history", extracts, merge, every)

@@ -4,7 +4,7 @@ No row is ever too late, so there is no watermark. The stored tables are the onl
 
 Which row wins an order depends on values alone, so winners can be combined in any grouping. A batch
 therefore only appends its own winners. Readers combine them, and so does the occasional merge of a
-block's recent writes.
+block's writes.
 """
 
 from pyspark.sql import DataFrame
@@ -38,7 +38,7 @@ def stream_export_files(
     def append(batch: Batch) -> None:
         if not batch.is_in(staging):
             staging.append(batch.rows, **batch.marks)
-            staging.merge_recent_writes()
+            staging.compact()
 
     records = watch_raw_orders(warehouse.spark, folder, **limits)
     return start_stream(warehouse, "export_files", records, append, every)
@@ -54,7 +54,7 @@ def _batch_winners(raw: DataFrame) -> DataFrame:
 
 def _track(tracked: Table, winners: DataFrame, batch: Batch) -> None:
     tracked.append(winners, **batch.marks)
-    tracked.merge_recent_writes(_combine)
+    tracked.compact(_combine)
 
 
 def tracked_orders(warehouse: Warehouse) -> DataFrame:
@@ -120,7 +120,7 @@ def stream_fact_load(
             lambda: fail_on(orphan_counts(rows, customers, products)),
         )
         replace_orders(warehouse, displaced, months, rows, **marks)
-        fact.merge_recent_writes()
+        fact.compact()
 
     def upsert(batch: Batch) -> None:
         if batch.is_in(tracked):

@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.model.star import Star
 from salesmart.plans.handover import export_star_csv, load_star_csv
@@ -10,7 +11,7 @@ from salesmart.quality.integrity import IntegrityError
 from salesmart.schemas import DIM_REGION
 from salesmart.session import scratch_folder
 from salesmart.sources.exports import SOURCE_HEADER, land_files, to_source_layout
-from salesmart.sources.tables import ConcurrentWriteError, Table
+from salesmart.sources.tables import ConcurrentWriteError, Layout, Table
 from salesmart.sources.typed_csv import write_csv
 from salesmart.sources.warehouse import HISTORY_TABLE, STAR_TABLES, Warehouse
 from tests.support import bag, crash_when_publishing, frame, read_rows, tuples
@@ -106,18 +107,28 @@ def test_readers_of_a_stopped_load_see_the_old_star_whole(spark, tmp_path, odd):
     assert seen() == {2, 3}
 
 
-def test_recent_appends_are_merged_without_rewriting_a_large_old_one(spark, tmp_path):
+def test_a_crowded_table_is_compacted_into_one_write(spark, tmp_path):
     table = Table(spark, tmp_path)
     table.append(spark.range(100_000), batch=1)
-    old = set(table.read().inputFiles())
-    for _ in range(5):
+    for writes in (2, 3, 1, 2, 3):
         table.append(spark.range(1))
-        table.merge_recent_writes(max_writes=3)
-        assert len(table.current().folders) <= 3
-    assert old < set(table.read().inputFiles())
+        table.compact(max_writes=3)
+        assert len(table.current().folders) == writes
     assert (table.read().count(), table.mark("batch")) == (100_005, 1)
 
 
+def test_compaction_combines_all_of_a_crowded_partition_and_rewrites_no_other(spark, tmp_path):
+    table = Table(spark, tmp_path, layout=Layout("parity", lambda: F.expr("int(id % 2)")))
+    table.append(spark.range(100_000))
+    old = set(table.read([1]).inputFiles())
+    for _ in range(2):
+        table.append(spark.range(1))
+    table.compact(lambda rows: rows.distinct(), max_writes=2)
+    assert table.partitions() == {0: 1, 1: 1}
+    assert old < set(table.read().inputFiles())
+    assert table.read().count() == 100_000
+
+
 def test_landed_files_hold_their_text_unchanged(tmp_path, odd, odd_dir):
     texts = [row["csv_text"].encode() for row in read_rows(odd_dir, "order_export_files")]
     for _ in range(2):
