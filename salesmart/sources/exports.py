@@ -2,11 +2,12 @@
 
 Spark's CSV source cannot keep quoted line breaks exactly while records end in both LF and CRLF, and
 it fails on a very wide record. Exports are therefore cut into records and fields by expressions, in
-the task that reads them. A file is one value there, so it must fit in a task's memory.
+the task that reads them. Large files are read line by line and split over tasks. Only a small file,
+or one with a quoted line break, is read as one value, which must fit in a task's memory.
 """
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import partial
 from urllib.parse import quote
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.parsing import OUTER_SPACE
 from salesmart.model.star import Star
 from salesmart.schemas import ORDER_COLUMNS, RAW_ORDERS, SOURCE_FILE
+from salesmart.session import materialize
 from salesmart.sources.files import Folder, place_file, task_file_system
 
 # The header that the source system writes, spaces included, in staging column order.
@@ -40,6 +42,13 @@ HEADER_NAMES = {
 # at a line end or at the byte-order mark, which skips those and empty lines.
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n|\z))*+'
 _RECORD = rf"(?!\r?\n|\r?\z|\A\uFEFF){_FIELD}(?:,{_FIELD})*+"
+# A line that leaves no quoted part open, so that its record does not go on in the next line.
+_CLOSED_FIELD = r'(?:"[^"]*+")*+(?!")[^,]*+'
+_CLOSED_LINE = rf"\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
+
+# Up to this size a file is read whole, which takes one pass instead of three.
+_SMALL_FILE_BYTES = 4 * 2**20
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 # Spark hides names that start with '_' or '.', picks a codec by suffix, and trips over colons and
 # wildcards. A file with such a name lands under an escaped one, which readers turn back.
@@ -100,15 +109,71 @@ def _value(field: Column) -> Column:
     return F.when(~field.isin("", '""'), F.when(is_quoted, inner).otherwise(field))
 
 
-def _records(files: DataFrame, name: Column, positions: Column | None = None) -> DataFrame:
-    """Each file's records but the first, as the declared staging columns after the file's `name`.
-
-    `positions` says, per file, in which field each column is. By default they are in order.
-    """
-    positions = F.lit(list(range(len(RAW_ORDERS)))) if positions is None else positions
-    texts = files.select(name.alias(SOURCE_FILE), positions.alias("positions"), "value")
+def _whole_file_records(files: DataFrame, positions: Callable[[Column], Column]) -> DataFrame:
+    """The file name, `positions` and `record` of all but the first record of each text."""
+    header = F.regexp_extract("value", _RECORD, 0)
+    texts = files.select(_source_file(), positions(header).alias("positions"), "value")
     numbered = F.posexplode(F.regexp_extract_all("value", F.lit(_RECORD), 0))
     records = texts.select("*", numbered.alias("number", "record")).where("number > 0")
+    return records.select(SOURCE_FILE, "positions", "record")
+
+
+def _large_file_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
+    """The `path`, file name, `block` and `record` of each line with content in a large file."""
+    lines = spark.read.text(source, lineSep="\n")
+    large = lines.where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES)
+    return large.where(~F.col("value").isin("", "\r")).select(
+        F.col("_metadata.file_path").alias("path"),
+        _source_file(),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.regexp_replace("value", r"\r\z", "").alias("record"),
+    )
+
+
+def _line_file_headers(lines: DataFrame) -> DataFrame:
+    """The `path`, file name and `header` of each file in which every line is a whole record."""
+    record = F.col("record")
+    return (
+        lines.withColumn("number", F.monotonically_increasing_id())
+        .groupBy("path", SOURCE_FILE)
+        .agg(
+            F.min_by(record, F.struct("block", "number")).alias("header"),
+            F.every(~record.contains('"') | record.rlike(_CLOSED_LINE)).alias("closed"),
+        )
+        .where("closed")
+        .drop("closed")
+    )
+
+
+def _line_records(
+    lines: DataFrame, headers: DataFrame, positions: Callable[[Column], Column]
+) -> DataFrame:
+    """Like `_whole_file_records`, from the lines of the files that `headers` lists."""
+    files = headers.withColumn("positions", positions(F.col("header")))
+    known = lines.drop(SOURCE_FILE).join(F.broadcast(files), "path")
+    columns = [SOURCE_FILE, "positions", "record"]
+    # A line that repeats its file's header is a record like any other.
+    repeats = known.where("record = header").select(columns)
+    repeats = repeats.exceptAll(files.select(SOURCE_FILE, "positions", "header"))
+    return known.where("record != header").select(columns).union(repeats)
+
+
+def _read(
+    spark: SparkSession, source: str | list[str], positions: Callable[[Column], Column]
+) -> DataFrame:
+    """Each file's records but the first, as the declared staging columns after the file's name.
+
+    `positions` says, given a file's first record, in which field each column is.
+    """
+    lines, files = _large_file_lines(spark, source), spark.read.text(source, wholetext=True)
+    if lines.isEmpty():
+        records = _whole_file_records(files, positions)
+    else:
+        headers = materialize(_line_file_headers(lines), "export-headers")
+        # One path per large file. A filter on literal paths keeps Spark from opening those files.
+        by_line = F.col("_metadata.file_path").isin([row[0] for row in headers[["path"]].collect()])
+        records = _whole_file_records(files.where(~by_line), positions)
+        records = records.union(_line_records(lines, headers, positions))
     columns = [
         _value(F.get("fields", F.col("positions")[index])).cast(column.dataType).alias(column.name)
         for index, column in enumerate(RAW_ORDERS)
@@ -116,18 +181,19 @@ def _records(files: DataFrame, name: Column, positions: Column | None = None) ->
     return records.withColumn("fields", _fields(F.col("record"))).select(SOURCE_FILE, *columns)
 
 
-def read_raw_orders(spark: SparkSession, folder: str) -> DataFrame:
+def read_raw_orders(spark: SparkSession, folder: str | list[str]) -> DataFrame:
     """Read export files by position into eight text columns, after the name of their file.
 
     Each file's first record is skipped. Missing and empty fields are null, further ones dropped.
+    A list of files may stand in place of the `folder`.
     """
-    return _records(spark.read.text(folder, wholetext=True), _source_file())
+    return _read(spark, folder, lambda header: F.lit(list(range(len(RAW_ORDERS)))))
 
 
-def watch_raw_orders(
+def watch_export_files(
     spark: SparkSession, folder: str, files_per_batch: int = 100_000, max_age_days: int = 36_500
 ) -> DataFrame:
-    """`read_raw_orders` as a stream of the files that land in `folder`.
+    """A stream of the `path` of each file that lands in `folder`, for `read_raw_orders`.
 
     The stream remembers every file up to `max_age_days` older than the newest, and ignores older
     ones. A wildcard in a file's name makes Spark read the files of that batch more than once, so it
@@ -138,8 +204,8 @@ def watch_raw_orders(
     )
     is_safe = ~F.url_decode("_metadata.file_name").rlike(f"[{_WILDCARDS}]")
     refusal = F.raise_error(F.concat(F.lit("wildcard in the name of "), "_metadata.file_path"))
-    name = F.when(is_safe, _source_file()).otherwise(refusal)
-    return _records(reader.text(folder, wholetext=True), name)
+    files = reader.load(folder, "binaryFile", _FILE_LISTING)
+    return files.select(F.when(is_safe, F.col("path")).otherwise(refusal).alias("path"))
 
 
 def read_orders_by_header(
@@ -150,14 +216,19 @@ def read_orders_by_header(
     Unknown names are ignored, the leftmost of two synonyms wins and a missing column is null.
     """
     meaning = F.map_from_arrays(F.lit(list(meanings)), F.lit(list(meanings.values())))
-    header = F.transform(
-        _fields(F.regexp_extract("value", _RECORD, 0)),
-        lambda field: meaning[F.lower(F.regexp_replace(_value(field), OUTER_SPACE, ""))],
-    )
-    files = spark.read.text(folder, wholetext=True)
-    files = files.select("value", _source_file(), header.alias("header"))
-    places = [F.array_position("header", column).cast("int") - 1 for column in ORDER_COLUMNS]
-    return _records(files, F.col(SOURCE_FILE), F.array(*places))
+
+    def positions(header: Column) -> Column:
+        names = F.transform(
+            _fields(header),
+            lambda field: meaning[F.lower(F.regexp_replace(_value(field), OUTER_SPACE, ""))],
+        )
+        # As the argument of a lambda function, the names are computed once.
+        return F.transform(F.array(names), places)[0]
+
+    def places(names: Column) -> Column:
+        return F.array(*[F.array_position(names, name).cast("int") - 1 for name in ORDER_COLUMNS])
+
+    return _read(spark, folder, positions)
 
 
 def to_source_layout(star: Star) -> DataFrame:

@@ -18,7 +18,7 @@ from salesmart.plans.facts import orphan_counts, replace_orders
 from salesmart.quality.integrity import fail_on
 from salesmart.schemas import ORDER_COLUMNS
 from salesmart.session import materialize, run_together
-from salesmart.sources.exports import watch_raw_orders
+from salesmart.sources.exports import read_raw_orders, watch_export_files
 from salesmart.sources.tables import Table
 from salesmart.sources.warehouse import Warehouse
 from salesmart.streaming.runner import Batch, start_stream
@@ -31,17 +31,18 @@ def stream_export_files(
 ) -> StreamingQuery:
     """Append the records of each export file that lands in `folder` to raw staging, once.
 
-    `limits` are those of `watch_raw_orders`.
+    `limits` are those of `watch_export_files`.
     """
     staging = warehouse.table("stg_orders_raw")
 
     def append(batch: Batch) -> None:
         if not batch.is_in(staging):
-            staging.append(batch.rows, **batch.marks)
+            paths = [row.path for row in batch.rows.collect()]
+            staging.append(read_raw_orders(warehouse.spark, paths), **batch.marks)
             staging.compact()
 
-    records = watch_raw_orders(warehouse.spark, folder, **limits)
-    return start_stream(warehouse, "export_files", records, append, every)
+    files = watch_export_files(warehouse.spark, folder, **limits)
+    return start_stream(warehouse, "export_files", files, append, every)
 
 
 def _combine(contenders: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """The three readers of order exports. All files are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans.load import merge_exports
+from salesmart.plans.staging import stage_exports
 from salesmart.sources.exports import SOURCE_HEADER, read_orders_by_header, read_raw_orders
 from salesmart.streaming.orders import stream_export_files
-from tests.support import bag, tuples
+from tests.support import bag, settings, tuples
 
 
 @pytest.fixture
@@ -38,6 +40,36 @@ def test_quoted_line_breaks_survive_and_no_record_is_too_wide(spark, warehouse,
     assert bag(first_four) == dict.fromkeys(records.values(), 2)
 
 
+@pytest.mark.parametrize("reader", ["position", "header", "stream"])
+def test_a_large_file_is_split_over_tasks_unless_a_record_spans_lines(
+    spark, warehouse, landing, reader
+):
+    header, filler = "order_date,OrderID", ["1,2" + "," * 8 + "x" * 1_000] * 5_000
+    records = {
+        header: ("order_date", "OrderID"),
+        '"a\r","b,""c"""': ("a\r", 'b,"c"'),
+        ' ,12" pipe': (" ", '12" pipe'),
+        "4" + ',"q"' * 21_000: ("4", "q"),
+    }
+    files = {"by line+%é.csv": records, "spanning.csv": {'"x""\n\ny",3': ('x"\n\ny', "3")}}
+    expected = {("small.csv", "7", "8"): 1}
+    (landing / "small.csv").write_text(f"{header}\n7,8\n")
+    for name, own in files.items():
+        (landing / name).write_bytes("\r\n".join(["\ufeff", header, *filler, "", *own]).encode())
+        expected |= {(name, "1", "2"): len(filler)} | {(name, *row): 1 for row in own.values()}
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        if reader == "stream":
+            stream_export_files(warehouse, str(landing)).awaitTermination()
+        else:
+            stage_exports(warehouse, str(landing), by_header=reader == "header")
+    rows = warehouse.read("stg_orders_raw")
+    columns = ["order_date", "order_id"] if reader == "header" else ["order_id", "order_date"]
+    assert bag(rows.select("file_name", *columns)) == expected
+    parts = bag(rows.select("file_name", F.input_file_name()).distinct().select("file_name"))
+    assert parts[("by line+%é.csv",)] >= 5
+    assert parts[("spanning.csv",)] == 1
+
+
 def test_each_file_is_mapped_by_its_own_header_where_it_is_read(spark, landing, capsys):
     (landing / "a.csv").write_text("QTY ,Notes,quantity,OrderID\n2,x,3,7\n")
     (landing / "b.csv").write_text('order_id,"rep"\n8,5\n9\n')
