@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 # Tuning only: every job gives the same rows in a session without these.
 RECOMMENDED_SETTINGS = {
@@ -38,15 +39,35 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def with_fewer_partitions(rows: DataFrame, limit: int) -> DataFrame:
     """The same rows or stream in a session of their own, shuffled to at most `limit` partitions."""
-    spark, own = rows.sparkSession, rows.sparkSession.newSession()
-    for key, value in spark.conf.getAll.items():
-        if own.conf.isModifiable(key):
+    return _hand_over(rows, _limited_session(rows.sparkSession, _PARTITIONS_SETTING, limit))
+
+
+def open_many_files(spark: SparkSession, read: Callable[[SparkSession], DataFrame]) -> DataFrame:
+    """The rows or stream that `read` opens, with its files looked up in one task per core.
+
+    Given a list of files, as in every batch of a file stream, Spark would start a task for each,
+    whose report to the driver is several times the size of the file's entry. A source keeps the
+    session that opened it, so the settings of `spark`, in which the rows are returned, can stay.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return _hand_over(read(_limited_session(spark, _LISTING_TASKS_SETTING, cores)), spark)
+
+
+def _limited_session(spark: SparkSession, setting: str, limit: int) -> SparkSession:
+    """A session like `spark`, file system options included, with `setting` at most `limit`."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        if own.conf.isModifiable(key) or not key.startswith("spark."):
             own.conf.set(key, value)
-    own.conf.set(_PARTITIONS_SETTING, min(shuffle_partitions(spark), limit))
+    own.conf.set(setting, min(int(spark.conf.get(setting)), limit))
+    return own
+
+
+def _hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
     view = f"handover_{uuid.uuid4().hex}"
     rows.createGlobalTempView(view)
     try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
 

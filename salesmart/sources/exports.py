@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from salesmart.functions.parsing import OUTER_SPACE
 from salesmart.model.star import Star
 from salesmart.schemas import ORDER_COLUMNS, RAW_ORDERS, SOURCE_FILE
-from salesmart.session import materialize
+from salesmart.session import materialize, open_many_files
 from salesmart.sources.files import Folder, place_file, task_file_system
 
 # The header that the source system writes, spaces included, in staging column order.
@@ -118,10 +118,22 @@ def _whole_file_records(files: DataFrame, positions: Callable[[Column], Column])
     return records.select(SOURCE_FILE, "positions", "record")
 
 
+def _read_text(spark: SparkSession, source: str | list[str], **options) -> DataFrame:
+    """The `value` and `_metadata` of the texts in a folder or a list of files."""
+
+    def read(session: SparkSession) -> DataFrame:
+        return session.read.text(source, **options).select("value", "_metadata")
+
+    return read(spark) if isinstance(source, str) else open_many_files(spark, read)
+
+
+def _in_large_file() -> Column:
+    return F.col("_metadata.file_size") > _SMALL_FILE_BYTES
+
+
 def _large_file_lines(spark: SparkSession, source: str | list[str]) -> DataFrame:
     """The `path`, file name, `block` and `record` of each line with content in a large file."""
-    lines = spark.read.text(source, lineSep="\n")
-    large = lines.where(F.col("_metadata.file_size") > _SMALL_FILE_BYTES)
+    large = _read_text(spark, source, lineSep="\n").where(_in_large_file())
     return large.where(~F.col("value").isin("", "\r")).select(
         F.col("_metadata.file_path").alias("path"),
         _source_file(),
@@ -165,10 +177,12 @@ def _read(
 
     `positions` says, given a file's first record, in which field each column is.
     """
-    lines, files = _large_file_lines(spark, source), spark.read.text(source, wholetext=True)
-    if lines.isEmpty():
+    files = _read_text(spark, source, wholetext=True)
+    # The sizes are known from the listing, so this neither opens a file nor looks it up again.
+    if files.where(_in_large_file()).rdd.getNumPartitions() == 0:
         records = _whole_file_records(files, positions)
     else:
+        lines = _large_file_lines(spark, source)
         headers = materialize(_line_file_headers(lines), "export-headers")
         # One path per large file. A filter on literal paths keeps Spark from opening those files.
         by_line = F.col("_metadata.file_path").isin([row[0] for row in headers[["path"]].collect()])
@@ -199,13 +213,17 @@ def watch_export_files(
     ones. A wildcard in a file's name makes Spark read the files of that batch more than once, so it
     fails the stream instead. `land_files` escapes such names.
     """
-    reader = spark.readStream.options(
-        maxFileAge=f"{max_age_days}d", maxFilesPerTrigger=files_per_batch
-    )
     is_safe = ~F.url_decode("_metadata.file_name").rlike(f"[{_WILDCARDS}]")
     refusal = F.raise_error(F.concat(F.lit("wildcard in the name of "), "_metadata.file_path"))
-    files = reader.load(folder, "binaryFile", _FILE_LISTING)
-    return files.select(F.when(is_safe, F.col("path")).otherwise(refusal).alias("path"))
+
+    def watch(session: SparkSession) -> DataFrame:
+        reader = session.readStream.options(
+            maxFileAge=f"{max_age_days}d", maxFilesPerTrigger=files_per_batch
+        )
+        files = reader.load(folder, "binaryFile", _FILE_LISTING)
+        return files.select(F.when(is_safe, F.col("path")).otherwise(refusal).alias("path"))
+
+    return open_many_files(spark, watch)
 
 
 def read_orders_by_header(

@@ -70,6 +70,37 @@ def test_a_large_file_is_split_over_tasks_unless_a_record_spans_lines(
     assert parts[("spanning.csv",)] == 1
 
 
+def test_a_stream_of_many_files_starts_no_task_per_file(spark, warehouse, landing):
+    tracker, before = spark.sparkContext.statusTracker(), spark.conf.getAll
+    per_wave = 40 * spark.sparkContext.defaultParallelism
+    for wave in range(2):
+        for number in range(wave * per_wave, (wave + 1) * per_wave):
+            (landing / f"{number}.csv").write_text(f"OrderID\n{number}\n")
+        stream = stream_export_files(warehouse, str(landing), every="1 second")
+        try:
+            stream.processAllAvailable()
+            assert spark.streams.get(stream.id) is not None
+        finally:
+            stream.stop()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(stream.runId))
+        stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+        assert 0 < sum(stage.numTasks for stage in stages) < per_wave / 2
+    assert spark.conf.getAll == before
+    staged = warehouse.read("stg_orders_raw").select("file_name", "order_id")
+    assert bag(staged) == {(f"{number}.csv", str(number)): 1 for number in range(2 * per_wave)}
+
+
+def test_listed_files_are_opened_with_the_file_system_options_of_the_session(spark, landing):
+    (landing / "a.csv").write_text("OrderID\n7\n")
+    mount = "fs.viewfs.mounttable.exports.link./landing"
+    spark.conf.set(mount, landing.as_uri())
+    try:
+        rows = read_raw_orders(spark, ["viewfs://exports/landing/a.csv"])
+        assert tuples(rows.select("file_name", "order_id")) == [("a.csv", "7")]
+    finally:
+        spark.conf.unset(mount)
+
+
 def test_each_file_is_mapped_by_its_own_header_where_it_is_read(spark, landing, capsys):
     (landing / "a.csv").write_text("QTY ,Notes,quantity,OrderID\n2,x,3,7\n")
     (landing / "b.csv").write_text('order_id,"rep"\n8,5\n9\n')
