@@ -24,7 +24,10 @@ AGGREGATES = (*SUMS, *COUNTS)
 
 
 def aggregate(name: str) -> Column:
-    """One of `AGGREGATES`, as an aggregate over fact rows."""
+    """One of `AGGREGATES`, as an aggregate over fact rows.
+
+    In this form `order_count` takes memory for every order; the one of `Star.totals` does not.
+    """
     if name == "order_count":
         return F.count_distinct("order_id").alias(name)
     if name == "line_count":
@@ -39,8 +42,11 @@ def roll_up(name: str) -> Column:
 
 def cell_totals(star: Star, by: Sequence[str], names: Sequence[str]) -> DataFrame:
     """The `AGGREGATES` called `names`, per combination of the attributes `by`."""
+    if "order_count" in names:
+        others = [aggregate(name) for name in names if name != "order_count"]
+        return star.totals(by, *others, orders=True).select(*by, *names)
     follows_customer = CUSTOMER.among(by) and set(by) <= {*CUSTOMER.attributes, *REGION.attributes}
-    if not follows_customer or CUSTOMER.key in by or "order_count" in names:
+    if not follows_customer or CUSTOMER.key in by:
         return star.totals(by, *map(aggregate, names))
     # Nearly all lines of a customer fall in one such cell, so only their totals need joining.
     per_customer = star.totals([CUSTOMER.key, *by], *map(aggregate, names))

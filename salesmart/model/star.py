@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 from salesmart import schemas
 from salesmart.model.calendar import Calendar
 from salesmart.operators.joins import join_on, lookup_join
-from salesmart.operators.skew import HotKeys, fits_broadcast
+from salesmart.operators.skew import (
+    HotKeys,
+    fits_broadcast,
+    group_with_distinct_count,
+    sorting_tasks,
+)
 
 # Slicers: the allowed values of each attribute. Labels compare exactly, and null never passes.
 Filters = Mapping[str, Collection]
@@ -136,8 +141,14 @@ class Star:
         hot = self._hot_keys(key) if is_shuffled else HotKeys.none()
         return lookup_join(rows, lookup, key, how, hot=hot)
 
-    def totals(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
-        """Aggregate the lines by dimension attributes.
+    def order_totals(self, lines: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
+        """Aggregate `lines` of this star by some of their columns, with `order_count` last."""
+        hot, tasks = self.hot_orders(), sorting_tasks(self._scan())
+        groups, orders = group_with_distinct_count(lines, by, "order_id", hot, tasks)
+        return groups.agg(*aggregates, orders.alias("order_count"))
+
+    def totals(self, by: Sequence[str], *aggregates: Column, orders: bool = False) -> DataFrame:
+        """Aggregate the lines by dimension attributes; `orders` adds their exact `order_count`.
 
         A dimension whose key is in `by` is joined to the aggregated rows instead of to each line.
         """
@@ -145,7 +156,11 @@ class Star:
         late = [dim for dim in DIMENSIONS if dim.key in by]
         early = [dim for dim in DIMENSIONS if dim.key not in by]
         keys = [dim.key for dim in late] + [name for dim in early for name in dim.among(by)]
-        grouped = self.attach(self._scan(), early, by).groupBy(*keys).agg(*aggregates)
+        lines = self.attach(self._scan(), early, by)
+        if orders:
+            grouped = self.order_totals(lines, keys, *aggregates)
+        else:
+            grouped = lines.groupBy(*keys).agg(*aggregates)
         labelled = self.attach(grouped, late, by, aggregated=True)
         return labelled.select(*by, *grouped.columns[len(keys) :])
 

@@ -6,7 +6,7 @@ A sample finds them. It decides only how evenly work is spread, never what the r
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from salesmart.session import shuffle_partitions
@@ -14,13 +14,29 @@ from salesmart.session import shuffle_partitions
 _SAMPLE_SHARE = 0.01
 # Parts are hashed to tasks, so each must be well below one task's share for them to even out.
 _PARTS_PER_TASK = 8
+# Rows take about this many times more room in a sort than in a compressed file.
+_SORTS_PER_SPLIT = 8
+
+
+def _estimated_bytes(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate of `rows` is within the session's broadcast threshold."""
     limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= limit
+    return _estimated_bytes(rows._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+def sorting_tasks(rows: DataFrame) -> int:
+    """Enough tasks to sort `rows` in parts that stay the same size as their tables grow."""
+    spark, tables = rows.sparkSession, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(_estimated_bytes(tables.apply(number)) for number in range(tables.size()))
+    is_unknown = size >= spark._jconf.defaultSizeInBytes()
+    if is_unknown:
+        return shuffle_partitions(spark)
+    needed = size * _SORTS_PER_SPLIT // spark._jconf.filesMaxPartitionBytes() + 1
+    return max(needed, spark.sparkContext.defaultParallelism)
 
 
 @dataclass(frozen=True)
@@ -94,3 +110,24 @@ def flag_repeats(rows: DataFrame, key: str, hot: HotKeys) -> DataFrame:
     neighbors = F.count("*").over(Window.partitionBy(key, "_part"))
     flagged = rows.withColumn("_part", hot.salt()).withColumn("may_repeat", neighbors > 1)
     return flagged.withColumn("may_repeat", F.col("may_repeat") | hot.is_hot()).drop("_part")
+
+
+def group_with_distinct_count(
+    rows: DataFrame, by: Sequence[str], key: str, hot: HotKeys, tasks: int
+) -> tuple[GroupedData, Column]:
+    """`rows` grouped `by` some columns, and an aggregate that counts a group's distinct `key`s.
+
+    Under `count_distinct`, each task holds every key that it meets, with its own copy of all other
+    aggregates. Here `tasks` sorts find a key's first row in each group, and these simply add up.
+    Only the few `hot` keys, whose rows are split over tasks, are still counted distinctly.
+    """
+    spread, counted = [key], F.col("_place") == 1
+    if hot.parts:
+        rows, spread = rows.withColumn("_part", hot.salt()), [key, "_part"]
+        counted &= ~hot.is_hot()
+    place = F.row_number().over(Window.partitionBy(*spread, *by).orderBy(key))
+    groups = rows.repartition(tasks, *spread).withColumn("_place", place).groupBy(*by)
+    count = F.count(F.when(counted, F.col(key)))
+    if hot.parts:
+        count += F.count_distinct(F.when(hot.is_hot(), F.col(key)))
+    return groups, count

@@ -36,7 +36,7 @@ def executive_kpis(star: Star) -> DataFrame:
     """The headline figures in one row."""
     # Orders are counted apart, so that only their ids are shuffled and not the amounts too.
     figures = star.totals([], aggregate("net_revenue"), aggregate("total_cost")).withColumn(
-        "order_count", star.totals([], aggregate("order_count")).scalar()
+        "order_count", star.totals([], orders=True).scalar()
     )
     return _headline(star, figures)
 

@@ -61,10 +61,10 @@ def segment_category_performance(star: Star) -> DataFrame:
     """Orders, revenue and the mean value of a line (not of an order) by segment and category."""
     cells = star.known(CUSTOMER, PRODUCT).totals(
         ["segment", "category"],
-        aggregate("order_count"),
         aggregate("net_revenue"),
         mean_line_value(F.col("net_amount")).alias("avg_order_value"),
-    )
+        orders=True,
+    ).select("segment", "category", "order_count", "net_revenue", "avg_order_value")
     return cells.orderBy("segment", F.desc("net_revenue"), "category")
 
 

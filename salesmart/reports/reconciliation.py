@@ -43,13 +43,14 @@ def _compare_order_values(star: Star) -> DataFrame:
     """Both averages by segment and category, from one join to the customers."""
     market = ["segment", "category"]
     is_known = ~(F.col("lacks_customer") | F.col("lacks_product"))
-    per_order = rounded_quotient(aggregate("net_revenue"), aggregate("order_count"), 2)
-    markets = flag_orphans(star, *market).groupBy(*market)
-    averages = markets.agg(
+    per_order = rounded_quotient(F.col("net_revenue"), F.col("order_count"), 2)
+    averages = star.order_totals(
+        flag_orphans(star, *market),
+        market,
         F.bool_or(is_known).alias("is_asked"),
         questions.mean_line_value(F.when(is_known, F.col("net_amount"))).alias("query_value"),
-        per_order.alias("measure_value"),
-    )
+        aggregate("net_revenue"),
+    ).withColumn("measure_value", per_order)
     return _verdicts(averages.where("is_asked"), market)
 
 
